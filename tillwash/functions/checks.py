@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillwash.functions import formats
-from tillwash.functions.repairs import is_missing_description
+from tillwash.functions.repairs import has_quotes, is_missing_description
 from tillwash.schema import DESCRIPTION_PLACEHOLDER
 
 Test = Callable[[Column], Column]
@@ -52,7 +52,7 @@ CHECKS = {
     "description_null": Check("description", is_null),
     "description_placeholder": Check("description", lambda text: text == DESCRIPTION_PLACEHOLDER),
     "description_missing": Check("description", is_missing_description),
-    "description_quotes": Check("description", lambda text: text.contains("'") | text.contains('"')),
+    "description_quotes": Check("description", has_quotes),
     "quantity_negative": Check("quantity", is_negative),
     "unitprice_negative": Check("unitprice", is_negative),
     "unitprice_not_positive": Check("unitprice", lambda price: price <= 0),

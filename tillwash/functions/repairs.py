@@ -65,10 +65,19 @@ def is_missing_description(description: Column) -> Column:
     return description.isNull() | (description == DESCRIPTION_PLACEHOLDER)
 
 
+def has_quotes(text: Column) -> Column:
+    """Whether the text holds a single or double quote."""
+    return text.contains("'") | text.contains('"')
+
+
 def repair_description(description: Column, default: str = NO_DESCRIPTION) -> Column:
     """Give missing descriptions the default text and take the quotes out of all others."""
     unquoted = F.replace(F.replace(description, F.lit("'")), F.lit('"'))
-    return F.when(is_missing_description(description), default).otherwise(unquoted)
+    return (
+        F.when(is_missing_description(description), default)
+        .when(has_quotes(description), unquoted)
+        .otherwise(description)
+    )
 
 
 def known(identifier: str) -> Column:

@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots, as a CSV header may."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def named(values: Mapping[str, object]) -> list[Column]:
     """Columns or literals, each under its key as a name."""
     return [F.lit(value).alias(name) for name, value in values.items()]
@@ -18,7 +23,7 @@ def fan_out(rows: Iterable[Mapping[str, object]]) -> Column:
 
 def row_hash(columns: Iterable[str], seed: int = 0) -> Column:
     """A 64-bit hash of whole rows. Spark's hash skips nulls, so their places are hashed too."""
-    values = [F.col(name) for name in columns]
+    values = [column(name) for name in columns]
     return F.xxhash64(F.lit(seed), *values, *[value.isNull() for value in values])
 
 

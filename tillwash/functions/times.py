@@ -18,12 +18,11 @@ _INVOICE_TIME = (
 def parse_invoice_time(text: Column) -> Column:
     """The instant that a raw invoice date stands for; null if it is not a real date and time.
 
-    One substitution checks the format and turns it into ISO order, which Spark casts much faster
+    One substitution checks the format and turns it into ISO order, which Spark casts faster
     than it applies a date pattern. Text in any other format leaves only the separators behind.
     """
     iso = F.regexp_replace(text, rf"(?s)^(?:{_INVOICE_TIME}\z|.*)", "$3-$1-$2 $4")
-    wall_clock = F.nullif(iso, F.lit("-- ")).try_cast("timestamp_ntz")
-    since_epoch = wall_clock - F.lit("1970-01-01").cast("timestamp_ntz")
+    since_epoch = iso.try_cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
     return F.timestamp_seconds(since_epoch.cast("bigint"))
 
 

@@ -1 +1 @@
-"""Batch jobs that write: operators combined with sources and sinks. Each is safe to run again."""
+"""Batch jobs that write: operators combined with sources and sinks."""

@@ -1,10 +1,13 @@
 """Cleansing from files to files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwash.operators.audit import check_before_and_after
-from tillwash.operators.cleanse import clean_retail
+from tillwash.operators.audit import before_and_after_counts
+from tillwash.operators.cleanse import CLEAN_PREFIX, RULES, clean_retail, with_cleaned
+from tillwash.operators.frames import literal_rows
 from tillwash.schema import CLEAN_SCHEMA, require_layout
+from tillwash.session import observed
 from tillwash.sources.csv_files import read_extract, write_csv
 from tillwash.sources.storage import require_apart
 
@@ -28,11 +31,16 @@ def cleanse_csv(
 def cleanse_with_checks(raw: DataFrame, input_path: str, output_path: str) -> DataFrame:
     """Save the cleaned lines as CSV in a new folder and report every check before and after.
 
+    The checks are counted while the rows are written, so the report is about exactly those rows.
     ``input_path`` is where ``raw`` comes from. Nothing is written if the output path overlaps it
     or exists, or if the cleaned columns are not those of the warehouse.
     """
     require_apart(raw.sparkSession, input_path, output_path)
-    cleaned = clean_retail(raw)
+    counted, counts = observed(with_cleaned(raw), **before_and_after_counts())
+    cleaned = counted.select(*[F.col(CLEAN_PREFIX + name).alias(name) for name in RULES])
     require_layout(cleaned.schema, CLEAN_SCHEMA)
     write_csv(cleaned, output_path)
-    return check_before_and_after(raw)
+    report = [{"check_name": name, **rows.asDict()} for name, rows in counts.get.items()]
+    return literal_rows(raw.sparkSession, report).withColumns(
+        {name: F.col(name).cast("bigint") for name in ("rows_before", "rows_after")}
+    )

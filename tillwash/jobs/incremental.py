@@ -43,7 +43,8 @@ def refresh_changed_months(raw: DataFrame, table: WarehouseTable) -> DataFrame:
         drop=F.collect_list(F.when(action == "removed", month)),
     )
     if months["write"] or months["drop"]:
-        table.replace_partitions(where_computed(wanted, month.isin(months["write"])), months["drop"])
+        rewritten = where_computed(wanted, month.isin(months["write"]))
+        table.replace_partitions(rewritten, drop=months["drop"])
     after = table.read().groupBy("month").agg(F.count("*").alias("rows_after"))
     return changes.join(after, "month", "left").fillna({"rows_after": 0})
 
@@ -66,12 +67,15 @@ def merge_invoices(feed: DataFrame, table: WarehouseTable) -> None:
     ``sent_at``, so feeds may be merged again, in parts or out of order with the same outcome.
     An invoice's key fixes its month, so months that the feed does not mention are not even read.
     """
-    messages, touched = checkpoint_and_measure(_mergeable_lines(feed), months=F.collect_set("month"))
+    messages, touched = checkpoint_and_measure(
+        _mergeable_lines(feed), months=F.collect_set("month")
+    )
     if not touched["months"]:
         return
     stored = table.read().where(F.col("month").isin(touched["months"]))
     sent = stored.where(F.isnotnull("message_id")).unionByName(messages).distinct()
-    latest = sent.dropna(subset=_SOURCE_KEY).groupBy(*_SOURCE_KEY).agg(F.max("sent_at").alias("latest"))
+    invoices = sent.dropna(subset=_SOURCE_KEY).groupBy(*_SOURCE_KEY)
+    latest = invoices.agg(F.max("sent_at").alias("latest"))
     lines = lookup(stored.where(F.isnull("message_id")).unionByName(sent), latest, _SOURCE_KEY)
     current = lines.where(F.isnull("latest") | (F.col("sent_at") == F.col("latest")))
     table.replace_partitions(current.drop("latest"))

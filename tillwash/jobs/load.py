@@ -3,9 +3,9 @@
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from tillwash.session import observed
 from tillwash.sources import storage
 from tillwash.sources.csv_files import read_export
 from tillwash.sources.warehouse import WarehouseTable
@@ -30,9 +30,8 @@ def load_export(
         raise ExportRefused(f"{folder} has no CSV file")
     records = read_export(table.spark, folder, table.schema, non_finite)
     problem = F.concat("fault", F.lit(" in "), "file_name")
-    tally = Observation()
-    tallied = records.observe(
-        tally, F.count("*").alias("rows"), F.count("fault").alias("bad"), F.min(problem).alias("example")
+    tallied, tally = observed(
+        records, rows=F.count("*"), bad=F.count("fault"), example=F.min(problem)
     )
     load = table.stage(tallied.select(*table.schema.names))
     found = tally.get

@@ -11,7 +11,6 @@ from tillwash.operators.cleanse import clean_retail
 from tillwash.operators.csv_checks import is_record, parse_lines
 from tillwash.operators.filters import where_computed
 from tillwash.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
-from tillwash.sources.storage import require_apart
 from tillwash.sources.warehouse import TableLayout, WarehouseTable
 
 QUARANTINE_LAYOUT = TableLayout(
@@ -38,7 +37,9 @@ def remaining_faults() -> Column:
     return F.nullif(F.concat_ws(",", *faults), F.lit(""))
 
 
-def split_cleaned_lines(raw: DataFrame, accepted: WarehouseTable, quarantined: WarehouseTable) -> None:
+def split_cleaned_lines(
+    raw: DataFrame, accepted: WarehouseTable, quarantined: WarehouseTable
+) -> None:
     """Replace both tables, so that each line is in exactly one of them.
 
     ``quarantined`` has ``QUARANTINE_LAYOUT``. Neither table changes until both are written.
@@ -46,7 +47,7 @@ def split_cleaned_lines(raw: DataFrame, accepted: WarehouseTable, quarantined: W
     lines = clean_retail(raw, keep=[F.struct(*RAW_COLUMNS).alias("raw")])
     judged = lines.withColumn("reasons", remaining_faults())
     sound = accepted.stage(where_computed(judged, F.isnull("reasons")).select(*CLEAN_COLUMNS))
-    unsound = quarantined.stage(where_computed(judged, F.isnotnull("reasons")))
+    unsound = quarantined.stage(judged.where(F.isnotnull("reasons")))
     quarantined.publish(unsound)
     accepted.publish(sound)
 
@@ -58,16 +59,15 @@ def read_split(accepted: WarehouseTable, quarantined: WarehouseTable) -> DataFra
     return sound.unionByName(unsound, allowMissingColumns=True)
 
 
-def split_csv_records(text_lines: DataFrame, raw_table: WarehouseTable, reject_path: str) -> DataFrame:
+def split_csv_records(
+    text_lines: DataFrame, raw_table: WarehouseTable, reject_path: str
+) -> DataFrame:
     """Load well-formed CSV records into a table of ``RAW_LAYOUT`` and return the malformed ones.
 
-    Those replace the Parquet folder ``reject_path``, with file, line number, text and reason.
+    Those go to ``reject_path``, a new Parquet folder, with file, line number, text and reason.
     """
-    spark = text_lines.sparkSession
-    require_apart(spark, raw_table.location, reject_path)
     records = parse_lines(text_lines.where(is_record()), RAW_SCHEMA)
-    well_formed = raw_table.stage(where_computed(records, F.isnull("reason")).select("record.*"))
     rejects = where_computed(records, F.isnotnull("reason")).drop("record")
-    rejects.write.mode("overwrite").parquet(reject_path)
-    raw_table.publish(well_formed)
-    return spark.read.schema(rejects.schema).parquet(reject_path)
+    rejects.write.parquet(reject_path)
+    raw_table.replace(where_computed(records, F.isnull("reason")).select("record.*"))
+    return text_lines.sparkSession.read.schema(rejects.schema).parquet(reject_path)

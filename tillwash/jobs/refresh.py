@@ -7,11 +7,12 @@ when a scheduler starts it after a failed export.
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwash.jobs.load import ExportRefused, load_export
 from tillwash.operators.cleanse import clean_retail
+from tillwash.session import observed
 from tillwash.sources import storage
 from tillwash.sources.csv_files import read_extract, write_csv
 from tillwash.sources.warehouse import WarehouseTable
@@ -21,8 +22,7 @@ SEAL_FILE = "_seal.json"
 
 def write_sealed_export(raw: DataFrame, export_path: str, run_id: str) -> None:
     """Replace the export folder, and all that a stopped run left in it, with the cleaned lines."""
-    tally = Observation()
-    counted = raw.observe(tally, F.count("*").alias("rows"))
+    counted, tally = observed(raw, rows=F.count("*"))
     write_csv(clean_retail(counted), export_path, overwrite=True)
     seal = {"run_id": run_id, "rows": tally.get["rows"]}
     storage.create_json(raw.sparkSession, f"{export_path}/{SEAL_FILE}", seal)
@@ -36,7 +36,11 @@ def load_sealed_export(export_path: str, table: WarehouseTable, run_id: str) ->
     seal = storage.read_json(table.spark, seal_path)
     if seal["run_id"] != run_id:
         raise ExportRefused(f"{export_path} is stale: run {seal['run_id']} wrote it, not {run_id}")
-    return load_export(export_path, table, expected_rows=seal["rows"], non_finite=True)
+    load_export(export_path, table, expected_rows=seal["rows"], non_finite=True)
+    table_rows = table.read().count()
+    if table_rows != seal["rows"]:
+        raise RuntimeError(f"{table.name} has {table_rows} rows but the extract had {seal['rows']}")
+    return table_rows
 
 
 def refresh_table(raw: DataFrame, export_path: str, table: WarehouseTable) -> int:

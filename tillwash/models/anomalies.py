@@ -36,7 +36,8 @@ _LOG_STEPS = 1_000
 
 
 def _with_keys(raw: DataFrame) -> DataFrame:
-    keys = {"_product": known("clean_stockcode"), "_customer": known("clean_customerid")}
+    # Unknown products have nothing in common, but guests do: they count as one customer.
+    keys = {"_product": known("clean_stockcode"), "_customer": F.col("clean_customerid")}
     return with_cleaned(raw, "stockcode", "customerid").select(*raw.columns, *named(keys))
 
 

@@ -63,7 +63,7 @@ EDITS = (
 
 
 def shape_pattern(value_shape: Column) -> Column:
-    """The regular expression for exactly the values of a shape: ``99A`` gives ``^[0-9]{2}[A-Z]$``."""
+    """The regular expression for the values of a shape: ``99A`` gives ``^[0-9]{2}[A-Z]$``."""
 
     def run_pattern(run: Column) -> Column:
         symbol = F.substring(run, 1, 1)
@@ -73,7 +73,8 @@ def shape_pattern(value_shape: Column) -> Column:
             .when(symbol == "a", "[a-z]")
             .otherwise(F.regexp_replace(symbol, r"\p{Punct}", r"\\$0"))
         )
-        return F.when(F.length(run) > 1, F.format_string("%s{%d}", one, F.length(run))).otherwise(one)
+        repeated = F.format_string("%s{%d}", one, F.length(run))
+        return F.when(F.length(run) > 1, repeated).otherwise(one)
 
     runs = F.regexp_extract_all(value_shape, F.lit("(?s)(9+|A+|a+|.)"))
     return F.format_string("^%s$", F.array_join(F.transform(runs, run_pattern), ""))
@@ -101,7 +102,12 @@ def _best_edits(values: DataFrame, formats: DataFrame, min_proof: float) -> Data
     trials = values.join(formats, _SHAPE_KEY, "left_anti").select(
         "*",
         fan_out(
-            {"boldness": at, "repair": edit.name, "cuts": edit.cuts, "edited": edit.apply(F.col("value"))}
+            {
+                "boldness": at,
+                "repair": edit.name,
+                "cuts": edit.cuts,
+                "edited": edit.apply(F.col("value")),
+            }
             for at, edit in enumerate(EDITS)
         ),
     )
@@ -126,7 +132,8 @@ def _best_edits(values: DataFrame, formats: DataFrame, min_proof: float) -> Data
     ranked = F.struct(
         "cuts", (-proof).alias("doubt"), "boldness", "repair", "repaired_example", "confirmed_share"
     )
-    return evidence.where(proof >= min_proof).groupBy(*_SHAPE_KEY).agg(F.min(ranked).alias("suggestion"))
+    proven = evidence.where(proof >= min_proof)
+    return proven.groupBy(*_SHAPE_KEY).agg(F.min(ranked).alias("suggestion"))
 
 
 def learn_format_rules(

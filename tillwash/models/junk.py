@@ -61,7 +61,7 @@ def fit_junk_model(labels: DataFrame, penalty: float = 0.001) -> PipelineModel:
 
 
 def score_junk(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add ``junk_score``, between 0 and 1, and ``predicted_junk`` to rows with a ``description``."""
+    """Add ``junk_score``, from 0 to 1, and ``predicted_junk`` to rows with a ``description``."""
     scored = model.transform(rows.withColumn("terms", _terms(F.col("description"))))
     return scored.select(
         *rows.columns, vector_to_array(F.col("probability"))[1].alias("junk_score")

@@ -22,12 +22,12 @@ from tillwash.operators.profile import value_counts
 from tillwash.operators.quantiles import discrete_quantile, rank_values
 from tillwash.session import checkpoint, checkpoint_and_measure
 
-# The fit takes one pass and a matrix of this many rows and columns, however many products there are.
+# However many products there are, the fit takes one pass and a square matrix of this size.
 VOCABULARY_SIZE = 2_000
 
 
 def usual_prices(raw: DataFrame) -> DataFrame:
-    """Per well-formed raw stock code, its most frequent ``description`` and median ``usual_price``."""
+    """Per well-formed raw stock code, the commonest ``description`` and median ``usual_price``."""
     priced = raw.where(F.isnotnull("description") & is_positive(F.col("unitprice")))
     counts = value_counts(priced, "stockcode", "description", "unitprice")
     offers = checkpoint(where_computed(counts, F.col("stockcode").rlike(formats.CATALOGUE_CODE)))
@@ -72,15 +72,18 @@ class PriceModel:
             highest=F.max("label"),
         )
         if not seen["count"]:
-            return cls.fit(literal_rows(products.sparkSession, [{"description": "", "usual_price": 1}]))
+            stand_in = {"description": "", "usual_price": 1}
+            return cls.fit(literal_rows(products.sparkSession, [stand_in]))
+        shrinkage = penalty / math.sqrt(seen["count"])
         stages = [
             CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
-            LinearRegression(solver="normal", regParam=penalty / math.sqrt(seen["count"]), standardization=False),
+            LinearRegression(solver="normal", regParam=shrinkage, standardization=False),
         ]
         return cls(Pipeline(stages=stages).fit(examples), seen["lowest"], seen["highest"])
 
     def estimate(self, rows: DataFrame) -> DataFrame:
         """Add ``estimated_price`` to rows with a non-null ``description``."""
-        predicted = self.regression.transform(rows.withColumn("words", _words(F.col("description"))))
+        with_words = rows.withColumn("words", _words(F.col("description")))
+        predicted = self.regression.transform(with_words)
         within_range = F.least(F.greatest("prediction", F.lit(self.lowest)), F.lit(self.highest))
         return predicted.select(*rows.columns, F.exp(within_range).alias("estimated_price"))

@@ -8,7 +8,7 @@ from tillwash.functions.rows import most_frequent
 from tillwash.functions.text import comparable
 from tillwash.operators.identity import product_names
 from tillwash.operators.lookup import lookup
-from tillwash.session import checkpoint
+from tillwash.session import checkpoint, shuffle_partitions
 
 # Imagined votes against the winner. They keep the confidence modest where evidence is thin.
 _DOUBT_IF_SAME_TEXT = 1
@@ -42,8 +42,11 @@ def _with_typo_keys(rows: DataFrame) -> DataFrame:
 
 def _elect_despite_typos(texts: DataFrame, elected: DataFrame) -> DataFrame:
     """For each text, the strongest result among the ``elected`` texts one typo away."""
-    by_key = _elect(_with_typo_keys(elected), "typo_key")
-    neighbours = lookup(_with_typo_keys(texts), by_key, ["typo_key"]).dropna()
+    asked = checkpoint(_with_typo_keys(texts))
+    wanted = asked.select("typo_key", F.lit(True).alias("is_wanted")).distinct()
+    offered = _with_typo_keys(elected.repartition(shuffle_partitions(texts.sparkSession), "text"))
+    by_key = _elect(lookup(offered, wanted, ["typo_key"]).where("is_wanted").distinct(), "typo_key")
+    neighbours = lookup(asked, by_key, ["typo_key"]).dropna()
     strongest = F.max(F.struct("votes", "turnout", "stockcode")).alias("strongest")
     return neighbours.groupBy("text").agg(strongest).select("text", "strongest.*")
 
@@ -64,7 +67,8 @@ def suggest_stock_codes(lines: DataFrame) -> DataFrame:
         .agg(F.sum("row_count").alias("lost_rows"))
     )
     same = checkpoint(_elect(votes, "text"))
-    near = _elect_despite_typos(lost.select("text").distinct().join(same, "text", "left_anti"), same)
+    unseen = lost.select("text").distinct().join(same, "text", "left_anti")
+    near = _elect_despite_typos(unseen, same)
     results = same.withColumn("doubt", F.lit(_DOUBT_IF_SAME_TEXT)).unionByName(
         near.withColumn("doubt", F.lit(_DOUBT_IF_TYPO))
     )

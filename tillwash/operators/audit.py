@@ -66,13 +66,11 @@ _FORMAT_VIOLATIONS = f"""
 
 def count_flagged(rows: DataFrame, checks: Mapping[str, Check] = AUDIT_CHECKS) -> DataFrame:
     """The number and share of rows that each check flags."""
-    counts = aggregate_rows(
-        rows,
-        [
-            {"check_name": name, "flagged_rows": F.count_if(check.flag()), "total_rows": F.count("*")}
-            for name, check in checks.items()
-        ],
-    )
+    flagged = [
+        {"check_name": name, "flagged_rows": F.count_if(check.flag()), "total_rows": F.count("*")}
+        for name, check in checks.items()
+    ]
+    counts = aggregate_rows(rows, flagged)
     return counts.withColumn("flagged_share", F.try_divide("flagged_rows", "total_rows"))
 
 
@@ -83,11 +81,10 @@ def violation_sets(
     return {name: rows.where(check.flag()) for name, check in checks.items()}
 
 
-def audit(rows: DataFrame, checks: Mapping[str, Check] = AUDIT_CHECKS) -> DataFrame:
-    """Count what each check flags, and offer those rows as the view ``violations_<check>``."""
+def offer_violation_views(rows: DataFrame, checks: Mapping[str, Check] = AUDIT_CHECKS) -> None:
+    """Offer the rows behind each check as the session view ``violations_<check>``."""
     for name, violations in violation_sets(rows, checks).items():
         violations.createOrReplaceTempView(f"violations_{name}")
-    return count_flagged(rows, checks)
 
 
 def format_violations(raw: DataFrame) -> DataFrame:
@@ -100,22 +97,17 @@ def format_violations(raw: DataFrame) -> DataFrame:
     )
 
 
-def check_before_and_after(
-    raw: DataFrame, checks: Mapping[str, Check] = CLEANSING_CHECKS
-) -> DataFrame:
-    """Count what each check flags in the raw and in the cleaned lines, to show what is left."""
+def before_and_after_counts(checks: Mapping[str, Check] = CLEANSING_CHECKS) -> dict[str, Column]:
+    """Aggregates over ``with_cleaned``: per check, a struct of the rows before and after."""
     conditions = {
         "all_rows": (F.lit(True), F.lit(True)),
         "date_null": (F.isnull("invoicedate"), F.isnull("clean_timestamp")),
         **{name: (check.flag(), check.flag(CLEAN_PREFIX)) for name, check in checks.items()},
     }
-    return aggregate_rows(
-        with_cleaned(raw),
-        [
-            {"check_name": name, "rows_before": F.count_if(before), "rows_after": F.count_if(after)}
-            for name, (before, after) in conditions.items()
-        ],
-    )
+    return {
+        name: F.struct(F.count_if(raw).alias("rows_before"), F.count_if(clean).alias("rows_after"))
+        for name, (raw, clean) in conditions.items()
+    }
 
 
 def format_counts(value: Column, allowed: Mapping[str, str]) -> dict[str, Column]:
@@ -163,7 +155,7 @@ def count_defect_combinations(raw: DataFrame) -> DataFrame:
 def sample_violations(
     rows: DataFrame, checks: Mapping[str, Check] = SAMPLED_CHECKS, size: int = 20, seed: int = 0
 ) -> DataFrame:
-    """Draw ``size`` distinct flagged rows per check, each equally likely, or all if there are fewer.
+    """Draw up to ``size`` distinct flagged rows per check, each equally likely.
 
     The rows with the least seeded hashes are drawn, so storage order and repeats play no part. To
     avoid shuffling every flagged row, a first pass deals the hashes into ``size`` lanes. The lanes'

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillwash.functions.repairs import is_known
 from tillwash.operators.filters import where_computed
 from tillwash.operators.lookup import LookupTable, lookup
-from tillwash.session import checkpoint, shuffle_partitions
+from tillwash.session import checkpoint, checkpoint_step, shuffle_partitions
 
 _BASKET = ("invoiceno", "timestamp")
 
@@ -53,7 +53,10 @@ def _larger_sets(baskets: DataFrame, min_count: int) -> list[DataFrame]:
         narrowed = extendable.attach_to(tails).select(
             *members, F.array_intersect("tail", "options").alias("tail")
         )
-        tails = checkpoint(where_computed(narrowed, F.size("tail") > 1))
+        promising = where_computed(narrowed, F.size("tail") > 1)
+        tails, measured = checkpoint_step(promising, len(members), count=F.count("*"))
+        if not measured["count"]:
+            return found
 
 
 def frequent_sets(lines: DataFrame, min_baskets: int = 30, min_support: float = 0.002) -> DataFrame:

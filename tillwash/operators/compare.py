@@ -5,12 +5,14 @@ before they are shuffled.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwash.functions.numbers import line_amount, precise_total, total
-from tillwash.functions.rows import row_hash
+from tillwash.functions.rows import named, row_hash
 from tillwash.functions.times import utc_day
 from tillwash.operators.profile import cells, with_column_names
 from tillwash.schema import UNKNOWN_ID
@@ -44,7 +46,7 @@ def _count_copies(earlier: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def row_differences(earlier: DataFrame, current: DataFrame) -> DataFrame:
-    """Distinct rows whose number of copies differs. A correction is one removal and one addition."""
+    """Distinct rows whose number of copies differs. A correction is a removal and an addition."""
     before, now = F.col("earlier_copies"), F.col("current_copies")
     return (
         _count_copies(earlier, current)
@@ -73,7 +75,7 @@ def column_drift(earlier: DataFrame, current: DataFrame) -> DataFrame:
     figures = (
         _count_copies(cells(earlier), cells(current.select(*earlier.columns)))
         .groupBy("position")
-        .agg(*[count.alias(name) for name, count in counts.items()], F.sum(shift / 2).alias("distance"))
+        .agg(*named(counts), F.sum(shift / 2).alias("distance"))
     )
     return with_column_names(figures, earlier, zeros=list(counts)).select(
         "column_name",
@@ -95,8 +97,8 @@ def control_totals(lines: DataFrame) -> DataFrame:
 
 def reconcile_days(loaded: DataFrame, source: DataFrame) -> DataFrame:
     """Compare the daily control totals of two cleaned tables, to find days that are out of date."""
-    lines = _stack(loaded, source).select(
-        utc_day(F.col("timestamp")).alias("day"), "_current", "quantity", line_amount().alias("amount")
+    lines = _stack(loaded, source).withColumns(
+        {"day": utc_day(F.col("timestamp")), "amount": line_amount()}
     )
     totals = lines.groupBy("day").agg(
         F.count_if(~F.col("_current")).alias("loaded_rows"),
@@ -123,17 +125,20 @@ def reconcile_days(loaded: DataFrame, source: DataFrame) -> DataFrame:
 def partition_changes(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per partition, the ``action`` that turns ``stored`` into ``wanted``, and ``rows_before``.
 
-    Contents are compared by the sums of two 64-bit row hashes, which ignore order but not
+    Contents are compared by sums of row hashes, 126 bits in all, which ignore order but not
     repeats. So only a few numbers per partition are shuffled, never the rows.
     """
-    sign = F.when(F.col("_current"), 1).otherwise(-1).cast("decimal(1, 0)")
-    surplus = [F.sum(sign * row_hash(stored.columns, seed).cast("decimal(19, 0)")) for seed in (1, 2)]
+    hashes = {f"_hash_{seed}": row_hash(stored.columns, seed) for seed in (1, 2)}
+    # Pieces of 21 bits can be summed over four trillion rows without overflow.
+    pieces = [F.shiftright(name, by).bitwiseAND(2**21 - 1) for name in hashes for by in (0, 21, 42)]
+    sign = F.when(F.col("_current"), 1).otherwise(-1)
+    same_hashes = reduce(and_, [F.sum(sign * piece) == 0 for piece in pieces])
     before, after = F.count_if(~F.col("_current")), F.count_if("_current")
     action = (
         F.when(before == 0, "added")
         .when(after == 0, "removed")
-        .when((before == after) & (surplus[0] == 0) & (surplus[1] == 0), "kept")
+        .when((before == after) & same_hashes, "kept")
         .otherwise("replaced")
     )
-    grouped = _stack(stored, wanted).groupBy(*keys)
+    grouped = _stack(stored, wanted).withColumns(hashes).groupBy(*keys)
     return grouped.agg(action.alias("action"), before.alias("rows_before"))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwash.functions.rows import fan_out
 from tillwash.operators.lookup import LookupTable, lookup
-from tillwash.session import checkpoint_and_measure
+from tillwash.session import checkpoint_step
+
+_ORDERED_STEPS = 3
 
 
 def links_by_shared_key(members: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -24,12 +26,12 @@ def links_by_shared_key(members: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _leaders(edges: DataFrame, step: int) -> LookupTable:
     """For every node, the first of itself and its neighbours in this step's order.
 
-    The first step uses the nodes' own order, which collapses the stars of ``links_by_shared_key``
+    The first steps use the nodes' own order, which collapses the stars of ``links_by_shared_key``
     at once. Later ones hash it, so that a long chain shrinks by a constant factor each time.
     """
 
     def candidate(name: str) -> Column:
-        priority = F.xxhash64(F.lit(step), name) if step else F.lit(0)
+        priority = F.xxhash64(F.lit(step), name) if step >= _ORDERED_STEPS else F.lit(0)
         return F.struct(priority.alias("priority"), F.col(name).alias("node"))
 
     first = F.least(candidate("a"), candidate("b"))
@@ -53,7 +55,7 @@ def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     steps: list[LookupTable] = []
     while True:
         remaining = edges.where(F.col("a") != F.col("b")).distinct()
-        edges, measured = checkpoint_and_measure(remaining, count=F.count("*"))
+        edges, measured = checkpoint_step(remaining, len(steps), count=F.count("*"))
         if not measured["count"]:
             break
         steps.append(_leaders(edges, len(steps)))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tillwash.functions.checks import Check, select_checks
 from tillwash.functions.repairs import known
 from tillwash.functions.rows import fan_out, named
-from tillwash.functions.times import utc_day, utc_month
-from tillwash.operators.cleanse import cleaned_value, with_cleaned
+from tillwash.operators.cleanse import with_cleaned
 from tillwash.operators.filters import where_computed
 from tillwash.operators.frames import with_all_rows
+from tillwash.operators.periods import totals_per_period
 from tillwash.operators.profile import value_counts, value_slots
+from tillwash.operators.quantiles import rank_values
 from tillwash.schema import INVOICE_KEY, RAW_COLUMNS
 
 DAILY_CHECKS = select_checks(
@@ -40,11 +41,9 @@ def belongs_to_invoice() -> Column:
 def daily_alerts(
     raw: DataFrame, checks: Mapping[str, Check] = DAILY_CHECKS, days: int = 7, factor: int = 2
 ) -> DataFrame:
-    """Each check's daily share, with an alert where it exceeds ``factor`` times that of the days before."""
-    per_day = raw.groupBy(utc_day(cleaned_value("timestamp")).alias("day")).agg(
-        F.count("*").alias("row_count"),
-        *[F.count_if(check.flag()).alias(name) for name, check in checks.items()],
-    )
+    """Each check's daily share, with an alert above ``factor`` times that of the days before."""
+    counts = {name: F.count_if(check.flag()) for name, check in checks.items()}
+    per_day = totals_per_period(raw, "day", {"row_count": F.count("*"), **counts})
     per_check = where_computed(per_day, F.isnotnull("day")).select(
         "day",
         fan_out(
@@ -78,10 +77,10 @@ def completeness_cube(raw: DataFrame) -> DataFrame:
         "description_count": F.count("description"),
         "complete_rows": F.count_if(reduce(and_, [F.isnotnull(name) for name in RAW_COLUMNS])),
     }
-    month = utc_month(cleaned_value("timestamp")).alias("month")
     # The cube copies its input four times, so it gets the finest totals instead of the lines.
-    finest = raw.groupBy("country", month).agg(*named(counts))
-    level = F.get(F.lit(["country_month", "country", "month", "total"]), F.grouping_id().cast("int"))
+    finest = totals_per_period(raw, "month", counts, by=["country"])
+    levels = F.lit(["country_month", "country", "month", "total"])
+    level = F.get(levels, F.grouping_id().cast("int"))
     return (
         finest.cube("country", "month")
         .agg(level.alias("level"), *[F.sum(name).alias(name) for name in counts])
@@ -119,7 +118,8 @@ def dependency_violations(
     }
     figures = per_value.groupBy("pair").agg(*named(counts))
     names = F.get(F.lit([list(pair) for pair in pairs]), F.col("pair"))
-    return with_all_rows(figures, [{"pair": number} for number in range(len(pairs))], counts).select(
+    all_pairs = [{"pair": number} for number in range(len(pairs))]
+    return with_all_rows(figures, all_pairs, zeros=counts).select(
         names[0].alias("determinant"), names[1].alias("dependent"), *counts
     )
 
@@ -137,3 +137,28 @@ def conflicting_invoices(raw: DataFrame) -> DataFrame:
         )
         .where((F.col("customer_count") > 1) | (F.col("country_count") > 1))
     )
+
+
+def missing_invoice_numbers(raw: DataFrame) -> DataFrame:
+    """Runs of invoice numbers that no line has, between the least and the greatest in use.
+
+    Numbers are given out in sequence, so a gap is an invoice that was lost or mistyped. Padding
+    and a letter in front do not hide a number.
+    """
+    digits = F.regexp_extract("invoiceno", r"^\s*[A-Za-z]?([0-9]{6})\s*\z", 1)
+    numbers = raw.select("invoiceno").distinct().select(F.nullif(digits, F.lit("")).cast("int"))
+    used = where_computed(numbers.toDF("value").distinct(), F.isnotnull("value"))
+    # A number's rank pairs it with its neighbours, where ``lag`` would need a single partition.
+    ranked = rank_values(used.withColumn("row_count", F.lit(1)), keys=[])
+    rank = F.col("first_rank")
+    return (
+        ranked.select("value", F.explode(F.array(rank, rank + 1)).alias("pair"))
+        .groupBy("pair")
+        .agg(
+            (F.min("value") + 1).alias("first_missing"),
+            (F.max("value") - 1).alias("last_missing"),
+            (F.max("value") - F.min("value") - 1).alias("missing_count"),
+        )
+        .where(F.col("missing_count") > 0)
+        .drop("pair")
+    )

@@ -68,3 +68,11 @@ def group_spellings(raw: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"),
     )
     return lookup(grouped, standards, ["component"]).drop("node", "component")
+
+
+def standardize_spellings(rows: DataFrame, name: str) -> DataFrame:
+    """Each value of a text column with the most frequent spelling apart from case and padding."""
+    counts = value_counts(rows.where(F.isnotnull(name)), name)
+    spellings = checkpoint(counts.withColumn("_text", comparable(F.col(name))))
+    standard = most_frequent(name, "row_count").alias(f"standard_{name}")
+    return lookup(spellings, spellings.groupBy("_text").agg(standard), ["_text"]).drop("_text")

@@ -42,7 +42,8 @@ def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     """
     pieces = min(_PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_PIECES)
     top = F.call_function("approx_top_k", key_hash, F.lit(pieces), F.lit(10 * pieces))
-    counted = rows.agg(top.alias("top"), F.count("*").alias("total")).select(F.inline("top"), "total")
+    sketch = rows.agg(top.alias("top"), F.count("*").alias("total"))
+    counted = sketch.select(F.inline("top"), "total")
     needed = F.ceil(F.col("count") / F.col("total") * pieces).cast("int")
     hot = counted.select(F.col("item").alias("_hot_hash"), needed.alias("_pieces"))
     return checkpoint(hot.where(F.col("_pieces") > 1))
@@ -78,7 +79,8 @@ class LookupTable:
         if self.fits_broadcast:
             joined = rows.join(F.broadcast(table), matched, "left")
         else:
-            joined = _salted_join(rows, table, F.xxhash64(*row_keys), F.xxhash64(*own_keys), matched)
+            row_hash, own_hash = F.xxhash64(*row_keys), F.xxhash64(*own_keys)
+            joined = _salted_join(rows, table, row_hash, own_hash, matched)
         values = [name for name in self.rows.columns if name not in self.keys]
         return joined.select(*rows.columns, *values)
 

@@ -21,7 +21,9 @@ from tillwash.session import checkpoint, shuffle_partitions
 def _forks(texts: DataFrame) -> DataFrame:
     """Per ``node``, the lengths of its ``heads`` and ``tails`` after which another text differs."""
     text, length = F.col("text"), F.col("length")
-    directions = fan_out([{"forward": True, "text": text}, {"forward": False, "text": F.reverse(text)}])
+    directions = fan_out(
+        [{"forward": True, "text": text}, {"forward": False, "text": F.reverse(text)}]
+    )
     steps = (
         texts.select("scope", "node", directions)
         .withColumn("length", F.explode(F.sequence(F.lit(0), F.length(text))))

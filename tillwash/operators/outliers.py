@@ -22,7 +22,7 @@ from tillwash.operators.quantiles import (
     rank_values,
     value_between_ranks,
 )
-from tillwash.session import checkpoint, checkpoint_and_measure
+from tillwash.session import checkpoint, checkpoint_step
 
 Fences = Mapping[str, tuple[float, float]]
 
@@ -143,8 +143,8 @@ def trim_until_stable(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     passes = []
     for number in count(1):
-        trimmed, measured = checkpoint_and_measure(
-            _trim_once(ranked.drop("value_count"), spans), removed=F.sum("removed_count")
+        trimmed, measured = checkpoint_step(
+            _trim_once(ranked.drop("value_count"), spans), number, removed=F.sum("removed_count")
         )
         passes.append(trimmed.withColumn("round_no", F.lit(number)))
         if not measured["removed"]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, NumericType, StringType, StructField
 
 from tillwash.functions.numbers import finite
-from tillwash.functions.rows import fan_out, named
+from tillwash.functions.rows import column, fan_out, named
 from tillwash.functions.text import shape
 from tillwash.operators.filters import first_rows
 from tillwash.operators.frames import literal_rows, with_all_rows
@@ -46,11 +46,8 @@ def aggregate_rows(rows: DataFrame, figures: Sequence[Mapping[str, object]]) ->
 
 
 def _completeness(name: str) -> dict[str, object]:
-    return {
-        "column_name": name,
-        "non_null_count": F.count(name),
-        "null_count": F.count("*") - F.count(name),
-    }
+    filled = F.count(column(name))
+    return {"column_name": name, "non_null_count": filled, "null_count": F.count("*") - filled}
 
 
 def completeness(rows: DataFrame) -> DataFrame:
@@ -64,9 +61,9 @@ def _statistics(field: StructField) -> dict[str, Column]:
     of_numbers = {"min_number": F.min, "max_number": F.max, "mean": F.avg, "stddev": F.stddev_samp}
     figures = dict.fromkeys(of_text, no_text) | dict.fromkeys(of_numbers, no_number)
     if isinstance(field.dataType, StringType):
-        figures |= {name: aggregate(field.name) for name, aggregate in of_text.items()}
+        figures |= {name: aggregate(column(field.name)) for name, aggregate in of_text.items()}
     elif isinstance(field.dataType, NumericType):
-        value = finite(F.col(field.name))
+        value = finite(column(field.name))
         figures |= {name: aggregate(value) for name, aggregate in of_numbers.items()}
     return figures
 
@@ -87,7 +84,7 @@ def value_slots(field: StructField, prefix: str = "") -> dict[str, Column]:
     fits_double = isinstance(field.dataType, NumericType) and not isinstance(
         field.dataType, (LongType, DecimalType)
     )
-    value, nothing = F.col(field.name), F.lit(None)
+    value, nothing = column(field.name), F.lit(None)
     return {
         f"{prefix}text": (nothing if fits_double else value).cast("string"),
         f"{prefix}number": (value if fits_double else nothing).cast("double"),
@@ -101,7 +98,7 @@ def cells(rows: DataFrame) -> DataFrame:
 
 
 def with_column_names(figures: DataFrame, rows: DataFrame, zeros: Sequence[str]) -> DataFrame:
-    """Turn figures per ``position`` into figures per ``column_name``, for all columns of ``rows``."""
+    """Turn figures per ``position`` into figures per ``column_name``, for all of the columns."""
     positions = [{"position": at} for at in range(1, len(rows.columns) + 1)]
     name = F.element_at(F.lit(rows.columns), F.col("position")).alias("column_name")
     return with_all_rows(figures, positions, zeros).select(name, "*").drop("position")
@@ -151,7 +148,8 @@ def summarize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         *[discrete_quantile(share).alias(name) for name, share in QUARTILES.items()]
     )
     moments = aggregate_rows(
-        rows, [{"column_name": name, **summary_figures(finite(F.col(name)), {})} for name in columns]
+        rows,
+        [{"column_name": name, **summary_figures(finite(F.col(name)), {})} for name in columns],
     )
     return moments.join(quartiles, keys, "left").select(
         *moments.drop("max_value").columns, *QUARTILES, "max_value"
@@ -163,14 +161,14 @@ def value_counts(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias("row_count"))
 
 
-def distinct_values(rows: DataFrame, column: str) -> DataFrame:
+def distinct_values(rows: DataFrame, name: str) -> DataFrame:
     """The values that occur in a column, null included."""
-    return rows.select(column).distinct()
+    return rows.select(column(name)).distinct()
 
 
-def first_distinct_values(rows: DataFrame, column: str, count: int) -> DataFrame:
+def first_distinct_values(rows: DataFrame, name: str, count: int) -> DataFrame:
     """The least ``count`` distinct values, null first, with their ``position``."""
-    return first_rows(distinct_values(rows, column), count)
+    return first_rows(distinct_values(rows, name), count)
 
 
 def magnitude_histogram(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

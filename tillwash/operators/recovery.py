@@ -36,7 +36,8 @@ def fill_descriptions(raw: DataFrame) -> DataFrame:
 def fill_customers(raw: DataFrame) -> DataFrame:
     """Lines with an unknown customer, each with its invoice's customer if there is exactly one."""
     customer = cleaned_value("customerid")
-    buyers = raw.where(belongs_to_invoice()).select(*INVOICE_KEY, customer.alias("buyer")).distinct()
+    invoiced = raw.where(belongs_to_invoice())
+    buyers = invoiced.select(*INVOICE_KEY, customer.alias("buyer")).distinct()
     is_buyer_known = is_known("buyer")
     invoices = buyers.groupBy(*INVOICE_KEY).agg(
         F.count_if(is_buyer_known).alias("known_customers"),
@@ -79,9 +80,8 @@ def match_cancellations(raw: DataFrame) -> DataFrame:
     """
     keys = ["customerid", "stockcode"]
     columns = ["invoiceno", *keys, "timestamp", "quantity"]
-    cancellations = checkpoint(
-        clean_retail(raw.where(flag("quantity_negative") & flag("invoice_c_prefix"))).select(*columns)
-    )
+    is_cancellation = flag("quantity_negative") & flag("invoice_c_prefix")
+    cancellations = checkpoint(clean_retail(raw.where(is_cancellation)).select(*columns))
     # Few customers cancel a given product, so nearly all sales are left out before any sorting.
     cancelled = (
         cancellations.where(is_known("customerid") & is_known("stockcode"))
@@ -89,7 +89,8 @@ def match_cancellations(raw: DataFrame) -> DataFrame:
         .distinct()
     )
     sales = raw.where((F.col("quantity") > 0) & ~flag("invoice_invalid")).select(
-        "invoicedate", *[cleaned_value(name).alias(name) for name in ["invoiceno", *keys, "quantity"]]
+        "invoicedate",
+        *[cleaned_value(name).alias(name) for name in ["invoiceno", *keys, "quantity"]],
     )
     relevant = where_computed(lookup(sales, cancelled, keys), F.col("is_cancelled")).select(
         *keys,

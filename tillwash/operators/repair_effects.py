@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 from tillwash.functions import repairs
 from tillwash.functions.checks import flag
 from tillwash.functions.numbers import finite, total
-from tillwash.functions.rows import fan_out, most_frequent, named
-from tillwash.functions.times import parse_invoice_time, utc_month
-from tillwash.operators.cleanse import CLEAN_PREFIX, RULES, clean_retail, cleaned_value, with_cleaned
+from tillwash.functions.rows import fan_out, most_frequent
+from tillwash.functions.times import parse_invoice_time
+from tillwash.operators.cleanse import (
+    CLEAN_PREFIX,
+    RULES,
+    clean_retail,
+    cleaned_value,
+    with_cleaned,
+)
 from tillwash.operators.filters import where_computed
+from tillwash.operators.periods import totals_per_period
 from tillwash.operators.profile import summarize, value_counts, value_slots
 from tillwash.schema import CLEAN_COLUMNS, MEASURES, RAW_COLUMNS, RAW_SCHEMA, UNKNOWN_ID
 
@@ -89,8 +96,9 @@ def merged_invoice_numbers(raw: DataFrame) -> DataFrame:
 
 def count_repairs(raw: DataFrame) -> DataFrame:
     """Per month, the number of lines that each rule changes."""
-    effects = {
-        "dates_lost": F.isnotnull("invoicedate") & F.isnull("clean_timestamp"),
+    conditions = {
+        "row_count": F.lit(True),
+        "dates_given": F.isnotnull("invoicedate"),
         "invoices_changed": _changed("invoiceno"),
         "stock_codes_changed": _changed("stockcode"),
         "stock_codes_defaulted": _changed("stockcode") & (F.col("clean_stockcode") == UNKNOWN_ID),
@@ -99,14 +107,10 @@ def count_repairs(raw: DataFrame) -> DataFrame:
         "prices_flipped": flag("unitprice_negative"),
         "customers_defaulted": F.col("clean_customerid") == UNKNOWN_ID,
     }
-    return (
-        with_cleaned(raw)
-        .groupBy(utc_month(F.col("clean_timestamp")).alias("month"))
-        .agg(
-            F.count("*").alias("row_count"),
-            *[F.count_if(effect).alias(name) for name, effect in effects.items()],
-        )
-    )
+    counts = {name: F.count_if(condition) for name, condition in conditions.items()}
+    months = totals_per_period(with_cleaned(raw), "month", counts)
+    lost = F.when(F.isnull("month"), F.col("dates_given")).otherwise(0)
+    return months.withColumn("dates_given", lost).withColumnRenamed("dates_given", "dates_lost")
 
 
 def change_log(raw: DataFrame) -> DataFrame:
@@ -122,15 +126,18 @@ def change_log(raw: DataFrame) -> DataFrame:
         .when(column == "description", repairs.repair_description(text))
         .when(column == "customerid", repairs.repair_customer_id(number))
     )
+    new_number = F.when(column.isin(*MEASURES), F.abs(number))
+    loses_account = (F.col("new_text") == UNKNOWN_ID) | (number != F.rint(number))
     is_changed = (
         F.when(column.isin(*MEASURES), number < 0)
-        .when(column == "customerid", (new_text == UNKNOWN_ID) | (number != F.rint(number)))
+        .when(column == "customerid", loses_account)
         .when(column == "invoicedate", text.isNotNull() & parse_invoice_time(text).isNull())
-        .otherwise(~new_text.eqNullSafe(text))
+        .otherwise(~F.col("new_text").eqNullSafe(text))
+    )
+    repaired = value_counts(values, *values.columns).select(
+        *values.columns, new_text.alias("new_text"), new_number.alias("new_number"), "row_count"
     )
-    new_values = {"new_text": new_text, "new_number": F.when(column.isin(*MEASURES), F.abs(number))}
-    changes = where_computed(value_counts(values, *values.columns), is_changed)
-    return changes.select(*values.columns, *named(new_values), "row_count")
+    return where_computed(repaired, is_changed)
 
 
 def unstable_values(raw: DataFrame) -> DataFrame:
@@ -148,7 +155,8 @@ def unstable_values(raw: DataFrame) -> DataFrame:
         .withColumn("cleaned_once", repaired("raw_value"))
         .withColumn("cleaned_twice", repaired("cleaned_once"))
     )
-    return where_computed(repairs_of_values, F.col("cleaned_once") != F.col("cleaned_twice")).select(
+    changes_again = F.col("cleaned_once") != F.col("cleaned_twice")
+    return where_computed(repairs_of_values, changes_again).select(
         "column_name", "raw_value", "cleaned_once", "cleaned_twice", "row_count"
     )
 
@@ -156,18 +164,15 @@ def unstable_values(raw: DataFrame) -> DataFrame:
 def sign_impact(raw: DataFrame) -> DataFrame:
     """Per month, how far discarding signs overstates sales if the negatives were real returns."""
     amount = F.col("quantity") * finite(F.col("unitprice"))
-    positive, negative = total(F.when(amount > 0, amount)), total(F.when(amount < 0, -amount))
-    return (
-        raw.where(amount.isNotNull())
-        .groupBy(utc_month(cleaned_value("timestamp")).alias("month"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(amount < 0).alias("negative_rows"),
-            positive.alias("positive_amount"),
-            negative.alias("negative_amount"),
-            (positive + negative).alias("cleaned_amount"),
-            (2 * negative).alias("overstatement"),
-        )
+    totals = {
+        "row_count": F.count("*"),
+        "negative_rows": F.count_if(amount < 0),
+        "positive_amount": total(F.when(amount > 0, amount)),
+        "negative_amount": total(F.when(amount < 0, -amount)),
+    }
+    positive, negative = F.col("positive_amount"), F.col("negative_amount")
+    return totals_per_period(raw.where(amount.isNotNull()), "month", totals).withColumns(
+        {"cleaned_amount": positive + negative, "overstatement": 2 * negative}
     )
 
 

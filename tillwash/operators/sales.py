@@ -1,15 +1,20 @@
 """The sales reports that the cleaned table is loaded for.
 
-Cleansing discards signs, so cancellations count as sales in all of them.
+Cleansing discards signs, so cancellations count as sales. Only ``net_sales``, which reads raw
+lines, takes them off.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwash.functions.numbers import is_positive, line_amount, total
+from tillwash.functions.checks import flag
+from tillwash.functions.numbers import finite, is_positive, line_amount, total
 from tillwash.functions.repairs import is_known, known
+from tillwash.functions.rows import most_frequent
 from tillwash.functions.times import month_name, utc_day, utc_month
+from tillwash.operators.cleanse import with_cleaned
 from tillwash.operators.filters import where_computed
+from tillwash.operators.profile import value_counts
 from tillwash.session import checkpoint_and_measure
 
 
@@ -105,3 +110,43 @@ def retention_by_cohort(lines: DataFrame) -> DataFrame:
         size.alias("cohort_size"),
         (F.col("active_customers") / size).alias("retention"),
     )
+
+
+def price_changes(lines: DataFrame) -> DataFrame:
+    """Months in which a product's commonest price differs from that of its previous month."""
+    priced = lines.where(is_positive(F.col("unitprice")))
+    dated = where_computed(priced, is_known("stockcode") & F.isnotnull("timestamp"))
+    monthly = dated.withColumn("month", utc_month(F.col("timestamp")))
+    usual = (
+        value_counts(monthly, "stockcode", "month", "unitprice")
+        .groupBy("stockcode", "month")
+        .agg(most_frequent("unitprice", "row_count").alias("new_price"))
+    )
+    old_price = F.lag("new_price").over(Window.partitionBy("stockcode").orderBy("month"))
+    return (
+        usual.select("stockcode", "month", old_price.alias("old_price"), "new_price")
+        .where(F.col("old_price") != F.col("new_price"))
+        .withColumn("change", F.col("new_price") / F.col("old_price") - 1)
+    )
+
+
+def net_sales(raw: DataFrame) -> DataFrame:
+    """Per known product, units and revenue with the returns taken off instead of added.
+
+    A return is a negative quantity on a cancellation. Other negative quantities are stock
+    corrections, which are neither sales nor returns.
+    """
+    quantity = F.col("quantity").cast("bigint")
+    is_sale, is_return = quantity > 0, (quantity < 0) & flag("invoice_c_prefix")
+    amount = finite(quantity * F.abs("unitprice"))
+    sold, returned = total(F.when(is_sale, quantity)), total(F.when(is_return, -quantity))
+    return (
+        where_computed(with_cleaned(raw, "stockcode"), is_known("clean_stockcode"))
+        .groupBy(F.col("clean_stockcode").alias("stockcode"))
+        .agg(
+            sold.alias("sold_quantity"),
+            returned.alias("returned_quantity"),
+            F.try_divide(returned, sold).alias("return_rate"),
+            total(F.when(is_sale | is_return, amount)).alias("net_revenue"),
+        )
+    )

@@ -10,7 +10,6 @@ from tillwash.functions.numbers import fences, finite
 from tillwash.functions.repairs import known
 from tillwash.functions.times import utc_day
 from tillwash.operators.cleanse import CLEAN_PREFIX, with_cleaned
-from tillwash.operators.filters import where_computed
 from tillwash.operators.lookup import LookupTable
 from tillwash.operators.outliers import is_outside_fences
 from tillwash.operators.profile import QUARTILES, aggregate_rows, summary_figures
@@ -25,13 +24,14 @@ _MERGE_MARGIN = 4
 
 
 def _approximate_quartiles(value: Column, rank_error: float) -> Column:
-    return F.percentile_approx(value, list(QUARTILES.values()), math.ceil(_MERGE_MARGIN / rank_error))
+    accuracy = math.ceil(_MERGE_MARGIN / rank_error)
+    return F.percentile_approx(value, list(QUARTILES.values()), accuracy)
 
 
 def approximate_summary(
     rows: DataFrame, columns: Sequence[str], rank_error: float = 0.001
 ) -> DataFrame:
-    """``profile.summarize`` in one pass. A quartile's rank may be off by ``rank_error`` of the values."""
+    """``profile.summarize`` in one pass, with each quartile's rank off by up to ``rank_error``."""
 
     def figures(name: str) -> dict[str, object]:
         value = finite(F.col(name))

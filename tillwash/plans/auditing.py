@@ -10,7 +10,9 @@ from tillwash.sources.tables import retail_lines
 
 def audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines flagged by each check; the lines stay at hand as ``violations_<check>``."""
-    return audit.audit(retail_lines(spark, data_dir))
+    raw = retail_lines(spark, data_dir)
+    audit.offer_violation_views(raw)
+    return audit.count_flagged(raw)
 
 
 AUDIT_REPORT_SQL = union_all(
@@ -64,7 +66,7 @@ DEFECT_COMBINATIONS_SQL = f"""
 
 
 def daily_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily shares of missing and negative values, with alerts at twice those of the week before."""
+    """Daily shares of missing and negative values, with alerts above twice the week before."""
     return consistency.daily_alerts(retail_lines(spark, data_dir))
 
 
@@ -133,3 +135,18 @@ INVOICE_CONFLICTS_SQL = f"""
     FROM {LINES_BESIDE_RAW} WHERE invoiceno IS NOT NULL AND invoicedate IS NOT NULL
     GROUP BY ALL HAVING customer_count > 1 OR country_count > 1
 """
+
+
+def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of invoice numbers that are missing from the sequence."""
+    return consistency.missing_invoice_numbers(retail_lines(spark, data_dir))
+
+
+INVOICE_NUMBER_GAPS_SQL = r"""
+    SELECT lag(used) OVER (ORDER BY used) + 1 AS first_missing, used - 1 AS last_missing,
+        used - first_missing AS missing_count
+    FROM (
+        SELECT DISTINCT regexp_extract(invoiceno, '\d+')::INTEGER AS used
+        FROM retail_lines WHERE regexp_full_match(invoiceno, '\s*[A-Za-z]?\d{6}\s*')
+    ) QUALIFY missing_count > 0
+"""

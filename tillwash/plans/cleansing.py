@@ -96,7 +96,8 @@ def stock_code_uppercase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STOCK_CODE_UPPERCASE_SQL = _with_column_sql(
     "stockcode",
-    r"if(regexp_matches(stockcode, '\d{5}[a-z]$'), stockcode[:5] || upper(stockcode[-1]), stockcode)",
+    r"""if(regexp_matches(stockcode, '\d{5}[a-z]$'),
+        stockcode[:5] || upper(stockcode[-1]), stockcode)""",
 )
 
 

@@ -47,4 +47,5 @@ def line_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_rule_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The formats of invoice numbers and stock codes, and repairs for the other shapes."""
-    return format_rules.learn_format_rules(retail_lines(spark, data_dir), ["invoiceno", "stockcode"])
+    code_columns = ["invoiceno", "stockcode"]
+    return format_rules.learn_format_rules(retail_lines(spark, data_dir), code_columns)

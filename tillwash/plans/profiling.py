@@ -11,9 +11,9 @@ from tillwash.sources.tables import retail_lines
 
 
 def _statistics_sql(field: StructField) -> str:
-    is_text = field.dataType == StringType()
-    text = field.name if is_text else "NULL::VARCHAR"
-    number = "NULL::DOUBLE" if is_text else f"if({is_finite(field.name)}, {field.name}::DOUBLE, NULL)"
+    text, number = field.name, "NULL::DOUBLE"
+    if field.dataType != StringType():
+        text, number = "NULL::VARCHAR", f"if({is_finite(field.name)}, {field.name}::DOUBLE, NULL)"
     return f"""min({text}) AS min_text, max({text}) AS max_text, min({number}) AS min_number,
         max({number}) AS max_number, avg({number}) AS mean, stddev_samp({number}) AS stddev"""
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwash.operators import identity, recovery
+from tillwash.operators import dates, identity, recovery
 from tillwash.operators.cleanse import clean_retail
-from tillwash.plans.sql_parts import CONDITIONS, LINES, LINES_BESIDE_RAW, cleaned
+from tillwash.plans.sql_parts import CONDITIONS, LINES, LINES_BESIDE_RAW, cleaned, comparable
 from tillwash.schema import RAW_COLUMNS
 from tillwash.sources.tables import retail_lines
 
@@ -108,11 +108,10 @@ def description_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB counts edits in bytes, so each pair is first respelled in an alphabet of one-byte letters.
-DESCRIPTION_VARIANT_GROUPS_SQL = """
+DESCRIPTION_VARIANT_GROUPS_SQL = f"""
     WITH RECURSIVE spellings AS (
         SELECT stockcode, description, count(*) AS row_count,
-            regexp_extract_all(translate(trim(description, ' '), 'abcdefghijklmnopqrstuvwxyz',
-                                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '.') AS letters
+            regexp_extract_all({comparable("description")}, '.') AS letters
         FROM retail_lines WHERE stockcode IS NOT NULL AND description IS NOT NULL GROUP BY 1, 2
     ), links AS (
         SELECT stockcode, near, far FROM (
@@ -123,7 +122,8 @@ DESCRIPTION_VARIANT_GROUPS_SQL = """
         )
         WHERE levenshtein(
             coalesce(array_to_string([chr(list_position(alphabet, c)) FOR c IN one], ''), ''),
-            coalesce(array_to_string([chr(list_position(alphabet, c)) FOR c IN other], ''), '')) <= 2
+            coalesce(array_to_string([chr(list_position(alphabet, c)) FOR c IN other], ''), '')
+        ) <= 2
     ), reached AS (
         SELECT stockcode, description, row_count, description AS far FROM spellings
         UNION
@@ -137,3 +137,21 @@ DESCRIPTION_VARIANT_GROUPS_SQL = """
         ON reached.stockcode = spellings.stockcode AND reached.far = spellings.description
     GROUP BY ALL
 """
+
+
+def country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw country with its standard spelling. No cleansing rule touches countries."""
+    return identity.standardize_spellings(retail_lines(spark, data_dir), "country")
+
+
+COUNTRY_SPELLINGS_SQL = f"""
+    SELECT country, count(*) AS row_count,
+        first(country) OVER (PARTITION BY {comparable("country")} ORDER BY row_count DESC, country)
+            AS standard_country
+    FROM retail_lines WHERE country IS NOT NULL GROUP BY country
+"""
+
+
+def invoice_date_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw dates that cleansing loses or misreads, with the time they probably stand for."""
+    return dates.recover_dates(retail_lines(spark, data_dir))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwash.operators import baskets, sales
 from tillwash.plans.cleansing import clean_retail
-from tillwash.plans.sql_parts import LINES, finite_sum
+from tillwash.plans.sql_parts import CONDITIONS, LINES, LINES_BESIDE_RAW, finite_sum
+from tillwash.sources.tables import retail_lines
 
 _CUSTOMER_LINES = f"""(FROM {LINES} WHERE "timestamp" IS NOT NULL AND customerid <> '00000')"""
 
@@ -67,7 +68,9 @@ COHORT_RETENTION_SQL = f"""
         first(active_customers) OVER (PARTITION BY cohort_month ORDER BY months_since)
             AS cohort_size,
         active_customers / cohort_size AS retention
-    FROM (SELECT *, min("timestamp") OVER (PARTITION BY customerid) AS cohort FROM {_CUSTOMER_LINES})
+    FROM (
+        SELECT *, min("timestamp") OVER (PARTITION BY customerid) AS cohort FROM {_CUSTOMER_LINES}
+    )
     GROUP BY 1, 2
 """
 
@@ -80,7 +83,8 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 FREQUENT_PRODUCT_SETS_SQL = f"""
     WITH RECURSIVE contents AS (
         SELECT DISTINCT dense_rank() OVER (ORDER BY invoiceno, "timestamp") AS basket, stockcode
-        FROM {LINES} WHERE invoiceno IS NOT NULL AND "timestamp" IS NOT NULL AND stockcode <> '00000'
+        FROM {LINES}
+        WHERE invoiceno IS NOT NULL AND "timestamp" IS NOT NULL AND stockcode <> '00000'
     ), holdings AS (
         SELECT DISTINCT basket, []::VARCHAR[] AS codes FROM contents
         UNION ALL
@@ -93,3 +97,38 @@ FREQUENT_PRODUCT_SETS_SQL = f"""
         count(*) AS basket_count, count(*) / (SELECT max(basket) FROM contents) AS support
     FROM holdings WHERE len(codes) > 0 GROUP BY codes
 """
+
+
+def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which a product's usual price changed, to tell new prices from wrong ones."""
+    return sales.price_changes(clean_retail(spark, data_dir))
+
+
+PRODUCT_PRICE_CHANGES_SQL = f"""
+    SELECT stockcode, month, lag(price) OVER (PARTITION BY stockcode ORDER BY month) AS old_price,
+        price AS new_price, price / old_price - 1 AS change
+    FROM (
+        SELECT stockcode, strftime("timestamp", '%Y-%m') AS month, unitprice AS price FROM {LINES}
+        WHERE stockcode <> '00000' AND month IS NOT NULL AND price > 0 AND isfinite(price)
+        GROUP BY 1, 2, 3
+        QUALIFY row_number() OVER (PARTITION BY stockcode, month ORDER BY count(*) DESC, price) = 1
+    ) QUALIFY old_price <> new_price
+"""
+
+
+def net_sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's return rate, and its revenue with the returns taken off."""
+    return sales.net_sales(retail_lines(spark, data_dir))
+
+
+NET_SALES_BY_PRODUCT_SQL = f"""
+    SELECT c_stockcode AS stockcode,
+        {finite_sum("c_quantity", "quantity > 0")}::BIGINT AS sold_quantity,
+        {finite_sum("c_quantity", "returned")}::BIGINT AS returned_quantity,
+        returned_quantity / nullif(sold_quantity, 0) AS return_rate,
+        {finite_sum("quantity * c_unitprice", "(quantity > 0 OR returned)")} AS net_revenue
+    FROM (
+        SELECT *, quantity < 0 AND {CONDITIONS["invoice_c_prefix"]} AS returned
+        FROM {LINES_BESIDE_RAW}
+    ) WHERE c_stockcode <> '00000' GROUP BY 1
+"""

@@ -1,5 +1,7 @@
 """Pieces of the DuckDB statements that say, independently of Spark, what each query returns."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 
 def is_finite(value: str) -> str:
     """A condition that is true for finite numbers only."""
@@ -11,6 +13,11 @@ def finite_sum(value: str, where: str = "true") -> str:
     return f"coalesce(sum({value}) FILTER ({is_finite(value)} AND {where}), 0)"
 
 
+def comparable(text: str) -> str:
+    """The text without outer spaces and with ASCII letters as capitals."""
+    return f"translate(trim({text}, ' '), '{ascii_lowercase}', '{ascii_uppercase}')"
+
+
 def beside_cleaned(table: str) -> str:
     """A subquery with the raw columns and, prefixed ``c_``, the cleaned ones."""
     return f"""(

@@ -90,8 +90,32 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint ``rows`` and take the named aggregates over them in the same pass."""
+def _write_and_read(rows: DataFrame) -> DataFrame:
+    folder = work_folder(rows.sparkSession, "loop_state")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and an observation that holds the aggregates once they have been computed."""
     observation = Observation()
     metrics = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return checkpoint(rows.observe(observation, *metrics)), observation.get
+    return rows.observe(observation, *metrics), observation
+
+
+def checkpoint_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Checkpoint ``rows`` and take the named aggregates over them in the same pass."""
+    rows, observation = observed(rows, **aggregates)
+    return checkpoint(rows), observation.get
+
+
+def checkpoint_step(state: DataFrame, step: int, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``checkpoint_and_measure`` for the state of a loop.
+
+    A checkpoint inherits the size estimate of its plan, and joins multiply estimates, so after a
+    dozen steps the planner would compute with millions of digits. Every fifth state is therefore
+    written as a table, whose size is known.
+    """
+    state, observation = observed(state, **aggregates)
+    store = _write_and_read if step % 5 == 4 else checkpoint
+    return store(state), observation.get

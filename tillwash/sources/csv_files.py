@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillwash.functions.csv_fields import is_unreadable, parse_field
+from tillwash.functions.csv_fields import first_fault, parse_field, parse_record
 from tillwash.schema import CLEAN_SCHEMA, RAW_SCHEMA
+from tillwash.sources import storage
 
 _DIALECT = {"header": True, "escape": '"', "timeZone": "UTC"}
 _WRITER_OPTIONS = {
@@ -21,15 +22,18 @@ _WRITER_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
 }
 
+# Names that start with none of "_", "." and "part-". There can be millions of those that do.
+_NOT_WRITTEN_BY_SPARK = "{[!_.p],p[!a],pa[!r],par[!t],part[!-]}*"
+
 
 def _as_text(names: list[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def _typed(schema: StructType, non_finite: bool = True) -> list[Column]:
+def _raw_columns() -> list[Column]:
     return [
-        parse_field(F.col(field.name), field.dataType, non_finite).alias(field.name)
-        for field in schema
+        parse_field(F.col(field.name), field.dataType, non_finite=True).alias(field.name)
+        for field in RAW_SCHEMA
     ]
 
 
@@ -51,7 +55,7 @@ def read_extract(spark: SparkSession, path: str, by_name: bool = False) -> DataF
         text = text.toDF(*[name.lower() for name in text.columns])
     else:
         text = reader.schema(_as_text(RAW_SCHEMA.names)).csv(path)
-    return text.select(*_typed(RAW_SCHEMA))
+    return text.select(*_raw_columns())
 
 
 def watch_options(max_files: int) -> dict[str, object]:
@@ -60,12 +64,12 @@ def watch_options(max_files: int) -> dict[str, object]:
 
 
 def watch_extracts(spark: SparkSession, path: str, max_files: int = 1_000) -> DataFrame:
-    """Stream raw CSV files as they land, read as ``read_extract`` does, with their ``file_name``."""
+    """Stream raw CSV files as they land, read like ``read_extract``, with their ``file_name``."""
     reader = spark.readStream.options(**_DIALECT, **watch_options(max_files))
     text = reader.schema(_as_text(RAW_SCHEMA.names)).csv(path)
     # Spark reports names with URI escapes, in which a plus sign is not a space.
     escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return text.select(*_typed(RAW_SCHEMA), F.url_decode(escaped_name).alias("file_name"))
+    return text.select(*_raw_columns(), F.url_decode(escaped_name).alias("file_name"))
 
 
 def read_export(
@@ -79,15 +83,12 @@ def read_export(
     reader = spark.read.options(**_DIALECT, pathGlobFilter="*.csv")
     reader = reader.schema(_as_text([*schema.names, "misshapen"]))
     text = reader.csv(folder, columnNameOfCorruptRecord="misshapen")
-    records = text.select(
-        *_typed(schema, non_finite), "_metadata.file_name", F.struct(*text.columns).alias("text")
+    records = text.select(F.struct(*text.columns).alias("texts"), "_metadata.file_name")
+    texts = F.col("texts")
+    fault = first_fault(texts["misshapen"].isNotNull(), texts, F.col("record"), schema)
+    return records.withColumn("record", parse_record(texts, schema, non_finite)).select(
+        "record.*", "file_name", fault.alias("fault")
     )
-    fault = F.when(F.col("text.misshapen").isNotNull(), "field_count")
-    for field in schema:
-        if not isinstance(field.dataType, StringType):
-            unreadable = is_unreadable(F.col("text")[field.name], F.col(field.name))
-            fault = fault.when(unreadable, field.name)
-    return records.select(*schema.names, "file_name", fault.alias("fault"))
 
 
 def read_cleaned(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,12 +99,25 @@ def read_cleaned(spark: SparkSession, folder: str) -> DataFrame:
     return records.select(F.inline(F.when(F.col("fault").isNull(), line).otherwise(failure)))
 
 
-def write_csv(rows: DataFrame, path: str, overwrite: bool = False, single_file: bool = False) -> None:
+def _require_earlier_output(spark: SparkSession, path: str) -> None:
+    """Raise ``ValueError`` if ``path`` holds more than a CSV export, as after a typo it might."""
+    if storage.is_file(spark, path):
+        raise ValueError(f"{path} is not replaced, because it is no folder")
+    for entry in storage.glob(spark, f"{path}/{_NOT_WRITTEN_BY_SPARK}"):
+        if not entry.endswith((".csv", ".tmp", ".log")):
+            raise ValueError(f"{path} is not replaced, because it holds {entry}")
+
+
+def write_csv(
+    rows: DataFrame, path: str, overwrite: bool = False, single_file: bool = False
+) -> None:
     """Write a CSV folder. Without ``overwrite`` an existing path is an error and stays as it is.
 
     Every task writes its own file. ``single_file`` is for small hand-overs: the rows are still
     computed in parallel, but one task writes them all.
     """
+    if overwrite:
+        _require_earlier_output(rows.sparkSession, path)
     if single_file:
         rows = rows.repartition(1)
     mode = "overwrite" if overwrite else "errorifexists"

@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, not a folder, at ``path``."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.exists(hadoop_path) and file_system.getFileStatus(hadoop_path).isFile()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The qualified paths that match a pattern, in ascending order."""
     file_system, hadoop_path = _resolve(spark, pattern)
@@ -52,6 +58,12 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
             raise ValueError(f"the output {target} overlaps {source}")
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """The content of a small JSON file."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -4,7 +4,7 @@ Overwriting a Parquet table deletes the old files before the new ones are safe.
 to a folder of its own, and the table is pointed at it only when it is complete::
 
     <location>/load-<id>/            the files of one load, never changed afterwards
-    <location>/_published/<n>.json   the folders that made up the table after its n-th change
+    <location>/_published/<n>.json   a note of the table's layout and folders after change n
 
 The note is written first and the catalog follows it. So a change that stopped between two catalog
 statements is completed on the next use, and a session without a metastore finds the table again.
@@ -13,6 +13,7 @@ statements is completed on the next use, and a session without a metastore finds
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,10 @@ from tillwash.schema import CLEAN_SCHEMA, require_layout
 from tillwash.session import work_folder
 from tillwash.sources import storage
 
+_LOCATION_PROPERTY = "tillwash.location_id"
 _VERSION_PROPERTY = "tillwash.version"
 _WHOLE_TABLE = ""
+_NO_LOAD = "empty"
 
 
 def _quoted(text: str) -> str:
@@ -37,6 +40,15 @@ class TableLayout:
     schema: StructType
     partition_by: str | None = None
 
+    @classmethod
+    def from_note(cls, note: dict) -> Self:
+        """The layout that ``to_note`` wrote."""
+        return cls(StructType.fromJson(note["schema"]), note["partition_by"])
+
+    def to_note(self) -> dict:
+        """The layout as JSON values. In a Parquet table every column is nullable."""
+        return {"schema": self.schema.toNullable().jsonValue(), "partition_by": self.partition_by}
+
 
 CLEAN_LAYOUT = TableLayout(CLEAN_SCHEMA)
 
@@ -58,16 +70,27 @@ class WarehouseTable:
         self.spark = spark
         self.name = name
         self.location = storage.qualified(spark, location or default_location)
+        self.layout = layout
         self.schema = layout.schema
         self.partition_by = layout.partition_by
 
     @classmethod
     def scratch(
         cls, spark: SparkSession, purpose: str, layout: TableLayout = CLEAN_LAYOUT
-    ) -> "WarehouseTable":
+    ) -> Self:
         """A new table in the shared work folder, under a name that no other run uses."""
         return cls(spark, f"{purpose}_{uuid.uuid4().hex}", work_folder(spark, purpose), layout)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, name: str, location: str | None = None) -> Self:
+        """A table that has been published before, with the layout it was given then."""
+        unchecked = cls(spark, name, location)
+        version = unchecked._latest_version()
+        if not version:
+            raise ValueError(f"no table has been published in {unchecked.location}")
+        note = storage.read_json(spark, unchecked._note_path(version))
+        return cls(spark, name, location, TableLayout.from_note(note))
+
     def read(self) -> DataFrame:
         """The published content."""
         self._update_catalog()
@@ -107,13 +130,23 @@ class WarehouseTable:
     def _note_path(self, version: int) -> str:
         return f"{self.location}/_published/{version:012d}.json"
 
-    def _latest_version(self) -> int:
+    def _latest_version(self, known: int = 0) -> int:
+        """The last note's number. The notes are listed only if ``known`` turns out not to be it."""
+        if known and not storage.exists(self.spark, self._note_path(known + 1)):
+            return known
         note = storage.last_match(self.spark, f"{self.location}/_published/*.json")
         return int(note.rpartition("/")[2].removesuffix(".json")) if note else 0
 
     def _folders(self, version: int) -> dict[str, str]:
         """The folder of each partition in a version, relative to the table's location."""
-        return storage.read_json(self.spark, self._note_path(version)) if version else {}
+        if not version:
+            return {}
+        note = storage.read_json(self.spark, self._note_path(version))
+        stored = TableLayout.from_note(note)
+        require_layout(stored.schema, self.schema)
+        if stored.partition_by != self.partition_by:
+            raise ValueError(f"{self.location} is partitioned by {stored.partition_by}")
+        return note["folders"]
 
     def _folders_of_load(self, load: str) -> dict[str, str]:
         if not self.partition_by:
@@ -123,31 +156,40 @@ class WarehouseTable:
         return {unquote(name.partition("=")[2]): f"{load}/{name}" for name in names}
 
     def _record(self, version: int, folders: dict[str, str]) -> None:
-        storage.create_json(self.spark, self._note_path(version), folders)
+        note = self.layout.to_note() | {"folders": folders}
+        storage.create_json(self.spark, self._note_path(version), note)
         self._update_catalog()
 
     def _update_catalog(self) -> int:
         """Bring the catalog up to the latest note and return that note's number."""
-        shown, latest = self._catalog_version(), self._latest_version()
-        if shown > latest:
-            raise ValueError(f"the table {self.name} is not stored in {self.location}")
+        shown = self._catalog_version()
+        latest = self._latest_version(shown)
         if shown < latest:
             self._switch(self._folders(shown), self._folders(latest))
-            self._alter(f"SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{latest}')")
+            self._alter(f"SET {self._properties(latest)}")
         return latest
 
     def _catalog_version(self) -> int:
+        """The version that the catalog shows. A table that someone else made counts as 0."""
         if not self.spark.catalog.tableExists(self.name):
-            partitioning = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
-            self.spark.sql(
-                f"CREATE TABLE {self.name} ({self.schema.toDDL()}) USING parquet {partitioning} "
-                f"{self._at('empty')}"
-            )
+            self._create()
             return 0
         require_layout(self.spark.table(self.name).schema, self.schema)
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        if properties.get(_LOCATION_PROPERTY, self._location_id()) != self._location_id():
+            raise ValueError(f"{self.name} is stored in another place than {self.location}")
         return int(properties.get(_VERSION_PROPERTY, 0))
 
+    def _create(self) -> None:
+        """Enter the table in the catalog, unless its location holds one of another layout."""
+        self._folders(self._latest_version())
+        storage.create_folder(self.spark, f"{self.location}/{_NO_LOAD}")
+        partitioning = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE {self.name} ({self.schema.toNullable().toDDL()}) USING parquet "
+            f"{partitioning} {self._at(_NO_LOAD)} {self._properties(0)}"
+        )
+
     def _switch(self, before: dict[str, str], after: dict[str, str]) -> None:
         """Run the statements between two versions. Each is safe to repeat."""
         if not self.partition_by:
@@ -162,6 +204,16 @@ class WarehouseTable:
             elif after[key] != folder:
                 self._alter(f"{self._partition(key)} SET {self._at(after[key])}")
 
+    def _location_id(self) -> str:
+        """A digest of the location. Spark hides property values that look like URLs or secrets."""
+        return uuid.uuid5(uuid.NAMESPACE_URL, self.location).hex
+
+    def _properties(self, version: int) -> str:
+        return (
+            f"TBLPROPERTIES ('{_LOCATION_PROPERTY}' = '{self._location_id()}', "
+            f"'{_VERSION_PROPERTY}' = '{version}')"
+        )
+
     def _partition(self, key: str) -> str:
         return f"PARTITION ({self.partition_by} = {_quoted(key)})"
 

@@ -12,6 +12,11 @@ def read_feed(spark: SparkSession, path: str, max_files: int = 1_000) -> DataFra
     return spark.readStream.schema(FEED_SCHEMA).options(**watch_options(max_files)).parquet(path)
 
 
+def read_feed_once(spark: SparkSession, path: str) -> DataFrame:
+    """The messages that are in a folder now, as a batch."""
+    return spark.read.schema(FEED_SCHEMA).parquet(path)
+
+
 def once_each(messages: DataFrame) -> DataFrame:
     """Drop repeated messages.
 

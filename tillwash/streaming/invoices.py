@@ -50,7 +50,9 @@ def sending_totals(messages: DataFrame) -> DataFrame:
     )
 
 
-def track_invoice_totals(messages: DataFrame, table: WarehouseTable, run: StreamRun) -> StreamingQuery:
+def track_invoice_totals(
+    messages: DataFrame, table: WarehouseTable, run: StreamRun
+) -> StreamingQuery:
     """Keep one row per invoice in a table of ``INVOICE_TOTALS_LAYOUT``.
 
     A later sending beats an earlier one, and of the same sending the fuller count wins. Neither

@@ -36,7 +36,7 @@ class StreamRun:
 def _start(stream: DataFrame, writer: DataStreamWriter, run: StreamRun) -> StreamingQuery:
     spark = stream.sparkSession
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
-    unset = {name: value for name, value in _STATE_ON_DISK.items() if not spark.conf.get(name, None)}
+    unset = {key: value for key, value in _STATE_ON_DISK.items() if not spark.conf.get(key, None)}
     with temporary_settings(spark, unset):
         return writer.option("checkpointLocation", run.checkpoint_path).trigger(**trigger).start()
 
@@ -72,7 +72,8 @@ def merge_rows(
     the keys must determine the partition.
     """
     column = table.partition_by
-    changes, touched = checkpoint_and_measure(changes, partitions=F.collect_set(column or F.lit("")))
+    partitions = F.collect_set(column or F.lit(""))
+    changes, touched = checkpoint_and_measure(changes, partitions=partitions)
     if not touched["partitions"]:
         return
     stored = table.read()

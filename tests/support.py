@@ -1,13 +1,19 @@
 """Helpers shared by the tests: building small tables and comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillwash.schema import RAW_SCHEMA
 
@@ -20,6 +26,11 @@ TABLES = (
     "description_labels",
 )
 
+# The sound line of ``line()`` in a raw CSV file and in an export.
+HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
+RECORD = "200001,10001,OAK TRAY,2,3/4/2024 9:05,2.5,20001.0,Veldmark"
+EXPORTED = "OAK TRAY,20001,Veldmark,2024-03-04T09:05:00.000Z,200001,2,2.5,10001"
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
@@ -45,7 +56,29 @@ def line(**changes) -> dict:
 
 def frame(spark: SparkSession, rows: Iterable, schema=RAW_SCHEMA) -> DataFrame:
     """A DataFrame of dicts or tuples, by default in the raw layout."""
-    return spark.createDataFrame(list(rows), schema)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
+def write_lines(path: Path, *lines: str) -> None:
+    """Write a text file, creating its folder."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{text}\n" for text in lines), encoding="utf-8")
+
+
+def failing_at_the_end(rows: DataFrame) -> DataFrame:
+    """The rows, followed by a task that fails with ``made-up outage``."""
+    outage = F.raise_error("made-up outage").cast("string").alias("country")
+    last_task = rows.sparkSession.range(1, numPartitions=1).select(outage)
+    return rows.unionByName(last_task, allowMissingColumns=True)
 
 
 def _plain(value):

@@ -26,6 +26,10 @@ def test_lookup_keeps_every_row_and_matches_null_keys(spark, either_join):
     assert_rows(joined, [(key, values.get(key)) for key in keys])
 
 
+def test_lookup_of_no_rows(spark, either_join):
+    assert lookup(spark.range(5).where("id < 0"), spark.range(5), ["id"]).count() == 0
+
+
 def test_lookup_broadcasts_only_what_it_has_measured_as_small(spark):
     def table(width):
         texts = F.array(F.struct(F.repeat(F.lit("x"), width).alias("text")))

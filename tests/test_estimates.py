@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, duckdb_over, frame, in_order, line, rows_of
 from tillwash.functions.checks import select_checks
 from tillwash.operators.audit import SAMPLED_CHECKS, sample_violations
-from tillwash.operators.sketches import frequent_values
+from tillwash.operators.merging import frequent_values
+from tillwash.operators.sketches import approximate_quartiles
 from tillwash.plans import estimates
 from tillwash.plans.auditing import violation_sample
 from tillwash.plans.profiling import PROFILE_SUMMARY_SQL
@@ -55,6 +56,12 @@ def test_summary(spark, folder, exact):
         assert_near_ranks((row.p25, row.p50, row.p75), values, error=0.001)
 
 
+def test_quartiles_of_distinct_values_in_many_tasks(spark):
+    values = spark.range(400_000, numPartitions=40).selectExpr("0 AS key", "double(id) AS value")
+    (found,) = approximate_quartiles(values, ["key"], rank_error=0.001).collect()
+    assert_near_ranks(found[1:], np.arange(400_000), error=0.001)
+
+
 def test_box_plots_by_country(spark, either_join, folder, exact):
     lists = exact(f"SELECT country, column_name, list(value) FROM {MEASURE_VALUES} GROUP BY ALL")
     groups = {(country, column): values for country, column, values in lists}
@@ -112,7 +119,8 @@ def test_frequent_values_among_far_more_than_the_sketch_can_hold(spark):
     value = F.when(number % 500 == 0, None).when(number % 1_100 == 1, -1).otherwise(number)
     rows = spark.range(300_000, numPartitions=8).select(value.alias("value"))
     counts = Counter(rows.toArrow()["value"].to_pylist())
-    assert_frequent_values(dict(frequent_values(rows, "value").collect()), counts)
+    reported = frequent_values(rows, "value").select("value", "estimated_rows")
+    assert_frequent_values(dict(reported.collect()), counts)
 
 
 def test_a_sample_has_twenty_distinct_flagged_rows_or_all(spark, folder, exact):

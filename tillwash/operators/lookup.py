@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from tillwash.operators.merging import frequent_values
 from tillwash.session import broadcast_limit, checkpoint, checkpoint_and_measure, shuffle_partitions
 
 _WORD_BYTES = 8
-_PIECES_PER_PARTITION = 4
-_MAX_PIECES = 100_000
+_PIECES_PER_PARTITION = 16
+
+# Keys on a smaller share of the rows are left to adaptive execution.
+_LEAST_HOT_SHARE = 0.001
 
 
 def _bytes_of(value: Column, data_type: DataType) -> Column:
@@ -37,16 +40,14 @@ def _bytes_of(value: Column, data_type: DataType) -> Column:
 def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     """The hashes of keys too large for one task, each with the number of pieces it needs.
 
-    A frequent-items sketch finds them without a shuffle. There are at most ``_MAX_PIECES`` rows of
-    two numbers, so the result is always safe to broadcast.
+    A sketch finds them without shuffling the rows. It reports at most ``2 / _LEAST_HOT_SHARE``
+    pairs of numbers, so the result is always safe to broadcast.
     """
-    pieces = min(_PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_PIECES)
-    top = F.call_function("approx_top_k", key_hash, F.lit(pieces), F.lit(10 * pieces))
-    sketch = rows.agg(top.alias("top"), F.count("*").alias("total"))
-    counted = sketch.select(F.inline("top"), "total")
-    needed = F.ceil(F.col("count") / F.col("total") * pieces).cast("int")
-    hot = counted.select(F.col("item").alias("_hot_hash"), needed.alias("_pieces"))
-    return checkpoint(hot.where(F.col("_pieces") > 1))
+    pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    hashes = rows.select(key_hash.alias("_hot_hash"))
+    hot = frequent_values(hashes, "_hot_hash", min_share=max(1 / pieces, _LEAST_HOT_SHARE))
+    needed = F.ceil(F.col("estimated_share") * pieces).cast("int")
+    return checkpoint(hot.select("_hot_hash", needed.alias("_pieces")))
 
 
 class LookupTable:
@@ -75,7 +76,7 @@ class LookupTable:
             for name, key in zip(on or self.keys, self.keys, strict=True)
         ]
         table = self.rows.withColumnsRenamed({key: f"_key_{key}" for key in self.keys})
-        matched = reduce(and_, map(lambda left, right: left.eqNullSafe(right), row_keys, own_keys))
+        matched = reduce(and_, [one.eqNullSafe(other) for one, other in zip(row_keys, own_keys)])
         if self.fits_broadcast:
             joined = rows.join(F.broadcast(table), matched, "left")
         else:
@@ -92,9 +93,9 @@ def _salted_join(
     hot = F.broadcast(_hot_keys(rows, row_hash))
     pieces = F.coalesce(F.col("_pieces"), F.lit(1))
     # The partition number spreads exact copies too. Unlike a random salt, it repeats on a retry.
-    piece = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col("_pieces"))
+    piece = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces)
     split = rows.join(hot, row_hash == F.col("_hot_hash"), "left").select(
-        *rows.columns, F.when(F.col("_pieces").isNotNull(), piece).otherwise(0).alias("_piece")
+        *rows.columns, F.when(pieces > 1, piece).otherwise(0).alias("_piece")
     )
     copied = table.join(hot, table_hash == F.col("_hot_hash"), "left").select(
         *table.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_copy")

@@ -125,16 +125,23 @@ def profile_table(rows: DataFrame) -> DataFrame:
     )
 
 
-def summary_figures(value: Column, quartiles: Mapping[str, Column]) -> dict[str, Column]:
-    """The aggregates of a number summary, in report order, around the given quartiles."""
-    return {
-        "value_count": F.count(value),
-        "mean": F.avg(value),
-        "stddev": F.stddev_samp(value),
-        "min_value": F.min(value),
-        **quartiles,
-        "max_value": F.max(value),
+def summary_around(quartiles: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Complete a row of ``QUARTILES`` per ``column_name`` with count, mean, deviation and range."""
+    aggregates = {
+        "value_count": F.count,
+        "mean": F.avg,
+        "stddev": F.stddev_samp,
+        "min_value": F.min,
+        "max_value": F.max,
     }
+    figures = [
+        {"column_name": name, **{key: of(finite(column(name))) for key, of in aggregates.items()}}
+        for name in columns
+    ]
+    summary = aggregate_rows(rows, figures).join(F.broadcast(quartiles), "column_name", "left")
+    return summary.select(
+        "column_name", "value_count", "mean", "stddev", "min_value", *QUARTILES, "max_value"
+    )
 
 
 def summarize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -144,16 +151,8 @@ def summarize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     keys = ["column_name"]
     ranked = rank_values(count_values(finite_values(rows, columns), keys), keys)
-    quartiles = ranked.groupBy(*keys).agg(
-        *[discrete_quantile(share).alias(name) for name, share in QUARTILES.items()]
-    )
-    moments = aggregate_rows(
-        rows,
-        [{"column_name": name, **summary_figures(finite(F.col(name)), {})} for name in columns],
-    )
-    return moments.join(quartiles, keys, "left").select(
-        *moments.drop("max_value").columns, *QUARTILES, "max_value"
-    )
+    quartiles = [discrete_quantile(share).alias(name) for name, share in QUARTILES.items()]
+    return summary_around(ranked.groupBy(*keys).agg(*quartiles), rows, columns)
 
 
 def value_counts(rows: DataFrame, *columns: str) -> DataFrame:

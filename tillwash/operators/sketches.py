@@ -1,104 +1,96 @@
 """Approximate profiles. Each task sends a summary of fixed size, so no values are shuffled."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwash.functions.numbers import fences, finite
+from tillwash.functions.numbers import fences
 from tillwash.functions.repairs import known
+from tillwash.functions.rows import fan_out
 from tillwash.functions.times import utc_day
 from tillwash.operators.cleanse import CLEAN_PREFIX, with_cleaned
 from tillwash.operators.lookup import LookupTable
+from tillwash.operators.merging import Mergeable, aggregate_in_lanes
 from tillwash.operators.outliers import is_outside_fences
-from tillwash.operators.profile import QUARTILES, aggregate_rows, summary_figures
+from tillwash.operators.profile import QUARTILES, summary_around
 from tillwash.operators.quantiles import finite_values
 from tillwash.schema import CLEAN_COLUMNS, RAW_COLUMNS
 
 # 2^14 registers give a standard error of 0.8%, so an error of 5% is six deviations away.
 HLL_REGISTER_BITS = 14
 
-# Merging the tasks' quantile summaries loosens their bound a little, so they are built tighter.
-_MERGE_MARGIN = 4
+# A KLL sketch of this size divided by the permitted rank error has as wide a margin.
+KLL_SIZE_FACTOR = 8
 
 
-def _approximate_quartiles(value: Column, rank_error: float) -> Column:
-    accuracy = math.ceil(_MERGE_MARGIN / rank_error)
-    return F.percentile_approx(value, list(QUARTILES.values()), accuracy)
+def _distinct_sketch(value: Column) -> Mergeable:
+    return Mergeable(F.hll_sketch_agg(value, HLL_REGISTER_BITS), F.hll_union_agg)
+
+
+def approximate_quartiles(values: DataFrame, keys: Sequence[str], rank_error: float) -> DataFrame:
+    """Per group, three of its values whose ranks are within ``rank_error`` of the quartiles."""
+    size = math.ceil(KLL_SIZE_FACTOR / rank_error)
+    sketch = Mergeable(
+        F.kll_sketch_agg_double("value", size), lambda parts: F.kll_merge_agg_double(parts, size)
+    )
+    quartiles = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name)
+        for name, share in QUARTILES.items()
+    ]
+    return aggregate_in_lanes(values, {"sketch": sketch}, keys).select(*keys, *quartiles)
 
 
 def approximate_summary(
     rows: DataFrame, columns: Sequence[str], rank_error: float = 0.001
 ) -> DataFrame:
-    """``profile.summarize`` in one pass, with each quartile's rank off by up to ``rank_error``."""
-
-    def figures(name: str) -> dict[str, object]:
-        value = finite(F.col(name))
-        found = _approximate_quartiles(value, rank_error)
-        quartiles = {label: found[index] for index, label in enumerate(QUARTILES)}
-        return {"column_name": name, **summary_figures(value, quartiles)}
-
-    return aggregate_rows(rows, [figures(name) for name in columns])
+    """``profile.summarize`` with approximate quartiles. The other figures stay exact."""
+    quartiles = approximate_quartiles(finite_values(rows, columns), ["column_name"], rank_error)
+    return summary_around(quartiles, rows, columns)
 
 
 def approximate_box_plots(
     rows: DataFrame, columns: Sequence[str], by: str, rank_error: float = 0.01
 ) -> DataFrame:
     """Approximate quartiles per group and column, and the exact count outside their fences."""
-    keys = [by, "column_name"]
+    keys, box = [by, "column_name"], ["q1", "median", "q3"]
     values = finite_values(rows, columns, by=[by])
-    found = _approximate_quartiles(F.col("value"), rank_error)
-    quartiles = values.groupBy(*keys).agg(
-        *[found[index].alias(name) for index, name in enumerate(["q1", "median", "q3"])]
-    )
+    quartiles = approximate_quartiles(values, keys, rank_error).toDF(*keys, *box)
     boxes = LookupTable(quartiles.withColumns(fences(F.col("q1"), F.col("q3"))), keys)
     return (
         boxes.attach_to(values)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("value_count"),
-            *[F.max(name).alias(name) for name in ["q1", "median", "q3"]],
+            *[F.max(name).alias(name) for name in box],
             F.count_if(is_outside_fences()).alias("outlier_count"),
         )
     )
 
 
-def cardinality_figures(column: str) -> Mapping[str, Column]:
-    """Aggregates: the estimated number of distinct values, null among them, and ``has_null``."""
-    sketch = F.hll_sketch_agg(F.xxhash64(column), HLL_REGISTER_BITS)
-    return {
-        "distinct_estimate": F.hll_sketch_estimate(sketch),
-        "has_null": F.count(column) < F.count("*"),
-    }
-
-
 def cardinality_before_and_after(raw: DataFrame) -> DataFrame:
-    """Estimate every column's cardinality raw and cleaned, to see how many values repairs merge."""
+    """Estimate every column's cardinality raw and cleaned, to see how many values repairs merge.
+
+    Values are hashed first, which gives the sketch one type and makes null a value like any other.
+    """
+    lines = with_cleaned(raw.select(*RAW_COLUMNS))
+    aggregates = {}
+    for name in lines.columns:
+        aggregates[f"{name}_sketch"] = _distinct_sketch(F.xxhash64(name))
+        aggregates[f"{name}_has_null"] = Mergeable(F.bool_or(F.isnull(name)), F.bool_or)
     stages = [("raw", "", RAW_COLUMNS), ("cleaned", CLEAN_PREFIX, CLEAN_COLUMNS)]
-    return aggregate_rows(
-        with_cleaned(raw),
-        [
-            {"stage": stage, "column_name": name, **cardinality_figures(prefix + name)}
+    return aggregate_in_lanes(lines, aggregates).select(
+        fan_out(
+            {
+                "stage": stage,
+                "column_name": name,
+                "distinct_estimate": F.hll_sketch_estimate(f"{prefix}{name}_sketch"),
+                "has_null": F.coalesce(f"{prefix}{name}_has_null", F.lit(False)),
+            }
             for stage, prefix, names in stages
             for name in names
-        ],
-    )
-
-
-def frequent_values(rows: DataFrame, column: str, min_share: float = 0.002) -> DataFrame:
-    """The values, null included, on at least ``min_share`` of the rows, with estimated counts.
-
-    The sketch errs by less than a quarter of ``min_share``. So no such value is missed, and none
-    on fewer than half as many rows is reported.
-    """
-    reported, tracked = math.ceil(2 / min_share), math.ceil(16 / min_share)
-    top = F.call_function("approx_top_k", F.col(column), F.lit(reported), F.lit(tracked))
-    return (
-        rows.agg(top.alias("top"), F.count("*").alias("total"))
-        .select(F.inline("top"), "total")
-        .where(F.col("count") >= 0.75 * min_share * F.col("total"))
-        .select(F.col("item").alias(column), F.col("count").alias("estimated_rows"))
+        )
     )
 
 
@@ -107,14 +99,16 @@ def rolling_cardinality(lines: DataFrame, days: int = 30) -> DataFrame:
 
     The lines are sketched once per day; it is the sketches that are copied to the later days.
     """
-    daily = lines.groupBy(utc_day(F.col("timestamp")).alias("sale_day")).agg(
-        F.count("*").alias("rows"),
-        F.hll_sketch_agg(known("customerid"), HLL_REGISTER_BITS).alias("customers"),
-        F.hll_sketch_agg(known("stockcode"), HLL_REGISTER_BITS).alias("products"),
-    )
+    aggregates = {
+        "rows": Mergeable(F.count("*")),
+        "customers": _distinct_sketch(known("customerid")),
+        "products": _distinct_sketch(known("stockcode")),
+    }
+    dated = lines.withColumn("sale_day", utc_day(F.col("timestamp")))
     ages = F.when(F.isnotnull("sale_day"), F.sequence(F.lit(0), F.lit(days - 1)))
     return (
-        daily.withColumn("age", F.explode(ages))
+        aggregate_in_lanes(dated, aggregates, by=["sale_day"])
+        .withColumn("age", F.explode(ages))
         .groupBy(F.date_add("sale_day", "age").alias("day"))
         .agg(
             F.min("age").alias("least_age"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwash.operators import sketches
 from tillwash.operators.cleanse import clean_retail
+from tillwash.operators.merging import frequent_values
 from tillwash.schema import MEASURES, RAW_NUMBERS
 from tillwash.sources.tables import retail_lines
 
@@ -20,7 +21,7 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw descriptions on at least 0.2% of the lines, with estimated counts."""
-    return sketches.frequent_values(retail_lines(spark, data_dir), "description")
+    return frequent_values(retail_lines(spark, data_dir), "description").drop("estimated_share")
 
 
 def approx_rolling_customers(spark: SparkSession, data_dir: str) -> DataFrame:

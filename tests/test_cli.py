@@ -34,6 +34,12 @@ def test_reports(run, small_dir):
     assert "|country|2|string|" in run("profile ~/countries --parquet")[1]
 
 
+def test_csv_files_are_checked_line_by_line(spark, run):
+    assert "|a.csv|4|Quantity|2|int|int|" in run("types ~/in")[1]
+    assert "|a.csv|4|1,SHIP|2|field_count|" in run("split-records ~/in cli_raw ~/rejects")[1]
+    assert spark.table("cli_raw").count() == 2
+
+
 def test_cleanse_then_load(spark, run):
     assert run("cleanse ~/in ~/export")[0] == 0
     assert run("load cli_loaded ~/export")[0] == 0

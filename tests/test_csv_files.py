@@ -10,6 +10,7 @@ from tests.support import EXPORTED, HEADER, RECORD, assert_rows, frame, line, ro
 from tillwash import clean_retail
 from tillwash.jobs.cleanse_files import cleanse_csv, cleanse_with_checks
 from tillwash.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_SCHEMA
+from tillwash.session import temporary_settings
 from tillwash.sources.csv_files import (
     read_cleaned,
     read_export,
@@ -17,6 +18,7 @@ from tillwash.sources.csv_files import (
     read_inferred,
     write_csv,
 )
+from tillwash.sources.text_files import read_text_lines
 
 
 def without_empty_text(rows):
@@ -43,7 +45,7 @@ def test_cleaned_lines_survive_the_files(spark, unfriendly, tmp_path):
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(texts=st.lists(st.text("a\"',\\ \t#é﻿ ", max_size=6), min_size=30, max_size=60))
+@given(texts=st.lists(st.text("a\"',\\ \t#é\ufeff\u2028", max_size=6), min_size=30, max_size=60))
 def test_any_text_survives_the_files(spark, tmp_path_factory, texts):
     raw = frame(spark, [line(invoiceno=text, description=text, country=text) for text in texts])
     folder = str(tmp_path_factory.mktemp("texts") / "out")
@@ -66,7 +68,7 @@ def test_disagreeing_headers_fail_instead_of_shifting_columns(spark, tmp_path):
         read_extract(spark, str(tmp_path), by_name=True).collect()
 
 
-def test_export_records_are_judged_one_by_one(spark, tmp_path):
+def test_export_records_are_checked_one_by_one(spark, tmp_path):
     faults = {
         EXPORTED: None,
         EXPORTED + ",": "field_count",
@@ -83,6 +85,17 @@ def test_export_records_are_judged_one_by_one(spark, tmp_path):
         read_cleaned(spark, str(tmp_path)).collect()
 
 
+def test_lines_are_numbered_across_the_blocks_of_a_file(spark, either_join, tmp_path):
+    files = {"long one.csv": ["é" * (number % 40) for number in range(2_000)], "b.csv": ["", "x"]}
+    for name, texts in files.items():
+        write_lines(tmp_path / name, *texts)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        assert_rows(
+            read_text_lines(spark, str(tmp_path)),
+            [(name, *numbered) for name in files for numbered in enumerate(files[name], start=1)],
+        )
+
+
 def test_the_job_replaces_its_output_and_can_write_one_file(spark, tmp_path):
     for name in ("a", "b"):
         write_lines(tmp_path / f"in/{name}.csv", HEADER, "C" + RECORD, "")

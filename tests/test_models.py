@@ -16,7 +16,7 @@ from tillwash.models.format_rules import learn_format_rules
 from tillwash.models.segments import TRAITS, customer_traits, segment_customers
 from tillwash.models.stock_codes import suggest_stock_codes
 from tillwash.plans import learning
-from tillwash.plans.sql_parts import LINES
+from tillwash.plans.sql_parts import LINES, cleaned
 from tillwash.schema import RAW_COLUMNS
 from tillwash.sources.tables import description_labels, retail_lines
 
@@ -118,8 +118,9 @@ def test_identical_customers_share_one_segment(spark):
 def test_codes_are_suggested_by_the_same_text_then_by_a_typo(spark, either_join):
     known = [line()] * 8 + [line(stockcode="10002")]
     lost = [line(stockcode=None, description=t) for t in (" oak tray", "OAK TARY", "POSTAGE", "?")]
+    unpriced = [line(unitprice=-2.5), line(stockcode=None, unitprice=-2.5), line(unitprice=0.0)]
     assert_rows(
-        suggest_stock_codes(clean_retail(frame(spark, known + lost + [line(stockcode="X")] * 2))),
+        suggest_stock_codes(frame(spark, known + lost + [line(stockcode="X")] * 2 + unpriced)),
         [
             ("OAK TRAY", 2, "10001", 0.8),
             (" oak tray", 1, "10001", 0.8),
@@ -131,8 +132,8 @@ def test_codes_are_suggested_by_the_same_text_then_by_a_typo(spark, either_join)
 
 def test_every_dominant_code_of_the_shop_is_recovered(spark, medium_dir):
     with duckdb_over(medium_dir) as connection:
-        statement = f"SELECT description, stockcode FROM {LINES} WHERE {PRICED}"
-        named = connection.sql(statement).fetchall()
+        lines = cleaned(f"(FROM retail_lines WHERE {PRICED})")
+        named = connection.sql(f"SELECT description, stockcode FROM {lines}").fetchall()
     votes, lost = defaultdict(Counter), Counter()
     for description, code in named:
         if code in (None, "00000"):

@@ -37,7 +37,7 @@ EXAMPLES = {
     "invoiceno": {
         **dict.fromkeys(["536379", "C536379", " 536379 "], "536379"),
         **dict.fromkeys([" C536379", "C536379 "], "C536379"),
-        **unchanged("A563185", "c536379", "C12345", "536379\t", "C536379 ", None),
+        **unchanged("A563185", "c536379", "C12345", "536379\t", "C536379\u2028", None),
     },
     "quantity": {-6: 6, -(2**31): 2**31, **unchanged(6, 0, None)},
     "unitprice": {-2.55: 2.55, -math.inf: math.inf, **unchanged(2.55, 0.0, math.nan, None)},

@@ -14,11 +14,12 @@ from tillwash import plans
 from tillwash.jobs import cleanse_files, incremental, quarantine
 from tillwash.jobs.load import ExportRefused, load_exports
 from tillwash.jobs.refresh import refresh_from_csv
-from tillwash.operators import audit, outliers, profile
+from tillwash.operators import audit, csv_checks, outliers, profile
 from tillwash.operators.cleanse import clean_retail, lowercase_columns
 from tillwash.schema import MEASURES, RAW_SCHEMA
 from tillwash.session import build_session
 from tillwash.sources.csv_files import read_extract, read_inferred
+from tillwash.sources.text_files import read_text_lines
 from tillwash.sources.views import query_view
 from tillwash.sources.warehouse import CLEAN_LAYOUT, TableLayout, WarehouseTable
 from tillwash.streaming import feed, inbox, invoices, monitors, new_codes
@@ -38,6 +39,7 @@ _ARGUMENTS = {
     "exports": {"nargs": "+", "help": "export folders, oldest first"},
     "table": {"help": "name of the catalog table"},
     "quarantine_table": {"help": "name of the table for unsound lines"},
+    "rejects": {"help": "new folder for the malformed records"},
     "feed": {"help": "folder of Parquet files with messages"},
     "inbox": {"help": "folder in which raw CSV files land"},
     "target": {"help": "folder to append to, or name of the table to keep current"},
@@ -96,6 +98,12 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(query_view(raw, args.statement), args)
 
 
+def _types(spark: SparkSession, args: Namespace) -> None:
+    """Infer the column types of each CSV file, beside those of all the files."""
+    types = csv_checks.infer_types(read_text_lines(spark, args.extract))
+    _deliver(types.orderBy("file_name", "position"), args)
+
+
 def _cleanse(spark: SparkSession, args: Namespace) -> None:
     """Cleanse raw CSV files and replace the output folder."""
     cleanse_files.cleanse_csv(spark, args.extract, args.output, args.by_name, args.single_file)
@@ -142,6 +150,13 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
     quarantine.split_cleaned_lines(_raw_lines(spark, args), sound, unsound)
 
 
+def _split_records(spark: SparkSession, args: Namespace) -> None:
+    """Load well-formed CSV records raw, and set the others aside with file, line and reason."""
+    table = _table(spark, args, args.table, quarantine.RAW_LAYOUT)
+    text_lines = read_text_lines(spark, args.extract)
+    _deliver(quarantine.split_csv_records(text_lines, table, args.rejects), args)
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Cleanse raw CSV files as they land and append them to a folder."""
     run = StreamRun(args.progress, args.interval)
@@ -196,6 +211,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     "profile": (_profile, ["extract", "--parquet", *_RESULT]),
     "audit": (_audit, ["extract", "--parquet", *_RESULT]),
     "sql": (_sql, ["extract", "statement", "--parquet", *_RESULT]),
+    "types": (_types, ["extract", *_RESULT]),
     "cleanse": (_cleanse, ["extract", "output", "--by-name", "--single-file"]),
     "checked-cleanse": (_checked_cleanse, ["extract", "output", "--parquet", *_RESULT]),
     "load": (_load, ["table", "exports", "--warehouse"]),
@@ -206,6 +222,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
         _quarantine,
         ["extract", "table", "quarantine_table", "--parquet", "--warehouse"],
     ),
+    "split-records": (_split_records, ["extract", "table", "rejects", "--warehouse", *_RESULT]),
     "ingest": (_ingest, ["inbox", "target", *_RUN]),
     "stream": (_stream, ["job", "feed", "target", *_RUN, "--extract", "--parquet", "--warehouse"]),
     "show": (_show, ["table", "--warehouse", *_RESULT]),

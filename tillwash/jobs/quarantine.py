@@ -45,9 +45,9 @@ def split_cleaned_lines(
     ``quarantined`` has ``QUARANTINE_LAYOUT``. Neither table changes until both are written.
     """
     lines = clean_retail(raw, keep=[F.struct(*RAW_COLUMNS).alias("raw")])
-    judged = lines.withColumn("reasons", remaining_faults())
-    sound = accepted.stage(where_computed(judged, F.isnull("reasons")).select(*CLEAN_COLUMNS))
-    unsound = quarantined.stage(judged.where(F.isnotnull("reasons")))
+    checked = lines.withColumn("reasons", remaining_faults())
+    sound = accepted.stage(where_computed(checked, F.isnull("reasons")).select(*CLEAN_COLUMNS))
+    unsound = quarantined.stage(checked.where(F.isnotnull("reasons")))
     quarantined.publish(unsound)
     accepted.publish(sound)
 

@@ -32,7 +32,7 @@ class Edit:
 
 
 def _strip(value: Column) -> Column:
-    return F.btrim(value, F.lit(" \t "))
+    return F.btrim(value, F.lit(" \t\u00a0"))
 
 
 def _narrow_digits(value: Column) -> Column:
@@ -80,7 +80,7 @@ def shape_pattern(value_shape: Column) -> Column:
     return F.format_string("^%s$", F.array_join(F.transform(runs, run_pattern), ""))
 
 
-def _judge_shapes(values: DataFrame, min_share: float, min_values: int) -> DataFrame:
+def _count_shapes(values: DataFrame, min_share: float, min_values: int) -> DataFrame:
     totals = values.groupBy("column_name").agg(F.sum("row_count").alias("column_rows"))
     shapes = values.groupBy(*_SHAPE_KEY).agg(
         F.sum("row_count").alias("row_count"),
@@ -152,7 +152,7 @@ def learn_format_rules(
     ``unexplained``: none of these.
     """
     values = checkpoint(text_value_counts(rows, columns).where(F.isnotnull("value")))
-    shapes = checkpoint(_judge_shapes(values, min_share, min_values))
+    shapes = checkpoint(_count_shapes(values, min_share, min_values))
     # A column has at most 1 / min_share formats.
     formats = F.broadcast(shapes.where("is_format").select(*_SHAPE_KEY))
     is_special = F.col("row_share") / F.col("distinct_values") >= min_share / 50

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwash.functions.numbers import is_positive
 from tillwash.functions.repairs import is_known, known
 from tillwash.functions.rows import most_frequent
 from tillwash.functions.text import comparable
+from tillwash.operators.cleanse import clean_retail
 from tillwash.operators.identity import product_names
 from tillwash.operators.lookup import lookup
 from tillwash.session import checkpoint, shuffle_partitions
@@ -51,12 +53,14 @@ def _elect_despite_typos(texts: DataFrame, elected: DataFrame) -> DataFrame:
     return neighbours.groupBy("text").agg(strongest).select("text", "strongest.*")
 
 
-def suggest_stock_codes(lines: DataFrame) -> DataFrame:
-    """Per description of priced lines without a known code, a ``suggested_code`` or null.
+def suggest_stock_codes(raw: DataFrame) -> DataFrame:
+    """Per cleaned description of lines without a known code, a ``suggested_code`` or null.
 
     Lines with the same text, apart from ASCII case and outer spaces, vote for their codes. If
     there are none, lines whose text is one typo away do. ``confidence`` is the winner's share.
+    Only lines with a raw price above zero take part; the others are notes and adjustments.
     """
+    lines = clean_retail(raw.where(is_positive(F.col("unitprice"))))
     names = checkpoint(product_names(lines).withColumn("text", comparable(F.col("description"))))
     votes = names.where(is_known("stockcode")).withColumns(
         {"votes": F.col("row_count"), "turnout": F.col("row_count")}

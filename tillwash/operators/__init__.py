@@ -1,6 +1,6 @@
 """Operators from DataFrames to DataFrames. None of them knows a path.
 
-``lookup``, ``quantiles``, ``as_of``, ``components`` and ``near_text`` are general building blocks
-that stay balanced when one key holds much of the data. The other modules apply them to invoice
-lines. A parameter named ``raw`` takes the raw layout, one named ``lines`` the cleaned layout.
+``lookup``, ``quantiles``, ``as_of``, ``merging``, ``components`` and ``near_text`` are general
+building blocks that stay balanced when one key holds much of the data. The other modules apply them
+to invoice lines. A parameter named ``raw`` takes the raw layout, and ``lines`` the cleaned one.
 """

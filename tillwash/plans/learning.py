@@ -12,7 +12,7 @@ from tillwash.sources.tables import description_labels, retail_lines
 def junk_description_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every description with the likelihood that it is a staff note or a placeholder.
 
-    Labels whose id is divisible by five are held out, so that the scores can be judged on them.
+    Labels whose id is divisible by five are held out, so that the scores can be tested on them.
     """
     labels = description_labels(spark, data_dir)
     model = junk.fit_junk_model(labels.where(F.col("label_id") % 5 != 0))
@@ -27,7 +27,7 @@ def stock_code_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's usual price beside the price estimated from its description alone.
 
-    Products whose fifth digit is 0 or 5 are ``held_out``, so that the model can be judged on them.
+    Products whose fifth digit is 0 or 5 are ``held_out``, so that the model can be tested on them.
     """
     held_out = F.substring("stockcode", 5, 1).isin("0", "5")
     products = prices.usual_prices(retail_lines(spark, data_dir)).withColumn("held_out", held_out)

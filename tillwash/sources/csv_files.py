@@ -37,6 +37,11 @@ def _raw_columns() -> list[Column]:
     ]
 
 
+def source_file_name() -> Column:
+    """The name of a row's file. Spark gives it with URI escapes, in which a plus is no space."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV of unknown layout. Inference costs a pass over the files, so jobs avoid it."""
     return spark.read.options(**_DIALECT, inferSchema=True).csv(path)
@@ -67,9 +72,7 @@ def watch_extracts(spark: SparkSession, path: str, max_files: int = 1_000) -> Da
     """Stream raw CSV files as they land, read like ``read_extract``, with their ``file_name``."""
     reader = spark.readStream.options(**_DIALECT, **watch_options(max_files))
     text = reader.schema(_as_text(RAW_SCHEMA.names)).csv(path)
-    # Spark reports names with URI escapes, in which a plus sign is not a space.
-    escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return text.select(*_raw_columns(), F.url_decode(escaped_name).alias("file_name"))
+    return text.select(*_raw_columns(), source_file_name().alias("file_name"))
 
 
 def read_export(

@@ -81,7 +81,7 @@ def test_export_records_are_checked_one_by_one(spark, tmp_path):
     write_lines(tmp_path / "a.csv.tmp", "any header", "left over")
     records = read_export(spark, str(tmp_path))
     assert_rows(records.select("file_name", "fault"), [("a.csv", f) for f in faults.values()])
-    with pytest.raises(Exception, match="bad field_count in a.csv"):
+    with pytest.raises(Exception, match=r"FAILED_READ_FILE.*a\.csv"):
         read_cleaned(spark, str(tmp_path)).collect()
 
 

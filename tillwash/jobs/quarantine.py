@@ -1,5 +1,8 @@
 """Jobs that publish what is sound and set the rest aside, with reasons, for people to mend."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -21,8 +24,8 @@ QUARANTINE_LAYOUT = TableLayout(
 RAW_LAYOUT = TableLayout(RAW_SCHEMA)
 
 
-def remaining_faults() -> Column:
-    """The columns of a cleaned line that are still unusable, joined by commas; null if none is.
+def remaining_faults() -> dict[str, Column]:
+    """Per column of a cleaned line, whether it is still unusable. None of these is ever null.
 
     An unknown customer or a missing description is no fault: such a sale still happened.
     """
@@ -33,8 +36,7 @@ def remaining_faults() -> Column:
         "unitprice": finite(F.col("unitprice")).isNotNull(),
         "stockcode": is_known("stockcode"),
     }
-    faults = [F.when(sound, None).otherwise(name) for name, sound in is_sound.items()]
-    return F.nullif(F.concat_ws(",", *faults), F.lit(""))
+    return {name: ~F.coalesce(sound, F.lit(False)) for name, sound in is_sound.items()}
 
 
 def split_cleaned_lines(
@@ -45,9 +47,11 @@ def split_cleaned_lines(
     ``quarantined`` has ``QUARANTINE_LAYOUT``. Neither table changes until both are written.
     """
     lines = clean_retail(raw, keep=[F.struct(*RAW_COLUMNS).alias("raw")])
-    checked = lines.withColumn("reasons", remaining_faults())
-    sound = accepted.stage(where_computed(checked, F.isnull("reasons")).select(*CLEAN_COLUMNS))
-    unsound = quarantined.stage(checked.where(F.isnotnull("reasons")))
+    faults = remaining_faults()
+    has_fault = reduce(or_, faults.values())
+    reasons = F.concat_ws(",", *[F.when(fault, name) for name, fault in faults.items()])
+    sound = accepted.stage(where_computed(lines, ~has_fault).select(*CLEAN_COLUMNS))
+    unsound = quarantined.stage(lines.where(has_fault).withColumn("reasons", reasons))
     quarantined.publish(unsound)
     accepted.publish(sound)
 
@@ -67,7 +71,7 @@ def split_csv_records(
     Those go to ``reject_path``, a new Parquet folder, with file, line number, text and reason.
     """
     records = parse_lines(text_lines.where(is_record()), RAW_SCHEMA)
-    rejects = where_computed(records, F.isnotnull("reason")).drop("record")
+    rejects = where_computed(records, F.isnotnull("reason")).drop(*RAW_COLUMNS)
     rejects.write.parquet(reject_path)
-    raw_table.replace(where_computed(records, F.isnull("reason")).select("record.*"))
+    raw_table.replace(where_computed(records, F.isnull("reason")).select(*RAW_COLUMNS))
     return text_lines.sparkSession.read.schema(rejects.schema).parquet(reject_path)

@@ -21,6 +21,9 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # Lower ends of the histogram's classes of absolute values, spelled as they are reported.
 MAGNITUDES = ("0", "0.01", "0.1", "1", "10", "100", "1000", "10000")
 
+_OF_TEXTS = {"min_text": F.min, "max_text": F.max}
+_OF_NUMBERS = {"min_number": F.min, "max_number": F.max, "mean": F.avg, "stddev": F.stddev_samp}
+
 
 def _schema_rows(rows: DataFrame) -> list[dict]:
     return [
@@ -55,17 +58,16 @@ def completeness(rows: DataFrame) -> DataFrame:
     return aggregate_rows(rows, [_completeness(name) for name in rows.columns])
 
 
-def _statistics(field: StructField) -> dict[str, Column]:
-    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
-    of_text = {"min_text": F.min, "max_text": F.max}
-    of_numbers = {"min_number": F.min, "max_number": F.max, "mean": F.avg, "stddev": F.stddev_samp}
-    figures = dict.fromkeys(of_text, no_text) | dict.fromkeys(of_numbers, no_number)
-    if isinstance(field.dataType, StringType):
-        figures |= {name: aggregate(column(field.name)) for name, aggregate in of_text.items()}
-    elif isinstance(field.dataType, NumericType):
-        value = finite(column(field.name))
-        figures |= {name: aggregate(value) for name, aggregate in of_numbers.items()}
-    return figures
+def _text_statistics(field: StructField) -> dict[str, Column]:
+    if not isinstance(field.dataType, StringType):
+        return dict.fromkeys(_OF_TEXTS, F.lit(None).cast("string"))
+    return {name: aggregate(column(field.name)) for name, aggregate in _OF_TEXTS.items()}
+
+
+def _number_statistics(field: StructField) -> dict[str, Column]:
+    if not isinstance(field.dataType, NumericType):
+        return dict.fromkeys(_OF_NUMBERS, F.lit(None).cast("double"))
+    return {name: aggregate(finite(column(field.name))) for name, aggregate in _OF_NUMBERS.items()}
 
 
 def describe(rows: DataFrame) -> DataFrame:
@@ -74,9 +76,11 @@ def describe(rows: DataFrame) -> DataFrame:
     Text columns get their least and greatest value, number columns the range, mean and sample
     standard deviation of their finite values.
     """
-    return aggregate_rows(
-        rows, [_completeness(field.name) | _statistics(field) for field in rows.schema]
-    )
+    figures = [
+        _completeness(field.name) | _text_statistics(field) | _number_statistics(field)
+        for field in rows.schema
+    ]
+    return aggregate_rows(rows, figures)
 
 
 def value_slots(field: StructField, prefix: str = "") -> dict[str, Column]:
@@ -112,16 +116,34 @@ def distinct_counts(rows: DataFrame) -> DataFrame:
 
 def profile_table(rows: DataFrame) -> DataFrame:
     """Schema, shape, completeness, cardinality and basic statistics, in a row per column."""
-    figures = column_types(rows).join(describe(rows), "column_name")
-    return figures.join(distinct_counts(rows), "column_name").select(
-        "column_name",
-        "position",
-        "data_type",
-        (F.col("non_null_count") + F.col("null_count")).alias("row_count"),
-        F.lit(len(rows.columns)).alias("column_count"),
-        "non_null_count",
-        "distinct_count",
-        *["min_text", "max_text", "min_number", "max_number", "mean", "stddev"],
+    # Counts and the range of texts cost next to nothing once the distinct values are known.
+    is_filled = F.isnotnull("text") | F.isnotnull("number")
+    counts = {
+        "row_count": F.sum("row_count"),
+        "non_null_count": F.sum(F.when(is_filled, F.col("row_count"))),
+        "distinct_count": F.count("*"),
+    }
+    text_range = {name: aggregate("text") for name, aggregate in _OF_TEXTS.items()}
+    of_values = (
+        value_counts(cells(rows), "position", "text", "number")
+        .groupBy("position")
+        .agg(*named(counts | text_range))
+    )
+    of_numbers = aggregate_rows(
+        rows, [{"column_name": field.name, **_number_statistics(field)} for field in rows.schema]
+    )
+    is_text = F.col("data_type") == "string"
+    return (
+        column_types(rows)
+        .join(with_column_names(of_values, rows, zeros=list(counts)), "column_name")
+        .join(of_numbers, "column_name")
+        .select(
+            *["column_name", "position", "data_type", "row_count"],
+            F.lit(len(rows.columns)).alias("column_count"),
+            *["non_null_count", "distinct_count"],
+            *[F.when(is_text, F.col(name)).alias(name) for name in text_range],
+            *_OF_NUMBERS,
+        )
     )
 
 

@@ -19,6 +19,7 @@ from tillwash.operators.cleanse import (
     with_cleaned,
 )
 from tillwash.operators.filters import where_computed
+from tillwash.operators.lookup import lookup
 from tillwash.operators.periods import totals_per_period
 from tillwash.operators.profile import summarize, value_counts, value_slots
 from tillwash.schema import CLEAN_COLUMNS, MEASURES, RAW_COLUMNS, RAW_SCHEMA, UNKNOWN_ID
@@ -182,7 +183,12 @@ def repeats_after_cleansing(raw: DataFrame) -> DataFrame:
     ``raw_variants`` is 1 for plain repeats and more where the repairs made different lines equal,
     as they do with a sale and its cancellation.
     """
-    variants = clean_retail(value_counts(raw, *RAW_COLUMNS), keep=["row_count"])
+    # Nearly all lines differ already in their cheap columns, which a shuffle of hashes can tell.
+    cheap = [cleaned_value(name) for name in ("invoiceno", "stockcode", "customerid", *MEASURES)]
+    hashed = raw.withColumn("_hash", F.xxhash64(*cheap))
+    shared = value_counts(hashed, "_hash").where(F.col("row_count") > 1)
+    candidates = where_computed(lookup(hashed, shared, ["_hash"]), F.isnotnull("row_count"))
+    variants = clean_retail(value_counts(candidates, *RAW_COLUMNS), keep=["row_count"])
     return (
         variants.groupBy(*CLEAN_COLUMNS)
         .agg(F.sum("row_count").alias("copies"), F.count("*").alias("raw_variants"))

@@ -21,7 +21,7 @@ def junk_description_classifier(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stock_code_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested stock code for each description on lines whose code is missing or defaulted."""
-    return stock_codes.suggest_stock_codes(clean_retail(spark, data_dir))
+    return stock_codes.suggest_stock_codes(retail_lines(spark, data_dir))
 
 
 def price_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:

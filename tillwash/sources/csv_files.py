@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillwash.functions.csv_fields import first_fault, parse_field, parse_record
+from tillwash.functions.csv_fields import first_fault, parse_field, parse_fields, text_name
 from tillwash.schema import CLEAN_SCHEMA, RAW_SCHEMA
 from tillwash.sources import storage
 
@@ -86,20 +86,21 @@ def read_export(
     reader = spark.read.options(**_DIALECT, pathGlobFilter="*.csv")
     reader = reader.schema(_as_text([*schema.names, "misshapen"]))
     text = reader.csv(folder, columnNameOfCorruptRecord="misshapen")
-    records = text.select(F.struct(*text.columns).alias("texts"), "_metadata.file_name")
-    texts = F.col("texts")
-    fault = first_fault(texts["misshapen"].isNotNull(), texts, F.col("record"), schema)
-    return records.withColumn("record", parse_record(texts, schema, non_finite)).select(
-        "record.*", "file_name", fault.alias("fault")
+    texts = [F.col(name).alias(text_name(name)) for name in schema.names]
+    # Spark counts a record's fields only if it reads them all, so the verdict must use them all.
+    any_text = F.coalesce(*map(text_name, schema.names), "misshapen")
+    fault = first_fault(F.isnotnull("misshapen") & any_text.isNotNull(), schema)
+    return (
+        text.select(*texts, "misshapen", "_metadata.file_name")
+        .withColumns(parse_fields(schema, non_finite))
+        .select(*schema.names, "file_name", fault.alias("fault"))
     )
 
 
 def read_cleaned(spark: SparkSession, folder: str) -> DataFrame:
     """Read back a folder of cleaned lines that ``write_csv`` made. A bad record fails the read."""
-    records = read_export(spark, folder, non_finite=True)
-    failure = F.raise_error(F.format_string("bad %s in %s", "fault", "file_name"))
-    line = F.array(F.struct(*CLEAN_SCHEMA.names))
-    return records.select(F.inline(F.when(F.col("fault").isNull(), line).otherwise(failure)))
+    reader = spark.read.options(**_DIALECT, pathGlobFilter="*.csv", mode="FAILFAST")
+    return reader.schema(CLEAN_SCHEMA).csv(folder)
 
 
 def _require_earlier_output(spark: SparkSession, path: str) -> None:

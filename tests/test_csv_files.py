@@ -81,8 +81,18 @@ def test_export_records_are_checked_one_by_one(spark, tmp_path):
     write_lines(tmp_path / "a.csv.tmp", "any header", "left over")
     records = read_export(spark, str(tmp_path))
     assert_rows(records.select("file_name", "fault"), [("a.csv", f) for f in faults.values()])
-    with pytest.raises(Exception, match=r"FAILED_READ_FILE.*a\.csv"):
-        read_cleaned(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize(
+    ("record", "fault"),
+    [("OAK," + EXPORTED, "field_count"), (EXPORTED.replace("2.5", "1d"), "unitprice")],
+)
+def test_a_bad_record_fails_the_read_whichever_columns_are_used(spark, tmp_path, record, fault):
+    write_lines(tmp_path / "a.csv", "any header", record)
+    lines = read_cleaned(spark, str(tmp_path))
+    for read in (lines.collect, lines.count, lines.select("country").collect):
+        with pytest.raises(Exception, match=f"bad {fault} in a.csv"):
+            read()
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, either_join, tmp_path):

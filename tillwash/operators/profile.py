@@ -132,7 +132,7 @@ def profile_table(rows: DataFrame) -> DataFrame:
     of_numbers = aggregate_rows(
         rows, [{"column_name": field.name, **_number_statistics(field)} for field in rows.schema]
     )
-    is_text = F.col("data_type") == "string"
+    is_text = F.col("data_type").startswith("string")
     return (
         column_types(rows)
         .join(with_column_names(of_values, rows, zeros=list(counts)), "column_name")

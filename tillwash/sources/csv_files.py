@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillwash.functions.csv_fields import first_fault, parse_field, parse_fields, text_name
+from tillwash.operators.filters import where_computed
 from tillwash.schema import CLEAN_SCHEMA, RAW_SCHEMA
 from tillwash.sources import storage
 
@@ -99,8 +100,10 @@ def read_export(
 
 def read_cleaned(spark: SparkSession, folder: str) -> DataFrame:
     """Read back a folder of cleaned lines that ``write_csv`` made. A bad record fails the read."""
-    reader = spark.read.options(**_DIALECT, pathGlobFilter="*.csv", mode="FAILFAST")
-    return reader.schema(CLEAN_SCHEMA).csv(folder)
+    failure = F.raise_error(F.format_string("bad %s in %s", "fault", "file_name"))
+    is_sound = F.when(F.isnull("fault"), True).otherwise(failure)
+    records = read_export(spark, folder, non_finite=True)
+    return where_computed(records, is_sound).select(*CLEAN_SCHEMA.names)
 
 
 def _require_earlier_output(spark: SparkSession, path: str) -> None:

@@ -85,6 +85,7 @@ _RAW_FILES = {
         "200011,10001,A,-2147483648,3/4/2024 9:05,2.5d,20001.0,Veldmark",
         '200012,10001,7" FRAME,1,3/4/2024 9:05,2.5,0x10,Veldmark',
         '200013,10001,"NEVER CLOSED,1,3/4/2024 9:05,2.5,20001.0,Veldmark',
+        "200014,10001,A,1,3/4/2024 9:05,NaN,Infinity,Veldmark",
         _RAW_HEADER,
     ],
     "_wide.txt": [_RAW_HEADER + ",Note", "1,2,3,4000000000,5,6,7,8,99999999999999999999"],

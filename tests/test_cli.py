@@ -46,6 +46,18 @@ def test_cleanse_then_load(spark, run):
     assert spark.table("cli_loaded").count() == 3
 
 
+def test_a_refresh_in_two_steps(spark, run):
+    assert run("export ~/in ~/export --run-id monday")[0] == 0
+    assert run("publish ~/export cli_published --run-id tuesday")[0] == 1
+    assert run("publish ~/export cli_published --run-id monday")[0] == 0
+    assert spark.table("cli_published").count() == 3
+
+
+def test_a_parquet_extract_must_have_all_columns(run, small_dir):
+    assert run(f"audit {small_dir}/retail_lines.parquet --parquet")[0] == 0
+    assert run(f"audit {small_dir}/description_labels.parquet --parquet")[0] == 1
+
+
 def test_jobs_that_publish(spark, run):
     assert run("refresh ~/in ~/export cli_refreshed --warehouse ~/tables")[0] == 0
     assert "|200001|7|2.5|10001|" in run("show cli_refreshed --warehouse ~/tables")[1]

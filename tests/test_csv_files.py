@@ -109,7 +109,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, either_join, tmp_
 def test_the_job_replaces_its_output_and_can_write_one_file(spark, tmp_path):
     for name in ("a", "b"):
         write_lines(tmp_path / f"in/{name}.csv", HEADER, "C" + RECORD, "")
-    write_lines(tmp_path / "out/old.csv", "stale")
+    write_lines(tmp_path / "out/part-old.csv", "stale")
     cleanse_csv(spark, str(tmp_path / "in"), str(tmp_path / "out"), single_file=True)
     (written,) = (tmp_path / "out").glob("*.csv")
     assert written.read_text().splitlines() == [",".join(CLEAN_COLUMNS), EXPORTED, EXPORTED]
@@ -117,21 +117,34 @@ def test_the_job_replaces_its_output_and_can_write_one_file(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("source", "target"),
-    [("in", "in"), ("in", "out/../in/"), ("in/a.csv", "in"), ("in", "in/out"), ("i*", "in")],
+    [
+        *[("in", "in"), ("in", "out/../in/"), ("in/a.csv", "in"), ("in", "in/out")],
+        *[("i*", "in"), ("latest", "in")],
+    ],
 )
 def test_the_job_never_writes_over_its_input(spark, tmp_path, source, target):
     write_lines(tmp_path / "in/a.csv", HEADER, RECORD)
+    (tmp_path / "latest").symlink_to("in")
     with pytest.raises(ValueError, match="overlaps"):
         cleanse_csv(spark, f"{tmp_path}/{source}", f"file://{tmp_path}/{target}")
     assert [path.name for path in (tmp_path / "in").iterdir()] == ["a.csv"]
 
 
-@pytest.mark.parametrize("target", ["home", "home/photos", "home/photos/shop.png"])
-def test_only_an_earlier_export_is_ever_replaced(spark, tmp_path, target):
-    write_lines(tmp_path / "home/photos/shop.png", "not an export")
+@pytest.mark.parametrize(
+    ("target", "kept"),
+    [
+        ("home", "home/photos/shop.png"),
+        ("notes.txt", "notes.txt"),
+        ("table", "table/part-00000.parquet"),
+        ("extracts[1]", "extracts[1]/january.csv"),
+        ("project", "project/.git/HEAD"),
+    ],
+)
+def test_only_an_earlier_export_is_ever_replaced(spark, tmp_path, target, kept):
+    write_lines(tmp_path / kept, "not an export")
     with pytest.raises(ValueError, match="is not replaced"):
         write_csv(frame(spark, [line()]), str(tmp_path / target), overwrite=True)
-    assert (tmp_path / "home/photos/shop.png").exists()
+    assert (tmp_path / kept).exists()
 
 
 def test_the_checked_job_saves_once_and_never_overwrites(spark, tmp_path):

@@ -113,6 +113,7 @@ def test_the_inbox_takes_each_file_once(spark, tmp_path):
     folder, target = tmp_path / "inbox", str(tmp_path / "ingested")
     run = StreamRun(str(tmp_path / "progress"))
     write_lines(folder / "first.csv", HEADER, RECORD, RECORD)
+    write_lines(folder / "uploading.csv.tmp", HEADER, RECORD)
     inbox.ingest_inbox(spark, str(folder), target, run).awaitTermination()
     forget_last_commit(run)
     write_lines(folder / "shop 1+2 50%.csv", HEADER, "200002,SHIP")
@@ -121,3 +122,5 @@ def test_the_inbox_takes_each_file_once(spark, tmp_path):
         inbox.file_contributions(inbox.read_ingested(spark, target)),
         [("first.csv", 2, 0, 0, 0, 4), ("shop 1+2 50%.csv", 1, 1, 1, 1, 0)],
     )
+    with pytest.raises(ValueError, match="another checkpoint"):
+        inbox.ingest_inbox(spark, str(folder), target, StreamRun(str(tmp_path / "mistyped")))

@@ -78,6 +78,17 @@ def test_another_layout_or_location_is_refused(spark, tmp_path):
     assert quantities(table) == [1]
 
 
+def test_a_table_of_other_origin_is_taken_over_only_if_it_has_no_partitions(spark):
+    old = clean_retail(raw_with(spark, 1))
+    old.write.saveAsTable("theirs")
+    WarehouseTable(spark, "theirs").replace(clean_retail(raw_with(spark, 2)))
+    assert_rows(spark.table("theirs").select("quantity"), [(2,)])
+
+    incremental.by_month(old).write.saveAsTable("their_months", partitionBy="month")
+    with pytest.raises(ValueError, match="other origin"):
+        WarehouseTable(spark, "their_months", layout=incremental.MONTHLY_LAYOUT).read()
+
+
 def test_damaged_exports_are_refused_and_reported(spark, tmp_path):
     write_lines(tmp_path / "1/a.csv", "header", EXPORTED.replace(",2,", ",1,"))
     write_lines(tmp_path / "2/a.csv", "header", EXPORTED)
@@ -91,6 +102,21 @@ def test_damaged_exports_are_refused_and_reported(spark, tmp_path):
     assert "field_count in a.csv" in refused[f"{tmp_path}/3"]
 
 
+@pytest.mark.parametrize(
+    ("files", "reason"),
+    [
+        (["a.csv", "_b.csv"], "would skip"),
+        (["day.csv/part-0.csv"], "no CSV file"),
+        (["part-0.csv", "_temporary/0/part-1.csv"], "incomplete"),
+    ],
+)
+def test_an_export_that_would_load_only_in_part_is_refused(spark, tmp_path, files, reason):
+    for name in files:
+        write_lines(tmp_path / name, "header", EXPORTED)
+    with pytest.raises(ExportRefused, match=reason):
+        load_export(str(tmp_path), WarehouseTable.scratch(spark, "lines"))
+
+
 def test_an_export_of_only_headers_empties_the_table(spark, tmp_path):
     write_lines(tmp_path / "a.csv", "header")
     table = WarehouseTable.scratch(spark, "lines")

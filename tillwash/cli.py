@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwash import plans
-from tillwash.jobs import cleanse_files, incremental, quarantine
+from tillwash.jobs import cleanse_files, incremental, quarantine, refresh
 from tillwash.jobs.load import ExportRefused, load_exports
-from tillwash.jobs.refresh import refresh_from_csv
 from tillwash.operators import audit, csv_checks, outliers, profile
 from tillwash.operators.cleanse import clean_retail, lowercase_columns
 from tillwash.schema import MEASURES, RAW_SCHEMA
 from tillwash.session import build_session
 from tillwash.sources.csv_files import read_extract, read_inferred
+from tillwash.sources.storage import require_apart
 from tillwash.sources.text_files import read_text_lines
 from tillwash.sources.views import query_view
 from tillwash.sources.warehouse import CLEAN_LAYOUT, TableLayout, WarehouseTable
@@ -52,6 +52,7 @@ _ARGUMENTS = {
     "--single-file": {"action": "store_true", "help": "write one file; for small outputs only"},
     "--warehouse": {"help": "folder in which tables are stored (default: Spark's warehouse)"},
     "--extract": {"help": "the last full raw extract"},
+    "--run-id": {"required": True, "help": "the scheduler's name for this run, such as its date"},
     "--progress": {"required": True, "help": "folder in which the stream keeps its checkpoint"},
     "--interval": {"help": "keep running, with a batch every e.g. '1 minute'"},
     "--save": {"help": "write the whole result to this new Parquet folder"},
@@ -63,7 +64,8 @@ def _raw_lines(spark: SparkSession, args: Namespace) -> DataFrame:
     if not args.extract:
         raise ValueError("this job needs --extract")
     if args.parquet:
-        return lowercase_columns(spark.read.parquet(args.extract)).to(RAW_SCHEMA)
+        stored = lowercase_columns(spark.read.parquet(args.extract))
+        return stored.select(*RAW_SCHEMA.names).to(RAW_SCHEMA)
     return read_extract(spark, args.extract, by_name=True)
 
 
@@ -116,7 +118,7 @@ def _checked_cleanse(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Replace a table from CSV exports, refusing damaged ones."""
+    """Replace a table from CSV exports of any origin, refusing damaged ones."""
     refused = load_exports(args.exports, _table(spark, args, args.table))
     if refused:
         raise ExportRefused(f"{len(refused)} of {len(args.exports)} exports were refused")
@@ -125,7 +127,18 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Cleanse a CSV extract, export it and replace a table from the export."""
     table = _table(spark, args, args.table)
-    refresh_from_csv(spark, args.extract, args.output, table.name, table.location)
+    refresh.refresh_from_csv(spark, args.extract, args.output, table.name, table.location)
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """The first half of a refresh: cleanse an extract into a sealed CSV export."""
+    require_apart(spark, args.extract, args.output)
+    refresh.write_sealed_export(_raw_lines(spark, args), args.output, args.run_id)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """The second half of a refresh: replace a table, if that run completed the export."""
+    refresh.load_sealed_export(args.output, _table(spark, args, args.table), args.run_id)
 
 
 def _refresh_months(spark: SparkSession, args: Namespace) -> None:
@@ -216,6 +229,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     "checked-cleanse": (_checked_cleanse, ["extract", "output", "--parquet", *_RESULT]),
     "load": (_load, ["table", "exports", "--warehouse"]),
     "refresh": (_refresh, ["extract", "output", "table", "--warehouse"]),
+    "export": (_export, ["extract", "output", "--run-id", "--parquet"]),
+    "publish": (_publish, ["output", "table", "--run-id", "--warehouse"]),
     "refresh-months": (_refresh_months, ["extract", "table", "--parquet", "--warehouse", *_RESULT]),
     "merge": (_merge, ["feed", "table", "--extract", "--parquet", "--warehouse"]),
     "quarantine": (

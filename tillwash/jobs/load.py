@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterable
 
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tillwash.session import observed
@@ -17,6 +18,15 @@ class ExportRefused(Exception):
     """An export was not loaded, and the table is as it was."""
 
 
+def _require_readable_files(spark: SparkSession, folder: str) -> None:
+    if storage.exists(spark, f"{folder}/_temporary"):
+        raise ExportRefused(f"{folder} is incomplete")
+    if not storage.has_file(spark, folder, "*.csv"):
+        raise ExportRefused(f"{folder} has no CSV file")
+    if hidden := storage.last_entry(spark, folder, "[_.]*.csv"):
+        raise ExportRefused(f"Spark would skip {hidden} because of its name")
+
+
 def load_export(
     folder: str, table: WarehouseTable, expected_rows: int | None = None, non_finite: bool = False
 ) -> int:
@@ -26,8 +36,7 @@ def load_export(
     only if all are sound and, where ``expected_rows`` is given, none is missing. ``non_finite``
     lets NaN and infinite prices pass.
     """
-    if not storage.last_match(table.spark, f"{folder}/*.csv"):
-        raise ExportRefused(f"{folder} has no CSV file")
+    _require_readable_files(table.spark, folder)
     records = read_export(table.spark, folder, table.schema, non_finite)
     problem = F.concat("fault", F.lit(" in "), "file_name")
     tallied, tally = observed(

@@ -14,11 +14,9 @@ from tillwash.jobs.load import ExportRefused, load_export
 from tillwash.operators.cleanse import clean_retail
 from tillwash.session import observed
 from tillwash.sources import storage
-from tillwash.sources.csv_files import read_extract, write_csv
+from tillwash.sources.csv_files import SEAL_FILE, read_extract, write_csv
 from tillwash.sources.warehouse import WarehouseTable
 
-SEAL_FILE = "_seal.json"
-
 
 def write_sealed_export(raw: DataFrame, export_path: str, run_id: str) -> None:
     """Replace the export folder, and all that a stopped run left in it, with the cleaned lines."""

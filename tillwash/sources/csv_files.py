@@ -23,8 +23,10 @@ _WRITER_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
 }
 
-# Names that start with none of "_", "." and "part-". There can be millions of those that do.
-_NOT_WRITTEN_BY_SPARK = "{[!_.p],p[!a],pa[!r],par[!t],part[!-]}*"
+SEAL_FILE = "_seal.json"
+
+# All that a finished or a stopped run of ``write_csv`` and its seal leave in the folder.
+_OUTPUT_NAMES = f"{{part-*.csv,_SUCCESS,_temporary,{SEAL_FILE}*,.*.crc}}"
 
 
 def _as_text(names: list[str]) -> StructType:
@@ -69,9 +71,11 @@ def watch_options(max_files: int) -> dict[str, object]:
     return {"maxFilesPerTrigger": max_files, "maxFileAge": "36500d"}
 
 
-def watch_extracts(spark: SparkSession, path: str, max_files: int = 1_000) -> DataFrame:
+def watch_extracts(
+    spark: SparkSession, path: str, names: str = "*.csv", max_files: int = 1_000
+) -> DataFrame:
     """Stream raw CSV files as they land, read like ``read_extract``, with their ``file_name``."""
-    reader = spark.readStream.options(**_DIALECT, **watch_options(max_files))
+    reader = spark.readStream.options(**_DIALECT, **watch_options(max_files), pathGlobFilter=names)
     text = reader.schema(_as_text(RAW_SCHEMA.names)).csv(path)
     return text.select(*_raw_columns(), source_file_name().alias("file_name"))
 
@@ -107,12 +111,10 @@ def read_cleaned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _require_earlier_output(spark: SparkSession, path: str) -> None:
-    """Raise ``ValueError`` if ``path`` holds more than a CSV export, as after a typo it might."""
-    if storage.is_file(spark, path):
-        raise ValueError(f"{path} is not replaced, because it is no folder")
-    for entry in storage.glob(spark, f"{path}/{_NOT_WRITTEN_BY_SPARK}"):
-        if not entry.endswith((".csv", ".tmp", ".log")):
-            raise ValueError(f"{path} is not replaced, because it holds {entry}")
+    """Raise ``ValueError`` if ``path`` holds anything else, as after a typo it might."""
+    own_entries = storage.count_entries(spark, path, _OUTPUT_NAMES)
+    if storage.is_file(spark, path) or own_entries < storage.count_entries(spark, path):
+        raise ValueError(f"{path} is not replaced, because it holds more than earlier CSV output")
 
 
 def write_csv(
@@ -120,8 +122,8 @@ def write_csv(
 ) -> None:
     """Write a CSV folder. Without ``overwrite`` an existing path is an error and stays as it is.
 
-    Every task writes its own file. ``single_file`` is for small hand-overs: the rows are still
-    computed in parallel, but one task writes them all.
+    With it, only an earlier output is replaced. Every task writes its own file. ``single_file`` is
+    for small hand-overs: the rows are still computed in parallel, but one task writes them all.
     """
     if overwrite:
         _require_earlier_output(rows.sparkSession, path)

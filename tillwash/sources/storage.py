@@ -4,6 +4,8 @@ Nothing here deletes anything.
 """
 
 import json
+import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,23 +28,45 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def _matches(spark: SparkSession, folder: str, names: str):
+    """The folder's entries whose names match a pattern, in order. They stay in the JVM."""
+    literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    file_system, pattern = _resolve(spark, f"{literal_folder}/{names}")
+    return file_system.globStatus(pattern) or []
+
+
+def entries(spark: SparkSession, folder: str, names: str = "*") -> list[str]:
+    """The paths in a folder whose names match a pattern, in ascending order."""
+    return [found.getPath().toString() for found in _matches(spark, folder, names)]
+
+
+def count_entries(spark: SparkSession, folder: str, names: str = "*") -> int:
+    """The number of ``entries``, without fetching them."""
+    return len(_matches(spark, folder, names))
+
+
+def last_entry(spark: SparkSession, folder: str, names: str) -> str | None:
+    """The last of the ``entries``, without fetching the others."""
+    found = _matches(spark, folder, names)
+    return found[len(found) - 1].getPath().toString() if found else None
+
+
+def has_file(spark: SparkSession, folder: str, names: str) -> bool:
+    """Whether one of the ``entries`` is a file."""
+    return any(found.isFile() for found in _matches(spark, folder, names))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether there is a file, not a folder, at ``path``."""
     file_system, hadoop_path = _resolve(spark, path)
     return file_system.exists(hadoop_path) and file_system.getFileStatus(hadoop_path).isFile()
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The qualified paths that match a pattern, in ascending order."""
-    file_system, hadoop_path = _resolve(spark, pattern)
-    return sorted(found.getPath().toString() for found in file_system.globStatus(hadoop_path) or [])
-
-
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The greatest path that matches a pattern, without fetching the others."""
-    file_system, hadoop_path = _resolve(spark, pattern)
-    found = file_system.globStatus(hadoop_path)
-    return found[len(found) - 1].getPath().toString() if found else None
+def _real_prefix(spark: SparkSession, path: str) -> str:
+    """What the paths of everything under ``path`` start with, once local links are followed."""
+    full = qualified(spark, path)
+    real = os.path.realpath(full.removeprefix("file:")) if full.startswith("file:/") else full
+    return real.removeprefix("file:") + "/"
 
 
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
@@ -51,9 +75,11 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
     That is so when they are the same, when one lies in the other, and when ``source`` is a
     pattern that matches such a path.
     """
-    written = qualified(spark, target) + "/"
-    for path in [qualified(spark, source), *glob(spark, source)]:
-        read = path + "/"
+    file_system, pattern = _resolve(spark, source)
+    matched = [found.getPath().toString() for found in file_system.globStatus(pattern) or []]
+    written = _real_prefix(spark, target)
+    for path in [source, *matched]:
+        read = _real_prefix(spark, path)
         if read.startswith(written) or written.startswith(read):
             raise ValueError(f"the output {target} overlaps {source}")
 

@@ -124,7 +124,7 @@ class WarehouseTable:
         A load that is being written is listed too, so ask while no job writes to the table.
         """
         used = {path.split("/")[0] for path in self._folders(self._latest_version()).values()}
-        loads = storage.glob(self.spark, f"{self.location}/load-*")
+        loads = storage.entries(self.spark, self.location, "load-*")
         return [path for path in loads if path.rpartition("/")[2] not in used]
 
     def _note_path(self, version: int) -> str:
@@ -134,7 +134,7 @@ class WarehouseTable:
         """The last note's number. The notes are listed only if ``known`` turns out not to be it."""
         if known and not storage.exists(self.spark, self._note_path(known + 1)):
             return known
-        note = storage.last_match(self.spark, f"{self.location}/_published/*.json")
+        note = storage.last_entry(self.spark, f"{self.location}/_published", "*.json")
         return int(note.rpartition("/")[2].removesuffix(".json")) if note else 0
 
     def _folders(self, version: int) -> dict[str, str]:
@@ -151,7 +151,7 @@ class WarehouseTable:
     def _folders_of_load(self, load: str) -> dict[str, str]:
         if not self.partition_by:
             return {_WHOLE_TABLE: load}
-        paths = storage.glob(self.spark, f"{self.location}/{load}/{self.partition_by}=*")
+        paths = storage.entries(self.spark, f"{self.location}/{load}", f"{self.partition_by}=*")
         names = [path.rpartition("/")[2] for path in paths]
         return {unquote(name.partition("=")[2]): f"{load}/{name}" for name in names}
 
@@ -170,16 +170,21 @@ class WarehouseTable:
         return latest
 
     def _catalog_version(self) -> int:
-        """The version that the catalog shows. A table that someone else made counts as 0."""
+        """The version that the catalog shows. A plain table of other origin counts as 0."""
         if not self.spark.catalog.tableExists(self.name):
             self._create()
             return 0
         require_layout(self.spark.table(self.name).schema, self.schema)
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        if _LOCATION_PROPERTY not in properties and (self.partition_by or self._has_partitions()):
+            raise ValueError(f"{self.name} has partitions of other origin; choose a new name")
         if properties.get(_LOCATION_PROPERTY, self._location_id()) != self._location_id():
             raise ValueError(f"{self.name} is stored in another place than {self.location}")
         return int(properties.get(_VERSION_PROPERTY, 0))
 
+    def _has_partitions(self) -> bool:
+        return any(column.isPartition for column in self.spark.catalog.listColumns(self.name))
+
     def _create(self) -> None:
         """Enter the table in the catalog, unless its location holds one of another layout."""
         self._folders(self._latest_version())

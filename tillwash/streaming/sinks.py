@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwash.session import checkpoint_and_measure, temporary_settings
+from tillwash.sources import storage
 from tillwash.sources.warehouse import WarehouseTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -42,7 +43,15 @@ def _start(stream: DataFrame, writer: DataStreamWriter, run: StreamRun) -> Strea
 
 
 def append_to_folder(stream: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
-    """Append to a Parquet table. Its commit log hides the files of unfinished batches."""
+    """Append to a Parquet table. Its commit log hides the files of unfinished batches.
+
+    The log knows batches by number only. Under a new checkpoint Spark would take new batches for
+    ones it has written and drop them, so that is refused.
+    """
+    spark = stream.sparkSession
+    has_batches = storage.has_file(spark, f"{path}/_spark_metadata", "[0-9]*")
+    if has_batches and not storage.has_file(spark, f"{run.checkpoint_path}/offsets", "[0-9]*"):
+        raise ValueError(f"{path} was written with another checkpoint than {run.checkpoint_path}")
     return _start(stream, stream.writeStream.format("parquet").option("path", path), run)
 
 

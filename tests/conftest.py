@@ -1,12 +1,9 @@
-import os
-
 import pytest
 
 from tests.odd_tables import write_folder, write_odd_folder
 from tests.support import data_dir
 from tillwash.session import build_session, temporary_settings
 
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 # Settings that no result may depend on. Without coalescing, even tiny groups span several tasks.
@@ -19,10 +16,10 @@ UNFRIENDLY_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # Hundreds of tiny queries finish before Java's optimizing compiler could pay off.
-    os.environ.setdefault("JAVA_TOOL_OPTIONS", QUICK_JVM)
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("local[*]", settings)

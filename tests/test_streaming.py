@@ -83,7 +83,7 @@ def test_monitors_count_late_messages_once(spark, interrupted, monitor, statemen
     assert_matches_sql(table.read(), statement, interrupted.data_dir)
 
 
-def test_an_older_sending_never_replaces_a_newer_one(spark, interrupted):
+def test_an_older_sending_never_replaces_a_newer_one(spark, interrupted, either_join):
     table = WarehouseTable.scratch(spark, "invoices", invoices.INVOICE_TOTALS_LAYOUT)
     messages, run = interrupted.messages, interrupted.run
     interrupted.play(lambda: invoices.track_invoice_totals(messages, table, run))
@@ -109,6 +109,24 @@ def test_state_is_kept_on_disk_without_changing_the_session(spark, interrupted,
     assert spark.conf.getAll == before
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, interrupted):
+    totals = monitors.hourly_quality(interrupted.messages)
+    table = WarehouseTable.scratch(spark, "live", TableLayout(totals.schema))
+    query = replace_table(totals, table, StreamRun(interrupted.run.checkpoint_path, "1 second"))
+    try:
+        for number, part in enumerate([interrupted.sent[:50], interrupted.sent[50:]]):
+            upload = interrupted.folder / f"_{number}.parquet"
+            write_table(upload, "retail_feed", part)
+            upload.rename(interrupted.folder / f"{number}.parquet")
+            query.processAllAvailable()
+        # A listing that began just before the last upload may have ended the wait above.
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert_matches_sql(table.read(), streams.STREAM_HOURLY_QUALITY_SQL, interrupted.data_dir)
+
+
 def test_the_inbox_takes_each_file_once(spark, tmp_path):
     folder, target = tmp_path / "inbox", str(tmp_path / "ingested")
     run = StreamRun(str(tmp_path / "progress"))

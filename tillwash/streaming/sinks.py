@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillwash.operators.lookup import LookupTable
 from tillwash.session import checkpoint_and_measure, temporary_settings
 from tillwash.sources import storage
 from tillwash.sources.warehouse import WarehouseTable
@@ -72,13 +73,20 @@ def for_each_update(
     return _start(totals, writer.foreachBatch(lambda batch, _: apply(batch)), run)
 
 
+def _newest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    others = [name for name in rows.columns if name not in (*keys, *version)]
+    newest = rows.groupBy(*keys).agg(F.max(F.struct(*version, *others)).alias("newest"))
+    return newest.select(*keys, "newest.*").select(*rows.columns)
+
+
 def merge_rows(
     changes: DataFrame, table: WarehouseTable, keys: Sequence[str], version: Sequence[str]
 ) -> None:
     """Insert or update one row per key, keeping the row with the greatest ``version``.
 
     Merging the same changes twice does no harm. Only partitions with changes are rewritten, so
-    the keys must determine the partition.
+    the keys, which are never null, must determine the partition. When the changed keys fit in a
+    broadcast, the other rows of those partitions are copied without a shuffle.
     """
     column = table.partition_by
     partitions = F.collect_set(column or F.lit(""))
@@ -88,12 +96,11 @@ def merge_rows(
     stored = table.read()
     if column:
         stored = stored.where(F.col(column).isin(touched["partitions"]))
-    others = [name for name in stored.columns if name not in (*keys, *version)]
-    merged = (
-        stored.unionByName(changes)
-        .groupBy(*keys)
-        .agg(F.max(F.struct(*version, *others)).alias("newest"))
-        .select(*keys, "newest.*")
-        .select(*stored.columns)
-    )
-    table.replace_partitions(merged)
+
+    contested, unchanged = stored, stored.limit(0)
+    changed_keys = LookupTable(changes.select(*keys).distinct(), keys)
+    if changed_keys.fits_broadcast:
+        contested = stored.join(F.broadcast(changed_keys.rows), list(keys), "left_semi")
+        unchanged = stored.join(F.broadcast(changed_keys.rows), list(keys), "left_anti")
+    merged = unchanged.unionByName(_newest_per_key(contested.unionByName(changes), keys, version))
+    table.replace_partitions(merged.select(*stored.columns))

@@ -105,6 +105,7 @@ _EXPORTS = [
     {"a.csv": [_CLEAN_HEADER, _RECORD], "b.csv": [_CLEAN_HEADER, _RECORD + ",surplus"]},
     {"a.csv": [_CLEAN_HEADER, _RECORD.removesuffix(",00000")]},
     {"a.csv": [_CLEAN_HEADER, _RECORD.replace("03-04", "02-30")]},
+    {"a.csv": [_CLEAN_HEADER, _RECORD.replace("2022", "0000")]},
     {"a.csv": [_CLEAN_HEADER, _RECORD.replace("T09:07:00.000Z", " 09:07:00")]},
     {"a.csv": [_CLEAN_HEADER, _RECORD, _RECORD.replace(",2,", ",2.0,")]},
     {"a.csv": [_CLEAN_HEADER, _RECORD.replace("2.5", "NaN")]},

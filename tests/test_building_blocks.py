@@ -136,6 +136,18 @@ def edit_distance(one, other):
     return costs[-1]
 
 
+def mistyped(chance, text, count):
+    """The text and up to ``count`` made-up variants with one to three edits."""
+    variants = {text}
+    for _ in range(count):
+        variant = text
+        for _ in range(chance.randint(1, 3)):
+            at, letter = chance.randint(0, len(variant)), chance.choice(["", "a", "b", "x"])
+            variant = variant[:at] + letter + variant[at + chance.randint(0, 1) :]
+        variants.add(variant)
+    return sorted(variants)
+
+
 def pairs_sharing_a_pattern(spark, texts):
     rows = [(node, scope, text) for node, (scope, text) in enumerate(texts)]
     patterns = edit_patterns(frame(spark, rows, "node long, scope int, text string")).collect()
@@ -148,6 +160,8 @@ def test_edit_patterns_find_exactly_the_pairs_within_two_edits(spark):
     # Scopes of two texts have no forks but their own; the crowded scope has forks everywhere.
     texts = [(scope, text) for scope in range(1, 3_000) for text in chance.sample(words[:364], 2)]
     texts += [(0, text) for text in {"", *chance.sample(words, 150)}]
+    for scope in range(-300, 0):
+        texts += [(scope, text) for text in mistyped(chance, "abcabcabca", count=12)]
     scopes = groups_of((node, scope) for node, (scope, _) in enumerate(texts))
     near = {
         (a, b)
@@ -162,3 +176,10 @@ def test_edit_patterns_read_long_texts_to_the_end(spark):
     long = "".join(random.Random(7).choices("ABCDEFGH ", k=3_000))
     texts = [long, "x" + long + "y", long[:-3] + "zzz", long[:1_500] + long[1_502:]]
     assert pairs_sharing_a_pattern(spark, [(0, text) for text in texts]) == {(0, 1), (0, 3)}
+
+
+def test_many_typos_of_a_long_text_make_few_patterns_each(spark):
+    long = "".join(random.Random(7).choices("ABCDEFGH ", k=1_000))
+    rows = [(at, 0, long[:at] + "x" + long[at + 1 :]) for at in range(0, 1_000, 5)]
+    patterns = edit_patterns(frame(spark, rows, "node long, scope int, text string"))
+    assert patterns.count() / len(rows) < 10 * len(rows)

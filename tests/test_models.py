@@ -110,6 +110,13 @@ def test_customer_traits_are_exact_on_odd_rows(spark, odd_dir):
     )
 
 
+def test_all_segments_occur_although_most_customers_are_alike(spark):
+    traits = [(0, 1, 10.0)] * 5_000 + [(30, 2, 50.0)] * 4_000 + [(10, 1, 20.0)] * 100
+    traits += [(0, 1, 10 + cents / 100) for cents in range(1, 31)]
+    customers = frame(spark, traits, "recency_days int, active_days long, revenue double")
+    assert segment_customers(customers).select("segment").distinct().count() == 5
+
+
 def test_identical_customers_share_one_segment(spark):
     lines = clean_retail(frame(spark, [line(customerid=float(n)) for n in range(1, 4)]))
     assert_rows(segment_customers(customer_traits(lines)).select("segment"), [(0,)] * 3)

@@ -146,3 +146,21 @@ def test_frequent_sets_agree_with_counting_every_subset(spark, either_join):
         frequent_sets(clean_retail(frame(spark, raw + raw[:50])), min_baskets=2, min_support=0.06),
         [(",".join(found), len(found), n, n / 100) for found, n in counts.items() if n >= 6],
     )
+
+
+def test_very_large_baskets_are_counted_whole(spark):
+    shared = ["10001", "10002", "10003"]
+    baskets = [[str(code) for code in range(first, first + 450)] for first in (20_000, 30_000)]
+    baskets = [basket + shared for basket in baskets] + [[c] for basket in baskets for c in basket]
+    raw = [
+        line(invoiceno=str(200_000 + number), stockcode=code)
+        for number, basket in enumerate(baskets)
+        for code in basket
+    ]
+    sets = frequent_sets(clean_retail(frame(spark, raw)), min_baskets=2)
+    assert_rows(sets.groupBy("set_size").count(), [(1, 903), (2, 3), (3, 1)])
+    assert_rows(sets.select("basket_count").distinct(), [(2,)])
+
+
+def test_extracts_with_nothing_in_common_are_exactly_one_apart(spark):
+    assert compare.column_drift(spark.range(9), spark.range(9, 18)).first().distance == 1

@@ -99,7 +99,8 @@ class AnomalyModel:
         nothing to compare: an unknown product, or no usable quantity and price. Signs and zeros
         are left to the audit, which finds them exactly.
         """
-        lines = self.customers.attach_to(self.products.attach_to(_with_keys(raw)))
+        keyed = _with_keys(raw)
+        lines = self.customers.attach_to(self.products.attach_to(keyed), origin=keyed)
         compared = lines.select(
             *raw.columns,
             *[F.exp(_expected_log(m)).alias(f"usual_{m}") for m in MEASURES],

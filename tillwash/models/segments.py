@@ -45,7 +45,8 @@ def segment_customers(customers: DataFrame, segments: int = 5, seed: int = 0) ->
         for value, mean, deviation in zip(logs, means, deviations)
     ]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
+    # Where most customers are alike, a step of the start-up may find only one new centre.
+    model = KMeans(k=segments, initSteps=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
 
     spend = [centre[TRAITS.index("revenue")] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(spend)), key=spend.__getitem__)

@@ -31,26 +31,28 @@ def _elect(votes: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _with_typo_keys(rows: DataFrame) -> DataFrame:
-    """One row for the whole ``text`` and one per deleted character.
+def _typo_keys(rows: DataFrame) -> DataFrame:
+    """Replace each ``text`` by a row for its hash and one per deleted character.
 
     Texts that differ by a missing, surplus, wrong or swapped character share a ``typo_key``.
     """
     text, kept = F.col("text"), F.col("_kept")
     shortened = F.concat(F.substr(text, F.lit(1), kept), F.substr(text, kept + 2))
-    positions = rows.withColumn("_kept", F.explode(F.sequence(F.lit(0), F.length(text))))
-    return positions.select(*rows.columns, F.xxhash64(shortened).alias("typo_key"))
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession), "text")
+    positions = spread.withColumn("_kept", F.explode(F.sequence(F.lit(0), F.length(text))))
+    return positions.withColumn("typo_key", F.xxhash64(shortened)).drop("text", "_kept")
 
 
 def _elect_despite_typos(texts: DataFrame, elected: DataFrame) -> DataFrame:
     """For each text, the strongest result among the ``elected`` texts one typo away."""
-    asked = checkpoint(_with_typo_keys(texts))
+    numbered = checkpoint(texts.withColumn("number", F.monotonically_increasing_id()))
+    asked = checkpoint(_typo_keys(numbered))
     wanted = asked.select("typo_key", F.lit(True).alias("is_wanted")).distinct()
-    offered = _with_typo_keys(elected.repartition(shuffle_partitions(texts.sparkSession), "text"))
-    by_key = _elect(lookup(offered, wanted, ["typo_key"]).where("is_wanted").distinct(), "typo_key")
-    neighbours = lookup(asked, by_key, ["typo_key"]).dropna()
+    offered = lookup(_typo_keys(elected), wanted, ["typo_key"]).where("is_wanted").distinct()
+    neighbours = lookup(asked, _elect(offered, "typo_key"), ["typo_key"]).dropna()
     strongest = F.max(F.struct("votes", "turnout", "stockcode")).alias("strongest")
-    return neighbours.groupBy("text").agg(strongest).select("text", "strongest.*")
+    results = neighbours.groupBy("number").agg(strongest)
+    return numbered.join(results, "number").select("text", "strongest.*")
 
 
 def suggest_stock_codes(raw: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from tillwash.operators.lookup import LookupTable, lookup
 from tillwash.session import checkpoint, checkpoint_step, shuffle_partitions
 
 _BASKET = ("invoiceno", "timestamp")
+_SHORT_TAIL = 200
 
 
 def _frequent(rows: DataFrame, min_count: int) -> DataFrame:
@@ -28,17 +29,33 @@ def _frequent(rows: DataFrame, min_count: int) -> DataFrame:
     return counts.where(F.col("basket_count") >= min_count)
 
 
+def _take_one_item(tails: DataFrame, name: str) -> DataFrame:
+    """A row per item of each ``tail``, with the item as ``name`` and those after it as the tail.
+
+    The work grows with the square of a tail's length, so a long one is shared among tasks.
+    """
+    size, index = F.size("tail"), F.col("index")
+    shares = F.least(F.ceil(F.pow(size / _SHORT_TAIL, 2)).cast("int"), size - 1)
+    long_tails = (
+        tails.where(size > _SHORT_TAIL)
+        .withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+        .repartition(shuffle_partitions(tails.sparkSession))
+    )
+    short_tails = tails.where(size.between(2, _SHORT_TAIL)).withColumn("share", F.lit(0))
+    return (
+        short_tails.unionByName(long_tails)
+        .withColumn("index", F.explode(F.sequence("share", size - 2, shares)))
+        .withColumns({name: F.get("tail", index), "tail": F.slice("tail", index + 2, size)})
+        .drop("share", "index")
+    )
+
+
 def _larger_sets(baskets: DataFrame, min_count: int) -> list[DataFrame]:
     """The frequent sets of two, three and more items, as ``items`` and ``basket_count``."""
     found, members, tails = [], [], baskets
     while True:
         newest = f"item_{len(members)}"
-        rest = F.slice("tail", F.col("index") + 2, F.size("tail"))
-        tails = (
-            tails.select("*", F.posexplode("tail").alias("index", newest))
-            .where(F.col("index") + 1 < F.size("tail"))
-            .select(*members, newest, rest.alias("tail"))
-        )
+        tails = _take_one_item(tails, newest)
         members.append(newest)
         grown = checkpoint(
             _frequent(tails.select(*members, F.explode("tail").alias("item")), min_count)

@@ -71,11 +71,14 @@ def column_drift(earlier: DataFrame, current: DataFrame) -> DataFrame:
         "new_values": F.count_if(before == 0),
         "vanished_values": F.count_if(now == 0),
     }
-    shift = F.abs(F.try_divide(before, rows_before) - F.try_divide(now, rows_now))
+    # What the shrinking values lose, the others gain. Adding counts keeps it within 0 and 1.
+    shrinks = F.try_divide(before, rows_before) > F.try_divide(now, rows_now)
+    share_before = F.try_divide(total(F.when(shrinks, before)), rows_before)
+    share_now = F.try_divide(total(F.when(shrinks, now)), rows_now)
     figures = (
         _count_copies(cells(earlier), cells(current.select(*earlier.columns)))
         .groupBy("position")
-        .agg(*named(counts), F.sum(shift / 2).alias("distance"))
+        .agg(*named(counts), (share_before - share_now).alias("distance"))
     )
     return with_column_names(figures, earlier, zeros=list(counts)).select(
         "column_name",

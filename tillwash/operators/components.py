@@ -39,9 +39,11 @@ def _leaders(edges: DataFrame, step: int) -> LookupTable:
     return LookupTable(ends.groupBy("node").agg(F.min("first")["node"].alias("leader")), ["node"])
 
 
-def _follow(rows: DataFrame, column: str, leaders: LookupTable) -> DataFrame:
+def _follow(
+    rows: DataFrame, column: str, leaders: LookupTable, origin: DataFrame | None = None
+) -> DataFrame:
     """Replace each value of a column by its leader, if it has one."""
-    led = leaders.attach_to(rows, on=[column])
+    led = leaders.attach_to(rows, on=[column], origin=origin)
     return led.withColumn(column, F.coalesce("leader", column)).drop("leader")
 
 
@@ -59,7 +61,7 @@ def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         if not measured["count"]:
             break
         steps.append(_leaders(edges, len(steps)))
-        edges = _follow(_follow(edges, "a", steps[-1]), "b", steps[-1])
+        edges = _follow(_follow(edges, "a", steps[-1]), "b", steps[-1], origin=edges)
 
     labelled = nodes.withColumn("component", F.col("node"))
     if not steps:

@@ -50,6 +50,22 @@ def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     return checkpoint(hot.select("_hot_hash", needed.alias("_pieces")))
 
 
+def _split(rows: DataFrame, key_hash: Column, hot: DataFrame) -> DataFrame:
+    """Add ``_piece``, the salt that deals a hot key's rows into its pieces."""
+    # The partition number spreads exact copies too. Unlike a random salt, it repeats on a retry.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col("_pieces"))
+    piece = F.when(F.isnotnull("_pieces"), salt).otherwise(0)
+    marked = rows.join(F.broadcast(hot), key_hash == F.col("_hot_hash"), "left")
+    return marked.select(*rows.columns, piece.alias("_piece"))
+
+
+def _copy(table: DataFrame, key_hash: Column, hot: DataFrame) -> DataFrame:
+    """Repeat a hot key's row for each of its pieces, numbered in ``_copy``."""
+    copies = F.sequence(F.lit(0), F.coalesce(F.col("_pieces") - 1, F.lit(0)))
+    marked = table.join(F.broadcast(hot), key_hash == F.col("_hot_hash"), "left")
+    return marked.select(*table.columns, F.explode(copies).alias("_copy"))
+
+
 class LookupTable:
     """A table with at most one row per key, computed once and measured on the way.
 
@@ -64,11 +80,15 @@ class LookupTable:
         self.row_count: int = measured["count"]
         self.fits_broadcast: bool = (measured["size"] or 0) <= broadcast_limit(table.sparkSession)
 
-    def attach_to(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+    def attach_to(
+        self, rows: DataFrame, on: Sequence[str] | None = None, origin: DataFrame | None = None
+    ) -> DataFrame:
         """Add the table's other columns to ``rows``; they are null where no key matches.
 
         ``on`` names the columns of ``rows`` to match, if they are not called like the keys. A
         table within the session's broadcast limit is broadcast and ``rows`` are not shuffled.
+        Otherwise they are read twice, first for their hot keys. If they come from another join,
+        pass its input as ``origin``, and the keys are counted there.
         """
         own_keys = [F.col(f"_key_{key}") for key in self.keys]
         row_keys = [
@@ -81,28 +101,13 @@ class LookupTable:
             joined = rows.join(F.broadcast(table), matched, "left")
         else:
             row_hash, own_hash = F.xxhash64(*row_keys), F.xxhash64(*own_keys)
-            joined = _salted_join(rows, table, row_hash, own_hash, matched)
+            hot = _hot_keys(rows if origin is None else origin, row_hash)
+            split, copied = _split(rows, row_hash, hot), _copy(table, own_hash, hot)
+            joined = split.join(copied, matched & (F.col("_piece") == F.col("_copy")), "left")
         values = [name for name in self.rows.columns if name not in self.keys]
         return joined.select(*rows.columns, *values)
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, row_hash: Column, table_hash: Column, matched: Column
-) -> DataFrame:
-    """Shuffle join in which a hot key's rows are split and its table row goes to every piece."""
-    hot = F.broadcast(_hot_keys(rows, row_hash))
-    pieces = F.coalesce(F.col("_pieces"), F.lit(1))
-    # The partition number spreads exact copies too. Unlike a random salt, it repeats on a retry.
-    piece = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces)
-    split = rows.join(hot, row_hash == F.col("_hot_hash"), "left").select(
-        *rows.columns, F.when(pieces > 1, piece).otherwise(0).alias("_piece")
-    )
-    copied = table.join(hot, table_hash == F.col("_hot_hash"), "left").select(
-        *table.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_copy")
-    )
-    return split.join(copied, matched & (F.col("_piece") == F.col("_copy")), "left")
-
-
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the other columns of ``table``, which has at most one row per key, to ``rows``."""
     return LookupTable(table, keys).attach_to(rows)

@@ -4,59 +4,121 @@ Two texts are at most two insertions, deletions or substitutions apart exactly i
 pattern ``head ? middle ? tail``, where ``?`` stands for one character or none. So texts are grouped
 by pattern, and all members of a group are neighbours with nothing left to verify.
 
-A text of length n fits about 2n² patterns, but few are needed. Between any two texts the first
-edit can be placed where their common prefix ends, and the last where their common suffix begins.
-So heads end only at forks, where texts of the same scope part ways, and likewise tails. Most
-texts have a handful of forks however long they are and however many texts their scope has.
+A text of length n fits about 2n² patterns, but few are needed:
+
+- The first edit can be placed where the two texts' common prefix ends, and the last where their
+  common suffix begins. So heads and tails end only at *forks*, where texts of a scope part ways.
+- At a fork, at least one of the two leaves the way that most texts go on. So a text makes no
+  patterns for a head and a tail at which it is the usual one. A neighbour that is unusual at both
+  can spell that text out, and lends it the pattern (after Cole, Gottlieb and Lewenstein, 2004).
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwash.functions.rows import fan_out
+from tillwash.functions.rows import fan_out, most_frequent
+from tillwash.operators.filters import where_computed
 from tillwash.operators.lookup import lookup
+from tillwash.operators.profile import value_counts
 from tillwash.session import checkpoint, shuffle_partitions
 
+# Forks are first narrowed down to stretches of this length, so that a long text stays cheap.
+_STRETCH = 128
+
+
+def _digest(*parts: Column | str) -> Column:
+    """A 128-bit hash that stands in for texts, which would be costly to shuffle."""
+    return F.struct(*[F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")])
+
+
+def _cut_at_forks(pieces: DataFrame, width: int) -> DataFrame:
+    """Cut each ``piece`` of a text into shorter ones, and keep those in which texts part ways.
+
+    ``length`` counts the characters before a piece and ``start`` is their digest.
+    """
+    piece, at = F.col("piece"), F.col("at")
+    # Few rows become many, so spread them before Spark sizes tasks by their bytes.
+    spread = pieces.repartition(shuffle_partitions(pieces.sparkSession), "node")
+    cut = spread.withColumn("at", F.explode(F.sequence(F.lit(0), F.length(piece), F.lit(width))))
+    shorter = cut.select(
+        "node",
+        "forward",
+        (F.col("length") + at).alias("length"),
+        _digest(F.col("start"), F.left(piece, at)).alias("start"),
+        F.substr(piece, at + 1, F.lit(width)).alias("piece"),
+    )
+    differ = F.min(F.xxhash64(piece)) != F.max(F.xxhash64(piece))
+    forks = shorter.groupBy("start").agg(differ.alias("is_fork")).where("is_fork")
+    return checkpoint(lookup(shorter, forks, ["start"]).where("is_fork").drop("is_fork"))
+
 
 def _forks(texts: DataFrame) -> DataFrame:
-    """Per ``node``, the lengths of its ``heads`` and ``tails`` after which another text differs."""
-    text, length = F.col("text"), F.col("length")
+    """Per ``node``, its ``heads`` and ``tails`` that end at a fork.
+
+    Each has its ``length`` and, if the text is unusual there, the ``usual`` next character.
+    """
     directions = fan_out(
-        [{"forward": True, "text": text}, {"forward": False, "text": F.reverse(text)}]
-    )
-    steps = (
-        texts.select("scope", "node", directions)
-        .withColumn("length", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .select(
-            "node",
-            "forward",
-            "length",
-            # A hash collision can only add a needless fork.
-            F.xxhash64("scope", "forward", F.substr(text, F.lit(1), length)).alias("start"),
-            F.xxhash64(F.substr(text, length + 1, F.lit(1))).alias("next"),
-        )
+        {"forward": forward, "length": 0, "start": _digest("scope", F.lit(forward)), "piece": text}
+        for forward, text in [(True, F.col("text")), (False, F.reverse("text"))]
     )
-    starts = steps.groupBy("start").agg((F.min("next") != F.max("next")).alias("is_fork"))
+    steps = _cut_at_forks(_cut_at_forks(texts.select("node", directions), _STRETCH), 1)
+    ways = value_counts(steps, "start", "piece").groupBy("start")
+    usual = ways.agg(most_frequent("piece", "row_count").alias("usual"))
+    fork = F.struct("length", F.nullif("usual", "piece").alias("usual"))
     return (
-        lookup(steps, starts.where("is_fork"), ["start"])
-        .where("is_fork")
+        lookup(steps, usual, ["start"])
         .groupBy("node")
         .agg(
-            F.collect_list(F.when(F.col("forward"), length)).alias("heads"),
-            F.collect_list(F.when(~F.col("forward"), length)).alias("tails"),
+            F.collect_list(F.when(F.col("forward"), fork)).alias("heads"),
+            F.collect_list(F.when(~F.col("forward"), fork)).alias("tails"),
         )
     )
 
 
-def _pattern(text: Column, head: Column, skipped: Column, middle: Column, tail: Column) -> Column:
-    """A 128-bit digest of the scope and the three fixed parts, given their lengths."""
-    parts = [
-        F.col("scope"),
-        F.substr(text, F.lit(1), head),
-        F.substr(text, head + skipped + 1, middle),
-        F.right(text, tail),
+def _own_patterns(forked: DataFrame) -> DataFrame:
+    """Per text and pattern that it makes, the forks ``head`` and ``tail`` and the fixed parts."""
+    text, head, tail = F.col("text"), F.col("head.length"), F.col("tail.length")
+    rest = F.length(text) - head
+    at_forks = F.when(F.isnotnull("head.usual"), F.col("tails")).otherwise(F.col("unusual_tails"))
+    # Where one text is the other plus an insertion, the tail follows the gaps and is no fork.
+    adjacent = [
+        F.struct((rest - gap).alias("length"), F.lit(None).cast("string").alias("usual"))
+        for gap in range(3)
     ]
-    return F.struct(*[F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")])
+    gaps = fan_out({"first_gap": first, "last_gap": last} for first in (0, 1) for last in (0, 1))
+    middle = rest - tail - F.col("first_gap") - F.col("last_gap")
+    is_at_fork = F.col("index") >= len(adjacent)
+    return (
+        forked.withColumn("unusual_tails", F.filter("tails", lambda fork: fork.usual.isNotNull()))
+        .withColumn("head", F.explode("heads"))
+        .select("*", F.posexplode(F.concat(F.array(*adjacent), at_forks)).alias("index", "tail"))
+        .select("*", gaps)
+        .where((tail >= 0) & ((middle == 0) | ((middle > 0) & is_at_fork)))
+        .select(
+            *["node", "scope", "head", "tail"],
+            F.left(text, head).alias("head_text"),
+            F.substr(text, head + F.col("first_gap") + 1, middle).alias("middle_text"),
+            F.right(text, tail).alias("tail_text"),
+        )
+    )
+
+
+def _lent_patterns(patterns: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give a pattern made at two unusual forks to the texts that fill its gaps as usual."""
+    fillings = fan_out(
+        {"first": first, "last": last}
+        for first in (F.col("head.usual"), "")
+        for last in (F.col("tail.usual"), "")
+    )
+    spelled_out = F.concat("head_text", "first", "middle_text", "last", "tail_text")
+    sought = (
+        patterns.where(F.isnotnull("head.usual") & F.isnotnull("tail.usual"))
+        .select("*", fillings)
+        .select("pattern", _digest("scope", spelled_out).alias("whole"))
+    )
+    existing = texts.select(_digest("scope", "text").alias("whole"), "node")
+    found = where_computed(lookup(sought, existing, ["whole"]), F.isnotnull("node"))
+    return found.select("node", "pattern")
 
 
 def edit_patterns(texts: DataFrame) -> DataFrame:
@@ -65,19 +127,10 @@ def edit_patterns(texts: DataFrame) -> DataFrame:
     ``texts`` has ``scope``, ``text`` and a ``node`` that identifies the pair. Two nodes share a
     pattern exactly if they have the same scope and their texts are within two edits.
     """
-    # Few input rows become many, so spread them before Spark sizes tasks by their bytes.
-    texts = texts.repartition(shuffle_partitions(texts.sparkSession), "node")
-    text, head, tail = F.col("text"), F.col("head"), F.col("tail")
-    rest = F.length(text) - head
-    # Where one text is the other plus an insertion, both gaps follow the head directly.
-    tails = F.array_union("tails", F.array(rest, rest - 1, rest - 2))
-    gaps = fan_out({"first_gap": first, "last_gap": last} for first in (0, 1) for last in (0, 1))
-    middle = rest - tail - F.col("first_gap") - F.col("last_gap")
-    return checkpoint(
-        texts.join(_forks(texts), "node")
-        .withColumn("head", F.explode("heads"))
-        .withColumn("tail", F.explode(tails))
-        .select("*", gaps)
-        .where((tail >= 0) & ((middle == 0) | ((middle > 0) & F.array_contains("tails", tail))))
-        .select("node", _pattern(text, head, F.col("first_gap"), middle, tail).alias("pattern"))
+    forked = texts.join(_forks(texts), "node")
+    spread = checkpoint(forked.repartition(shuffle_partitions(texts.sparkSession)))
+    patterns = _own_patterns(spread).withColumn(
+        "pattern", _digest("scope", "head_text", "middle_text", "tail_text")
     )
+    own = patterns.select("node", "pattern")
+    return checkpoint(own.unionByName(_lent_patterns(patterns, texts)))

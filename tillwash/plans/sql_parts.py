@@ -131,7 +131,8 @@ def read_decimal(text: str) -> str:
 # Every line of an export's CSV files, read by position, with ``is_record`` and ``is_bad``.
 EXPORT_LINES = rf"""(
     SELECT *, fields[1] AS description, fields[2] AS customerid, fields[3] AS country,
-        if(regexp_full_match(fields[4], '\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{{3}}Z'),
+        if(regexp_full_match(fields[4], '\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{{3}}Z')
+           AND fields[4] >= '0001',
            try_strptime(fields[4], '%Y-%m-%dT%H:%M:%S.%gZ'), NULL) AS "timestamp",
         fields[5] AS invoiceno, {read_integer("fields[6]", "BIGINT")} AS quantity,
         {read_decimal("fields[7]")} AS unitprice, fields[8] AS stockcode,

@@ -47,6 +47,11 @@ def matches_none(*patterns: str) -> Test:
     return lambda value: ~matches(*patterns)(value)
 
 
+def _matches_if_longer(length: int, pattern: str) -> Test:
+    """``matches`` for a pattern too long for most values, which are spared the search."""
+    return lambda value: (F.octet_length(value) > length) & value.rlike(pattern)
+
+
 CHECKS = {
     "customerid_null": Check("customerid", is_null),
     "description_null": Check("description", is_null),
@@ -57,11 +62,15 @@ CHECKS = {
     "unitprice_negative": Check("unitprice", is_negative),
     "unitprice_not_positive": Check("unitprice", lambda price: price <= 0),
     "invoice_invalid": Check("invoiceno", matches_none(formats.INVOICE_NUMBER)),
-    "invoice_c_prefix": Check("invoiceno", matches(formats.CANCELLATION_NUMBER)),
+    "invoice_c_prefix": Check("invoiceno", _matches_if_longer(6, formats.CANCELLATION_NUMBER)),
     "stockcode_not_plain": Check("stockcode", matches_none(formats.PLAIN_CODE)),
     "stockcode_no_format": Check("stockcode", matches_none(*formats.RAW_CODE_FORMATS.values())),
-    "stockcode_two_letters": Check("stockcode", matches(formats.ENDS_IN_DOUBLE_SUFFIX)),
-    "stockcode_lower_suffix": Check("stockcode", matches(formats.ENDS_IN_LOWER_SUFFIX)),
+    "stockcode_two_letters": Check(
+        "stockcode", _matches_if_longer(6, formats.ENDS_IN_DOUBLE_SUFFIX)
+    ),
+    "stockcode_lower_suffix": Check(
+        "stockcode", _matches_if_longer(5, formats.ENDS_IN_LOWER_SUFFIX)
+    ),
     "stockcode_invalid": Check("stockcode", matches_none(formats.ENDS_IN_CATALOGUE_CODE)),
 }
 

@@ -31,6 +31,9 @@ PRIOR_LINES = 5
 # The deviation, in spreads, at which an error is as likely as not.
 EVEN_ODDS_DEVIATION = 3.5
 
+# The odds of an error grow with this power of the deviation: twice as far is 64 times the odds.
+ODDS_EXPONENT = 6
+
 _QUARTILE_RANGE_OF_NORMAL = 1.349
 _LOG_STEPS = 1_000
 
@@ -111,7 +114,7 @@ class AnomalyModel:
         )
         sizes = {m: F.abs(F.col(f"{m}_deviation")) for m in MEASURES}
         worst = F.greatest(*sizes.values())
-        odds = F.pow(worst / EVEN_ODDS_DEVIATION, 6)
+        odds = F.pow(worst / EVEN_ODDS_DEVIATION, ODDS_EXPONENT)
         suspect = F.coalesce(*[F.when(size == worst, m) for m, size in sizes.items()])
         return compared.withColumns(
             {"anomaly_score": odds / (1 + odds), "suspect_column": F.when(odds >= 1, suspect)}

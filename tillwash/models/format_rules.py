@@ -18,6 +18,9 @@ from tillwash.operators.lookup import lookup
 from tillwash.operators.profile import text_value_counts
 from tillwash.session import checkpoint
 
+# A single odd value on this share of the rows is in deliberate use, not a slip.
+SPECIAL_VALUE_SHARE = 0.0002
+
 _SHAPE_KEY = ["column_name", "shape"]
 _FULL_WIDTH_DIGITS = "０１２３４５６７８９"
 
@@ -155,7 +158,7 @@ def learn_format_rules(
     shapes = checkpoint(_count_shapes(values, min_share, min_values))
     # A column has at most 1 / min_share formats.
     formats = F.broadcast(shapes.where("is_format").select(*_SHAPE_KEY))
-    is_special = F.col("row_share") / F.col("distinct_values") >= min_share / 50
+    is_special = F.col("row_share") / F.col("distinct_values") >= SPECIAL_VALUE_SHARE
     verdict = (
         F.when(F.col("is_format"), "format")
         .when(F.isnotnull("suggestion"), "repairable")

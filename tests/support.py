@@ -17,15 +17,6 @@ from pyspark.sql.types import StructType
 
 from tillwash.schema import RAW_SCHEMA
 
-TABLES = (
-    "retail_lines",
-    "retail_earlier",
-    "retail_feed",
-    "source_csv_lines",
-    "export_csv_lines",
-    "description_labels",
-)
-
 # The sound line of ``line()`` in a raw CSV file and in an export.
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
 RECORD = "200001,10001,OAK TRAY,2,3/4/2024 9:05,2.5,20001.0,Veldmark"
@@ -36,6 +27,8 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 def data_dir(scale: str) -> str:
     """The folder of the shared test tables at a scale such as ``sf0.001``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the tables of {scale}")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -121,10 +114,9 @@ def _close(got, wanted) -> bool:
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each table of a data folder."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(folder, f"{name}.parquet")
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 

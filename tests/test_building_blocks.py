@@ -41,15 +41,34 @@ def test_lookup_broadcasts_only_what_it_has_measured_as_small(spark):
         assert "hashpartitioning" not in plan_of(table(10).attach_to(spark.range(10**6)))
 
 
+def test_lookup_filters_rows_and_leaves_their_columns_alone(spark, either_join):
+    rows = frame(spark, [(1, 7, 8), (2, 7, 8), (None, 7, 8)], "key int, _KEY_key int, `a.b` int")
+    table = LookupTable(frame(spark, [(1,), (None,)], "key int"), ["key"])
+    assert table.attach_to(rows).columns == rows.columns
+    assert_rows(table.matched(rows), [(1, 7, 8), (None, 7, 8)])
+    assert_rows(table.unmatched(rows), [(2, 7, 8)])
+    assert_rows(table.unmatched(rows, on=[F.col("key") - 1]), [(1, 7, 8)])
+
+
 @pytest.mark.parametrize("copies", [False, True], ids=["hot key", "exact copies"])
-def test_lookup_spreads_half_of_all_rows_over_tasks(spark, unfriendly, copies):
+def test_lookup_reads_rows_once_and_spreads_half_of_them_over_tasks(spark, unfriendly, copies):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
     detail = key if copies else F.col("id")
-    rows = spark.range(80_000, numPartitions=64).select(key.alias("key"), detail.alias("detail"))
-    table = spark.range(80_000).select(F.col("id").alias("key"), (F.col("id") + 1).alias("value"))
-    joined = lookup(rows, table, ["key"]).withColumn("task", F.spark_partition_id())
-    per_task = joined.groupBy("task").agg(F.count_if(F.col("value") == F.col("key") + 1)).collect()
-    sizes = [size for _, size in per_task]
+    rows = spark.range(80_000, numPartitions=16).select(key.alias("key"), detail.alias("detail"))
+    table = spark.range(80_000).groupBy(F.col("id").alias("key")).agg(F.max("id").alias("value"))
+    # The sizes from which Spark splits a partition, scaled down to the test's rows.
+    small_partitions = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.shuffle.partitions": "64",
+    }
+    with temporary_settings(spark, small_partitions):
+        joined = lookup(rows, table, ["key"]).withColumn("task", F.spark_partition_id())
+        assert plan_of(joined).count("Range (") == 1
+        per_task = joined.groupBy("task").agg(
+            F.count_if(F.col("value") == F.col("key")), F.max("detail")
+        )
+        sizes = [size for _, size, _ in per_task.collect()]
     assert sum(sizes) == 80_000
     assert max(sizes) < 0.25 * 80_000
 

@@ -11,6 +11,14 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def unused_name(name: str, columns: Iterable[str]) -> str:
+    """``name``, lengthened until it differs from all ``columns`` in more than case."""
+    taken = {other.lower() for other in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def named(values: Mapping[str, object]) -> list[Column]:
     """Columns or literals, each under its key as a name."""
     return [F.lit(value).alias(name) for name, value in values.items()]

@@ -103,7 +103,7 @@ class AnomalyModel:
         are left to the audit, which finds them exactly.
         """
         keyed = _with_keys(raw)
-        lines = self.customers.attach_to(self.products.attach_to(keyed), origin=keyed)
+        lines = self.customers.attach_to(self.products.attach_to(keyed))
         compared = lines.select(
             *raw.columns,
             *[F.exp(_expected_log(m)).alias(f"usual_{m}") for m in MEASURES],

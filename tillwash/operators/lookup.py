@@ -1,7 +1,8 @@
-"""Left joins of many rows to a table of one row per key, whatever its size and the keys' skew.
+"""Joins of many rows to a table of one row per key, whatever its size and the keys' skew.
 
-Spark's own skew handling does not apply when one side of a join comes straight from an aggregate
-on the join key, which is how nearly every lookup table here is made.
+Spark cannot split a hot key when one side of a join comes straight from an aggregate on the join
+key, which is how nearly every lookup table here is made. Read back from a checkpoint, the table has
+lost that partitioning, and adaptive execution splits the join like any other.
 """
 
 from collections.abc import Sequence
@@ -12,14 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from tillwash.operators.merging import frequent_values
-from tillwash.session import broadcast_limit, checkpoint, checkpoint_and_measure, shuffle_partitions
+from tillwash.functions.rows import unused_name
+from tillwash.session import broadcast_limit, checkpoint_and_measure
 
 _WORD_BYTES = 8
-_PIECES_PER_PARTITION = 16
-
-# Keys on a smaller share of the rows are left to adaptive execution.
-_LEAST_HOT_SHARE = 0.001
 
 
 def _bytes_of(value: Column, data_type: DataType) -> Column:
@@ -37,39 +34,13 @@ def _bytes_of(value: Column, data_type: DataType) -> Column:
     return _WORD_BYTES + F.coalesce(content, F.lit(0))
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
-    """The hashes of keys too large for one task, each with the number of pieces it needs.
-
-    A sketch finds them without shuffling the rows. It reports at most ``2 / _LEAST_HOT_SHARE``
-    pairs of numbers, so the result is always safe to broadcast.
-    """
-    pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    hashes = rows.select(key_hash.alias("_hot_hash"))
-    hot = frequent_values(hashes, "_hot_hash", min_share=max(1 / pieces, _LEAST_HOT_SHARE))
-    needed = F.ceil(F.col("estimated_share") * pieces).cast("int")
-    return checkpoint(hot.select("_hot_hash", needed.alias("_pieces")))
-
-
-def _split(rows: DataFrame, key_hash: Column, hot: DataFrame) -> DataFrame:
-    """Add ``_piece``, the salt that deals a hot key's rows into its pieces."""
-    # The partition number spreads exact copies too. Unlike a random salt, it repeats on a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col("_pieces"))
-    piece = F.when(F.isnotnull("_pieces"), salt).otherwise(0)
-    marked = rows.join(F.broadcast(hot), key_hash == F.col("_hot_hash"), "left")
-    return marked.select(*rows.columns, piece.alias("_piece"))
-
-
-def _copy(table: DataFrame, key_hash: Column, hot: DataFrame) -> DataFrame:
-    """Repeat a hot key's row for each of its pieces, numbered in ``_copy``."""
-    copies = F.sequence(F.lit(0), F.coalesce(F.col("_pieces") - 1, F.lit(0)))
-    marked = table.join(F.broadcast(hot), key_hash == F.col("_hot_hash"), "left")
-    return marked.select(*table.columns, F.explode(copies).alias("_copy"))
-
-
 class LookupTable:
     """A table with at most one row per key, computed once and measured on the way.
 
-    A null key matches a null key; leave such rows out of the table where it should not.
+    Within the session's broadcast limit it is broadcast, and the rows that are joined to it are
+    not shuffled. Either way they are read once. A null key matches a null key; leave such rows out
+    of the table where it should not. In every method, ``on`` gives the columns of ``rows`` to
+    match if they are not called like the keys.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -80,32 +51,36 @@ class LookupTable:
         self.row_count: int = measured["count"]
         self.fits_broadcast: bool = (measured["size"] or 0) <= broadcast_limit(table.sparkSession)
 
-    def attach_to(
-        self, rows: DataFrame, on: Sequence[str] | None = None, origin: DataFrame | None = None
-    ) -> DataFrame:
-        """Add the table's other columns to ``rows``; they are null where no key matches.
-
-        ``on`` names the columns of ``rows`` to match, if they are not called like the keys. A
-        table within the session's broadcast limit is broadcast and ``rows`` are not shuffled.
-        Otherwise they are read twice, first for their hot keys. If they come from another join,
-        pass its input as ``origin``, and the keys are counted there.
-        """
-        own_keys = [F.col(f"_key_{key}") for key in self.keys]
-        row_keys = [
-            F.col(name).cast(self.rows.schema[key].dataType)
-            for name, key in zip(on or self.keys, self.keys, strict=True)
+    def _join(self, rows: DataFrame, on: Sequence[str | Column] | None, how: str) -> DataFrame:
+        own_names = {key: unused_name(f"_key_{key}", rows.columns) for key in self.keys}
+        table = self.rows.withColumnsRenamed(own_names)
+        sought = [F.col(value) if isinstance(value, str) else value for value in on or self.keys]
+        matches = [
+            value.cast(self.rows.schema[key].dataType).eqNullSafe(F.col(own_names[key]))
+            for value, key in zip(sought, self.keys, strict=True)
         ]
-        table = self.rows.withColumnsRenamed({key: f"_key_{key}" for key in self.keys})
-        matched = reduce(and_, [one.eqNullSafe(other) for one, other in zip(row_keys, own_keys)])
         if self.fits_broadcast:
-            joined = rows.join(F.broadcast(table), matched, "left")
+            joined = rows.join(F.broadcast(table), reduce(and_, matches), how)
         else:
-            row_hash, own_hash = F.xxhash64(*row_keys), F.xxhash64(*own_keys)
-            hot = _hot_keys(rows if origin is None else origin, row_hash)
-            split, copied = _split(rows, row_hash, hot), _copy(table, own_hash, hot)
-            joined = split.join(copied, matched & (F.col("_piece") == F.col("_copy")), "left")
-        values = [name for name in self.rows.columns if name not in self.keys]
-        return joined.select(*rows.columns, *values)
+            # Spark tells skew by compressed bytes, and exact copies compress to almost nothing. A
+            # row number makes them count; a condition that always holds keeps it from being pruned.
+            number = unused_name("_number", [*rows.columns, *table.columns])
+            always = (F.col(number) >= 0) | F.col(own_names[self.keys[0]]).isNull()
+            numbered = rows.withColumn(number, F.monotonically_increasing_id())
+            joined = numbered.join(table, reduce(and_, matches, always), how).drop(number)
+        return joined.drop(*own_names.values())
+
+    def attach_to(self, rows: DataFrame, on: Sequence[str | Column] | None = None) -> DataFrame:
+        """Add the table's other columns to ``rows``; they are null where no key matches."""
+        return self._join(rows, on, "left")
+
+    def matched(self, rows: DataFrame, on: Sequence[str | Column] | None = None) -> DataFrame:
+        """The rows whose key is in the table."""
+        return self._join(rows, on, "left_semi")
+
+    def unmatched(self, rows: DataFrame, on: Sequence[str | Column] | None = None) -> DataFrame:
+        """The rows whose key is not in the table."""
+        return self._join(rows, on, "left_anti")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -90,9 +90,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _write_and_read(rows: DataFrame) -> DataFrame:
-    folder = work_folder(rows.sparkSession, "loop_state")
-    rows.write.parquet(folder)
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` to a new Parquet table in the shared folder and read them back.
+
+    Unlike a checkpoint, the table has a known size and can be read column by column.
+    """
+    folder = work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -117,5 +121,5 @@ def checkpoint_step(state: DataFrame, step: int, /, **aggregates: Column) -> tup
     written as a table, whose size is known.
     """
     state, observation = observed(state, **aggregates)
-    store = _write_and_read if step % 5 == 4 else checkpoint
-    return store(state), observation.get
+    kept = store(state, "loop_state") if step % 5 == 4 else checkpoint(state)
+    return kept, observation.get

@@ -6,7 +6,8 @@ them into memory and far cheaper for Spark to move than arrays.
 
 import json
 import os
-from array import array
+from collections.abc import Sequence
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +23,9 @@ ID_BYTES = 4
 
 # Words that a task remembers: about 80 MB. The commonest come first, so the rest matter little.
 _REMEMBERED_WORDS = 400_000
+_LONGEST_REMEMBERED = 32
+
+_WORDS_PER_CALL = 256
 
 _LINE_FEED = 0x0A
 
@@ -72,19 +76,40 @@ class _Encoder:
         self.tokenizer.no_padding()
         self.by_word = by_word
         self.known: dict[str, bytes] = {}
+        # In a byte-level vocabulary, each character of a token stands for one byte.
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def _encode_apart(self, words: Sequence[str]) -> list[bytes]:
+        encodings = self.tokenizer.encode_batch_fast(list(words), add_special_tokens=False)
+        return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
+
+    def _encode_joined(self, words: Sequence[str]) -> list[bytes]:
+        """``_encode_apart`` in one call, for words that start with white space and end without."""
+        (ids,) = self._encode_apart(["".join(words)])
+        token_ends = np.cumsum(self.token_bytes[np.frombuffer(ids, "<u4")])
+        word_ends = np.cumsum([len(word.encode()) for word in words])
+        if not len(ids) or token_ends[-1] != word_ends[-1]:
+            return self._encode_apart(words)
+        cuts = np.searchsorted(token_ends, word_ends, "right") * ID_BYTES
+        return [ids[start:end] for start, end in pairwise([0, *cuts.tolist()])]
 
     def _encode_each(self, words: list[str]) -> list[bytes]:
         ids = list(map(self.known.get, words))
-        missing = [place for place, found in enumerate(ids) if found is None]
-        for first in range(0, len(missing), 4096):
-            places = missing[first : first + 4096]
-            new_words = [words[place] for place in places]
-            encodings = self.tokenizer.encode_batch_fast(new_words, add_special_tokens=False)
-            has_room = len(self.known) < _REMEMBERED_WORDS
-            for place, word, encoding in zip(places, new_words, encodings):
-                ids[place] = array("I", encoding.ids).tobytes()
-                if has_room and len(word) <= 32:
-                    self.known[word] = ids[place]
+        inner, outer = [], []
+        for place, word in enumerate(words):
+            if ids[place] is None:
+                is_inner = self.by_word and word.startswith((" ", "\n")) and not word[-1].isspace()
+                (inner if is_inner else outer).append(place)
+        for encode, missing in [(self._encode_joined, inner), (self._encode_apart, outer)]:
+            for places in batched(missing, _WORDS_PER_CALL):
+                new_words = [words[place] for place in places]
+                has_room = len(self.known) < _REMEMBERED_WORDS
+                for place, word, found in zip(places, new_words, encode(new_words)):
+                    ids[place] = found
+                    if has_room and len(word) <= _LONGEST_REMEMBERED:
+                        self.known[word] = found
         return ids
 
     def __call__(self, texts: pa.Array) -> pa.Array:

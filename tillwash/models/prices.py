@@ -4,11 +4,11 @@ Material, kind and size each scale a price, so the model is a ridge regression o
 the price on the words of the description.
 """
 
-import math
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +22,12 @@ from tillwash.operators.profile import value_counts
 from tillwash.operators.quantiles import discrete_quantile, rank_values
 from tillwash.session import checkpoint, checkpoint_and_measure
 
-# However many products there are, the fit takes one pass and a square matrix of this size.
-VOCABULARY_SIZE = 2_000
+log = logging.getLogger(__name__)
+
+# Every word is hashed to a coefficient. With so many per word, one word in thirty shares its own.
+_COEFFICIENTS_PER_WORD = 32
+_MOST_COEFFICIENTS = 2**24
+_MOST_ITERATIONS = 200
 
 
 def usual_prices(raw: DataFrame) -> DataFrame:
@@ -61,8 +65,12 @@ class PriceModel:
     highest: float
 
     @classmethod
-    def fit(cls, products: DataFrame, penalty: float = 0.01) -> "PriceModel":
-        """Learn from rows of ``description`` and ``usual_price``. Without any, every price is 1."""
+    def fit(cls, products: DataFrame, penalty: float = 0.3) -> "PriceModel":
+        """Learn from rows of ``description`` and ``usual_price``. Without any, every price is 1.
+
+        Every word counts, however rare. ``penalty`` is the weight, in products, of the assumption
+        that a word does not affect the price.
+        """
         examples, seen = checkpoint_and_measure(
             products.select(
                 _words(F.col("description")).alias("words"), F.log("usual_price").alias("label")
@@ -74,12 +82,23 @@ class PriceModel:
         if not seen["count"]:
             stand_in = {"description": "", "usual_price": 1}
             return cls.fit(literal_rows(products.sparkSession, [stand_in]))
-        shrinkage = penalty / math.sqrt(seen["count"])
+        words = examples.select(F.explode("words").alias("word"))
+        (vocabulary,) = words.agg(F.approx_count_distinct("word")).first()
+        size = min(2 ** (_COEFFICIENTS_PER_WORD * vocabulary).bit_length(), _MOST_COEFFICIENTS)
         stages = [
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
-            LinearRegression(solver="normal", regParam=shrinkage, standardization=False),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=size, binary=True),
+            LinearRegression(
+                solver="l-bfgs",
+                regParam=penalty / seen["count"],
+                standardization=False,
+                maxIter=_MOST_ITERATIONS,
+                tol=1e-4,
+            ),
         ]
-        return cls(Pipeline(stages=stages).fit(examples), seen["lowest"], seen["highest"])
+        fitted = Pipeline(stages=stages).fit(examples)
+        if fitted.stages[-1].summary.totalIterations >= _MOST_ITERATIONS:
+            log.warning("the price model has not converged in %d iterations", _MOST_ITERATIONS)
+        return cls(fitted, seen["lowest"], seen["highest"])
 
     def estimate(self, rows: DataFrame) -> DataFrame:
         """Add ``estimated_price`` to rows with a non-null ``description``."""

@@ -26,15 +26,17 @@ def track_new_stock_codes(
 ) -> StreamingQuery:
     """Keep a table of ``NEW_CODES_LAYOUT`` with the feed's codes that the cleaned ``lines`` lack.
 
-    If the catalogue can be broadcast, messages about known products never reach the state store.
-    A larger one is joined with the totals per code, where a best-seller is just one row.
+    A second table, named with ``_totals``, counts the messages of every code, known or not. The
+    catalogue is applied only when those are published: at each start and after each batch. So
+    after a restart with another catalogue, the table is as if it had been the only one.
     """
+    totals = WarehouseTable(
+        table.spark, f"{table.name}_totals", f"{table.location}_totals", NEW_CODES_LAYOUT
+    )
     catalogue = LookupTable(lines.select("stockcode").distinct(), ["stockcode"])
     sightings = messages.select(
         "message_id", "sent_at", cleaned_value("stockcode").alias("stockcode")
     ).where(is_known("stockcode"))
-    if catalogue.fits_broadcast:
-        sightings = sightings.join(F.broadcast(catalogue.rows), "stockcode", "left_anti")
     codes = (
         once_each(sightings)
         .groupBy("stockcode")
@@ -45,9 +47,12 @@ def track_new_stock_codes(
         )
     )
 
+    def publish() -> None:
+        table.replace(catalogue.unmatched(totals.read()))
+
     def record(changed: DataFrame) -> None:
-        if not catalogue.fits_broadcast:
-            changed = changed.join(catalogue.rows, "stockcode", "left_anti")
-        merge_rows(changed, table, keys=["stockcode"], version=["message_count"])
+        merge_rows(changed, totals, keys=["stockcode"], version=["message_count"])
+        publish()
 
+    publish()
     return for_each_update(codes, record, run)

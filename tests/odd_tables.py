@@ -90,6 +90,7 @@ _RAW_FILES = {
     ],
     "_wide.txt": [_RAW_HEADER + ",Note", "1,2,3,4000000000,5,6,7,8,99999999999999999999"],
     "header_only.csv": [_RAW_HEADER],
+    "blank_lines.csv": ["", "200015,10001", "   ", "\t", "", "200016,10001"],
 }
 
 _CLEAN_HEADER = "description,customerid,country,timestamp,invoiceno,quantity,unitprice,stockcode"
@@ -109,6 +110,8 @@ _EXPORTS = [
     {"a.csv": [_CLEAN_HEADER, _RECORD.replace("T09:07:00.000Z", " 09:07:00")]},
     {"a.csv": [_CLEAN_HEADER, _RECORD, _RECORD.replace(",2,", ",2.0,")]},
     {"a.csv": [_CLEAN_HEADER, _RECORD.replace("2.5", "NaN")]},
+    {"a.csv": [_CLEAN_HEADER, _RECORD, "   "]},
+    {"a.csv": ["", _CLEAN_HEADER, _RECORD]},
     {"writer.log": ["export started"]},
 ]
 

@@ -6,9 +6,19 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from tests.odd_tables import odd_lines
-from tests.support import EXPORTED, HEADER, RECORD, assert_rows, frame, line, rows_of, write_lines
+from tests.support import (
+    EXPORTED,
+    HEADER,
+    RECORD,
+    assert_rows,
+    frame,
+    line,
+    plan_of,
+    rows_of,
+    write_lines,
+)
 from tillwash import clean_retail
-from tillwash.jobs.cleanse_files import cleanse_csv, cleanse_with_checks
+from tillwash.jobs.cleanse_files import cleanse_csv, cleanse_mixed_csv, cleanse_with_checks
 from tillwash.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_SCHEMA
 from tillwash.session import temporary_settings
 from tillwash.sources.csv_files import (
@@ -64,15 +74,78 @@ def test_extract_fields_can_bind_by_name(spark, tmp_path):
 def test_disagreeing_headers_fail_instead_of_shifting_columns(spark, tmp_path):
     write_lines(tmp_path / "a.csv", HEADER, RECORD)
     write_lines(tmp_path / "b.csv", backwards(HEADER), backwards(RECORD))
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match=r"the header of [ab]\.csv differs"):
         read_extract(spark, str(tmp_path), by_name=True).collect()
 
 
+def test_only_line_one_and_empty_lines_are_skipped(spark, tmp_path):
+    write_lines(tmp_path / "a.csv", HEADER, "   ", "", "\t", HEADER)
+    write_lines(tmp_path / "b.csv", "", RECORD)
+    write_lines(tmp_path / "c.csv", " ")
+    expected = [("   ",), ("\t",), ("InvoiceNo",), ("200001",)]
+    assert_rows(read_extract(spark, str(tmp_path)).select("invoiceno"), expected)
+    assert_rows(read_export(spark, str(tmp_path)).select("description"), expected)
+    by_name = read_extract(spark, str(tmp_path / "a.csv"), by_name=True)
+    assert_rows(by_name.select("invoiceno"), expected[:3])
+
+
+def test_a_large_file_is_read_in_blocks_without_a_shuffle(spark, tmp_path):
+    numbers = [str(200_000 + number) for number in range(5_000)]
+    write_lines(tmp_path / "a.csv", HEADER, *numbers)
+    small_blocks = {
+        "spark.sql.files.maxPartitionBytes": "7000",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
+    }
+    with temporary_settings(spark, small_blocks):
+        raw = read_extract(spark, str(tmp_path)).where("invoiceno <> 'InvoiceNo'")
+        assert "Exchange" not in plan_of(raw) and plan_of(raw).count("FileScan") == 1
+        assert raw.selectExpr("spark_partition_id()").distinct().count() > 3
+        assert_rows(raw.select("invoiceno"), [(number,) for number in numbers])
+
+
+def test_many_small_files_in_one_task_each_lose_their_header(spark, tmp_path):
+    for number in range(20):
+        write_lines(tmp_path / f"{number}.csv", HEADER, RECORD)
+    assert_rows(read_extract(spark, str(tmp_path)), [line().values()] * 20)
+
+
+def test_binding_by_position_warns_of_a_reordered_header(spark, tmp_path, caplog):
+    write_lines(tmp_path / "in/a.csv", backwards(HEADER), backwards(RECORD))
+    cleanse_csv(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert "columns in another order" in caplog.text
+
+
+def test_mixed_layouts_carry_extra_columns_and_unfit_files_are_named(spark, either_join, tmp_path):
+    source, target = str(tmp_path / "in"), str(tmp_path / "out")
+
+    def written():
+        files = [path.read_text().splitlines() for path in (tmp_path / "out").glob("*.csv")]
+        return {lines[0] for lines in files}, sorted(text for lines in files for text in lines[1:])
+
+    write_lines(tmp_path / "in/a.csv", f"Till No.,{backwards(HEADER)}", f"007,{backwards(RECORD)}")
+    write_lines(tmp_path / "in/b.csv", f"{HEADER.upper()},NOTE", f'{RECORD}," a, ""b"""')
+    cleanse_mixed_csv(spark, source, target)
+    header = ",".join([*CLEAN_COLUMNS, "note", "till no."])
+    expected = {header}, [f'{EXPORTED}," a, ""b""",', f"{EXPORTED},,007"]
+    assert written() == expected
+    for names, reason in [
+        (HEADER.removesuffix(",Country"), "c.csv lacks country"),
+        (f"{HEADER},country", "c.csv names a column twice"),
+        (f"{HEADER},Timestamp", "timestamp is named like a cleaned one"),
+    ]:
+        write_lines(tmp_path / "in/c.csv", names, RECORD)
+        with pytest.raises(ValueError, match=reason):
+            cleanse_mixed_csv(spark, source, target)
+    assert written() == expected
+
+
 def test_export_records_are_checked_one_by_one(spark, tmp_path):
     faults = {
         EXPORTED: None,
         EXPORTED + ",": "field_count",
         "OAK TRAY,20001": "field_count",
+        "   ": "field_count",
+        "\t": "field_count",
         EXPORTED.replace("03-04", "02-30"): "timestamp",
         EXPORTED.replace(",2,", ",2.5,"): "quantity",
         EXPORTED.replace("2.5", "tbc"): "unitprice",

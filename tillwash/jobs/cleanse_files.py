@@ -1,16 +1,22 @@
 """Cleansing from files to files."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwash.functions.rows import column
 from tillwash.operators.audit import before_and_after_counts
 from tillwash.operators.cleanse import CLEAN_PREFIX, RULES, clean_retail, with_cleaned
 from tillwash.operators.frames import literal_rows
-from tillwash.schema import CLEAN_SCHEMA, require_layout
+from tillwash.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, require_layout
 from tillwash.session import observed
-from tillwash.sources.csv_files import read_extract, write_csv
+from tillwash.sources.csv_files import first_header, read_extract, write_csv
+from tillwash.sources.mixed_csv import read_mixed_extract
 from tillwash.sources.storage import require_apart
 
+log = logging.getLogger(__name__)
+
 
 def cleanse_csv(
     spark: SparkSession,
@@ -24,10 +30,29 @@ def cleanse_csv(
     An output path that overlaps the input is refused, as replacing it would destroy the input.
     """
     require_apart(spark, input_path, output_path)
+    names = [] if by_name else first_header(spark, input_path) or []
+    if set(RAW_COLUMNS) <= set(names) and tuple(names[: len(RAW_COLUMNS)]) != RAW_COLUMNS:
+        log.warning("fields bind by position, but %s has its columns in another order", input_path)
     cleaned = clean_retail(read_extract(spark, input_path, by_name))
     write_csv(cleaned, output_path, overwrite=True, single_file=single_file)
 
 
+def cleanse_mixed_csv(spark: SparkSession, input_path: str, output_path: str) -> list[str]:
+    """Cleanse CSV files of different layouts, replace the output folder and name its columns.
+
+    Columns beyond the eight raw ones are carried through unchanged. Whatever is refused, such as a
+    file that lacks a raw column, is refused before the earlier output is touched.
+    """
+    require_apart(spark, input_path, output_path)
+    raw = read_mixed_extract(spark, input_path)
+    extras = raw.columns[len(RAW_COLUMNS) :]
+    if clashes := set(extras) & set(CLEAN_COLUMNS):
+        raise ValueError(f"the extra column {clashes.pop()} is named like a cleaned one")
+    cleaned = clean_retail(raw, keep=[column(name) for name in extras])
+    write_csv(cleaned, output_path, overwrite=True)
+    return cleaned.columns
+
+
 def cleanse_with_checks(raw: DataFrame, input_path: str, output_path: str) -> DataFrame:
     """Save the cleaned lines as CSV in a new folder and report every check before and after.
 

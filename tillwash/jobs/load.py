@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tillwash.session import observed
+from tillwash.session import observed, work_folder
 from tillwash.sources import storage
 from tillwash.sources.csv_files import read_export
 from tillwash.sources.warehouse import WarehouseTable
@@ -18,13 +18,20 @@ class ExportRefused(Exception):
     """An export was not loaded, and the table is as it was."""
 
 
-def _require_readable_files(spark: SparkSession, folder: str) -> None:
+def _readable_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The folder, and one with copies of any files whose names make Spark skip them."""
     if storage.exists(spark, f"{folder}/_temporary"):
         raise ExportRefused(f"{folder} is incomplete")
     if not storage.has_file(spark, folder, "*.csv"):
         raise ExportRefused(f"{folder} has no CSV file")
-    if hidden := storage.last_entry(spark, folder, "[_.]*.csv"):
-        raise ExportRefused(f"Spark would skip {hidden} because of its name")
+    skipped = storage.entries(spark, folder, "[_.]*.csv")
+    hidden = [path for path in skipped if storage.is_file(spark, path)]
+    if not hidden:
+        return [folder]
+    copies = work_folder(spark, "hidden_files")
+    for path in hidden:
+        storage.copy_file(spark, path, f"{copies}/copy-of-{path.rpartition('/')[2]}")
+    return [folder, copies]
 
 
 def load_export(
@@ -36,8 +43,8 @@ def load_export(
     only if all are sound and, where ``expected_rows`` is given, none is missing. ``non_finite``
     lets NaN and infinite prices pass.
     """
-    _require_readable_files(table.spark, folder)
-    records = read_export(table.spark, folder, table.schema, non_finite)
+    folders = _readable_folders(table.spark, folder)
+    records = read_export(table.spark, folders, table.schema, non_finite)
     problem = F.concat("fault", F.lit(" in "), "file_name")
     tallied, tally = observed(
         records, rows=F.count("*"), bad=F.count("fault"), example=F.min(problem)

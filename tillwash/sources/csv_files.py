@@ -1,21 +1,30 @@
 """CSV folders, in the dialect of the shop and the warehouse.
 
-Every file has a header. Quotes inside a quoted field are doubled, a backslash is an ordinary
-character, padding is kept, an empty field is null and blank lines are skipped. A record is one
-line, which lets Spark split large files among tasks.
+Line 1 of every file is its header, and every later line that is not empty is a record. Quotes
+inside a quoted field are doubled, a backslash is an ordinary character, padding is kept and an
+empty field is null. A record is one line, which lets Spark split large files among tasks.
+
+Spark's own CSV reader drops lines of white space and takes the first other line for the header,
+which loses records. So the jobs read text, and split it with the rules that validation uses too.
 """
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tillwash.functions.csv_fields import first_fault, parse_field, parse_fields, text_name
+from tillwash.functions.csv_fields import field_at, parse_field, split_fields
+from tillwash.functions.text import ascii_lower
+from tillwash.operators.csv_checks import parse_lines
 from tillwash.operators.filters import where_computed
-from tillwash.schema import CLEAN_SCHEMA, RAW_SCHEMA
+from tillwash.schema import CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from tillwash.sources import storage
 
 _DIALECT = {"header": True, "escape": '"', "timeZone": "UTC"}
-_WRITER_OPTIONS = {
+WRITER_OPTIONS = {
     **_DIALECT,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -29,24 +38,70 @@ SEAL_FILE = "_seal.json"
 _OUTPUT_NAMES = f"{{part-*.csv,_SUCCESS,_temporary,{SEAL_FILE}*,.*.crc}}"
 
 
-def _as_text(names: list[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
-
-
-def _raw_columns() -> list[Column]:
+def raw_columns(fields: Column, positions: Sequence[int | Column]) -> list[Column]:
+    """The eight raw columns from the fields at the given positions, counted from 0."""
     return [
-        parse_field(F.col(field.name), field.dataType, non_finite=True).alias(field.name)
-        for field in RAW_SCHEMA
+        parse_field(field_at(fields, at), field.dataType, non_finite=True).alias(field.name)
+        for field, at in zip(RAW_SCHEMA, positions, strict=True)
     ]
 
 
+def header_names(line: Column) -> Column:
+    """The column names in a header line, in lower case."""
+    return split_fields(ascii_lower(line))
+
+
 def source_file_name() -> Column:
     """The name of a row's file. Spark gives it with URI escapes, in which a plus is no space."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    name = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name)
+
+
+def marked_lines(text: DataFrame) -> DataFrame:
+    """The rows of a text source as ``file_path``, ``file_name``, ``line_text`` and ``is_header``.
+
+    A task reads its blocks one after the other, so line 1 is where the first block of a file
+    begins. No built-in function sees the previous row without a shuffle; the one that does it here
+    is handed a single number per line.
+    """
+
+    @F.arrow_udf("boolean")
+    def differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = None
+        for batch in batches:
+            values = batch.to_numpy()
+            yield pa.array(np.concatenate([[values[0] != last], values[1:] != values[:-1]]))
+            last = values[-1]
+
+    path, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    begins_block = differs_from_previous.asNondeterministic()(F.xxhash64(path, offset))
+    return text.select(
+        path,
+        source_file_name().alias("file_name"),
+        F.col("value").alias("line_text"),
+        (begins_block & (offset == 0)).alias("is_header"),
+    )
+
+
+def record_lines(lines: DataFrame) -> DataFrame:
+    """The ``marked_lines`` that hold a record."""
+    return lines.where(~F.col("is_header") & (F.col("line_text") != ""))
+
+
+def _raw_records(lines: DataFrame, positions: Sequence[int], *keep: str) -> DataFrame:
+    split = record_lines(lines).withColumn("fields", split_fields(F.col("line_text")))
+    return split.select(*raw_columns(F.col("fields"), positions), *keep)
+
+
+def first_header(spark: SparkSession, path: str) -> list[str] | None:
+    """The ``header_names`` of one of the files, or None if none has a line."""
+    found = spark.read.text(path).select(header_names(F.col("value"))).first()
+    return found and found[0]
 
 
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV of unknown layout. Inference costs a pass over the files, so jobs avoid it."""
+    """Read CSV of unknown layout for a first look. It costs a pass and skips blank lines."""
     return spark.read.options(**_DIALECT, inferSchema=True).csv(path)
 
 
@@ -57,13 +112,16 @@ def read_extract(spark: SparkSession, path: str, by_name: bool = False) -> DataF
     Fields bind by position, or with ``by_name`` through the header in any case and order. Files
     whose headers then disagree with each other fail the read instead of shifting columns.
     """
-    reader = spark.read.options(**_DIALECT)
-    if by_name:
-        text = reader.option("enforceSchema", False).csv(path)
-        text = text.toDF(*[name.lower() for name in text.columns])
-    else:
-        text = reader.schema(_as_text(RAW_SCHEMA.names)).csv(path)
-    return text.select(*_raw_columns())
+    lines = marked_lines(spark.read.text(path))
+    names = by_name and first_header(spark, path)
+    if not names:
+        return _raw_records(lines, range(len(RAW_COLUMNS)))
+    if missing := [name for name in RAW_COLUMNS if name not in names]:
+        raise ValueError(f"the header in {path} lacks {', '.join(missing)}")
+    is_other = F.col("is_header") & (header_names(F.col("line_text")) != F.lit(names))
+    failure = F.raise_error(F.format_string("the header of %s differs from another", "file_name"))
+    checked = lines.withColumn("is_header", F.when(is_other, failure).otherwise(F.col("is_header")))
+    return _raw_records(checked, [names.index(name) for name in RAW_COLUMNS])
 
 
 def watch_options(max_files: int) -> dict[str, object]:
@@ -75,39 +133,32 @@ def watch_extracts(
     spark: SparkSession, path: str, names: str = "*.csv", max_files: int = 1_000
 ) -> DataFrame:
     """Stream raw CSV files as they land, read like ``read_extract``, with their ``file_name``."""
-    reader = spark.readStream.options(**_DIALECT, **watch_options(max_files), pathGlobFilter=names)
-    text = reader.schema(_as_text(RAW_SCHEMA.names)).csv(path)
-    return text.select(*_raw_columns(), source_file_name().alias("file_name"))
+    text = spark.readStream.options(**watch_options(max_files), pathGlobFilter=names).text(path)
+    return _raw_records(marked_lines(text), range(len(RAW_COLUMNS)), "file_name")
 
 
 def read_export(
-    spark: SparkSession, folder: str, schema: StructType = CLEAN_SCHEMA, non_finite: bool = False
+    spark: SparkSession,
+    folders: str | list[str],
+    schema: StructType = CLEAN_SCHEMA,
+    non_finite: bool = False,
 ) -> DataFrame:
-    """Read a folder's ``*.csv`` files by position, whatever their headers say.
+    """Read the ``*.csv`` files of one or more folders by position, whatever their headers say.
 
     Two columns follow those of ``schema``: ``file_name``, and ``fault``, which is null for a
     sound record and otherwise ``field_count`` or the first column that could not be read.
     """
-    reader = spark.read.options(**_DIALECT, pathGlobFilter="*.csv")
-    reader = reader.schema(_as_text([*schema.names, "misshapen"]))
-    text = reader.csv(folder, columnNameOfCorruptRecord="misshapen")
-    texts = [F.col(name).alias(text_name(name)) for name in schema.names]
-    # Spark counts a record's fields only if it reads them all, so the verdict must use them all.
-    any_text = F.coalesce(*map(text_name, schema.names), "misshapen")
-    fault = first_fault(F.isnotnull("misshapen") & any_text.isNotNull(), schema)
-    return (
-        text.select(*texts, "misshapen", "_metadata.file_name")
-        .withColumns(parse_fields(schema, non_finite))
-        .select(*schema.names, "file_name", fault.alias("fault"))
-    )
+    lines = marked_lines(spark.read.text(folders, pathGlobFilter="*.csv"))
+    records = parse_lines(record_lines(lines), schema, non_finite)
+    return records.select(*schema.names, "file_name", F.col("reason").alias("fault"))
 
 
-def read_cleaned(spark: SparkSession, folder: str) -> DataFrame:
+def read_cleaned(spark: SparkSession, folder: str, schema: StructType = CLEAN_SCHEMA) -> DataFrame:
     """Read back a folder of cleaned lines that ``write_csv`` made. A bad record fails the read."""
     failure = F.raise_error(F.format_string("bad %s in %s", "fault", "file_name"))
     is_sound = F.when(F.isnull("fault"), True).otherwise(failure)
-    records = read_export(spark, folder, non_finite=True)
-    return where_computed(records, is_sound).select(*CLEAN_SCHEMA.names)
+    records = read_export(spark, folder, schema, non_finite=True)
+    return where_computed(records, is_sound).select(*schema.names)
 
 
 def _require_earlier_output(spark: SparkSession, path: str) -> None:
@@ -130,4 +181,4 @@ def write_csv(
     if single_file:
         rows = rows.repartition(1)
     mode = "overwrite" if overwrite else "errorifexists"
-    rows.write.options(**_WRITER_OPTIONS).mode(mode).csv(path)
+    rows.write.options(**WRITER_OPTIONS).mode(mode).csv(path)

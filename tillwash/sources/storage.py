@@ -90,6 +90,13 @@ def create_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file, creating the target's folder."""
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    settings = spark._jsc.hadoopConfiguration()
+    copy(*_resolve(spark, source), *_resolve(spark, target), False, settings)
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """The content of a small JSON file."""
     file_system, hadoop_path = _resolve(spark, path)

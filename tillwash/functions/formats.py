@@ -7,6 +7,7 @@ intended: the stock code rules tolerate any prefix.
 # Invoice numbers.
 INVOICE_NUMBER = r"^[0-9]{6}\z"
 CANCELLATION_NUMBER = r"^C[0-9]{6}\z"
+CANCELLATION_MARK = r"^\s*[Cc]"
 
 # Stock codes, as a whole.
 PLAIN_CODE = r"^[0-9]{5}\z"

@@ -7,7 +7,7 @@ lines, takes them off.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwash.functions.checks import flag
+from tillwash.functions import formats
 from tillwash.functions.numbers import finite, is_positive, line_amount, total
 from tillwash.functions.repairs import is_known, known
 from tillwash.functions.rows import most_frequent
@@ -17,6 +17,9 @@ from tillwash.operators.filters import where_computed
 from tillwash.operators.profile import value_counts
 from tillwash.session import checkpoint_and_measure
 
+# A price with a slipped decimal point may have been rounded to cents: about 2%, as a logarithm.
+_SHIFT_TOLERANCE = 0.01
+
 
 def dated_customer_lines(lines: DataFrame) -> DataFrame:
     """The lines that have a timestamp and a known customer."""
@@ -112,34 +115,85 @@ def retention_by_cohort(lines: DataFrame) -> DataFrame:
     )
 
 
-def price_changes(lines: DataFrame) -> DataFrame:
-    """Months in which a product's commonest price differs from that of its previous month."""
+def _price_spells(lines: DataFrame) -> DataFrame:
+    """Per product, each run of its months with one commonest price, from the first ``month`` on."""
     priced = lines.where(is_positive(F.col("unitprice")))
     dated = where_computed(priced, is_known("stockcode") & F.isnotnull("timestamp"))
     monthly = dated.withColumn("month", utc_month(F.col("timestamp")))
     usual = (
         value_counts(monthly, "stockcode", "month", "unitprice")
         .groupBy("stockcode", "month")
-        .agg(most_frequent("unitprice", "row_count").alias("new_price"))
+        .agg(most_frequent("unitprice", "row_count").alias("price"), F.max("row_count").alias("n"))
     )
-    old_price = F.lag("new_price").over(Window.partitionBy("stockcode").orderBy("month"))
+    # The windows here and in ``price_changes`` see at most one row per calendar month.
+    in_time = Window.partitionBy("stockcode").orderBy("month")
+    is_new = ~F.col("price").eqNullSafe(F.lag("price").over(in_time))
     return (
-        usual.select("stockcode", "month", old_price.alias("old_price"), "new_price")
-        .where(F.col("old_price") != F.col("new_price"))
-        .withColumn("change", F.col("new_price") / F.col("old_price") - 1)
+        usual.withColumn("start", F.when(is_new, F.col("month")))
+        .withColumn("month", F.max("start").over(in_time))
+        .groupBy("stockcode", "month", "price")
+        .agg(F.count("*").alias("months"), F.sum("n").alias("lines"))
+    )
+
+
+def price_changes(lines: DataFrame, min_lines: int = 3) -> DataFrame:
+    """Months in which a product's commonest price differs from that of its previous month.
+
+    Each row counts the lines at either price while it lasted, and has the first fitting verdict:
+
+    ``restored``: back to a price that has more lines in all, from a slip or an excursion.
+    ``decimal_slip``: the old price times a power of ten.
+    ``temporary``: the old price returns later.
+    ``lasting``: held for two months or more, and both prices have ``min_lines`` lines in all.
+    ``unconfirmed``: too recent or too thin to tell.
+    """
+    in_time = Window.partitionBy("stockcode").orderBy("month")
+    at_price = Window.partitionBy("stockcode", "price")
+    spell = F.struct(
+        "price",
+        "lines",
+        F.sum("lines").over(at_price).alias("all_lines"),
+        F.min("month").over(at_price).alias("first_start"),
+        F.max("month").over(at_price).alias("last_start"),
+    )
+    old, new, month = F.col("old"), F.col("new"), F.col("month")
+    digits = F.log10(new["price"]) - F.log10(old["price"])
+    is_shifted = (F.rint(digits) != 0) & (F.abs(digits - F.rint(digits)) < _SHIFT_TOLERANCE)
+    is_way_back = is_shifted | (new["first_start"] < month)
+    is_backed = F.least(old["all_lines"], new["all_lines"]) >= min_lines
+    verdict = (
+        F.when(is_way_back & (new["all_lines"] > old["all_lines"]), "restored")
+        .when(is_shifted, "decimal_slip")
+        .when(old["last_start"] > month, "temporary")
+        .when(is_backed & (F.col("months") > 1), "lasting")
+        .otherwise("unconfirmed")
+    )
+    spells = _price_spells(lines).withColumn("new", spell)
+    changes = spells.withColumn("old", F.lag("new").over(in_time)).where(old.isNotNull())
+    return changes.select(
+        "stockcode",
+        "month",
+        old["price"].alias("old_price"),
+        new["price"].alias("new_price"),
+        (new["price"] / old["price"] - 1).alias("change"),
+        old["lines"].alias("old_price_lines"),
+        new["lines"].alias("new_price_lines"),
+        F.col("months").alias("months_held"),
+        verdict.alias("verdict"),
     )
 
 
 def net_sales(raw: DataFrame) -> DataFrame:
     """Per known product, units and revenue with the returns taken off instead of added.
 
-    A return is a negative quantity on a cancellation. Other negative quantities are stock
-    corrections, which are neither sales nor returns.
+    A return is a line of a cancellation, whatever its sign and however the number is padded or
+    capitalized. Other negative quantities are stock corrections: neither sales nor returns.
     """
-    quantity = F.col("quantity").cast("bigint")
-    is_sale, is_return = quantity > 0, (quantity < 0) & flag("invoice_c_prefix")
-    amount = finite(quantity * F.abs("unitprice"))
-    sold, returned = total(F.when(is_sale, quantity)), total(F.when(is_return, -quantity))
+    quantity = F.abs(F.col("quantity").cast("bigint"))
+    is_return = F.coalesce(F.col("invoiceno").rlike(formats.CANCELLATION_MARK), F.lit(False))
+    is_sale = (F.col("quantity") > 0) & ~is_return
+    amount = finite(F.when(is_return, -quantity).otherwise(quantity) * F.abs("unitprice"))
+    sold, returned = total(F.when(is_sale, quantity)), total(F.when(is_return, quantity))
     return (
         where_computed(with_cleaned(raw, "stockcode"), is_known("clean_stockcode"))
         .groupBy(F.col("clean_stockcode").alias("stockcode"))

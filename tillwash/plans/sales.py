@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwash.operators import baskets, sales
 from tillwash.plans.cleansing import clean_retail
-from tillwash.plans.sql_parts import CONDITIONS, LINES, LINES_BESIDE_RAW, finite_sum
+from tillwash.plans.sql_parts import LINES, LINES_BESIDE_RAW, finite_sum
 from tillwash.sources.tables import retail_lines
 
 _CUSTOMER_LINES = f"""(FROM {LINES} WHERE "timestamp" IS NOT NULL AND customerid <> '00000')"""
@@ -105,14 +105,37 @@ def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRODUCT_PRICE_CHANGES_SQL = f"""
-    SELECT stockcode, month, lag(price) OVER (PARTITION BY stockcode ORDER BY month) AS old_price,
-        price AS new_price, price / old_price - 1 AS change
-    FROM (
-        SELECT stockcode, strftime("timestamp", '%Y-%m') AS month, unitprice AS price FROM {LINES}
+    WITH usual AS (
+        SELECT stockcode, strftime("timestamp", '%Y-%m') AS month, unitprice AS price, count(*) AS n
+        FROM {LINES}
         WHERE stockcode <> '00000' AND month IS NOT NULL AND price > 0 AND isfinite(price)
         GROUP BY 1, 2, 3
         QUALIFY row_number() OVER (PARTITION BY stockcode, month ORDER BY count(*) DESC, price) = 1
-    ) QUALIFY old_price <> new_price
+    ), spells AS (
+        SELECT stockcode, price, min(month) AS month, count(*) AS months, sum(n)::BIGINT AS n
+        FROM (
+            SELECT *, row_number() OVER (PARTITION BY stockcode ORDER BY month)
+                - row_number() OVER (PARTITION BY stockcode, price ORDER BY month) AS island
+            FROM usual
+        ) GROUP BY stockcode, price, island
+    ), placed AS (
+        SELECT *, row_number() OVER (PARTITION BY stockcode ORDER BY month) AS place,
+            sum(n) OVER same AS total, min(month) OVER same AS earliest,
+            max(month) OVER same AS latest, log10(price) AS digits
+        FROM spells WINDOW same AS (PARTITION BY stockcode, price)
+    )
+    SELECT * EXCLUDE (shifted) FROM (
+        SELECT b.stockcode, b.month, a.price AS old_price, b.price AS new_price,
+            b.price / a.price - 1 AS change, a.n AS old_price_lines, b.n AS new_price_lines,
+            b.months AS months_held,
+            abs(b.digits - a.digits) > 0.5
+                AND abs(b.digits - a.digits - round(b.digits - a.digits)) < 0.01 AS shifted,
+            CASE WHEN (shifted OR b.earliest < b.month) AND b.total > a.total THEN 'restored'
+                WHEN shifted THEN 'decimal_slip' WHEN a.latest > b.month THEN 'temporary'
+                WHEN a.total >= 3 AND b.total >= 3 AND b.months > 1 THEN 'lasting'
+                ELSE 'unconfirmed' END AS verdict
+        FROM placed a JOIN placed b ON a.stockcode = b.stockcode AND a.place + 1 = b.place
+    )
 """
 
 
@@ -121,14 +144,15 @@ def net_sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.net_sales(retail_lines(spark, data_dir))
 
 
-NET_SALES_BY_PRODUCT_SQL = f"""
+NET_SALES_BY_PRODUCT_SQL = rf"""
     SELECT c_stockcode AS stockcode,
-        {finite_sum("c_quantity", "quantity > 0")}::BIGINT AS sold_quantity,
-        {finite_sum("c_quantity", "returned")}::BIGINT AS returned_quantity,
+        {finite_sum("c_quantity", "direction = 1")}::BIGINT AS sold_quantity,
+        {finite_sum("c_quantity", "direction = -1")}::BIGINT AS returned_quantity,
         returned_quantity / nullif(sold_quantity, 0) AS return_rate,
-        {finite_sum("quantity * c_unitprice", "(quantity > 0 OR returned)")} AS net_revenue
+        {finite_sum("direction * c_quantity * c_unitprice")} AS net_revenue
     FROM (
-        SELECT *, quantity < 0 AND {CONDITIONS["invoice_c_prefix"]} AS returned
+        SELECT *, CASE WHEN regexp_matches(invoiceno, '^\s*[Cc]') THEN -1
+            WHEN quantity > 0 THEN 1 END AS direction
         FROM {LINES_BESIDE_RAW}
     ) WHERE c_stockcode <> '00000' GROUP BY 1
 """

@@ -15,7 +15,6 @@ from tillwash.operators.filters import where_computed
 from tillwash.operators.frames import with_all_rows
 from tillwash.operators.periods import totals_per_period
 from tillwash.operators.profile import value_counts, value_slots
-from tillwash.operators.quantiles import rank_values
 from tillwash.schema import INVOICE_KEY, RAW_COLUMNS
 
 DAILY_CHECKS = select_checks(
@@ -137,28 +136,3 @@ def conflicting_invoices(raw: DataFrame) -> DataFrame:
         )
         .where((F.col("customer_count") > 1) | (F.col("country_count") > 1))
     )
-
-
-def missing_invoice_numbers(raw: DataFrame) -> DataFrame:
-    """Runs of invoice numbers that no line has, between the least and the greatest in use.
-
-    Numbers are given out in sequence, so a gap is an invoice that was lost or mistyped. Padding
-    and a letter in front do not hide a number.
-    """
-    digits = F.regexp_extract("invoiceno", r"^\s*[A-Za-z]?([0-9]{6})\s*\z", 1)
-    numbers = raw.select("invoiceno").distinct().select(F.nullif(digits, F.lit("")).cast("int"))
-    used = where_computed(numbers.toDF("value").distinct(), F.isnotnull("value"))
-    # A number's rank pairs it with its neighbours, where ``lag`` would need a single partition.
-    ranked = rank_values(used.withColumn("row_count", F.lit(1)), keys=[])
-    rank = F.col("first_rank")
-    return (
-        ranked.select("value", F.explode(F.array(rank, rank + 1)).alias("pair"))
-        .groupBy("pair")
-        .agg(
-            (F.min("value") + 1).alias("first_missing"),
-            (F.max("value") - 1).alias("last_missing"),
-            (F.max("value") - F.min("value") - 1).alias("missing_count"),
-        )
-        .where(F.col("missing_count") > 0)
-        .drop("pair")
-    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwash.operators import audit, consistency
+from tillwash.operators.invoice_numbers import missing_invoice_numbers
 from tillwash.plans.sql_parts import CONDITIONS, LINES, LINES_BESIDE_RAW, union_all
 from tillwash.schema import RAW_COLUMNS
 from tillwash.sources.tables import retail_lines
@@ -138,15 +139,37 @@ INVOICE_CONFLICTS_SQL = f"""
 
 
 def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of invoice numbers that are missing from the sequence."""
-    return consistency.missing_invoice_numbers(retail_lines(spark, data_dir))
-
-
-INVOICE_NUMBER_GAPS_SQL = r"""
-    SELECT lag(used) OVER (ORDER BY used) + 1 AS first_missing, used - 1 AS last_missing,
-        used - first_missing AS missing_count
-    FROM (
-        SELECT DISTINCT regexp_extract(invoiceno, '\d+')::INTEGER AS used
-        FROM retail_lines WHERE regexp_full_match(invoiceno, '\s*[A-Za-z]?\d{6}\s*')
-    ) QUALIFY missing_count > 0
+    """Runs of invoice numbers that are missing from the sequence, or from one pass through it."""
+    return missing_invoice_numbers(retail_lines(spark, data_dir))
+
+
+INVOICE_NUMBER_GAPS_SQL = rf"""
+    WITH uses AS (
+        SELECT DISTINCT regexp_extract(invoiceno, '\d+')::INTEGER AS used, c_timestamp AS moment,
+            NOT regexp_matches(invoiceno, '[Cc]') AS is_sale
+        FROM {LINES_BESIDE_RAW} WHERE regexp_full_match(invoiceno, '\s*[A-Za-z]?\d{{6}}\s*')
+    ), fortnights AS (
+        SELECT used, floor(epoch(moment) / 604800) - back AS fortnight, min(moment) AS seen,
+            min(epoch(moment)) FILTER (is_sale) AS sold
+        FROM uses, (VALUES (0), (1)) AS steps(back) WHERE moment IS NOT NULL GROUP BY 1, 2
+    ), edges AS (
+        SELECT *, bool_or(reused) OVER nearby AND count(*) OVER nearby > 1 AS is_edge
+        FROM (
+            SELECT *, max(sold) OVER same - min(sold) OVER same > 1209600 AS reused
+            FROM fortnights WINDOW same AS (PARTITION BY used)
+        ) WINDOW nearby AS (
+            PARTITION BY fortnight ORDER BY used RANGE BETWEEN 10 PRECEDING AND 10 FOLLOWING
+        )
+    ), skipped AS (
+        SELECT DISTINCT used + 1 AS first_missing, lead(used) OVER run - 1 AS last_missing,
+            seen AS skipped_after
+        FROM edges WINDOW run AS (PARTITION BY fortnight ORDER BY used)
+        QUALIFY is_edge AND lead(is_edge) OVER run AND lead(seen) OVER run >= seen
+    ), unused AS (
+        SELECT used + 1 AS first_missing, lead(used) OVER (ORDER BY used) - 1 AS last_missing
+        FROM (SELECT DISTINCT used FROM uses)
+    )
+    SELECT first_missing, last_missing, last_missing - first_missing + 1 AS missing_count,
+        skipped_after
+    FROM unused FULL JOIN skipped USING (first_missing, last_missing) WHERE missing_count > 0
 """

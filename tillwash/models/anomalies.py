@@ -3,12 +3,13 @@
 Entry errors multiply: a slipped decimal point, a doubled digit. So the model works on logarithms,
 where a line's expected value is its product's median plus its customer's usual distance from such
 medians. A wholesaler's large orders are then ordinary. Medians and quartiles are used throughout,
-because the errors being sought are in the training data too.
+because the errors being sought are in the training data too. A line of an unknown product is
+compared with all lines instead.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwash.functions.numbers import finite
@@ -58,7 +59,7 @@ def _learn(lines: DataFrame, key: str, values: dict[str, Column]) -> LookupTable
     )
     keys = [key, "measure"]
     counts = count_values(lines.select(key, rounded), keys)
-    ranked = rank_values(where_computed(counts, F.isnotnull(key) & F.isnotnull("value")), keys)
+    ranked = rank_values(where_computed(counts, F.isnotnull("value")), keys)
     habit = F.struct(
         "median",
         ((F.col("q3") - F.col("q1")) / _QUARTILE_RANGE_OF_NORMAL).alias("spread"),
@@ -85,26 +86,41 @@ class AnomalyModel:
 
     products: LookupTable
     customers: LookupTable
+    # Per measure, the habit of all lines together; None if no line had a usable value.
+    overall: dict[str, Row | None]
 
     @classmethod
     def fit(cls, raw: DataFrame) -> "AnomalyModel":
         """Learn the products' habits in one pass, and the customers' distances in a second."""
         lines = _with_keys(raw)
-        products = _learn(lines, "_product", {m: _log_size(m) for m in MEASURES})
+        # Every line also counts under the null product, which so stands for all of them.
+        own_and_all = F.array_distinct(F.array("_product", F.lit(None)))
+        pooled = lines.withColumn("_product", F.explode(own_and_all))
+        products = _learn(pooled, "_product", {m: _log_size(m) for m in MEASURES})
+        overall = products.rows.where(F.isnull("_product")).first()
         distances = {m: _log_size(m) - F.col(f"_product_{m}.median") for m in MEASURES}
-        return cls(products, _learn(products.attach_to(lines), "_customer", distances))
+        of_known = products.attach_to(where_computed(lines, F.isnotnull("_product")))
+        customers = _learn(of_known, "_customer", distances)
+        return cls(products, customers, {m: overall and overall[f"_product_{m}"] for m in MEASURES})
+
+    def _with_habits(self, raw: DataFrame) -> DataFrame:
+        fallbacks = {
+            f"_product_{m}": F.coalesce(f"_product_{m}", F.struct(*named(habit.asDict())))
+            for m, habit in self.overall.items()
+            if habit
+        }
+        lines = self.customers.attach_to(self.products.attach_to(_with_keys(raw)))
+        return lines.withColumns(fallbacks)
 
     def score(self, raw: DataFrame) -> DataFrame:
         """Every raw line with its usual quantity and price, its deviations and a verdict.
 
         Deviations are signed and counted in spreads. ``anomaly_score`` runs from 0 to 1 with the
-        greater one, and ``suspect_column`` names it from 0.5 on. They are null where there is
-        nothing to compare: an unknown product, or no usable quantity and price. Signs and zeros
-        are left to the audit, which finds them exactly.
+        greater one, and ``suspect_column`` names it from 0.5 on. They are null only for a line
+        with neither a usable quantity nor a usable price. Signs and zeros are left to the audit,
+        which finds them exactly.
         """
-        keyed = _with_keys(raw)
-        lines = self.customers.attach_to(self.products.attach_to(keyed))
-        compared = lines.select(
+        compared = self._with_habits(raw).select(
             *raw.columns,
             *[F.exp(_expected_log(m)).alias(f"usual_{m}") for m in MEASURES],
             *[

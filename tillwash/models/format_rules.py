@@ -21,7 +21,11 @@ from tillwash.session import checkpoint
 # A single odd value on this share of the rows is in deliberate use, not a slip.
 SPECIAL_VALUE_SHARE = 0.0002
 
-_SHAPE_KEY = ["column_name", "shape"]
+# Letters on this share of a shape's rows are part of its format, and other letters are not.
+FIXED_LETTERS_SHARE = 0.95
+
+_SHAPE_KEY = ["column_name", "shape", "letters"]
+_OTHER_DIGIT = "９"
 _FULL_WIDTH_DIGITS = "０１２３４５６７８９"
 
 
@@ -65,21 +69,47 @@ EDITS = (
 )
 
 
-def shape_pattern(value_shape: Column) -> Column:
+def _with_other_digits(value_shape: Column) -> Column:
+    return F.regexp_replace(value_shape, r"[\p{Nd}&&[^0-9]]", _OTHER_DIGIT)
+
+
+def _letters(value: Column) -> Column:
+    return F.regexp_replace(value, "[^A-Za-z]", "")
+
+
+def _with_fixed_letters(values: DataFrame, min_values: int) -> DataFrame:
+    """Add ``letters``: a value's own, if they are those of nearly all its shape, and else none."""
+    by_shape = ["column_name", "shape"]
+    spelled = values.withColumn("letters", _letters(F.col("value")))
+    variants = spelled.groupBy(*_SHAPE_KEY).agg(
+        F.sum("row_count").alias("rows"), F.count("*").alias("values")
+    )
+    shapes = variants.groupBy(*by_shape).agg(
+        F.max(F.struct("rows", "values", "letters")).alias("main"), F.sum("rows").alias("rows")
+    )
+    is_fixed = F.col("main.rows") >= FIXED_LETTERS_SHARE * F.col("rows")
+    fixed = shapes.where(is_fixed & (F.col("main.values") >= min_values))
+    marked = lookup(spelled, fixed.select(*by_shape, "main"), by_shape)
+    own = F.when(F.col("letters") == F.col("main.letters"), F.col("letters")).otherwise("")
+    return marked.withColumn("letters", own).drop("main")
+
+
+def shape_pattern(value_shape: Column, literal_letters: bool = False) -> Column:
     """The regular expression for the values of a shape: ``99A`` gives ``^[0-9]{2}[A-Z]$``."""
 
     def run_pattern(run: Column) -> Column:
         symbol = F.substring(run, 1, 1)
         one = (
             F.when(symbol == "9", "[0-9]")
-            .when(symbol == "A", "[A-Z]")
-            .when(symbol == "a", "[a-z]")
+            .when(symbol == _OTHER_DIGIT, r"\p{Nd}")
+            .when(symbol == "A", "A" if literal_letters else "[A-Z]")
+            .when(symbol == "a", "a" if literal_letters else "[a-z]")
             .otherwise(F.regexp_replace(symbol, r"\p{Punct}", r"\\$0"))
         )
         repeated = F.format_string("%s{%d}", one, F.length(run))
         return F.when(F.length(run) > 1, repeated).otherwise(one)
 
-    runs = F.regexp_extract_all(value_shape, F.lit("(?s)(9+|A+|a+|.)"))
+    runs = F.regexp_extract_all(value_shape, F.lit(f"(?s)(9+|{_OTHER_DIGIT}+|A+|a+|.)"))
     return F.format_string("^%s$", F.array_join(F.transform(runs, run_pattern), ""))
 
 
@@ -114,13 +144,15 @@ def _best_edits(values: DataFrame, formats: DataFrame, min_proof: float) -> Data
             for at, edit in enumerate(EDITS)
         ),
     )
-    edited_formats = formats.select(
-        "column_name", F.col("shape").alias("edited_shape"), F.lit(True).alias("fits")
+    edited_formats = formats.groupBy("column_name", F.col("shape").alias("edited_shape")).agg(
+        F.min("letters").alias("needed")
     )
+    fits = F.when(F.col("needed").isin("", _letters(F.col("edited"))), True)
     outcomes = (
         lookup(trials, in_use, ["column_name", "edited"])
         .withColumn("edited_shape", shape(F.col("edited")))
-        .join(edited_formats, ["column_name", "edited_shape"], "left")
+        .join(F.broadcast(edited_formats), ["column_name", "edited_shape"], "left")
+        .withColumn("fits", fits)
     )
 
     def share_of(condition: str) -> Column:
@@ -148,13 +180,17 @@ def learn_format_rules(
 ) -> DataFrame:
     """One row per text column and shape, with its ``pattern`` and a ``verdict``.
 
+    Where nearly all values of a shape have the same ``letters``, they get a row of their own.
+
     ``format``: at least ``min_share`` of the filled rows and ``min_values`` values have the shape.
     ``repairable``: the edit named in ``repair`` mends at least ``min_proof`` of its values;
     ``confirmed_share`` of them then equal a well-formed value of the column.
     ``special_value``: a few values in frequent use, such as a code for shipping.
     ``unexplained``: none of these.
     """
-    values = checkpoint(text_value_counts(rows, columns).where(F.isnotnull("value")))
+    counts = text_value_counts(rows, columns).where(F.isnotnull("value"))
+    counts = checkpoint(counts.withColumn("shape", _with_other_digits(F.col("shape"))))
+    values = _with_fixed_letters(counts, min_values)
     shapes = checkpoint(_count_shapes(values, min_share, min_values))
     # A column has at most 1 / min_share formats.
     formats = F.broadcast(shapes.where("is_format").select(*_SHAPE_KEY))
@@ -165,9 +201,13 @@ def learn_format_rules(
         .when(is_special & (F.col("row_count") > F.col("distinct_values")), "special_value")
         .otherwise("unexplained")
     )
+    lettered_shape = _with_other_digits(F.translate("example", digits, "9" * len(digits)))
+    pattern = F.when(F.col("letters") == "", shape_pattern(F.col("shape"))).otherwise(
+        shape_pattern(lettered_shape, literal_letters=True)
+    )
     return shapes.join(_best_edits(values, formats, min_proof), _SHAPE_KEY, "left").select(
         *_SHAPE_KEY,
-        shape_pattern(F.col("shape")).alias("pattern"),
+        pattern.alias("pattern"),
         verdict.alias("verdict"),
         *["row_count", "row_share", "distinct_values", "example"],
         *["suggestion.repair", "suggestion.repaired_example", "suggestion.confirmed_share"],

@@ -25,6 +25,7 @@ READINGS = (
     Reading("afternoon", r"(\S+ (?:0?[1-9]|1[01]):\S+) PM", "$1", hours=12),
     Reading("after_midnight", r"(\S+ 12:\S+) AM", "$1", hours=-12),
     Reading("end_of_day", r"(\S+) 24:00(?::00)?", "$1 0:00", hours=24),
+    Reading("fraction", r"(\d\d?/\d\d?/\d{4} \d\d?:\d\d?:\d\d?)\.\d+", "$1"),
     Reading("iso", r"(\d{4})-(\d\d)-(\d\d)[ T](\S+)", "$2/$3/$1 $4"),
     Reading("day_first", r"(1[3-9]|[23]\d)/(\d\d?)/(\d{4} \S+)", "$2/$1/$3"),
     Reading("two_digit_year", r"(\d\d?/\d\d?)/(\d\d \S+)", "$1/20$2"),

@@ -13,6 +13,7 @@ from tests.support import assert_rows, frame, plan_of
 from tillwash.operators.as_of import as_of_join
 from tillwash.operators.components import label_components, links_by_shared_key
 from tillwash.operators.lookup import LookupTable, lookup
+from tillwash.operators.near_links import near_links
 from tillwash.operators.near_text import edit_patterns
 from tillwash.operators.quantiles import count_values, discrete_quantile, quartiles, rank_values
 from tillwash.session import temporary_settings
@@ -202,3 +203,29 @@ def test_many_typos_of_a_long_text_make_few_patterns_each(spark):
     rows = [(at, 0, long[:at] + "x" + long[at + 1 :]) for at in range(0, 1_000, 5)]
     patterns = edit_patterns(frame(spark, rows, "node long, scope int, text string"))
     assert patterns.count() / len(rows) < 10 * len(rows)
+
+
+@pytest.mark.parametrize("max_block", [1_000, 4], ids=["sparse", "dense"])
+def test_near_links_connect_what_all_near_pairs_would(spark, max_block):
+    chance = random.Random(8)
+    words = ["".join(letters) for size in range(6) for letters in product("aé😀", repeat=size)]
+    scopes = [chance.sample(words, 2) for _ in range(2_000)]
+    scopes += [mistyped(chance, "abcdé😀ghijklm"[: n % 14], count=8) for n in range(400)]
+    scopes.append(mistyped(chance, "".join(chance.choices("abc", k=300)), count=5))
+    rows = [((scope, text), scope, text) for scope, texts in enumerate(scopes) for text in texts]
+    texts = frame(spark, rows, "node struct<scope int, text string>, scope int, text string")
+
+    def groups_linked_by(links):
+        groups = {node: frozenset([node]) for node, _, _ in rows}
+        for one, other in links:
+            merged = groups[one] | groups[other]
+            groups.update(dict.fromkeys(merged, merged))
+        return set(groups.values())
+
+    near = [
+        ((scope, one), (scope, other))
+        for scope, own in enumerate(scopes)
+        for one, other in combinations(own, 2)
+        if edit_distance(one, other) <= 2
+    ]
+    assert groups_linked_by(near_links(texts, max_block).collect()) == groups_linked_by(near)

@@ -4,7 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import plan_of
+from tests.support import frame, line, plan_of
+from tillwash.models.anomalies import AnomalyModel
+from tillwash.operators.recovery import match_cancellations
 from tillwash.plans import named_queries
 from tillwash.session import (
     SHARED_FOLDER_SETTING,
@@ -40,6 +42,7 @@ def test_row_by_row_work_has_no_shuffle_and_no_python(plan, name):
         "daily_quality_alerts",
         "approx_distinct_counts",
         "approx_rolling_customers",
+        "repeated_lines",
     ],
 )
 def test_reports_read_the_extract_once(plan, name):
@@ -66,6 +69,24 @@ def test_unused_columns_are_not_read_and_dates_are_parsed_once(plan):
     assert text.count("regexp_replace(invoicedate") == 1
 
 
+@pytest.mark.parametrize(
+    ("job", "most_scans"),
+    [(match_cancellations, 2), (lambda raw: AnomalyModel.fit(raw).score(raw), 3)],
+    ids=["cancellations", "anomalies"],
+)
+def test_large_lookups_do_not_read_the_extract_again(spark, unfriendly, job, most_scans):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    raw = frame(spark, [line(), line(invoiceno="C200002", quantity=-1)])
+    job(raw.mapInArrow(counted, raw.schema)).collect()
+    assert rows_read.value <= 2 * most_scans
+
+
 def test_best_sellers_are_cut_before_a_country_is_gathered(plan):
     assert "10, Partial" in plan("top_products_by_country")
 

@@ -103,6 +103,7 @@ def test_lost_and_misread_dates_are_recovered(spark, unfriendly):
         "3/14/2024 12:05 AM": (datetime(2024, 3, 14, 0, 5), "after_midnight"),
         "12/31/2024 24:00": (datetime(2025, 1, 1), "end_of_day"),
         "2024-03-14 09:05:00": (morning, "iso"),
+        "3/14/2024 9:05:00.25": (morning, "fraction"),
         "14/3/2024 9:05": (morning, "day_first"),
         "3/14/24 9:05": (morning, "two_digit_year"),
         "3/14/2024": (datetime(2024, 3, 14), "date_only"),
@@ -129,7 +130,8 @@ def test_spellings_chain_within_a_code_but_not_across_codes(spark):
     )
 
 
-def test_frequent_sets_agree_with_counting_every_subset(spark, either_join):
+def test_frequent_sets_agree_with_counting_every_subset(spark, either_join, monkeypatch):
+    monkeypatch.setattr("tillwash.operators.baskets.LANE_BASKETS", 35)
     chance = random.Random(9)
     codes = [str(10_001 + number) for number in range(10)]
     baskets = [sorted(chance.sample(codes, chance.randint(1, 6))) for _ in range(94)]

@@ -1,8 +1,9 @@
 """Sets of products that are often bought together.
 
 Sets grow one product at a time. Each basket that holds a frequent set carries the ``tail`` of
-products that could extend it, and the extensions are counted with partial aggregation. MLlib's
-FP-growth instead gathers all baskets of a product in one task, which a best-seller overwhelms.
+products that could extend it, and equal baskets are one row with a ``weight``. The tails of a set
+are brought together and counted there, so pairs of products are never shuffled. Unlike in MLlib's
+FP-growth, the tails of a best-seller are dealt to several tasks.
 
 Only frequent products enter a basket. At most ``mean basket size / min_support`` can be frequent,
 so no array grows with the table, even if one invoice does.
@@ -17,12 +18,15 @@ from pyspark.sql import functions as F
 
 from tillwash.functions.repairs import is_known
 from tillwash.operators.filters import where_computed
-from tillwash.operators.lookup import LookupTable, lookup
+from tillwash.operators.lookup import LookupTable
 from tillwash.session import checkpoint, checkpoint_step, shuffle_partitions
 
 _BASKET = ("invoiceno", "timestamp")
 _SHORT_TAIL = 200
 
+# The most baskets of one set that a task counts.
+LANE_BASKETS = 500_000
+
 
 def _frequent(rows: DataFrame, min_count: int) -> DataFrame:
     counts = rows.groupBy(*rows.columns).agg(F.count("*").alias("basket_count"))
@@ -50,16 +54,35 @@ def _take_one_item(tails: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _larger_sets(baskets: DataFrame, min_count: int) -> list[DataFrame]:
+def _frequent_extensions(
+    tails: DataFrame, members: list[str], items: LookupTable, min_count: int
+) -> DataFrame:
+    """Each set of ``members`` with every ``item`` that keeps it frequent, and their count."""
+    lanes = F.ceil(F.col("item_baskets") / LANE_BASKETS)
+    dealt = items.attach_to(tails, on=members[:1]).select(
+        *tails.columns, lanes.alias("lanes"), F.pmod(F.xxhash64("tail"), lanes).alias("lane")
+    )
+    is_frequent = F.col("basket_count") >= min_count
+    return (
+        dealt.repartition(shuffle_partitions(tails.sparkSession), *members, "lane")
+        .withColumn("item", F.explode("tail"))
+        .groupBy(*members, "lane", "lanes", "item")
+        .agg(F.sum("weight").alias("basket_count"))
+        .where(is_frequent | (F.col("lanes") > 1))
+        .groupBy(*members, "item")
+        .agg(F.sum("basket_count").alias("basket_count"))
+        .where(is_frequent)
+    )
+
+
+def _larger_sets(baskets: DataFrame, items: LookupTable, min_count: int) -> list[DataFrame]:
     """The frequent sets of two, three and more items, as ``items`` and ``basket_count``."""
     found, members, tails = [], [], baskets
     while True:
         newest = f"item_{len(members)}"
         tails = _take_one_item(tails, newest)
         members.append(newest)
-        grown = checkpoint(
-            _frequent(tails.select(*members, F.explode("tail").alias("item")), min_count)
-        )
+        grown = checkpoint(_frequent_extensions(tails, members, items, min_count))
         found.append(grown.select(F.array(*members, "item").alias("items"), "basket_count"))
 
         # A set can only gain two more items if it stays frequent with each of them alone.
@@ -68,7 +91,7 @@ def _larger_sets(baskets: DataFrame, min_count: int) -> list[DataFrame]:
         if not extendable.row_count:
             return found
         narrowed = extendable.attach_to(tails).select(
-            *members, F.array_intersect("tail", "options").alias("tail")
+            *members, "weight", F.array_intersect("tail", "options").alias("tail")
         )
         promising = where_computed(narrowed, F.size("tail") > 1)
         tails, measured = checkpoint_step(promising, len(members), count=F.count("*"))
@@ -97,17 +120,17 @@ def frequent_sets(lines: DataFrame, min_baskets: int = 30, min_support: float =
     baskets = checkpoint(
         products.attach_to(contents)
         .where(F.isnotnull("item"))
-        .repartition(shuffle_partitions(lines.sparkSession), *_BASKET)
         .groupBy(*_BASKET)
         .agg(F.sort_array(F.collect_list("item")).alias("tail"))
-        .select("tail")
+        .groupBy("tail")
+        .agg(F.count("*").alias("weight"))
+        .repartition(shuffle_partitions(lines.sparkSession))
     )
+    items = LookupTable(products.rows.withColumnRenamed("basket_count", "item_baskets"), ["item"])
     singles = products.rows.select(F.array("item").alias("items"), "basket_count")
-    sets = reduce(DataFrame.unionByName, _larger_sets(baskets, min_count), singles)
-
-    names = products.rows.select("item", "stockcode")
+    sets = reduce(DataFrame.unionByName, _larger_sets(baskets, items, min_count), singles)
     return (
-        lookup(sets.withColumn("item", F.explode("items")), names, ["item"])
+        items.attach_to(sets.withColumn("item", F.explode("items")))
         .groupBy("items", "basket_count")
         .agg(F.array_join(F.sort_array(F.collect_list("stockcode")), ",").alias("stockcodes"))
         .select(

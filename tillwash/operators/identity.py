@@ -9,8 +9,8 @@ from tillwash.functions.rows import most_frequent
 from tillwash.functions.text import comparable
 from tillwash.operators.components import label_components, links_by_shared_key
 from tillwash.operators.filters import where_computed
-from tillwash.operators.lookup import LookupTable, lookup
-from tillwash.operators.near_text import edit_patterns
+from tillwash.operators.lookup import lookup
+from tillwash.operators.near_links import near_links
 from tillwash.operators.profile import value_counts
 from tillwash.schema import NO_DESCRIPTION
 from tillwash.session import checkpoint
@@ -52,17 +52,15 @@ def group_spellings(raw: DataFrame) -> DataFrame:
     ``standard_description``, and ``group_size`` counts its spellings.
     """
     described = raw.where(F.isnotnull("stockcode") & F.isnotnull("description"))
+    text = comparable(F.col("description"))
+    node = F.unhex(F.md5(F.concat(F.md5("stockcode"), text)))
     spellings = checkpoint(
         value_counts(described, "stockcode", "description").withColumns(
-            {"scope": F.col("stockcode"), "text": comparable(F.col("description"))}
+            {"scope": F.col("stockcode"), "text": text, "node": node}
         )
     )
-    distinct_texts = spellings.select("scope", "text").distinct()
-    texts = LookupTable(
-        distinct_texts.withColumn("node", F.monotonically_increasing_id()), ["scope", "text"]
-    )
-    links = links_by_shared_key(edit_patterns(texts.rows), ["pattern"])
-    grouped = checkpoint(label_components(texts.attach_to(spellings), links).drop("scope", "text"))
+    links = near_links(checkpoint(spellings.select("scope", "text", "node").distinct()))
+    grouped = checkpoint(label_components(spellings.drop("scope", "text"), links))
     standards = grouped.groupBy("component").agg(
         most_frequent("description", "row_count").alias("standard_description"),
         F.count("*").alias("group_size"),

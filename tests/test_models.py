@@ -2,10 +2,10 @@
 
 import math
 import random
-import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import regex
 from pyspark.sql import functions as F
 
 from tests.odd_tables import write_folder
@@ -13,6 +13,8 @@ from tests.support import assert_matches_sql, assert_rows, duckdb_over, frame, l
 from tillwash import clean_retail
 from tillwash.models.anomalies import AnomalyModel
 from tillwash.models.format_rules import learn_format_rules
+from tillwash.models.prices import PriceModel
+from tillwash.models.recommendations import first_purchases, recommend
 from tillwash.models.segments import TRAITS, customer_traits, segment_customers
 from tillwash.models.stock_codes import suggest_stock_codes
 from tillwash.plans import learning
@@ -71,6 +73,20 @@ def test_prices_of_held_out_products_beat_the_average(spark, medium_dir):
     assert error <= 0.5 * (usual[~held_out].mean() - usual[held_out]).abs().mean()
 
 
+def test_every_word_of_a_wide_catalogue_counts(spark):
+    # A made-up catalogue of 64,000 products, whose prices follow one of 8,000 words.
+    word = F.col("id") % 8_000
+    products = spark.range(64_000).select(
+        F.concat(F.lit("PLAIN W"), word).alias("description"),
+        F.exp(F.pmod(F.xxhash64(word), F.lit(500)) / 100).alias("usual_price"),
+        (F.xxhash64("id", F.lit("fold")) % 5 == 0).alias("held_out"),
+    )
+    rows = PriceModel.fit(products.where("NOT held_out")).estimate(products).toPandas()
+    usual, held_out = np.log(rows.usual_price), rows.held_out
+    error = (np.log(rows.estimated_price) - usual)[held_out].abs().mean()
+    assert error <= 0.3 * (usual[~held_out].mean() - usual[held_out]).abs().mean()
+
+
 def test_usual_prices_are_exact_and_estimates_finite_on_odd_rows(spark, odd_dir):
     products = learning.price_estimate_model(spark, odd_dir)
     assert all(0 < row.estimated_price < math.inf for row in products.collect())
@@ -166,7 +182,7 @@ def test_planted_entry_errors_are_found(spark, medium_dir):
             "quantity": F.col("quantity") * F.when(lot == 2, 1_000).otherwise(1),
         }
     )
-    scored = AnomalyModel.fit(damaged).score(damaged).where("anomaly_score IS NOT NULL")
+    scored = AnomalyModel.fit(damaged).score(damaged)
     is_right = F.col("planted").eqNullSafe(F.col("suspect_column")).cast("int")
     right = dict(scored.groupBy("planted").agg(F.avg(is_right)).collect())
     assert right["unitprice"] >= 0.95
@@ -182,10 +198,23 @@ def test_a_large_order_is_ordinary_for_a_wholesaler_only(spark):
     assert_rows(suspects.select("customerid", "suspect_column"), [(100.0, "quantity")])
 
 
+def test_a_line_of_an_unknown_product_is_compared_with_all_lines(spark):
+    known = [line(stockcode=str(10_001 + n % 9), unitprice=2.0 + n % 9) for n in range(90)]
+    model = AnomalyModel.fit(frame(spark, known))
+    codes, prices = (None, "SHIP", "99999"), {6.0: None, 6_000.0: "unitprice"}
+    unknown = [line(stockcode=code, unitprice=price) for code in codes for price in prices]
+    assert_rows(
+        model.score(frame(spark, unknown)).select("stockcode", "unitprice", "suspect_column"),
+        [(code, *verdict) for code in codes for verdict in prices.items()],
+    )
+
+
 def test_every_odd_line_is_kept_and_scored_within_bounds(spark, unfriendly, odd_dir):
     scored = learning.line_anomaly_scores(spark, odd_dir)
     assert rows_of(scored.select(*RAW_COLUMNS)) == rows_of(retail_lines(spark, odd_dir))
     assert scored.where("anomaly_score NOT BETWEEN 0 AND 1").count() == 0
+    usable = scored.where("quantity <> 0 OR (unitprice <> 0 AND abs(unitprice) < double('inf'))")
+    assert usable.where("anomaly_score IS NULL").count() == 0
 
 
 def test_formats_and_repairs_are_learned_for_an_unseen_kind_of_code(spark):
@@ -209,10 +238,67 @@ def test_formats_and_repairs_are_learned_for_an_unseen_kind_of_code(spark):
 
 def test_the_shop_formats_are_rediscovered(spark, medium_dir):
     rules = learning.format_rule_learning(spark, medium_dir).collect()
-    assert all(re.search(rule.pattern, rule.example) for rule in rules)
+    assert all(regex.search(rule.pattern, rule.example) for rule in rules)
     assert {(rule.column_name, rule.pattern) for rule in rules if rule.verdict == "format"} == {
         ("invoiceno", "^[0-9]{6}$"),
-        ("invoiceno", "^[A-Z][0-9]{6}$"),
+        ("invoiceno", "^C[0-9]{6}$"),
         ("stockcode", "^[0-9]{5}$"),
         ("stockcode", "^[0-9]{5}[A-Z]$"),
     }
+
+
+def test_a_dominant_letter_is_part_of_the_format_and_wide_digits_are_one_shape(spark):
+    codes = [f"C{100 + n % 50}" for n in range(1_000)] + ["A101", "c102", "C１０３", "C１２４"]
+    rows = frame(spark, [(code,) for code in codes], "code string")
+    assert_rows(
+        learn_format_rules(rows, ["code"]).select("pattern", "verdict", "repair"),
+        [
+            ("^C[0-9]{3}$", "format", None),
+            ("^[A-Z][0-9]{3}$", "unexplained", None),
+            ("^[a-z][0-9]{3}$", "repairable", "uppercase"),
+            (r"^[A-Z]\p{Nd}{3}$", "repairable", "ascii_digits"),
+        ],
+    )
+
+
+def test_a_companion_of_an_own_purchase_joins_the_popular_products(spark, either_join):
+    def bought(customer, day, *codes):
+        visit = {"customerid": float(customer), "invoicedate": f"3/{day}/2024 9:00"}
+        return [line(stockcode=str(code), **visit) for code in codes]
+
+    popular = [str(code) for code in range(10_001, 10_007)]
+    raw = [row for customer in range(1, 6) for row in bought(customer, 1, *popular)]
+    raw += bought(1, 2, 20_001, 20_002) + bought(2, 2, 20_001, 20_002) + bought(9, 2, 20_001) * 2
+    offers = recommend(first_purchases(frame(spark, raw)), count=5)
+    assert_rows(
+        offers.where("customerid IN ('1', '3', '9')").drop("score"),
+        [
+            *[("3", 1, "20001"), ("3", 2, "20002")],
+            *[("9", *offer) for offer in enumerate([*popular[:4], "20002"], start=1)],
+        ],
+    )
+
+
+def test_recommendations_keep_up_with_popularity_on_later_purchases(spark, medium_dir):
+    with duckdb_over(medium_dir) as connection:
+        purchases = connection.sql(
+            f"""SELECT customerid, stockcode, min("timestamp") >= '2024-12-01'
+            FROM {cleaned("(FROM retail_lines WHERE quantity > 0)")}
+            WHERE "timestamp" IS NOT NULL AND customerid <> '00000' AND stockcode <> '00000'
+            GROUP BY 1, 2"""
+        ).fetchall()
+    later = {(customer, code) for customer, code, is_later in purchases if is_later}
+    earlier = {purchase[:2] for purchase in purchases} - later
+    buyers = Counter(code for _, code in earlier)
+    ranking = sorted(buyers, key=lambda code: (-buyers[code], code))
+    baseline = {
+        (customer, code)
+        for customer in {customer for customer, _ in earlier}
+        for code in [code for code in ranking if (customer, code) not in earlier][:10]
+    }
+    rows = learning.product_recommendations(spark, medium_dir).collect()
+    offers = {(row.customerid, row.stockcode) for row in rows}
+    assert Counter(row.customerid for row in rows) == Counter(customer for customer, _ in baseline)
+    assert len(offers) == len(rows) and not offers & earlier
+    assert len(offers & later) >= 0.75 * len(baseline & later)
+    assert len(offers - baseline) >= 0.1 * len(offers)

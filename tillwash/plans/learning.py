@@ -1,13 +1,17 @@
 """Models fitted to today's extract and applied to it."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwash.models import format_rules, junk, prices, segments, stock_codes
+from tillwash.models import format_rules, junk, prices, recommendations, segments, stock_codes
 from tillwash.models.anomalies import AnomalyModel
 from tillwash.plans.cleansing import clean_retail
 from tillwash.sources.tables import description_labels, retail_lines
 
+PURCHASES_HELD_OUT_FROM = datetime(2024, 12, 1, tzinfo=UTC)
+
 
 def junk_description_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every description with the likelihood that it is a staff note or a placeholder.
@@ -49,3 +53,12 @@ def format_rule_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The formats of invoice numbers and stock codes, and repairs for the other shapes."""
     code_columns = ["invoiceno", "stockcode"]
     return format_rules.learn_format_rules(retail_lines(spark, data_dir), code_columns)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products to offer each known customer who has not bought them yet.
+
+    Purchases first made from December 2024 on are held out, so that the lists can be tested.
+    """
+    purchases = recommendations.first_purchases(retail_lines(spark, data_dir))
+    return recommendations.recommend(purchases.where(F.col("timestamp") < PURCHASES_HELD_OUT_FROM))

@@ -67,6 +67,9 @@ def test_jobs_that_publish(spark, run):
     assert (spark.table("cli_sound").count(), spark.table("cli_unsound").count()) == (2, 1)
     assert run("merge ~/feed cli_merged --extract ~/in")[0] == 0
     assert spark.table("cli_merged").where("message_id IS NULL").count() == 3
+    assert run("load-star ~/in cli_facts --load 1")[0] == 0
+    assert spark.table("cli_facts").count() == 3
+    assert run("cleanse-mixed ~/in ~/mixed")[0] == 0
 
 
 @pytest.mark.parametrize("job", ["hourly-quality", "invoice-totals", "new-codes"])

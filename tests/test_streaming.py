@@ -1,16 +1,18 @@
 """Streams that get odd messages in several batches, stop, and must repeat their last batch."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from tests.odd_tables import odd_lines, odd_messages, write_folder, write_table
-from tests.support import HEADER, RECORD, assert_matches_sql, assert_rows, write_lines
+from tests.support import HEADER, RECORD, assert_matches_sql, assert_rows, frame, line, write_lines
 from tillwash import WarehouseTable, clean_retail
 from tillwash.operators.outliers import learn_fences
 from tillwash.plans import streams
 from tillwash.schema import MEASURES
 from tillwash.session import temporary_settings
+from tillwash.sources.invoice_slices import InvoiceSlices
 from tillwash.sources.tables import retail_lines
 from tillwash.sources.warehouse import TableLayout
 from tillwash.streaming import feed, inbox, invoices, monitors, new_codes
@@ -84,10 +86,10 @@ def test_monitors_count_late_messages_once(spark, interrupted, monitor, statemen
 
 
 def test_an_older_sending_never_replaces_a_newer_one(spark, interrupted, either_join):
-    table = WarehouseTable.scratch(spark, "invoices", invoices.INVOICE_TOTALS_LAYOUT)
+    table = WarehouseTable.scratch(spark, "invoices", invoices.invoice_totals_layout())
     messages, run = interrupted.messages, interrupted.run
     interrupted.play(lambda: invoices.track_invoice_totals(messages, table, run))
-    totals = table.read().drop("month")
+    totals = table.read().drop(table.partition_by)
     assert_matches_sql(totals, streams.STREAM_INVOICE_UPSERT_SQL, interrupted.data_dir)
 
 
@@ -99,6 +101,49 @@ def test_new_codes_are_found_with_a_small_or_large_catalogue(spark, interrupted,
     assert_matches_sql(table.read(), streams.STREAM_NEW_STOCK_CODES_SQL, interrupted.data_dir)
 
 
+def send(feed_folder, *messages):
+    """Deliver one file of messages, each given as its day in January, and its raw line."""
+    rows = [
+        {"message_id": 1_000 * day + number, "sent_at": datetime(2025, 1, day), **raw}
+        for number, (day, raw) in enumerate(messages)
+    ]
+    write_table(feed_folder / f"{rows[0]['message_id']}.parquet", "retail_feed", rows)
+
+
+def test_new_codes_follow_a_catalogue_that_gains_and_loses_codes(spark, interrupted, either_join):
+    table = WarehouseTable.scratch(spark, "codes", new_codes.NEW_CODES_LAYOUT)
+    first, second = datetime(2025, 1, 1), datetime(2025, 1, 2)
+
+    def run_with(known_code):
+        lines = clean_retail(frame(spark, [line(stockcode=known_code)]))
+        query = new_codes.track_new_stock_codes(interrupted.messages, lines, table, interrupted.run)
+        query.awaitTermination()
+        return table.read()
+
+    send(interrupted.folder, (1, line(stockcode="10001")), (1, line(stockcode="10002")))
+    assert_rows(run_with("10001"), [("10002", first, first, 1)])
+    send(interrupted.folder, (2, line(stockcode="10001")))
+    assert_rows(run_with("10002"), [("10001", first, second, 2)])
+    assert_rows(run_with("10001"), [("10002", first, first, 1)])
+
+
+def test_a_batch_rewrites_only_the_slice_of_its_invoice(spark, interrupted):
+    layout = invoices.invoice_totals_layout(InvoiceSlices(buckets=3))
+    table = WarehouseTable.scratch(spark, "invoices", layout)
+
+    def files_after(*messages):
+        send(interrupted.folder, *messages)
+        query = invoices.track_invoice_totals(interrupted.messages, table, interrupted.run)
+        query.awaitTermination()
+        return set(table.read().select("_metadata.file_path").collect())
+
+    march = [line(invoiceno=f"{n:06}", invoicedate=f"3/{1 + n % 2}/2024 9:00") for n in range(40)]
+    before = files_after(*[(1, raw) for raw in march])
+    after = files_after((2, march[0] | {"quantity": 9}))
+    assert (len(before), len(before - after)) == (6, 1)
+    assert_rows(table.read().groupBy("total_quantity").count(), [(2, 39), (9, 1)])
+
+
 def test_state_is_kept_on_disk_without_changing_the_session(spark, interrupted, tmp_path):
     write_table(interrupted.folder / "1.parquet", "retail_feed", interrupted.sent)
     before = spark.conf.getAll
@@ -135,10 +180,15 @@ def test_the_inbox_takes_each_file_once(spark, tmp_path):
     inbox.ingest_inbox(spark, str(folder), target, run).awaitTermination()
     forget_last_commit(run)
     write_lines(folder / "shop 1+2 50%.csv", HEADER, "200002,SHIP")
+    write_lines(folder / "blank.csv", "", RECORD, "   ", "", "\t")
     inbox.ingest_inbox(spark, str(folder), target, run).awaitTermination()
     assert_rows(
         inbox.file_contributions(inbox.read_ingested(spark, target)),
-        [("first.csv", 2, 0, 0, 0, 4), ("shop 1+2 50%.csv", 1, 1, 1, 1, 0)],
+        [
+            ("first.csv", 2, 0, 0, 0, 4),
+            ("shop 1+2 50%.csv", 1, 1, 1, 1, 0),
+            ("blank.csv", 3, 2, 2, 0, 2),
+        ],
     )
     with pytest.raises(ValueError, match="another checkpoint"):
         inbox.ingest_inbox(spark, str(folder), target, StreamRun(str(tmp_path / "mistyped")))

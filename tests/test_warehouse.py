@@ -1,5 +1,6 @@
 """Warehouse tables and the jobs that fill them, with made-up outages and damaged exports."""
 
+from contextlib import suppress
 from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -21,8 +22,11 @@ from tests.support import (
 from tillwash import WarehouseTable, clean_retail
 from tillwash.jobs import incremental, quarantine, refresh
 from tillwash.jobs.load import ExportRefused, load_export, load_exports
+from tillwash.jobs.star_schema import FACT_LAYOUT, StarSchema
+from tillwash.operators.csv_checks import validate_exports
 from tillwash.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, FEED_SCHEMA
 from tillwash.sources.csv_files import read_cleaned
+from tillwash.sources.invoice_slices import InvoiceSlices
 
 
 def quantities(table):
@@ -105,7 +109,6 @@ def test_damaged_exports_are_refused_and_reported(spark, tmp_path):
 @pytest.mark.parametrize(
     ("files", "reason"),
     [
-        (["a.csv", "_b.csv"], "would skip"),
         (["day.csv/part-0.csv"], "no CSV file"),
         (["part-0.csv", "_temporary/0/part-1.csv"], "incomplete"),
     ],
@@ -117,6 +120,30 @@ def test_an_export_that_would_load_only_in_part_is_refused(spark, tmp_path, file
         load_export(str(tmp_path), WarehouseTable.scratch(spark, "lines"))
 
 
+def test_exactly_the_exports_that_validate_are_loaded_and_whole(spark, tmp_path):
+    exports = {
+        "spaces": {"a.csv": ["header", EXPORTED, "   "]},
+        "tab": {"a.csv": ["header", "\t"]},
+        "no header": {"a.csv": ["", EXPORTED, "", EXPORTED]},
+        "late header": {"a.csv": ["", ",".join(CLEAN_COLUMNS), EXPORTED]},
+        "hidden": {"a.csv": ["header", EXPORTED], "_b.csv": ["header", EXPORTED]},
+        "hidden damage": {"a.csv": ["header"], ".b.csv": ["header", "cut off"]},
+    }
+    text_lines = []
+    for export, files in exports.items():
+        for name, texts in files.items():
+            write_lines(tmp_path / export / name, *texts)
+            text_lines += [(export, name, *numbered) for numbered in enumerate(texts, start=1)]
+    schema = "export_date string, file_name string, line_no long, line_text string"
+    verdicts = validate_exports(frame(spark, text_lines, schema)).where("export_loadable")
+    table, loaded = WarehouseTable.scratch(spark, "lines"), {}
+    for export in exports:
+        with suppress(ExportRefused):
+            loaded[export] = load_export(str(tmp_path / export), table)
+    assert loaded == {"no header": 2, "hidden": 2}
+    assert loaded == dict(verdicts.groupBy("export_date").sum("record_count").collect())
+
+
 def test_an_export_of_only_headers_empties_the_table(spark, tmp_path):
     write_lines(tmp_path / "a.csv", "header")
     table = WarehouseTable.scratch(spark, "lines")
@@ -206,8 +233,8 @@ def test_only_changed_months_are_rewritten(spark):
     assert rows_of(table.read().select(*CLEAN_COLUMNS)) == rows_of(clean_retail(today))
 
 
-def mergeable_table(spark, lines):
-    table = WarehouseTable.scratch(spark, "merged", incremental.MERGEABLE_LAYOUT)
+def mergeable_table(spark, lines, slices=InvoiceSlices()):
+    table = WarehouseTable.scratch(spark, "merged", incremental.mergeable_layout(slices))
     incremental.load_mergeable(frame(spark, lines), table)
     return table
 
@@ -220,6 +247,53 @@ def test_a_correction_replaces_its_invoice_but_not_the_cancellation(spark):
     assert quantities(table) == [3, 7]
 
 
+def test_a_correction_leaves_the_other_files_of_its_month_alone(spark):
+    def files():
+        return set(table.read().select("_metadata.file_path").collect())
+
+    march = [line(invoiceno=f"{n:06}", invoicedate=f"3/{1 + n % 4}/2024 9:00") for n in range(80)]
+    table = mergeable_table(spark, march, InvoiceSlices(buckets=3))
+    before = files()
+    correction = {"message_id": 1, "sent_at": datetime(2025, 1, 1), **march[0], "quantity": 7}
+    incremental.merge_invoices(frame(spark, [correction], FEED_SCHEMA), table)
+    assert (len(before), len(before - files())) == (12, 1)
+    assert quantities(table) == [2] * 79 + [7]
+    with pytest.raises(ValueError, match="day_and_bucket_of_1"):
+        WarehouseTable(spark, table.name, table.location, incremental.mergeable_layout()).read()
+
+
+def test_dimensions_keep_their_history_through_a_stop_and_a_repeat(spark, monkeypatch):
+    def extract(*products):
+        rows = [line(stockcode=code, description=name) for code, name in products]
+        return clean_retail(frame(spark, rows))
+
+    def outage(_):
+        raise ConnectionError("made-up outage")
+
+    star = StarSchema.around(WarehouseTable.scratch(spark, "facts", FACT_LAYOUT))
+    star.load(extract(("10001", "KEPT"), ("10002", "OLD"), ("10003", "GONE")), 1)
+    today = extract(("10001", "KEPT"), ("10002", "OLD"), ("10002", "NEW"), (None, "A"), ("X", "B"))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(star.facts, "publish", outage)
+        star.load(today, 2)
+    star.load(today, 2)
+    first = 10**12
+    assert_rows(
+        star.version_report(),
+        [
+            ("product", "00000", 1, None, 0, None, 2, 4),
+            ("product", "10001", 1, None, first, "KEPT", 1, 2),
+            ("product", "10002", 1, 2, first + 1, "OLD", 0, 0),
+            ("product", "10002", 2, None, 2 * first, "NEW", 2, 4),
+            ("product", "10003", 1, 2, first + 2, "GONE", 0, 0),
+            ("customer", "00000", 1, None, 0, None, 0, 0),
+            ("customer", "20001", 1, None, first, "Veldmark", 5, 10),
+        ],
+    )
+    with pytest.raises(ValueError, match="load 1 is refused"):
+        star.load(today, 1)
+
+
 def test_merging_in_parts_again_and_after_a_stop_gives_the_same_table(spark, monkeypatch):
     lines, messages = odd_lines(150), odd_messages(120)
     at_once, in_parts = mergeable_table(spark, lines), mergeable_table(spark, lines)

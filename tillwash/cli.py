@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwash import plans
-from tillwash.jobs import cleanse_files, incremental, quarantine, refresh
+from tillwash.jobs import cleanse_files, incremental, quarantine, refresh, star_schema
 from tillwash.jobs.load import ExportRefused, load_exports
 from tillwash.operators import audit, csv_checks, outliers, profile
 from tillwash.operators.cleanse import clean_retail, lowercase_columns
 from tillwash.schema import MEASURES, RAW_SCHEMA
 from tillwash.session import build_session
 from tillwash.sources.csv_files import read_extract, read_inferred
+from tillwash.sources.invoice_slices import InvoiceSlices
 from tillwash.sources.storage import require_apart
 from tillwash.sources.text_files import read_text_lines
 from tillwash.sources.views import query_view
@@ -53,6 +54,8 @@ _ARGUMENTS = {
     "--warehouse": {"help": "folder in which tables are stored (default: Spark's warehouse)"},
     "--extract": {"help": "the last full raw extract"},
     "--run-id": {"required": True, "help": "the scheduler's name for this run, such as its date"},
+    "--load": {"type": int, "required": True, "help": "the number of this load, from 1"},
+    "--buckets": {"type": int, "default": 1, "help": "partitions per day in a table of invoices"},
     "--progress": {"required": True, "help": "folder in which the stream keeps its checkpoint"},
     "--interval": {"help": "keep running, with a batch every e.g. '1 minute'"},
     "--save": {"help": "write the whole result to this new Parquet folder"},
@@ -111,6 +114,11 @@ def _cleanse(spark: SparkSession, args: Namespace) -> None:
     cleanse_files.cleanse_csv(spark, args.extract, args.output, args.by_name, args.single_file)
 
 
+def _cleanse_mixed(spark: SparkSession, args: Namespace) -> None:
+    """Cleanse CSV files of different layouts, and carry their extra columns through."""
+    cleanse_files.cleanse_mixed_csv(spark, args.extract, args.output)
+
+
 def _checked_cleanse(spark: SparkSession, args: Namespace) -> None:
     """Cleanse into a new folder and report every check before and after."""
     raw = _raw_lines(spark, args)
@@ -150,12 +158,19 @@ def _refresh_months(spark: SparkSession, args: Namespace) -> None:
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge the feed's invoices into a table, which --extract first starts afresh."""
-    table = _table(spark, args, args.table, incremental.MERGEABLE_LAYOUT)
+    layout = incremental.mergeable_layout(InvoiceSlices(args.buckets))
+    table = _table(spark, args, args.table, layout)
     if args.extract:
         incremental.load_mergeable(_raw_lines(spark, args), table)
     incremental.merge_invoices(feed.read_feed_once(spark, args.feed), table)
 
 
+def _load_star(spark: SparkSession, args: Namespace) -> None:
+    """Replace a fact table, and update its product and customer dimensions with their history."""
+    star = star_schema.StarSchema.around(_table(spark, args, args.table, star_schema.FACT_LAYOUT))
+    star.load(clean_retail(_raw_lines(spark, args)), args.load)
+
+
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Publish the sound lines and set the others aside with their reasons."""
     unsound = _table(spark, args, args.quarantine_table, quarantine.QUARANTINE_LAYOUT)
@@ -185,7 +200,8 @@ def _start_stream(spark: SparkSession, args: Namespace) -> StreamingQuery:
             fences = outliers.learn_fences(_raw_lines(spark, args), MEASURES)
             return append_to_folder(monitors.outlier_alerts(messages, fences), args.target, run)
         case "invoice-totals":
-            table = _table(spark, args, args.target, invoices.INVOICE_TOTALS_LAYOUT)
+            layout = invoices.invoice_totals_layout(InvoiceSlices(args.buckets))
+            table = _table(spark, args, args.target, layout)
             return invoices.track_invoice_totals(messages, table, run)
         case "new-codes":
             table = _table(spark, args, args.target, new_codes.NEW_CODES_LAYOUT)
@@ -226,20 +242,25 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     "sql": (_sql, ["extract", "statement", "--parquet", *_RESULT]),
     "types": (_types, ["extract", *_RESULT]),
     "cleanse": (_cleanse, ["extract", "output", "--by-name", "--single-file"]),
+    "cleanse-mixed": (_cleanse_mixed, ["extract", "output"]),
     "checked-cleanse": (_checked_cleanse, ["extract", "output", "--parquet", *_RESULT]),
     "load": (_load, ["table", "exports", "--warehouse"]),
     "refresh": (_refresh, ["extract", "output", "table", "--warehouse"]),
     "export": (_export, ["extract", "output", "--run-id", "--parquet"]),
     "publish": (_publish, ["output", "table", "--run-id", "--warehouse"]),
     "refresh-months": (_refresh_months, ["extract", "table", "--parquet", "--warehouse", *_RESULT]),
-    "merge": (_merge, ["feed", "table", "--extract", "--parquet", "--warehouse"]),
+    "merge": (_merge, ["feed", "table", "--extract", "--parquet", "--warehouse", "--buckets"]),
+    "load-star": (_load_star, ["extract", "table", "--load", "--parquet", "--warehouse"]),
     "quarantine": (
         _quarantine,
         ["extract", "table", "quarantine_table", "--parquet", "--warehouse"],
     ),
     "split-records": (_split_records, ["extract", "table", "rejects", "--warehouse", *_RESULT]),
     "ingest": (_ingest, ["inbox", "target", *_RUN]),
-    "stream": (_stream, ["job", "feed", "target", *_RUN, "--extract", "--parquet", "--warehouse"]),
+    "stream": (
+        _stream,
+        ["job", "feed", "target", *_RUN, "--extract", "--parquet", "--warehouse", "--buckets"],
+    ),
     "show": (_show, ["table", "--warehouse", *_RESULT]),
     "query": (_query, ["name", "data_dir", *_RESULT]),
 }

@@ -1,4 +1,4 @@
-"""Updates of a table that is stored by month, which rewrite only the months they must."""
+"""Updates of a partitioned table that rewrite only the partitions they must."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from tillwash.operators.filters import where_computed
 from tillwash.operators.lookup import lookup
 from tillwash.schema import CLEAN_SCHEMA, ENVELOPE_FIELDS, INVOICE_KEY
 from tillwash.session import checkpoint_and_measure
+from tillwash.sources.invoice_slices import InvoiceSlices
 from tillwash.sources.warehouse import TableLayout, WarehouseTable
 
 _MONTH = StructField("month", StringType())
@@ -20,9 +21,11 @@ _SOURCE_KEY = [f"source_{name}" for name in INVOICE_KEY]
 _SOURCE_FIELDS = [StructField(name, StringType()) for name in _SOURCE_KEY]
 
 MONTHLY_LAYOUT = TableLayout(StructType([*CLEAN_SCHEMA, _MONTH]), "month")
-MERGEABLE_LAYOUT = TableLayout(
-    StructType([*CLEAN_SCHEMA, *ENVELOPE_FIELDS, *_SOURCE_FIELDS, _MONTH]), "month"
-)
+
+
+def mergeable_layout(slices: InvoiceSlices = InvoiceSlices()) -> TableLayout:
+    """The layout of a table of cleaned lines into which invoices can be merged."""
+    return slices.layout(StructType([*CLEAN_SCHEMA, *ENVELOPE_FIELDS, *_SOURCE_FIELDS]))
 
 
 def by_month(lines: DataFrame) -> DataFrame:
@@ -49,15 +52,17 @@ def refresh_changed_months(raw: DataFrame, table: WarehouseTable) -> DataFrame:
     return changes.join(after, "month", "left").fillna({"rows_after": 0})
 
 
-def _mergeable_lines(messages: DataFrame) -> DataFrame:
+def _mergeable_lines(messages: DataFrame, table: WarehouseTable) -> DataFrame:
     source_key = [F.col(name).alias(stored) for name, stored in zip(INVOICE_KEY, _SOURCE_KEY)]
-    return by_month(clean_retail(messages, keep=["message_id", "sent_at", *source_key]))
+    lines = clean_retail(messages, keep=["message_id", "sent_at", *source_key])
+    own_slice = InvoiceSlices.of(table).slice_of(F.col("timestamp"), F.col("source_invoiceno"))
+    return lines.select("*", own_slice)
 
 
 def load_mergeable(raw: DataFrame, table: WarehouseTable) -> None:
-    """Replace a table of ``MERGEABLE_LAYOUT`` with a full extract, whose lines have no envelope."""
+    """Replace a table of ``mergeable_layout`` with a full extract, whose lines have no envelope."""
     no_envelope = {field.name: F.lit(None).cast(field.dataType) for field in ENVELOPE_FIELDS}
-    table.replace(_mergeable_lines(raw.withColumns(no_envelope)))
+    table.replace(_mergeable_lines(raw.withColumns(no_envelope), table))
 
 
 def merge_invoices(feed: DataFrame, table: WarehouseTable) -> None:
@@ -65,14 +70,14 @@ def merge_invoices(feed: DataFrame, table: WarehouseTable) -> None:
 
     Messages that name no invoice are all inserted. The table remembers ``message_id`` and
     ``sent_at``, so feeds may be merged again, in parts or out of order with the same outcome.
-    An invoice's key fixes its month, so months that the feed does not mention are not even read.
+    An invoice's key fixes its slice, so slices that the feed does not mention are not even read.
     """
     messages, touched = checkpoint_and_measure(
-        _mergeable_lines(feed), months=F.collect_set("month")
+        _mergeable_lines(feed, table), slices=F.collect_set(table.partition_by)
     )
-    if not touched["months"]:
+    if not touched["slices"]:
         return
-    stored = table.read().where(F.col("month").isin(touched["months"]))
+    stored = table.read().where(F.col(table.partition_by).isin(touched["slices"]))
     sent = stored.where(F.isnotnull("message_id")).unionByName(messages).distinct()
     invoices = sent.dropna(subset=_SOURCE_KEY).groupBy(*_SOURCE_KEY)
     latest = invoices.agg(F.max("sent_at").alias("latest"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwash.jobs import incremental, quarantine
 from tillwash.jobs.cleanse_files import cleanse_with_checks
+from tillwash.jobs.star_schema import FACT_LAYOUT, StarSchema
 from tillwash.operators.audit import CLEANSING_CHECKS
 from tillwash.operators.cleanse import clean_retail
 from tillwash.plans.comparison import BOTH_EXTRACTS
@@ -93,7 +94,7 @@ QUARANTINE_SPLIT_SQL = f"""
 
 def invoice_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table after the feed's new and corrected invoices are merged into it."""
-    table = WarehouseTable.scratch(spark, "retail", incremental.MERGEABLE_LAYOUT)
+    table = WarehouseTable.scratch(spark, "retail", incremental.mergeable_layout())
     incremental.load_mergeable(retail_lines(spark, data_dir), table)
     incremental.merge_invoices(retail_feed(spark, data_dir), table)
     return table.read().select(*CLEAN_COLUMNS, "message_id")
@@ -129,3 +130,39 @@ CHANGED_MONTH_REFRESH_SQL = f"""
         FROM {cleaned(BOTH_EXTRACTS, keep=", today")} GROUP BY ALL
     ) GROUP BY 1
 """
+
+
+def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product and customer version after loading the earlier extract and then today's."""
+    star = StarSchema.around(WarehouseTable.scratch(spark, "facts", FACT_LAYOUT))
+    for load, extract in enumerate((retail_earlier, retail_lines), start=1):
+        star.load(clean_retail(extract(spark, data_dir)), load)
+    return star.version_report()
+
+
+STAR_SCHEMA_LOAD_SQL = f"""
+    WITH lines AS {cleaned(BOTH_EXTRACTS, keep=", today")}, labelled AS (
+        SELECT today, dimension, coalesce(member, '00000') AS member, label, count(*) AS n,
+            sum(quantity) AS units
+        FROM (
+            SELECT *, 'product' AS dimension, stockcode AS member, description AS label FROM lines
+            UNION ALL SELECT *, 'customer', customerid, country FROM lines
+        ) GROUP BY ALL
+    ), members AS (
+        SELECT today, dimension, member, sum(n) AS n, sum(units) AS units,
+            first(label ORDER BY label IS NULL, n DESC, label) AS label
+        FROM labelled GROUP BY ALL
+    ), versions AS (
+        SELECT dimension, member, if(bool_and(today), 2, 1) AS opened_load,
+            if(bool_or(today), NULL, 2) AS closed_load,
+            opened_load * 1000000000000 - 1
+                + row_number() OVER (PARTITION BY dimension, opened_load ORDER BY member)
+                AS version_key,
+            label
+        FROM members WHERE member <> '00000' GROUP BY dimension, member, label
+        UNION ALL SELECT unnest(['product', 'customer']), '00000', 1, NULL, 0, NULL
+    )
+    SELECT v.*, coalesce(n, 0)::BIGINT AS fact_rows, coalesce(units, 0)::BIGINT AS total_quantity
+    FROM versions v LEFT JOIN members m
+        ON m.today AND v.closed_load IS NULL AND v.dimension = m.dimension AND v.member = m.member
+"""

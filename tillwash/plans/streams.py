@@ -109,10 +109,10 @@ STREAM_OUTLIER_ALERTS_SQL = f"""
 
 def stream_invoice_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of each invoice's latest sending."""
-    table = WarehouseTable.scratch(spark, "invoice_totals", invoices.INVOICE_TOTALS_LAYOUT)
+    table = WarehouseTable.scratch(spark, "invoice_totals", invoices.invoice_totals_layout())
     query = invoices.track_invoice_totals(_messages(spark, data_dir), table, _catch_up(spark))
     query.awaitTermination()
-    return table.read().drop("month")
+    return table.read().drop(table.partition_by)
 
 
 STREAM_INVOICE_UPSERT_SQL = f"""

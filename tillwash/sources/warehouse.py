@@ -111,6 +111,9 @@ class WarehouseTable:
         """Write a load without showing it to readers, and return its name for ``publish``."""
         require_layout(rows.schema, self.schema)
         load = f"load-{uuid.uuid4().hex}"
+        if self.partition_by:
+            # Otherwise every task would write a small file into every partition.
+            rows = rows.hint("rebalance", self.partition_by)
         rows.write.parquet(f"{self.location}/{load}", partitionBy=self.partition_by)
         return load
 

@@ -8,15 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillwash.functions.numbers import line_amount, total
-from tillwash.functions.times import storage_month
 from tillwash.operators.cleanse import cleaned_value
 from tillwash.operators.consistency import belongs_to_invoice
 from tillwash.schema import INVOICE_KEY
+from tillwash.sources.invoice_slices import InvoiceSlices
 from tillwash.sources.warehouse import TableLayout, WarehouseTable
 from tillwash.streaming.feed import once_each
 from tillwash.streaming.sinks import StreamRun, for_each_update, merge_rows
 
-INVOICE_TOTALS_LAYOUT = TableLayout(
+_TOTALS_SCHEMA = (
     StructType()
     .add("invoiceno", "string")
     .add("invoicedate", "string")
@@ -24,11 +24,14 @@ INVOICE_TOTALS_LAYOUT = TableLayout(
     .add("line_count", "long")
     .add("total_quantity", "long")
     .add("total_amount", "double")
-    .add("month", "string"),
-    partition_by="month",
 )
 
 
+def invoice_totals_layout(slices: InvoiceSlices = InvoiceSlices()) -> TableLayout:
+    """The layout of the table that ``track_invoice_totals`` keeps."""
+    return slices.layout(_TOTALS_SCHEMA)
+
+
 def sending_totals(messages: DataFrame) -> DataFrame:
     """The totals of every sending of an invoice. They grow as its lines come in."""
     lines = messages.where(belongs_to_invoice()).select(
@@ -46,17 +49,17 @@ def sending_totals(messages: DataFrame) -> DataFrame:
             total(F.col("units")).alias("total_quantity"),
             total(F.col("amount")).alias("total_amount"),
         )
-        .withColumn("month", storage_month(cleaned_value("timestamp")))
     )
 
 
 def track_invoice_totals(
     messages: DataFrame, table: WarehouseTable, run: StreamRun
 ) -> StreamingQuery:
-    """Keep one row per invoice in a table of ``INVOICE_TOTALS_LAYOUT``.
+    """Keep one row per invoice in a table of ``invoice_totals_layout``.
 
     A later sending beats an earlier one, and of the same sending the fuller count wins. Neither
-    depends on the order of arrival.
+    depends on the order of arrival. A batch rewrites only the slices of its invoices.
     """
     merge = partial(merge_rows, table=table, keys=INVOICE_KEY, version=["sent_at", "line_count"])
-    return for_each_update(sending_totals(messages), merge, run)
+    own_slice = InvoiceSlices.of(table).slice_of(cleaned_value("timestamp"), F.col("invoiceno"))
+    return for_each_update(sending_totals(messages).select("*", own_slice), merge, run)

@@ -82,10 +82,11 @@ def test_other_scripts_and_random_letters_are_not_recognized(spark, model):
     assert plan_of(kept).count("ArrowEvalPython") == 1
 
 
-def test_a_tie_goes_to_the_least_name(spark):
+def test_a_tie_goes_to_the_least_name_but_is_not_recognized(spark):
     twins = frame(spark, [("same words", "zz"), ("same words", "yy")], LABELLED)
     predicted = LanguageModel.fit(twins).predict(twins)
     assert_rows(predicted.select("lang_pred", "score"), [("yy", 0.0)] * 2)
+    assert predicted.where(is_recognized()).collect() == []
 
 
 def test_nothing_to_learn_and_nothing_to_predict(spark, model):

@@ -28,6 +28,9 @@ WINDOW_BYTES = 256
 # phrases of one or two.
 MIN_PHRASE_BYTES = 2.0
 
+# Prose in one language scores about a half. Below this, the winner is no better than a guess.
+MIN_SCORE = 0.05
+
 _PREDICTION_TYPE = "lang_pred string, score double, phrase_bytes double"
 
 # Within ASCII, everything but a letter separates words.
@@ -141,9 +144,9 @@ class LanguageModel:
         return docs.withColumn(name, prediction).withColumns(fields).drop(name)
 
 
-def is_recognized(min_phrase_bytes: float = MIN_PHRASE_BYTES) -> Column:
-    """Whether a predicted row reads like its language, and not merely less unlike it than others.
-
-    A low ``score`` is no reason to reject a row: short and bilingual texts have one too.
-    """
-    return (F.col("lang_pred") != UNDETERMINED) & (F.col("phrase_bytes") >= min_phrase_bytes)
+def is_recognized(
+    min_phrase_bytes: float = MIN_PHRASE_BYTES, min_score: float = MIN_SCORE
+) -> Column:
+    """Whether a predicted row reads like its language, and more so than like any other."""
+    is_clear = (F.col("phrase_bytes") >= min_phrase_bytes) & (F.col("score") >= min_score)
+    return (F.col("lang_pred") != UNDETERMINED) & is_clear

@@ -38,9 +38,9 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     shingles = np.maximum(words - shingle_words + 1, np.minimum(words, 1))
     first = runs(first_words[:-1], shingles)
     last = first + np.repeat(np.minimum(words, shingle_words), shingles) - 1
-    flat = data.tobytes()
-    spans = zip(word_starts[first].tolist(), word_ends[last].tolist())
-    digests = map(xxhash.xxh64_intdigest, [flat[a:b] for a, b in spans], repeat(HASH_SEED))
+    # Shingles are cut out one at a time, so that a very long text costs no object per word.
+    flat, spans = data.tobytes(), zip(word_starts[first].data, word_ends[last].data)
+    digests = map(xxhash.xxh64_intdigest, (flat[a:b] for a, b in spans), repeat(HASH_SEED))
     hashes = np.fromiter(digests, np.uint64, len(first)).view(np.int64)
     votes = np.stack([run_sums(hashes >> bit & 1, shingles) for bit in range(64)], axis=1)
     return pa.array(words_of(2 * votes > shingles[:, None]).ravel().view(np.int64))

@@ -28,7 +28,7 @@ from tillwash.session import build_session, store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no letter or read like none of the labelled languages.
+    """Drop documents that have no letter, or that no labelled language fits better than the rest.
 
     The languages are learned from the documents that have a ``lang``; without any, all go. A null
     ``lang`` is filled with the prediction.

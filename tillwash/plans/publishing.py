@@ -12,6 +12,7 @@ from tillwash.plans.sql_parts import CONDITIONS, LINES, MESSAGES, cleaned, throu
 from tillwash.schema import CLEAN_COLUMNS
 from tillwash.session import work_folder
 from tillwash.sources.csv_files import read_cleaned, write_csv
+from tillwash.sources.invoice_slices import InvoiceSlices
 from tillwash.sources.tables import retail_earlier, retail_feed, retail_lines, table_path
 from tillwash.sources.warehouse import WarehouseTable
 
@@ -94,8 +95,10 @@ QUARANTINE_SPLIT_SQL = f"""
 
 def invoice_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table after the feed's new and corrected invoices are merged into it."""
-    table = WarehouseTable.scratch(spark, "retail", incremental.mergeable_layout())
-    incremental.load_mergeable(retail_lines(spark, data_dir), table)
+    raw = retail_lines(spark, data_dir)
+    layout = incremental.mergeable_layout(InvoiceSlices.for_year_of(raw.count()))
+    table = WarehouseTable.scratch(spark, "retail", layout)
+    incremental.load_mergeable(raw, table)
     incremental.merge_invoices(retail_feed(spark, data_dir), table)
     return table.read().select(*CLEAN_COLUMNS, "message_id")
 

@@ -14,6 +14,7 @@ from tillwash.schema import UNKNOWN_MONTH
 from tillwash.sources.warehouse import TableLayout, WarehouseTable
 
 _COLUMN_PREFIX = "day_and_bucket_of_"
+_ROWS_PER_SLICE = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -25,6 +26,11 @@ class InvoiceSlices:
 
     buckets: int = 1
 
+    @classmethod
+    def for_year_of(cls, rows: int) -> "InvoiceSlices":
+        """Slices that suit a table which gains so many rows in a year."""
+        return cls(1 + rows // (365 * _ROWS_PER_SLICE))
+
     @classmethod
     def of(cls, table: WarehouseTable) -> "InvoiceSlices":
         """The slices of a table that has a ``layout`` from here."""

@@ -128,12 +128,15 @@ WITH words AS (
         SELECT false AS is_item, doc_id AS id, text FROM documents
         UNION ALL SELECT true, item_id, text FROM benchmark
     )
-), shingles AS (
-    SELECT DISTINCT is_item, id, unnest(
-        [array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]
-    ) AS shingle
+), placed AS (
+    SELECT is_item, id, unnest(words) AS word, unnest(range(len(words))) AS place,
+        len(words) AS word_count
     FROM words
-    WHERE len(words) > 0
+), shingles AS (
+    SELECT DISTINCT is_item, id, concat_ws(' ', word, lead(word) OVER own, lead(word, 2) OVER own,
+        lead(word, 3) OVER own, lead(word, 4) OVER own) AS shingle
+    FROM placed WINDOW own AS (PARTITION BY is_item, id ORDER BY place)
+    QUALIFY place = 0 OR place + 5 <= word_count
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS item_shingles
     FROM shingles WHERE is_item

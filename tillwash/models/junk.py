@@ -4,6 +4,8 @@ The model is a logistic regression over hashed words, letter trigrams and the st
 Trigrams carry it over typos and unseen notes; the penalty keeps it from learning wrong labels.
 """
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, Normalizer
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 from tillwash.operators.frames import literal_rows
 from tillwash.session import checkpoint_and_measure, work_folder
 
+log = logging.getLogger(__name__)
+
 JUNK_THRESHOLD = 0.5
 
 
@@ -48,11 +52,13 @@ def fit_junk_model(labels: DataFrame, penalty: float = 0.001) -> PipelineModel:
         HashingTF(inputCol="terms", outputCol="hashed", numFeatures=2**15, binary=True),
         Normalizer(inputCol="hashed", outputCol="features"),
         LogisticRegression(
-            weightCol="weight", regParam=penalty, standardization=False, maxIter=30, tol=1e-4
+            weightCol="weight", regParam=penalty, standardization=False, maxIter=100, tol=1e-4
         ),
     ]
     training = examples.withColumns({"label": F.col("is_junk").cast("double"), "weight": weight})
     *featurizers, regression = Pipeline(stages=stages).fit(training).stages
+    if regression.summary.totalIterations >= regression.getMaxIter():
+        log.warning("the junk model has not converged in %d iterations", regression.getMaxIter())
     # A fresh model holds on to its training run and session, which Spark 4.1 cannot always send
     # to executors. A stored one is only its coefficients.
     path = work_folder(labels.sparkSession, "junk_model")

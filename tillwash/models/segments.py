@@ -1,5 +1,7 @@
 """Customer segments by recency, frequency and spend."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,6 +11,8 @@ from tillwash.functions.numbers import is_positive, line_amount, total
 from tillwash.functions.times import utc_day
 from tillwash.operators.sales import dated_customer_lines, with_recency
 
+log = logging.getLogger(__name__)
+
 TRAITS = ("recency_days", "active_days", "revenue")
 
 
@@ -47,6 +51,8 @@ def segment_customers(customers: DataFrame, segments: int = 5, seed: int = 0) ->
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
     # Where most customers are alike, a step of the start-up may find only one new centre.
     model = KMeans(k=segments, initSteps=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
+    if model.summary.numIter >= model.getMaxIter():
+        log.warning("the segments have not converged in %d iterations", model.getMaxIter())
 
     spend = [centre[TRAITS.index("revenue")] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(spend)), key=spend.__getitem__)

@@ -52,7 +52,7 @@ def fit_junk_model(labels: DataFrame, penalty: float = 0.001) -> PipelineModel:
         HashingTF(inputCol="terms", outputCol="hashed", numFeatures=2**15, binary=True),
         Normalizer(inputCol="hashed", outputCol="features"),
         LogisticRegression(
-            weightCol="weight", regParam=penalty, standardization=False, maxIter=100, tol=1e-4
+            weightCol="weight", regParam=penalty, standardization=False, maxIter=100, tol=0.01
         ),
     ]
     training = examples.withColumns({"label": F.col("is_junk").cast("double"), "weight": weight})

@@ -51,6 +51,13 @@ def test_wording_that_changes_the_meaning_is_refused(spark):
     assert [row["licenses"] for row in scan(spark, texts)] == [[]] * len(texts)
 
 
+def test_a_negation_reaches_no_further_than_its_clause(spark):
+    stated = ["Creo que no. Eso es.\n", "No warranty, ", "Do not copy! ", "yes | no\n \n"]
+    denied = ["It was never under the ", "This is NOT\n * under the\n * "]
+    rows = scan(spark, [f"{before}MIT License" for before in stated + denied])
+    assert [row["licenses"] for row in rows] == [["MIT"]] * len(stated) + [[]] * len(denied)
+
+
 def test_several_notices_and_the_strictest_usage(spark):
     text = "MIT Licence or Apache License 2.0. Images: cc-by-nc 4.0. MIT License."
     (row,) = scan(spark, [text])

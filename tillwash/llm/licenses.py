@@ -40,7 +40,11 @@ _BALLAST = hashlib.sha512().hexdigest().encode()
 
 _WORD = re.compile(r"[0-9]+(?:\.[0-9]+)+|[^\W_]+")
 _VERSION_WORDS = ("version", "v")
+
+# A negation denies a notice that starts within so many words, unless its clause ends first.
 _NEGATIONS = frozenset(["no", "not", "never"])
+_NEGATION_REACH = 4
+_CLAUSE_END = re.compile(r"[.,;!?|]|\n\s*\n")
 
 
 def _spelling(word: str) -> str:
@@ -94,6 +98,15 @@ def _changes_meaning(words: list[str], places: list[int]) -> bool:
     )
 
 
+def _is_denied(text: str, tokens: list[re.Match], first: int) -> bool:
+    """Whether a negation comes shortly before the token at ``first``, in the same clause."""
+    return any(
+        token[0].lower() in _NEGATIONS
+        and not _CLAUSE_END.search(text, token.end(), tokens[first].start())
+        for token in tokens[max(first - _NEGATION_REACH, 0) : first]
+    )
+
+
 def _confirm(wanted: list[str], words: list[str], min_similarity: float) -> Iterator[dict]:
     """Every place where ``words`` say what the template does, with the exact differences."""
     matcher = SequenceMatcher(None, wanted, words, autojunk=False)
@@ -109,9 +122,8 @@ def _confirm(wanted: list[str], words: list[str], min_similarity: float) -> Iter
         origin = at - at_wanted
         near = range(max(origin - allowed, low), min(origin + len(wanted) + allowed, high))
         first, stop, missing, added = _align(wanted, words, near)
-        is_denied = _NEGATIONS.intersection(words[max(first - 4, 0) : first])
         is_other = _changes_meaning(wanted, missing) or _changes_meaning(words, added)
-        if len(missing) + len(added) > allowed or is_other or is_denied:
+        if len(missing) + len(added) > allowed or is_other:
             first, stop = at, at + size
         else:
             yield {
@@ -163,6 +175,8 @@ class _Scanner:
         for number in np.argsort(-shares, kind="stable")[: np.sum(shares >= _WINNING_SHARE)]:
             template, wanted = self.templates[number], self.wordings[number]
             for found in _confirm(wanted, words, self.min_similarity):
+                if _is_denied(text, tokens, found["words"][0]):
+                    continue
                 yield found | {
                     "license": template.license,
                     "usage": template.usage,
@@ -195,8 +209,8 @@ def scan_licenses(
     A finding has its license and usage, its span in code points (end exclusive), the bytes that
     the template saved, and the template's words that are ``missing`` and those ``added``. These
     differences may lower ``similarity`` to ``min_similarity``, so short notices must be exact. A
-    notice right after a negation is none. Of overlapping findings the one with the most agreeing
-    words stays, then the earlier, then the least license.
+    notice right after a negation in its own clause is none. Of overlapping findings the one with
+    the most agreeing words stays, then the earlier, then the least license.
 
     ``licenses`` lists the distinct licenses in order, and ``usage`` is the strictest of theirs.
     A text without a notice, a null or empty one too, has empty lists and the usage ``none``.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, frame
 from tillwash.llm import queries
-from tillwash.llm.top_k import quantize, segment_statistics, top_k
+from tillwash.llm.top_k import SEGMENT_WIDTHS, quantize, segment_statistics, top_k
 
 VECTORS = "vec_id long, vector array<long>"
 
@@ -34,6 +34,22 @@ def test_bounds_never_fall_short_and_tighten_with_finer_segments():
     assert fine.mean() < 0.5 * coarse.mean()
 
 
+@pytest.mark.parametrize("width", [*SEGMENT_WIDTHS, 1, 2.5])
+@pytest.mark.parametrize("dimension", [1, 7, 8, 65])
+def test_bounds_hold_for_uneven_segments_and_huge_components(width, dimension):
+    vectors = np.random.default_rng(dimension).integers(-(2**62), 2**62, (40, dimension))
+    vectors[:10] = vectors[:10, :1] + np.arange(dimension)
+    level, exact = segment_statistics(vectors, width), vectors.astype(object)
+    assert (level @ level.T >= exact @ exact.T).all()
+
+
+def test_the_finest_bound_prunes_noise():
+    vectors = np.random.default_rng(2).normal(0, 8, (2_000, 64)).astype(int)
+    level = segment_statistics(vectors, SEGMENT_WIDTHS[-1])
+    twentieth_best = np.sort(vectors[:50] @ vectors.T)[:, [-20]]
+    assert (level[:50] @ level.T >= twentieth_best).mean() < 0.1
+
+
 @pytest.mark.parametrize("spread", [1, 40], ids=["many ties", "few ties"])
 def test_search_over_several_blocks_with_a_hot_vector(spark, unfriendly, spread):
     chance = random.Random(spread)

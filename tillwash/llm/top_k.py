@@ -1,7 +1,7 @@
 """Exact top-k search by inner product, pruned with segment statistics from coarse to fine.
 
-Cut two vectors into segments of width ``w``. Their squared distance is at least ``w`` times the sum
-of the squared differences of the segments' means and standard deviations (Hwang, Han and Ahn,
+Cut two vectors into the same segments. Their squared distance is at least the sum, weighted by
+width, of the squared differences of the segments' means and deviations (Hwang, Han and Ahn,
 2012). The statistics keep a vector's norm, so this lower bound on the distance is an upper bound on
 the inner product: that of the statistics. Only pairs whose bound beats the query's k-th best score
 at every width are scored, in integer arithmetic.
@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from tillwash.functions.rows import column
 from tillwash.session import checkpoint_and_measure
 
-SEGMENT_WIDTHS = (32, 8, 2)
+# Mean widths, from coarse to fine. The last cuts eight components into seven segments, which is
+# tight enough to prune even vectors whose neighbouring components have nothing in common.
+SEGMENT_WIDTHS = (32, 8, 2, 8 / 7)
 
 # A tile's bounds take 8 MB, and so do the vectors gathered for one round of exact scores.
 _QUERY_TILE, _CANDIDATE_TILE, _GATHERED_VALUES = 256, 4096, 2**19
@@ -41,12 +43,19 @@ def quantize(vector: Column, scale: float) -> Column:
     return F.when(is_finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def segment_statistics(vectors: np.ndarray, width: int) -> np.ndarray:
-    """Rows whose inner products are upper bounds of those of ``vectors``."""
-    values = np.pad(vectors.astype(float), [(0, 0), (0, -vectors.shape[1] % width)])
-    segments = values.reshape(len(values), -1, width)
-    slack = np.linalg.norm(values, axis=1, keepdims=True) * math.sqrt(_ROUNDING_SLACK / width)
-    return np.hstack([segments.mean(axis=2), segments.std(axis=2), slack]) * math.sqrt(width)
+def segment_statistics(vectors: np.ndarray, width: float) -> np.ndarray:
+    """Rows whose inner products are upper bounds of those of ``vectors``.
+
+    Segments start at the multiples of ``width``, rounded down. One of a single component has no
+    deviation to keep.
+    """
+    values, dimension = vectors.astype(float), vectors.shape[1]
+    starts = np.flatnonzero(np.diff(np.ceil(np.arange(dimension + 1) / width)))
+    sizes = np.diff(starts, append=dimension)
+    means = np.add.reduceat(values, starts, axis=1) / sizes
+    squares = np.add.reduceat((values - np.repeat(means, sizes, axis=1)) ** 2, starts, axis=1)
+    slack = np.linalg.norm(values, axis=1, keepdims=True) * math.sqrt(_ROUNDING_SLACK)
+    return np.hstack([means * np.sqrt(sizes), np.sqrt(squares[:, sizes > 1]), slack])
 
 
 @dataclass(frozen=True)
@@ -58,7 +67,7 @@ class _Block:
     levels: list[np.ndarray]
 
     @classmethod
-    def of(cls, rows: pa.Table, dimension: int, widths: Sequence[int]) -> "_Block":
+    def of(cls, rows: pa.Table, dimension: int, widths: Sequence[float]) -> "_Block":
         rows = rows.sort_by("id")
         vectors = np.zeros((len(rows), dimension), np.int64)
         filled = np.arange(dimension) < pc.list_value_length(rows["vector"]).to_numpy()[:, None]
@@ -149,7 +158,7 @@ def top_k(
     k: int,
     id_column="vec_id",
     vector_column="vector",
-    widths: Sequence[int] = SEGMENT_WIDTHS,
+    widths: Sequence[float] = SEGMENT_WIDTHS,
     query_block: int = 2_048,
     candidate_block: int = 16_384,
 ) -> DataFrame:

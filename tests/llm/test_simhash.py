@@ -9,8 +9,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import TEXTS, odd_texts, read_table
-from tests.support import assert_rows, frame
+from tests.llm.corpus import TEXTS, odd_texts, prose, read_table
+from tests.support import assert_rows, frame, plan_of
 from tillwash.llm import queries
 from tillwash.llm.bit_planes import close_pairs
 from tillwash.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
@@ -89,6 +89,14 @@ def test_odd_rows_and_clashing_columns(spark, unfriendly):
     assert_rows(drop_near_duplicates(docs), [(*row, *["own"] * 6) for row in kept])
 
 
+def test_repeated_rows_are_thinned_before_the_shuffle(spark, unfriendly):
+    rows = [(None, prose(30, 1)), (2, prose(30, 2)), (3, prose(30, 3))]
+    docs = frame(spark, rows[:2] * 500 + rows, TEXTS).withColumn("copy", F.lit("own"))
+    kept = drop_near_duplicates(docs)
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan_of(kept))
+    assert_rows(kept, [(*row, "own") for row in rows])
+
+
 def test_no_rows(spark):
     assert near_duplicate_groups(frame(spark, [], TEXTS)).collect() == []
     assert drop_near_duplicates(frame(spark, [], TEXTS)).collect() == []

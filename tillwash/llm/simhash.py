@@ -147,17 +147,17 @@ def drop_near_duplicates(
     """Keep exactly one row, with all its columns, of each of the ``near_duplicate_groups``.
 
     It is the row with the least id; null ids come last. Of rows that share that id one text is
-    chosen by its hash, and of rows equal in both any one.
+    chosen by its hash, and of rows equal in both any one. Such repeats are thinned out before the
+    texts are shuffled, so that they cannot crowd one task.
     """
     doc_id, text = column(id_column), column(text_column)
     row_key = F.concat_ws(":", doc_id, F.xxhash64(text))
     rank = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), row_key.alias("key"))
     prints = docs.select(rank.alias("rank"), fingerprint(text, shingle_words).alias("node"))
     nodes = checkpoint(prints.groupBy("node").agg(F.min("rank").alias("rank")))
-    name = unused_name("row_key", docs.columns)
+    name, copy = unused_name("row_key", docs.columns), unused_name("copy", docs.columns)
     leaders = link_fingerprints(nodes, radius).groupBy("component").agg(F.min("rank").alias("rank"))
-    kept = docs.withColumn(name, row_key).join(
-        leaders.select(F.col("rank.key").alias(name)), name, "left_semi"
-    )
-    copy = F.row_number().over(Window.partitionBy(name).orderBy(name))
-    return kept.withColumn(name, copy).where(F.col(name) == 1).drop(name)
+    number = F.row_number().over(Window.partitionBy(name).orderBy(name))
+    distinct = docs.withColumn(name, row_key).withColumn(copy, number).where(F.col(copy) == 1)
+    # Spark would move a semi join below the window. Leaders are unique, so an inner one does.
+    return distinct.join(leaders.select(F.col("rank.key").alias(name)), name).drop(name, copy)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwash.functions.rows import column, unused_name
-from tillwash.llm.batches import SPACE, map_texts, run_sums, spaced_words
+from tillwash.llm.batches import SPACE, map_texts, parts_of, run_sums, spaced_words
 from tillwash.llm.suffix_automata import EDGE, PADDING, count_phrases, suffix_automaton
 
 UNDETERMINED = "und"
@@ -31,6 +31,10 @@ MIN_PHRASE_BYTES = 2.0
 # Prose in one language scores about a half. Below this, the winner is no better than a guess.
 MIN_SCORE = 0.05
 
+# So much text is parsed for each build of a transition table. It is brought into shape in smaller
+# portions, because that takes some ten copies of it.
+_PARSED_BYTES, _SHAPED_BYTES = 2**24, 2**19
+
 _PREDICTION_TYPE = "lang_pred string, score double, phrase_bytes double"
 
 # Within ASCII, everything but a letter separates words.
@@ -51,20 +55,21 @@ def _learn_language(excerpts: pa.Table) -> pa.Table:
     return pa.table({"lang": excerpts["lang"][:1], "size": [len(known_text)], "edges": [edges]})
 
 
-def _windows(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A matrix with one padded window per column, and each text's number of windows."""
+def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A matrix with one padded window per column, and each text's numbers of windows and bytes."""
+    data, offsets = _letters(texts)
+    lengths = np.diff(offsets)
     counts = -(-lengths // WINDOW_BYTES)
     filled = np.full(counts.sum(), WINDOW_BYTES)
     filled[np.cumsum(counts)[counts > 0] - 1] = (lengths[counts > 0] - 1) % WINDOW_BYTES + 1
     windows = np.full((len(filled), WINDOW_BYTES), PADDING, np.uint8)
     windows[np.arange(WINDOW_BYTES) < filled[:, None]] = data
-    return np.ascontiguousarray(windows.T), counts
+    return np.ascontiguousarray(windows.T), counts, lengths
 
 
 def _predict(automata: list[tuple[str, int, bytes]], texts: pa.Array) -> pa.Array:
-    data, offsets = _letters(texts)
-    lengths = np.diff(offsets)
-    windows, counts = _windows(data, lengths)
+    portions = map(_windows, parts_of(texts, _SHAPED_BYTES))
+    windows, counts, lengths = map(np.hstack, zip(*portions))
     names, sizes, edge_lists = zip(*automata)
     # One language's table is in memory at a time.
     per_window = (count_phrases(np.frombuffer(edges, EDGE), windows) for edges in edge_lists)
@@ -136,8 +141,9 @@ class LanguageModel:
             unknown = {"lang_pred": UNDETERMINED, "score": 0.0, "phrase_bytes": 0.0}
             return docs.withColumns({name: F.lit(value) for name, value in unknown.items()})
         shared = docs.sparkSession.sparkContext.broadcast(self.automata)
+        text = column(text_column)
         prediction = map_texts(
-            column(text_column), lambda: partial(_predict, shared.value), _PREDICTION_TYPE, 2**24
+            text, lambda: partial(_predict, shared.value), _PREDICTION_TYPE, _PARSED_BYTES
         )
         name = unused_name("prediction", docs.columns)
         fields = {field: F.col(name)[field] for field in ("lang_pred", "score", "phrase_bytes")}

@@ -42,6 +42,8 @@ def map_texts(
         convert = prepare()
         for texts in batches:
             yield pa.concat_arrays([convert(part) for part in parts_of(texts, part_bytes)])
+            # Workers outlive their tasks, and Arrow would keep what it has freed for itself.
+            pa.default_memory_pool().release_unused()
 
     return convert_texts.asNondeterministic()(text)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import SYLLABLES, TEXTS, odd_texts, prose, read_table
 from tests.support import assert_rows, frame, plan_of
 from tillwash.llm import queries
-from tillwash.llm.language import LanguageModel, is_recognized
+from tillwash.llm.language import MIN_SCORE, LanguageModel, is_recognized
 from tillwash.llm.suffix_automata import PADDING, count_phrases, suffix_automaton
 
 LABELLED = "text string, lang string"
@@ -72,6 +72,7 @@ def test_odd_texts_and_clashing_columns(spark, model):
         has_letter = any(map(str.isalpha, row["text"] or ""))
         assert (row["lang_pred"] != "und") == has_letter
         assert 0 <= row["score"] <= has_letter
+        assert 0 <= row["window_score"] <= has_letter
         assert row["prediction"] == "own"
 
 
@@ -82,6 +83,18 @@ def test_other_scripts_and_random_letters_are_not_recognized(spark, model):
     assert plan_of(kept).count("ArrowEvalPython") == 1
 
 
+def test_a_text_in_two_learned_languages_is_recognized_at_any_share(spark):
+    # Words written backwards make a second language with the same letters.
+    forwards = [prose(80, seed) for seed in range(20)]
+    examples = [(text, "aa") for text in forwards] + [(text[::-1], "zz") for text in forwards]
+    texts = [f"{prose(n, 50)} {prose(400 - n, 51)[::-1]}" for n in range(0, 401, 10)]
+    model = LanguageModel.fit(frame(spark, examples, LABELLED))
+    rows = model.predict(frame(spark, enumerate(texts), TEXTS)).where(is_recognized()).collect()
+    assert len(rows) == len(texts)
+    assert min(row["score"] for row in rows) < MIN_SCORE
+    assert (rows[0]["lang_pred"], rows[-1]["lang_pred"]) == ("zz", "aa")
+
+
 def test_a_tie_goes_to_the_least_name_but_is_not_recognized(spark):
     twins = frame(spark, [("same words", "zz"), ("same words", "yy")], LABELLED)
     predicted = LanguageModel.fit(twins).predict(twins)
@@ -92,7 +105,7 @@ def test_a_tie_goes_to_the_least_name_but_is_not_recognized(spark):
 def test_nothing_to_learn_and_nothing_to_predict(spark, model):
     nothing = frame(spark, [], LABELLED)
     predicted = LanguageModel.fit(nothing).predict(frame(spark, [(1, "words")], TEXTS))
-    assert_rows(predicted, [(1, "words", "und", 0.0, 0.0)])
+    assert_rows(predicted, [(1, "words", "und", 0.0, 0.0, 0.0)])
     assert model.predict(nothing).collect() == []
 
 

@@ -28,14 +28,15 @@ WINDOW_BYTES = 256
 # phrases of one or two.
 MIN_PHRASE_BYTES = 2.0
 
-# Prose in one language scores about a half. Below this, the winner is no better than a guess.
+# A window of prose scores about a half. Below this, its winner is no better than a guess.
 MIN_SCORE = 0.05
 
 # So much text is parsed for each build of a transition table. It is brought into shape in smaller
 # portions, because that takes some ten copies of it.
 _PARSED_BYTES, _SHAPED_BYTES = 2**24, 2**19
 
-_PREDICTION_TYPE = "lang_pred string, score double, phrase_bytes double"
+_PREDICTION_TYPE = "lang_pred string, score double, window_score double, phrase_bytes double"
+_NO_PREDICTION = {"lang_pred": UNDETERMINED, "score": 0.0, "window_score": 0.0, "phrase_bytes": 0.0}
 
 # Within ASCII, everything but a letter separates words.
 _LETTERS_ONLY = bytes(
@@ -67,23 +68,35 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.ascontiguousarray(windows.T), counts, lengths
 
 
+def _two_least(*rows: np.ndarray) -> np.ndarray:
+    """Per column, the least value and the one after it."""
+    return np.sort(np.vstack(rows), axis=0)[:2]
+
+
 def _predict(automata: list[tuple[str, int, bytes]], texts: pa.Array) -> pa.Array:
     portions = map(_windows, parts_of(texts, _SHAPED_BYTES))
     windows, counts, lengths = map(np.hstack, zip(*portions))
     names, sizes, edge_lists = zip(*automata)
-    # One language's table is in memory at a time.
-    per_window = (count_phrases(np.frombuffer(edges, EDGE), windows) for edges in edge_lists)
-    phrases = np.array([run_sums(found, counts) for found in per_window])
     pointer_bits = np.log2(np.array(sizes) + 256.0)
+    phrases = np.empty((len(names), len(texts)), np.int64)
+    # A language that matches nothing is the rival of last resort.
+    window_bits = np.count_nonzero(windows != PADDING, axis=0) * pointer_bits.max()
+    # One language's table is in memory at a time.
+    for number, edges in enumerate(edge_lists):
+        found = count_phrases(np.frombuffer(edges, EDGE), windows)
+        phrases[number] = run_sums(found, counts)
+        window_bits = _two_least(window_bits, found * pointer_bits[number])
     bits = phrases * pointer_bits[:, None]
     winner = bits.argmin(axis=0)
-    # A language that matches nothing is the rival of last resort.
-    best, rival = np.sort(np.vstack([bits, lengths * pointer_bits.max()]), axis=0)[:2]
+    best, rival = _two_least(bits, lengths * pointer_bits.max())
+    owners = np.repeat(np.arange(len(texts)), counts)
+    local_best, local_rival = (np.bincount(owners, row, len(texts)) for row in window_bits)
     has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
     winning_phrases = np.maximum(phrases[winner, np.arange(len(texts))], 1)
     fields = {
         "lang_pred": np.where(has_letter, np.array(names, object)[winner], UNDETERMINED),
         "score": has_letter * (1 - best / np.maximum(rival, 1)),
+        "window_score": has_letter * (1 - local_best / np.maximum(local_rival, 1)),
         "phrase_bytes": has_letter * lengths / winning_phrases,
     }
     return pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], [*fields])
@@ -130,29 +143,32 @@ class LanguageModel:
         return cls([(name, size, bytes(edges)) for name, size, edges in automata])
 
     def predict(self, docs: DataFrame, text_column="text") -> DataFrame:
-        """Add ``lang_pred``, ``score`` and ``phrase_bytes`` to every row, from its whole text.
+        """Add ``lang_pred`` and three figures to every row, from its whole text.
+
+        ``score``, from 0 to 1, is the share of bits that the winner saves over the runner-up.
+        ``window_score`` is that share when every window has its own winner and runner-up, so it
+        stays high for a text that changes language. ``phrase_bytes`` is the mean length of the
+        winner's phrases.
 
-        ``score``, from 0 to 1, is the share of bits that the winner saves over the runner-up, and
-        ``phrase_bytes`` is the mean length of the winner's phrases. A tie goes to the least name.
-        A text that is null or has no letter is ``und`` with both figures 0, and so is every text if
-        no language was learned. Columns of these three names are replaced. Nothing is shuffled.
+        A tie goes to the least name. A text that is null or has no letter is ``und`` with all
+        figures 0, and so is every text if no language was learned. Columns of these four names are
+        replaced. Nothing is shuffled.
         """
         if not self.automata:
-            unknown = {"lang_pred": UNDETERMINED, "score": 0.0, "phrase_bytes": 0.0}
-            return docs.withColumns({name: F.lit(value) for name, value in unknown.items()})
+            return docs.withColumns({name: F.lit(value) for name, value in _NO_PREDICTION.items()})
         shared = docs.sparkSession.sparkContext.broadcast(self.automata)
         text = column(text_column)
         prediction = map_texts(
             text, lambda: partial(_predict, shared.value), _PREDICTION_TYPE, _PARSED_BYTES
         )
         name = unused_name("prediction", docs.columns)
-        fields = {field: F.col(name)[field] for field in ("lang_pred", "score", "phrase_bytes")}
+        fields = {field: F.col(name)[field] for field in _NO_PREDICTION}
         return docs.withColumn(name, prediction).withColumns(fields).drop(name)
 
 
 def is_recognized(
     min_phrase_bytes: float = MIN_PHRASE_BYTES, min_score: float = MIN_SCORE
 ) -> Column:
-    """Whether a predicted row reads like its language, and more so than like any other."""
-    is_clear = (F.col("phrase_bytes") >= min_phrase_bytes) & (F.col("score") >= min_score)
+    """Whether a predicted row reads like a learned language, or like several of them in turn."""
+    is_clear = (F.col("phrase_bytes") >= min_phrase_bytes) & (F.col("window_score") >= min_score)
     return (F.col("lang_pred") != UNDETERMINED) & is_clear

@@ -28,10 +28,10 @@ from tillwash.session import build_session, store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no letter, or that no labelled language fits better than the rest.
+    """Drop documents that have no letter, or whose passages are in no clear labelled language.
 
-    The languages are learned from the documents that have a ``lang``; without any, all go. A null
-    ``lang`` is filled with the prediction.
+    A document that changes between such languages stays. They are learned from the documents that
+    have a ``lang``; without any, all go. A null ``lang`` is filled with the prediction.
     """
     wrapped = docs.select(F.struct("*").alias("doc"), "text")
     kept = LanguageModel.fit(docs).predict(wrapped).where(is_recognized())

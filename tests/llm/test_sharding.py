@@ -5,6 +5,7 @@ import zlib
 from bisect import bisect_right
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import TEXTS, odd_texts, prose, read_table
@@ -61,6 +62,16 @@ def test_a_huge_group_of_copies_is_cut_and_small_ones_are_not(spark, unfriendly)
     assert rows_of(assign_shards(docs.repartition(7), 6)) == rows_of(sharded)
 
 
+@pytest.mark.parametrize("repeated", [(7, "one row, again and again " * 4), (None, None)])
+def test_a_huge_group_of_rows_equal_in_id_and_text_is_cut(spark, unfriendly, repeated):
+    rows = [(n, prose(2, n)) for n in range(2_000)] + [repeated] * 2_000
+    docs = frame(spark, [(*row, place) for place, row in enumerate(rows)], f"{TEXTS}, key long")
+    sharded = assign_shards(docs, 12).collect()
+    check_shards(sharded, 12)
+    assert [row[:2] for row in sorted(sharded, key=lambda row: row["key"])] == rows
+    assert len({row["shard"] for row in sharded if row[:2] == repeated}) > 2
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [*enumerate(odd_texts()), (None, "no id"), (None, "no id"), (3, "a")]
     docs = frame(spark, rows, TEXTS).withColumns(

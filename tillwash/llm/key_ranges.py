@@ -51,12 +51,13 @@ def range_number(key: Column, splitters: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class KeyRange:
-    """Consecutive keys, measured over all rows."""
+    """Consecutive keys with their number of rows, their bytes and those of the largest row."""
 
     first: str
     last: str
     rows: int
     size: int
+    largest: int
 
 
 def splitters_of(ranges: Sequence[KeyRange]) -> list[str]:
@@ -64,12 +65,21 @@ def splitters_of(ranges: Sequence[KeyRange]) -> list[str]:
     return [found.first for found in ranges[1:]]
 
 
+def is_within(key: Column, ranges: Sequence[KeyRange]) -> Column:
+    """Whether a key lies in one of the ascending ``ranges``."""
+    edges = [edge for found in ranges for edge in (found.first, found.last + _BEYOND)]
+    return range_number(key, edges) % 2 == 1
+
+
+def range_target(total_bytes: int, min_ranges: int, range_bytes: int) -> float:
+    """``range_bytes``, or the nearest size that makes ``min_ranges`` to ``MAX_RANGES`` ranges."""
+    return total_bytes / min(max(min_ranges, math.ceil(total_bytes / range_bytes)), MAX_RANGES)
+
+
 def _sample(keys: DataFrame, within: Sequence[KeyRange], step: float, seed: int) -> Counter:
     """Keys drawn about once per ``step`` bytes, each with the bytes that it stands for."""
-    edges = [edge for found in within for edge in (found.first, found.last + _BEYOND)]
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 11) / 2.0**53
-    is_within = range_number(F.col("key"), edges) % 2 == 1
-    drawn = keys.where(draw * step < F.col("size")).where(is_within)
+    drawn = keys.where(draw * step < F.col("size")).where(is_within(F.col("key"), within))
     return Counter(dict(drawn.groupBy("key").agg(F.sum(F.greatest("size", F.lit(step)))).collect()))
 
 
@@ -88,7 +98,7 @@ def _quantile_splitters(weights: Counter, target: float) -> Iterator[str]:
 
 def _measure(keys: DataFrame, splitters: Sequence[str]) -> list[KeyRange]:
     """The ranges that have rows, in ascending order."""
-    figures = F.min("key"), F.max("key"), F.count("*"), F.sum("size")
+    figures = F.min("key"), F.max("key"), F.count("*"), F.sum("size"), F.max("size")
     measured = keys.groupBy(range_number(F.col("key"), splitters)).agg(*figures).collect()
     return [KeyRange(*values) for _, *values in sorted(measured)]
 
@@ -98,10 +108,9 @@ def balanced_ranges(
 ) -> list[KeyRange]:
     """Ranges that cover rows of ``key`` and positive ``size``; none if there are no rows.
 
-    They aim at ``range_bytes`` each, or at what makes their number lie between ``min_ranges`` and
-    ``MAX_RANGES``. Splitters are quantiles of a size-weighted sample. The ranges are then measured
-    exactly, and those of more than twice the aim are sampled and cut again, until each is light
-    enough or holds a single key.
+    They aim at the ``range_target``. Splitters are quantiles of a size-weighted sample. The ranges
+    are then measured exactly, and those of more than twice the aim are sampled and cut again, until
+    each is light enough or holds a single key.
 
     Keys that share their first ``group_digits`` form a group. A group is cut only when it has been
     measured to be overfull by itself and heavier than the largest row.
@@ -116,9 +125,8 @@ def balanced_ranges(
     )
     if not whole["rows"]:
         return []
-    ranges = [KeyRange(whole["first"], whole["last"], whole["rows"], whole["size"])]
-    wanted = min(max(min_ranges, math.ceil(whole["size"] / range_bytes)), MAX_RANGES)
-    target = whole["size"] / wanted
+    ranges = [KeyRange(**whole)]
+    target = range_target(whole["size"], min_ranges, range_bytes)
 
     def is_one_group(found: KeyRange) -> bool:
         return found.first[:group_digits] == found.last[:group_digits]

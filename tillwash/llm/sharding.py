@@ -1,7 +1,8 @@
 """Deal documents into shards of near-equal bytes by range partitioning with sampled splitters.
 
 The key is the hash of the text and then the id. That mixes sources and languages within every
-shard, keeps equal texts next to each other, and lets a huge group of copies be cut by id.
+shard, keeps equal texts next to each other, and lets a huge group of copies be cut by id. Where
+ids repeat or are missing too, the copies are numbered so that they can be cut all the same.
 """
 
 import math
@@ -16,10 +17,13 @@ from tillwash.llm.key_ranges import (
     KeyRange,
     balanced_ranges,
     hex_key,
+    is_within,
     literal_array,
     range_number,
+    range_target,
     splitters_of,
 )
+from tillwash.session import checkpoint
 
 # What a record costs beside its text: its id.
 RECORD_OVERHEAD_BYTES = 8
@@ -43,6 +47,15 @@ def _deal(ranges: Sequence[KeyRange], shards: int) -> tuple[list[int], list[int]
     return owners or [0], first_slots or [0]
 
 
+def _number_repeats(keyed: DataFrame, key_name: str, crowded: Sequence[KeyRange]) -> DataFrame:
+    """Lengthen the keys in ``crowded`` by a row number, which is stored so that retries agree."""
+    key = F.col(key_name)
+    is_crowded = is_within(key, crowded)
+    longer = F.concat(key, hex_key(F.monotonically_increasing_id()))
+    numbered = checkpoint(keyed.where(is_crowded).withColumn(key_name, longer))
+    return keyed.where(~is_crowded).union(numbered)
+
+
 def assign_shards(
     docs: DataFrame,
     shards: int,
@@ -55,19 +68,31 @@ def assign_shards(
 
     A shard's bytes differ from the mean by at most ``tolerance`` of it, or by the largest record
     if that is more. Equal texts share a shard unless together they outweigh that margin or twice
-    ``range_bytes``. Rows equal in both id and text count as one record but get a slot each. Null
-    ids sort first, a null text has no bytes, and with too few rows some shards stay empty.
+    ``range_bytes``. Repeated rows get a slot each. Null ids sort first, a null text has no bytes,
+    and with too few rows some shards stay empty.
 
-    The result depends on the rows alone. They are read twice and shuffled once, in ranges of at
-    most about ``range_bytes``, so a shard may be far larger than a task.
+    The rows are read twice and shuffled once, in ranges of at most about ``range_bytes``, so a
+    shard may be far larger than a task. The result depends on the rows alone, unless rows equal in
+    both id and text have to be cut apart. That takes two more reads and follows the input's order.
     """
     text = column(text_column)
+    key_name, range_name = unused_name("key", docs.columns), unused_name("range", docs.columns)
+    min_ranges = math.ceil(2 * shards / tolerance)
+
+    def ranges_of(rows: DataFrame) -> list[KeyRange]:
+        keys = rows.select(F.col(key_name).alias("key"), record_size(text).alias("size"))
+        return balanced_ranges(keys, min_ranges, range_bytes, HEX_DIGITS)
+
     key = F.concat(hex_key(F.xxhash64(text)), hex_key(column(id_column)))
-    keys = docs.select(key.alias("key"), record_size(text).alias("size"))
-    ranges = balanced_ranges(keys, math.ceil(2 * shards / tolerance), range_bytes, HEX_DIGITS)
+    keyed = docs.withColumn(key_name, key)
+    ranges = ranges_of(keyed)
+    target = range_target(sum(found.size for found in ranges), min_ranges, range_bytes)
+    limit = max([2 * target, *(found.largest for found in ranges)])
+    if crowded := [found for found in ranges if found.size > limit]:
+        keyed = _number_repeats(keyed, key_name, crowded)
+        ranges = ranges_of(keyed)
     owners, first_slots = _deal(ranges, shards)
 
-    key_name, range_name = unused_name("key", docs.columns), unused_name("range", docs.columns)
     place = F.col(range_name)
     within_range = F.row_number().over(Window.partitionBy(place).orderBy(key_name)) - 1
     assignment = {
@@ -76,8 +101,7 @@ def assign_shards(
         "slot": F.get(literal_array(first_slots, "long"), place) + within_range,
     }
     return (
-        docs.withColumn(key_name, key)
-        .withColumn(range_name, range_number(F.col(key_name), splitters_of(ranges)))
+        keyed.withColumn(range_name, range_number(F.col(key_name), splitters_of(ranges)))
         .withColumns(assignment)
         .drop(key_name, range_name)
     )

@@ -84,6 +84,17 @@ def test_files_are_sorted_rolled_listed_and_the_same_on_every_run(spark, tmp_pat
     assert set() < set(header_values("WARC-Refers-To", records)) < set(record_ids)
 
 
+@pytest.mark.parametrize("page_id", [None, 7])
+def test_pages_of_one_id_are_spread_over_the_shards(spark, tmp_path, page_id):
+    rows = [(page_id, f"http://a.example/{n}", prose(20, n % 2 * n)) for n in range(600)]
+    write_archive(frame(spark, rows, PAGES), str(tmp_path), ArchiveLayout(min_shards=10))
+    listed = archive_files(spark, str(tmp_path)).collect()
+    assert max(file["pages"] for file in listed) < len(rows) / 4
+    records = gzip.decompress(b"".join(contents(tmp_path).values()))
+    assert len(set(header_values("WARC-Record-ID", records))) == len(rows) + len(listed)
+    assert sorted(header_values("WARC-Target-URI", records)) == sorted(row[1] for row in rows)
+
+
 def test_an_archive_exists_only_once_committed(spark, tmp_path, monkeypatch):
     def outage(*_):
         raise OSError("made-up outage")

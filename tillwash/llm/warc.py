@@ -58,6 +58,9 @@ _PAGE_SCHEMA = pa.schema(
     }
 )
 
+# Rows that agree in these columns are repeats of one page.
+_IDENTITY = ("page_id", "url", "digest")
+
 _BATCH_BYTES = 2**23
 _ROW_OVERHEAD_BYTES = 512
 
@@ -122,13 +125,13 @@ def _write_shards(
 
 
 def _revisits(index: DataFrame, min_bytes: int) -> DataFrame:
-    """``page_id``, ``digest`` and the ``original`` for each page that repeats an earlier one."""
+    """The identity and the ``original`` of each page whose payload repeats an earlier one's."""
     large = index.where(F.col("payload_bytes") >= min_bytes)
     first = F.min(F.when(F.isnotnull("page_id"), F.struct("page_id", "url"))).alias("original")
     payloads = large.groupBy("digest").agg(first, F.count("*").alias("copies"))
     linked = lookup(large, payloads.where(F.col("copies") > 1).drop("copies"), ["digest"])
     is_later = F.isnotnull("original") & ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
-    return linked.where(is_later).select("page_id", "digest", "original")
+    return linked.where(is_later).select(*_IDENTITY, "original")
 
 
 def write_archive(
@@ -144,7 +147,8 @@ def write_archive(
     Of equal payloads of at least ``min_revisit_bytes``, the page with the least id is a response
     and the others revisit it. Null content is an empty payload, and a null or empty URL is read
     back as null. Repeated rows each get a record. A page without an id sorts first and is never
-    revisited. No rows make an archive without files, and other columns are ignored.
+    revisited. Pages that share an id, or have none, are spread over shards by URL and payload. No
+    rows make an archive without files, and other columns are ignored.
 
     Pages are read twice and shuffled once. After a failure, run it again with the same folder.
     Raises ``FileExistsError`` if the folder already holds a finished archive.
@@ -159,12 +163,13 @@ def write_archive(
         F.coalesce(column(content_column).cast("binary"), F.lit(b"")).alias("payload"),
     ).withColumn("digest", F.unhex(F.sha2("payload", 256)))
     index = checkpoint(records.withColumn("payload_bytes", F.length("payload")).drop("payload"))
-    key = hex_key(F.col("page_id")).alias("key")
+    key = F.concat(hex_key(F.col("page_id")), hex_key(F.xxhash64("url", "digest"))).alias("key")
     size = (F.col("payload_bytes").cast("long") + _ROW_OVERHEAD_BYTES).alias("size")
     ranges = balanced_ranges(index.select(key, size), layout.min_shards, layout.shard_bytes)
 
     # The notes on revisits travel with the pages and meet them in the sort: no join moves payloads.
-    same_page = Window.partitionBy("shard", "page_id", "digest")
+    order = ["shard", "key", *_IDENTITY]
+    same_page = Window.partitionBy(*order)
     in_order = (
         records.unionByName(_revisits(index, layout.min_revisit_bytes), allowMissingColumns=True)
         .select("*", key)
@@ -173,7 +178,7 @@ def write_archive(
         .withColumn("original", F.max("original").over(same_page))
         .where(F.isnotnull("payload"))
         .withColumn("copy", F.row_number().over(same_page.orderBy("url")))
-        .sortWithinPartitions("shard", "page_id", "digest", "url")
+        .sortWithinPartitions(*order)
         .select("shard", "page_id", "url", "payload", "original", "copy")
     )
     storage.create_folder(spark, folder)

@@ -58,7 +58,7 @@ def info_record(file_name: str, date: str) -> bytes:
 def page_record(page: Mapping, date: str) -> bytes:
     """The response for a page, or a revisit without the payload if the page has an ``original``.
 
-    ``copy`` numbers the pages that are equal in id and payload, which keeps record ids unique.
+    ``copy`` numbers the pages that are equal in id, URL and payload, which keeps record ids unique.
     """
     payload, original = page["payload"], page["original"]
     digest = _digest(payload)
@@ -68,7 +68,7 @@ def page_record(page: Mapping, date: str) -> bytes:
     ).encode()
     fields = {
         "WARC-Type": REVISIT if original else RESPONSE,
-        "WARC-Record-ID": _record_id(date, page["page_id"], digest, page["copy"]),
+        "WARC-Record-ID": _record_id(date, page["page_id"], page["url"], digest, page["copy"]),
         "WARC-Date": date,
         "WARC-Target-URI": _target(page["url"]),
         "WARC-Payload-Digest": digest,
@@ -79,7 +79,7 @@ def page_record(page: Mapping, date: str) -> bytes:
         return _member(fields, http_head + payload)
     reference = {
         "WARC-Profile": _REVISIT_PROFILE,
-        "WARC-Refers-To": _record_id(date, original["page_id"], digest, 1),
+        "WARC-Refers-To": _record_id(date, original["page_id"], original["url"], digest, 1),
         "WARC-Refers-To-Target-URI": _target(original["url"]),
         "WARC-Refers-To-Date": date,
         "Refers-To-Page-ID": original["page_id"],

@@ -1,5 +1,6 @@
 """Tokenizing, cutting and packing, against the plain tokenizer and brute force."""
 
+import json
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -10,11 +11,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from tests.llm.corpus import TEXTS, odd_texts, read_table
 from tests.support import assert_rows, frame
-from tillwash.llm import queries
+from tillwash.llm import queries, tokens
 from tillwash.llm.batches import parts_of
 from tillwash.llm.packing import (
     assemble_sequences,
@@ -85,6 +86,23 @@ def test_ids_are_those_of_the_tokenizer_on_whole_texts(spark, name):
     assert_rows(tokenized, enumerate(map(as_bytes, expected)))
 
 
+@pytest.mark.parametrize("added", [[], ["the."], [AddedToken("<mask>", lstrip=True)]], ids=str)
+@pytest.mark.parametrize("remembered", [0, 50, 100_000])
+def test_remembering_words_changes_no_id(monkeypatch, added, remembered):
+    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", remembered)
+    plain = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER))
+    plain.add_tokens(added)
+    chance = random.Random(2)
+    bits = [*"    \n\t\x85\u00a0\u2003é中.,;:!?'1a", "the", "'s", "<mask>", "long" * 9]
+    texts = ["".join(chance.choices(bits, k=chance.randint(0, 30))) for _ in range(2_000)]
+    definition = plain.to_str()
+    encoder = tokens._Encoder(definition, tokens._encodes_word_by_word(json.loads(definition)))
+    found = pa.concat_arrays([encoder(part) for part in parts_of(pa.array(texts), 500)])
+    expected = [as_bytes(plain.encode(text, add_special_tokens=False).ids) for text in texts]
+    assert found.to_pylist() == expected
+    assert encoder(pa.array(["", ""], pa.large_string())).to_pylist() == [b"", b""]
+
+
 def test_a_missing_tokenizer_folder_is_named(monkeypatch):
     monkeypatch.delenv("TOKENIZER_DIR")
     with pytest.raises(ValueError, match="TOKENIZER_DIR"):

@@ -6,12 +6,11 @@ them into memory and far cheaper for Spark to move than arrays.
 
 import json
 import os
-from collections.abc import Sequence
-from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,14 +20,19 @@ from tillwash.llm.batches import SPACE, map_texts, utf8_of
 
 ID_BYTES = 4
 
-# Words that a task remembers: about 80 MB. The commonest come first, so the rest matter little.
+# Words that a task remembers: about 20 MB. The commonest come first, so the rest matter little.
 _REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED = 32
 
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 64
 
 _LINE_FEED = 0x0A
 
+# Marks that close a clause. Cut off, they no longer make a known word look new.
+_MARKS = ".,;:!?"
+_IS_MARK = np.array([chr(byte) in _MARKS for byte in range(256)])
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file, by default in the folder that ``TOKENIZER_DIR`` names."""
@@ -39,10 +43,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def _encodes_word_by_word(definition: dict) -> bool:
-    """Whether no token can reach from the end of a word into the white space after it."""
+    """Whether no token can reach from the end of a word into the mark or white space after it."""
     splitter = definition["pre_tokenizer"] or {}
     plain_added_tokens = not any(
-        token["rstrip"] or any(map(str.isspace, token["content"]))
+        token["rstrip"] or any(char.isspace() or char in _MARKS for char in token["content"])
         for token in definition["added_tokens"]
     )
     return (
@@ -54,15 +58,27 @@ def _encodes_word_by_word(definition: dict) -> bool:
     )
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The places of spaces and line feeds that certainly follow something other than white space.
+def _follows_no_space(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the character that ends before each place is certainly not white space.
 
     In UTF-8, white space beyond ASCII is two bytes led by C2, or three led by E1 to E3.
     """
-    places = np.flatnonzero((data[3:] == SPACE) | (data[3:] == _LINE_FEED)) + 3
-    third_last = data[places - 3]
-    is_wide_space = (data[places - 2] == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
-    return places[(data[places - 1] > SPACE) & ~is_wide_space]
+    last, second, third = (data.take(places - back, mode="clip") for back in (1, 2, 3))
+    return (last > SPACE) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """The places of spaces and line feeds that end a word, and of a closing mark before them."""
+    places = np.flatnonzero((data[2:] == SPACE) | (data[2:] == _LINE_FEED)) + 2
+    places = places[_follows_no_space(data, places)]
+    has_mark = _IS_MARK[data[places - 1]] & _IS_ALPHANUMERIC[data[places - 2]]
+    return np.concatenate([places, places[has_mark] - 1])
+
+
+def _between(cuts: np.ndarray, data: np.ndarray, value_type: pa.DataType) -> pa.Array:
+    """The bytes from each cut to the next as a large string or binary array, without a copy."""
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    return pa.Array.from_buffers(value_type, len(cuts) - 1, buffers)
 
 
 class _Encoder:
@@ -75,54 +91,59 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = by_word
-        self.known: dict[str, bytes] = {}
+        self.known_words = pa.array([], pa.large_string())
+        self.known_ids = pa.array([], pa.large_binary())
         # In a byte-level vocabulary, each character of a token stands for one byte.
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def _encode_apart(self, words: Sequence[str]) -> list[bytes]:
-        encodings = self.tokenizer.encode_batch_fast(list(words), add_special_tokens=False)
-        return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
+    def _encode_apart(self, words: pa.Array) -> pa.Array:
+        encode = self.tokenizer.encode_batch_fast
+        found = (encode([word], add_special_tokens=False)[0].ids for word in words.to_pylist())
+        return pa.array([np.array(ids, "<u4").tobytes() for ids in found], pa.large_binary())
+
+    def _encode_joined(self, words: pa.Array) -> pa.Array:
+        """``_encode_apart`` in few calls, for words that start with white space and end without."""
+        data, offsets = utf8_of(words)
+        run_offsets = np.append(offsets[::_WORDS_PER_CALL], offsets[-1])
+        ids, _ = utf8_of(self._encode_apart(_between(run_offsets, data, words.type)))
+        token_offsets = np.append(0, np.cumsum(self.token_bytes[ids.view("<u4")]))
+        cuts = np.searchsorted(token_offsets, offsets)
+        if not np.array_equal(token_offsets.take(cuts, mode="clip"), offsets):
+            return self._encode_apart(words)
+        return _between(cuts * ID_BYTES, ids, pa.large_binary())
 
-    def _encode_joined(self, words: Sequence[str]) -> list[bytes]:
-        """``_encode_apart`` in one call, for words that start with white space and end without."""
-        (ids,) = self._encode_apart(["".join(words)])
-        token_ends = np.cumsum(self.token_bytes[np.frombuffer(ids, "<u4")])
-        word_ends = np.cumsum([len(word.encode()) for word in words])
-        if not len(ids) or token_ends[-1] != word_ends[-1]:
+    def _encode_each(self, words: pa.Array) -> pa.Array:
+        data, offsets = utf8_of(words)
+        if not (self.by_word and len(data)):
             return self._encode_apart(words)
-        cuts = np.searchsorted(token_ends, word_ends, "right") * ID_BYTES
-        return [ids[start:end] for start, end in pairwise([0, *cuts.tolist()])]
-
-    def _encode_each(self, words: list[str]) -> list[bytes]:
-        ids = list(map(self.known.get, words))
-        inner, outer = [], []
-        for place, word in enumerate(words):
-            if ids[place] is None:
-                is_inner = self.by_word and word.startswith((" ", "\n")) and not word[-1].isspace()
-                (inner if is_inner else outer).append(place)
-        for encode, missing in [(self._encode_joined, inner), (self._encode_apart, outer)]:
-            for places in batched(missing, _WORDS_PER_CALL):
-                new_words = [words[place] for place in places]
-                has_room = len(self.known) < _REMEMBERED_WORDS
-                for place, word, found in zip(places, new_words, encode(new_words)):
-                    ids[place] = found
-                    if has_room and len(word) <= _LONGEST_REMEMBERED:
-                        self.known[word] = found
-        return ids
+        starts_with_space = np.isin(data.take(offsets[:-1], mode="clip"), [SPACE, _LINE_FEED])
+        is_inner = starts_with_space & _follows_no_space(data, offsets[1:])
+        inner, outer = np.flatnonzero(is_inner), np.flatnonzero(~is_inner)
+        ids = [self._encode_joined(words.take(inner)), self._encode_apart(words.take(outer))]
+        return pa.concat_arrays(ids).take(np.argsort(np.append(inner, outer), kind="stable"))
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """Each word's ids. Known words are numbered first, so the new ones end the dictionary."""
+        known = len(self.known_words)
+        numbered = pa.concat_arrays([self.known_words, words]).dictionary_encode()
+        distinct = numbered.dictionary
+        ids = pa.concat_arrays([self.known_ids, self._encode_each(distinct[known:])])
+        if known < _REMEMBERED_WORDS:
+            is_short = pc.less_equal(pc.binary_length(distinct), _LONGEST_REMEMBERED)
+            kept = pc.indices_nonzero(is_short)[:_REMEMBERED_WORDS]
+            self.known_words, self.known_ids = distinct.take(kept), ids.take(kept)
+        return ids.take(numbered.indices[known:])
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, offsets = utf8_of(texts)
-        cuts = np.sort(np.concatenate([offsets, _word_ends(data)])) if self.by_word else offsets
-        words = pa.LargeStringArray.from_buffers(
-            len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
-        ).dictionary_encode()
-        distinct_ids = pa.array(self._encode_each(words.dictionary.to_pylist()), pa.large_binary())
-        ids, word_offsets = utf8_of(distinct_ids.take(words.indices))
+        cuts = offsets
+        if self.by_word:
+            cuts = np.sort(np.append(offsets, _word_ends(data)), kind="stable")
+        ids, word_offsets = utf8_of(self._ids_of(_between(cuts, data, texts.type)))
         text_offsets = word_offsets[np.searchsorted(cuts, offsets)]
-        buffers = [None, pa.py_buffer(text_offsets), pa.py_buffer(ids)]
-        return pa.Array.from_buffers(pa.large_binary(), len(texts), buffers).cast(pa.binary())
+        return _between(text_offsets, ids, pa.large_binary()).cast(pa.binary())
 
 
 def tokenize(

@@ -3,8 +3,11 @@
 import math
 import random
 from collections import Counter, defaultdict
+from datetime import datetime
+from itertools import permutations
 
 import numpy as np
+import pytest
 import regex
 from pyspark.sql import functions as F
 
@@ -14,9 +17,11 @@ from tillwash import clean_retail
 from tillwash.models.anomalies import AnomalyModel
 from tillwash.models.format_rules import learn_format_rules
 from tillwash.models.prices import PriceModel
-from tillwash.models.recommendations import first_purchases, recommend
+from tillwash.models.recommendations import _companions, first_purchases, recommend
 from tillwash.models.segments import TRAITS, customer_traits, segment_customers
 from tillwash.models.stock_codes import suggest_stock_codes
+from tillwash.operators import baskets
+from tillwash.operators.lookup import LookupTable
 from tillwash.plans import learning
 from tillwash.plans.sql_parts import LINES, cleaned
 from tillwash.schema import RAW_COLUMNS
@@ -279,6 +284,32 @@ def test_a_companion_of_an_own_purchase_joins_the_popular_products(spark, either
     )
 
 
+@pytest.mark.parametrize("lane_baskets", [baskets.LANE_BASKETS, 3])
+def test_companions_count_every_pair_of_an_invoice(spark, unfriendly, monkeypatch, lane_baskets):
+    monkeypatch.setattr(baskets, "LANE_BASKETS", lane_baskets)
+    chance = random.Random(5)
+    codes = [str(code) for code in range(10_000, 10_260)]
+    invoices = [chance.sample(codes[:40], chance.randint(1, 12)) for _ in range(60)]
+    invoices += [*invoices[:5], codes[:230], codes[10:]]
+    buyers = Counter(code for invoice in invoices for code in invoice)
+    shared = Counter(pair for invoice in invoices for pair in permutations(invoice, 2))
+    ranked = defaultdict(list)
+    for (code, other), count in shared.items():
+        if count >= 2:
+            ranked[code].append((-count / math.sqrt(buyers[code] * buyers[other]), other))
+
+    day = datetime(2024, 3, 1)
+    rows = [(str(buyer), code, day) for buyer, invoice in enumerate(invoices) for code in invoice]
+    companions = _companions(
+        frame(spark, rows, "customerid string, stockcode string, timestamp timestamp"),
+        LookupTable(frame(spark, buyers.items(), "stockcode string, buyers long"), ["stockcode"]),
+    )
+    assert_rows(
+        companions.select("stockcode", F.inline("companions")),
+        [(code, other, -key) for code, found in ranked.items() for key, other in sorted(found)[:3]],
+    )
+
+
 def test_recommendations_keep_up_with_popularity_on_later_purchases(spark, medium_dir):
     with duckdb_over(medium_dir) as connection:
         purchases = connection.sql(

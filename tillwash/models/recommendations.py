@@ -2,8 +2,9 @@
 
 A list interleaves two sources. Most places go to the products with the most buyers, which are the
 likeliest next purchases of anyone. The others go to companions of the customer's own purchases:
-products that people tend to try on the same invoice. Every step is linear in the purchases, so no
-customer is paired with the whole catalogue and no basket with itself.
+products that people tend to try on the same invoice. No customer is paired with the whole
+catalogue. All pairs of an invoice are counted, inside tasks, so that step grows with the square of
+an invoice's size; the others are linear in their input.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwash.functions.repairs import is_known
 from tillwash.functions.rows import fan_out
+from tillwash.operators.baskets import frequent_pairs
 from tillwash.operators.cleanse import clean_retail
 from tillwash.operators.filters import where_computed
 from tillwash.operators.lookup import LookupTable, lookup
@@ -63,13 +65,12 @@ def _popular_offers(purchases: DataFrame, buyers: LookupTable, count: int) -> Da
 def _companions(purchases: DataFrame, buyers: LookupTable) -> DataFrame:
     """Per product, the ``companions`` with the highest cosine of being first bought together.
 
-    The new products of an invoice are put in a random order, and only neighbours form a pair.
+    Any two products that a customer first bought at the same time count as bought together.
     """
-    invoice = Window.partitionBy("customerid", "timestamp").orderBy(F.xxhash64(*_PURCHASE))
-    chained = purchases.withColumn("next", F.lead("stockcode").over(invoice)).dropna()
-    ends = F.col("stockcode"), F.col("next")
-    pairs = chained.select(fan_out({"stockcode": a, "other": b} for a, b in (ends, ends[::-1])))
-    shared = pairs.groupBy(*pairs.columns).count().where(F.col("count") >= _LEAST_SHARED_BUYERS)
+    pairs = frequent_pairs(purchases, ["customerid", "timestamp"], _LEAST_SHARED_BUYERS)
+    ends = F.col("stockcode"), F.col("other")
+    both_ways = fan_out({"stockcode": a, "other": b} for a, b in (ends, ends[::-1]))
+    shared = pairs.select(both_ways, F.col("basket_count").alias("count"))
     with_own = buyers.attach_to(shared).withColumnRenamed("buyers", "own_buyers")
     cosine = F.col("count") / F.sqrt(F.col("buyers").cast("double") * F.col("own_buyers"))
     scored = buyers.attach_to(with_own, on=["other"]).withColumn("cosine", cosine)

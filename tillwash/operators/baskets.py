@@ -99,6 +99,28 @@ def _larger_sets(baskets: DataFrame, items: LookupTable, min_count: int) -> list
             return found
 
 
+def frequent_pairs(contents: DataFrame, basket: list[str], min_count: int) -> DataFrame:
+    """Every ``stockcode`` and ``other`` with a ``basket_count`` of at least ``min_count``, once.
+
+    ``contents`` has one row per basket and stock code; the columns ``basket`` identify a basket.
+    """
+    frequent = _frequent(contents.select("stockcode"), min_count)
+    items = LookupTable(frequent.withColumnRenamed("basket_count", "item_baskets"), ["stockcode"])
+    rare_first = F.sort_array(F.collect_list(F.struct("item_baskets", "stockcode")))
+    baskets = checkpoint(
+        items.attach_to(contents)
+        .where(F.isnotnull("item_baskets"))
+        .groupBy(*basket)
+        .agg(rare_first["stockcode"].alias("tail"))
+        .groupBy("tail")
+        .agg(F.count("*").alias("weight"))
+        .repartition(shuffle_partitions(contents.sparkSession))
+    )
+    tails = _take_one_item(baskets, "stockcode")
+    pairs = _frequent_extensions(tails, ["stockcode"], items, min_count)
+    return pairs.withColumnRenamed("item", "other")
+
+
 def frequent_sets(lines: DataFrame, min_baskets: int = 30, min_support: float = 0.002) -> DataFrame:
     """Every set of known stock codes, of any size, that is in enough baskets.
 

@@ -1,13 +1,14 @@
 """License notices planted in made-up prose, some of them altered on purpose."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import SYLLABLES, TEXTS, odd_texts, prose, read_table
 from tests.support import assert_rows, frame
 from tillwash.llm import queries
-from tillwash.llm.license_templates import TEMPLATES, LicenseTemplate
-from tillwash.llm.licenses import scan_licenses
+from tillwash.llm.license_templates import CUES, TEMPLATES, LicenseTemplate
+from tillwash.llm.licenses import _Scanner, scan_licenses
 
 FULL_MIT = max((one.text for one in TEMPLATES if one.license == "MIT"), key=len)
 
@@ -29,6 +30,16 @@ def test_every_template_is_told_from_all_others_in_any_surroundings(spark):
     ]
 
 
+def test_exact_and_altered_notices_are_confirmed_whatever_they_save(monkeypatch):
+    # The savings and the altered notice are made up for the test.
+    scanner = _Scanner(TEMPLATES, CUES, 0.9, None)
+    monkeypatch.setattr(scanner, "_savings", lambda words: np.full(len(TEMPLATES), -10))
+    cases = [(one.text, one.license) for one in TEMPLATES]
+    cases.append((FULL_MIT.replace("merge, ", "").replace("any person", "anyone"), "MIT"))
+    for text, name in cases:
+        assert name in [found["license"] for found in scanner._in_block(text, 0, len(text))]
+
+
 def test_differences_are_reported_word_by_word(spark):
     altered = FULL_MIT.replace("merge, ", "").replace("any person", "any natural person")
     commented = "😀 " + altered.upper().replace("\n", "\n   * ")

@@ -4,6 +4,8 @@ The surroundings of cue words are the candidate blocks. Each is compressed with
 raw zstandard dictionary: the more of a template a block holds, the more it shrinks. Templates are
 ranked by that reduction, as a share of what their own text gains. The winners are aligned with the
 block's words, and one is accepted only if its differences are few and none changes the meaning.
+Compression is noisy, so a template is also aligned, whatever its share, if the block quotes a run
+of its words as long as every accepted notice must have. The ranking therefore loses no notice.
 """
 
 import hashlib
@@ -107,12 +109,20 @@ def _is_denied(text: str, tokens: list[re.Match], first: int) -> bool:
     )
 
 
+def _tolerance(size: int, min_similarity: float) -> tuple[int, int]:
+    """The differences allowed in ``size`` words, and the length of a run they must leave intact."""
+    allowed = int(size * (1 - min_similarity))
+    return allowed, -(-(size - allowed) // (allowed + 1))
+
+
+def _runs(words: list[str], length: int) -> Iterator[tuple[str, ...]]:
+    return zip(*(words[place:] for place in range(length)))
+
+
 def _confirm(wanted: list[str], words: list[str], min_similarity: float) -> Iterator[dict]:
     """Every place where ``words`` say what the template does, with the exact differences."""
     matcher = SequenceMatcher(None, wanted, words, autojunk=False)
-    allowed = int(len(wanted) * (1 - min_similarity))
-    # With so few differences, some run of this many words must be intact.
-    intact = -(-(len(wanted) - allowed) // (allowed + 1))
+    allowed, intact = _tolerance(len(wanted), min_similarity)
     parts = [(0, len(words))]
     while parts:
         low, high = parts.pop()
@@ -156,6 +166,11 @@ class _Scanner:
         self.own_savings = np.array(
             [self._savings(words)[number] for number, words in enumerate(self.wordings)]
         )
+        self.templates_by_run: dict[tuple[str, ...], set[int]] = {}
+        for number, words in enumerate(self.wordings):
+            for run in _runs(words, _tolerance(len(words), min_similarity)[1]):
+                self.templates_by_run.setdefault(run, set()).add(number)
+        self.run_lengths = set(map(len, self.templates_by_run))
         # No part of a notice is farther from a cue than this, even when it is indented.
         gaps = [len(gap) for one in templates for gap in self.cues.split(one.text)]
         self.reach = 3 * max(gaps) // 2 + 40
@@ -167,12 +182,21 @@ class _Scanner:
         sizes = [len(compressor.compress(block)) for compressor in self.primed]
         return len(self.plain.compress(block)) - np.array(sizes)
 
+    def _quoted(self, words: list[str]) -> list[int]:
+        """The templates of which the words hold a run that is long enough for ``_confirm``."""
+        runs = (run for length in self.run_lengths for run in _runs(words, length))
+        known = self.templates_by_run
+        return [number for run in known.keys() & runs for number in known[run]]
+
     def _in_block(self, text: str, start: int, end: int) -> Iterator[dict]:
         tokens = list(_WORD.finditer(text, start, end))
         words = [_spelling(token[0]) for token in tokens]
         savings = self._savings(words)
         shares = (savings + _BLUR_BYTES) / np.maximum(self.own_savings, 1)
-        for number in np.argsort(-shares, kind="stable")[: np.sum(shares >= _WINNING_SHARE)]:
+        is_candidate = shares >= _WINNING_SHARE
+        is_candidate[self._quoted(words)] = True
+        ranking = np.argsort(-shares, kind="stable")
+        for number in ranking[is_candidate[ranking]]:
             template, wanted = self.templates[number], self.wordings[number]
             for found in _confirm(wanted, words, self.min_similarity):
                 if _is_denied(text, tokens, found["words"][0]):

@@ -40,19 +40,31 @@ def test_damaged_items_of_every_size_are_found_as_by_brute_force(spark, unfriend
     assert_matches_sql(queries.benchmark_leaks(spark, folder), queries.BENCHMARK_LEAKS_SQL, folder)
 
 
+def test_short_items_are_found_anywhere_in_longer_texts(spark, tmp_path):
+    items = [(size, numbered_words(size)) for size in range(1, 6)]
+    texts = {10: "{} ends with other words", 20: "it has {} in the middle", 30: "at the end is {}"}
+    docs = [(base + size, text.format(one)) for base, text in texts.items() for size, one in items]
+    expected = [(doc, size, 1, 1, 1.0) for doc, _ in docs for size in range(1, doc % 10 + 1)]
+    folder = write_corpus(tmp_path, documents=[*docs, (0, "w00 w1 w2 w3 w4")], benchmark=items)
+    leaks = queries.benchmark_leaks(spark, folder)
+    assert_rows(leaks, expected)
+    assert_matches_sql(leaks, queries.BENCHMARK_LEAKS_SQL, folder)
+
+
 def test_odd_rows_and_clashing_columns(spark, either_join):
     item = numbered_words(9)
     items = [(1, item), (1, item), (None, "TWO words"), (2, None), (3, "?")]
     benchmark = frame(spark, items, ITEMS)
     clean = [row for row in enumerate(odd_texts()) if row[0] != 4]
-    clean += [(None, "two words and more"), (30, "shares an id"), (30, "shares an id")]
+    clean += [(None, "two more words"), (30, "shares an id"), (30, "shares an id")]
     leaked = [(4, "Two words"), (30, item), (30, item), (None, item)]
+    leaked.append((None, "two words and more"))
     docs = frame(spark, clean + leaked, TEXTS).withColumns(
         {name: F.lit("own") for name in ("key", "id", "hash", "item_id", "_key_id")}
     )
     assert_rows(
         find_leaks(docs, benchmark),
-        [(4, None, 1, 1, 1.0), (30, 1, 5, 5, 1.0), (None, 1, 5, 5, 1.0)],
+        [(4, None, 1, 1, 1.0), (30, 1, 5, 5, 1.0), (None, 1, 5, 5, 1.0), (None, None, 1, 1, 1.0)],
     )
     assert_rows(drop_leaked(docs, benchmark), [(*row, *["own"] * 5) for row in clean])
 

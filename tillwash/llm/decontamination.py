@@ -6,7 +6,8 @@ Zabeti, 2019), only items are sketched, by their least shingle hashes, and the h
 are screened against the sketches. As in LSH Ensemble (Zhu et al., 2016), items are partitioned by
 size and each partition's sketch length is tuned to its upper bound. Here a sketch is longer than
 the number of shingles that an item may lack, so no contained item is missed. Candidates are then
-verified on the words of their shingles.
+verified on the words of their shingles. Items too short for a shingle have a width of their own,
+at which documents are cut too.
 
 Everything is a DataFrame operation, and document texts are never shuffled.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwash.functions.rows import column
 from tillwash.operators.lookup import LookupTable, lookup
-from tillwash.session import checkpoint
+from tillwash.session import checkpoint, checkpoint_and_measure
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
@@ -42,15 +43,21 @@ def _keyed(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
     )
 
 
-def _shingles(keyed: DataFrame, width: int) -> DataFrame:
-    """``id``, ``key``, ``hash`` and ``shingle`` for every run of words, repeats included."""
+def _shingles(keyed: DataFrame, widths: list[int]) -> DataFrame:
+    """``id``, ``key``, ``hash`` and ``shingle`` for every run of so many words, repeats included.
+
+    A run starts wherever the narrowest fits, and at the first word. It stops at the text's end.
+    """
     words = F.array_remove(F.split(F.lower("text"), _NOT_A_WORD), "")
-    count = F.greatest(F.size("words") - (width - 1), F.least(F.size("words"), F.lit(1)))
-    places = [f"word_{place}" for place in range(width)]
+    count = F.greatest(F.size("words") - (min(widths) - 1), F.least(F.size("words"), F.lit(1)))
+    places = [f"word_{place}" for place in range(max(widths))]
     shifted = [F.slice("words", place + 1, count).alias(name) for place, name in enumerate(places)]
     runs = keyed.select("id", "key", words.alias("words")).select(
         "id", "key", F.inline(F.arrays_zip(*shifted))
     )
+    if len(widths) > 1:
+        cut = {name: F.when(F.col("width") > at, F.col(name)) for at, name in enumerate(places)}
+        runs = runs.withColumn("width", F.explode(F.lit(widths))).withColumns(cut)
     shingle = F.concat_ws(" ", *places).alias("shingle")
     return runs.select("id", "key", F.xxhash64(*places).alias("hash"), shingle)
 
@@ -88,14 +95,16 @@ def _sketches(items: DataFrame, threshold: float) -> DataFrame:
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, threshold: float) -> DataFrame:
     """The verified pairs of keyed documents and keyed items."""
-    items = checkpoint(
-        _shingles(benchmark, width)
+    items, measured = checkpoint_and_measure(
+        _shingles(benchmark, [width])
         .distinct()
         .withColumnsRenamed({"id": "item_id", "key": "item_key"})
-        .withColumn("item_shingles", F.count("*").over(Window.partitionBy("item_key")))
+        .withColumn("item_shingles", F.count("*").over(Window.partitionBy("item_key"))),
+        widths=F.collect_set(F.size(F.split("shingle", " "))),
     )
+    widths = sorted(measured["widths"]) or [width]
     sketches = checkpoint(_sketches(items, threshold))
-    seen = _screen(_shingles(docs, width), sketches, "hash").select("id", "key", "hash").distinct()
+    seen = _screen(_shingles(docs, widths), sketches, "hash").select("id", "key", "hash").distinct()
     candidates = checkpoint(
         seen.join(sketches, "hash")
         .groupBy("id", "key", "item_key", "needed_hits")
@@ -105,7 +114,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, threshold: float)
     )
 
     suspects = _screen(docs, candidates, "key")
-    present = _screen(_shingles(suspects, width), items, "hash").select("key", "shingle").distinct()
+    screened = _screen(_shingles(suspects, widths), items, "hash")
+    present = screened.select("key", "shingle").distinct()
     return (
         candidates.join(items, "item_key")
         .join(present, ["key", "shingle"])
@@ -129,8 +139,8 @@ def find_leaks(
     ``containment``: the exact share of the item's distinct shingles in the whole document, which
     is at least ``threshold``. Words are runs of letters and digits, in lower case.
 
-    A text with too few words is one shingle, so such an item matches only a document of just those
-    words. Null and wordless texts match nothing. Rows equal in id and text count once; rows that
+    An item with too few words is one shingle, and matches every document that has those words in
+    a row. Null and wordless texts match nothing. Rows equal in id and text count once; rows that
     only share an id, or have none, are judged apart. Other columns are ignored.
     """
     sides = _keyed(docs, id_column, text_column), _keyed(benchmark, "item_id", "text")

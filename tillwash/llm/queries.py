@@ -132,11 +132,16 @@ WITH words AS (
     SELECT is_item, id, unnest(words) AS word, unnest(range(len(words))) AS place,
         len(words) AS word_count
     FROM words
-), shingles AS (
-    SELECT DISTINCT is_item, id, concat_ws(' ', word, lead(word) OVER own, lead(word, 2) OVER own,
-        lead(word, 3) OVER own, lead(word, 4) OVER own) AS shingle
+), runs AS (
+    SELECT is_item, id, place, word_count, [word, lead(word) OVER own, lead(word, 2) OVER own,
+        lead(word, 3) OVER own, lead(word, 4) OVER own] AS run
     FROM placed WINDOW own AS (PARTITION BY is_item, id ORDER BY place)
-    QUALIFY place = 0 OR place + 5 <= word_count
+), widths AS (
+    SELECT DISTINCT least(word_count, 5) AS width FROM placed WHERE is_item
+), shingles AS (
+    SELECT DISTINCT is_item, id, array_to_string(run[1:width], ' ') AS shingle
+    FROM runs, widths
+    WHERE place + width <= word_count AND (NOT is_item OR width = least(word_count, 5))
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS item_shingles
     FROM shingles WHERE is_item

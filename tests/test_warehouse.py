@@ -25,6 +25,7 @@ from tillwash.jobs.load import ExportRefused, load_export, load_exports
 from tillwash.jobs.star_schema import FACT_LAYOUT, StarSchema
 from tillwash.operators.csv_checks import validate_exports
 from tillwash.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, FEED_SCHEMA
+from tillwash.sources import storage
 from tillwash.sources.csv_files import read_cleaned
 from tillwash.sources.invoice_slices import InvoiceSlices
 
@@ -144,6 +145,23 @@ def test_exactly_the_exports_that_validate_are_loaded_and_whole(spark, tmp_path)
     assert loaded == dict(verdicts.groupBy("export_date").sum("record_count").collect())
 
 
+def test_hidden_files_are_copied_by_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "copy_file", lambda *_: pytest.fail("copied outside a task"))
+    for amount, name in enumerate(["_a.csv", ".a.csv", "_ü 5%20+.csv"]):
+        write_lines(tmp_path / name, "header", EXPORTED.replace(",2,", f",{amount},"))
+    table = WarehouseTable.scratch(spark, "lines")
+    assert load_export(str(tmp_path), table) == 3
+    assert quantities(table) == [0, 1, 2]
+
+
+def test_files_that_only_hadoop_reaches_are_copied_too(spark, tmp_path):
+    write_lines(tmp_path / "in/_a.csv", "header", EXPORTED)
+    link = "fs.viewfs.mounttable.exports.link./in"
+    spark._jsc.hadoopConfiguration().set(link, (tmp_path / "in").as_uri())
+    storage.copy_files(spark, {"viewfs://exports/in/_a.csv": "a.csv"}, str(tmp_path / "out"))
+    assert (tmp_path / "out/a.csv").read_bytes() == (tmp_path / "in/_a.csv").read_bytes()
+
+
 def test_an_export_of_only_headers_empties_the_table(spark, tmp_path):
     write_lines(tmp_path / "a.csv", "header")
     table = WarehouseTable.scratch(spark, "lines")

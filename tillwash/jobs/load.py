@@ -29,8 +29,8 @@ def _readable_folders(spark: SparkSession, folder: str) -> list[str]:
     if not hidden:
         return [folder]
     copies = work_folder(spark, "hidden_files")
-    for path in hidden:
-        storage.copy_file(spark, path, f"{copies}/copy-of-{path.rpartition('/')[2]}")
+    names = {path: f"copy-of-{path.rpartition('/')[2]}" for path in hidden}
+    storage.copy_files(spark, names, copies)
     return [folder, copies]
 
 

@@ -4,11 +4,20 @@ Nothing here deletes anything.
 """
 
 import json
+import logging
 import os
 import re
+import shutil
 import uuid
+from collections.abc import Mapping
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+log = logging.getLogger(__name__)
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -97,6 +106,42 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     copy(*_resolve(spark, source), *_resolve(spark, target), False, settings)
 
 
+def _copy_in_task(source: str, target: str) -> str | None:
+    """Copy a file so that it appears whole or not at all. Return the reason if Arrow cannot."""
+    try:
+        (origin, read), (destination, written) = (
+            FileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://", 1))
+            for path in (source, target)
+        )
+        draft = f"{written.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft"
+        with (
+            origin.open_input_stream(read, compression=None) as reader,
+            destination.open_output_stream(draft, compression=None) as writer,
+        ):
+            shutil.copyfileobj(reader, writer, 2**20)
+        destination.move(draft, written)
+    except (OSError, pa.ArrowException) as error:
+        return repr(error)
+    return None
+
+
+def copy_files(spark: SparkSession, names: Mapping[str, str], folder: str) -> None:
+    """Copy each path of ``names`` into a new ``folder`` under its given name, in executor tasks.
+
+    Tasks use Arrow's file systems. A file that these cannot reach, as on ``viewfs:``, goes through
+    ``copy_file`` with a warning.
+    """
+    folder = qualified(spark, folder)
+    create_folder(spark, folder)
+    pairs = [(qualified(spark, path), f"{folder}/{name}") for path, name in names.items()]
+    copy = F.udf(_copy_in_task, "string", useArrow=False).asNondeterministic()
+    paths = spark.createDataFrame(pairs, "source string, target string")
+    failed = paths.withColumn("reason", copy("source", "target")).where(F.isnotnull("reason"))
+    for source, target, reason in failed.collect():
+        log.warning("copying %s through Hadoop, as a task could not: %s", source, reason)
+        copy_file(spark, source, target)
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """The content of a small JSON file."""
     file_system, hadoop_path = _resolve(spark, path)

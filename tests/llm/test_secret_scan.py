@@ -58,7 +58,7 @@ def candidates(pattern: re.Pattern, texts: list[str]) -> list[bool]:
 
 def plain_report(doc_id, text):
     spans = sorted(
-        (match.start(group), number, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
         for number, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -108,6 +108,13 @@ def test_base_rules_agree_with_a_full_scan_on_odd_texts(spark, tmp_path):
     assert_rows(report, [plain_report(*row) for row in enumerate(texts)])
 
 
+def test_an_assignment_is_reported_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    texts = ['😀 token = "0123456789abcdef"', f"password = {'x' * 11}"]
+    folder = write_corpus(tmp_path, documents=list(enumerate(texts)))
+    report = queries.document_secrets(spark, folder).select("doc_id", "spans")
+    assert_rows(report, [(0, "assign:2:27,hex:11:27"), (1, "")])
+
+
 def test_redaction_merges_overlaps_and_keeps_all_else(spark):
     hex_run = "0123456789abcdef"
     cases = [

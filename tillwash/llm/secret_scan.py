@@ -20,12 +20,16 @@ from tillwash.llm.trigrams import Query, TrigramIndexer, evaluate, trigram_query
 
 
 class SecretRule(NamedTuple):
-    """A pattern with ASCII classes and case. The secret is ``group``, if it has ``min_length``."""
+    """A pattern with ASCII classes and case. The secret is ``group``, if it has ``min_length``.
+
+    Its span is reported, or with ``reports_match`` that of the whole match.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    reports_match: bool = False
 
 
 # Assignments to a sensitive name, cloud access keys and long hex strings.
@@ -35,6 +39,7 @@ BASE_RULES = (
         r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=12,
+        reports_match=True,
     ),
     SecretRule("access", r"AKIA[A-Z0-9]+", min_length=18),
     SecretRule("hex", r"[0-9a-f][0-9a-f]{15,}"),
@@ -76,7 +81,8 @@ class _Scanner:
                 for match in pattern.finditer(strings[candidate]):
                     start, end = match.span(rule.group)
                     if end - start >= rule.min_length:
-                        found[candidate].append((rule.kind, start, end))
+                        place = match.span() if rule.reports_match else (start, end)
+                        found[candidate].append((rule.kind, *place))
         span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
         return pa.array([sorted(own, key=lambda one: one[1]) for own in found], pa.list_(span))
 
@@ -123,9 +129,11 @@ def redact_secrets(
 ) -> DataFrame:
     """The same rows and columns, with every secret in the text replaced by ``placeholder``.
 
-    Overlapping spans become one placeholder. Texts without a secret, null ones too, are unchanged.
+    Overlapping spans become one placeholder, and the name that a secret is assigned to stays.
+    Texts without a secret, null ones too, are unchanged.
     """
     text, name = column(text_column), unused_name("secrets", docs.columns)
-    scanned = docs.withColumn(name, secret_spans(text, rules))
+    values_only = [rule._replace(reports_match=False) for rule in rules]
+    scanned = docs.withColumn(name, secret_spans(text, values_only))
     redacted = _without_spans(text, F.col(name), placeholder)
     return scanned.withColumn(text_column, redacted).drop(name)

@@ -13,13 +13,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwash.functions.numbers import finite
-from tillwash.functions.repairs import known
 from tillwash.functions.rows import fan_out, named
-from tillwash.operators.cleanse import with_cleaned
+from tillwash.operators.cleanse import cleaned_value
 from tillwash.operators.filters import where_computed
-from tillwash.operators.lookup import LookupTable
+from tillwash.operators.lookup import LookupTable, attach_both
 from tillwash.operators.quantiles import count_values, quartiles, rank_values
-from tillwash.schema import MEASURES
+from tillwash.schema import MEASURES, UNKNOWN_ID
 
 # Spreads of the logarithm: assumed for a product without history, and the least ever allowed.
 # The floor keeps an ordinary discount from looking extreme where a price never moved before.
@@ -39,10 +38,10 @@ _QUARTILE_RANGE_OF_NORMAL = 1.349
 _LOG_STEPS = 1_000
 
 
-def _with_keys(raw: DataFrame) -> DataFrame:
+def _keys() -> dict[str, Column]:
     # Unknown products have nothing in common, but guests do: they count as one customer.
-    keys = {"_product": known("clean_stockcode"), "_customer": F.col("clean_customerid")}
-    return with_cleaned(raw, "stockcode", "customerid").select(*raw.columns, *named(keys))
+    product = F.nullif(cleaned_value("stockcode"), F.lit(UNKNOWN_ID))
+    return {"_product": product, "_customer": cleaned_value("customerid")}
 
 
 def _log_size(measure: str) -> Column:
@@ -51,7 +50,10 @@ def _log_size(measure: str) -> Column:
 
 
 def _learn(lines: DataFrame, key: str, values: dict[str, Column]) -> LookupTable:
-    """Per key and measure, a struct ``<key>_<measure>`` of ``median``, ``spread`` and ``trust``."""
+    """Per key and measure, a struct ``<key>_<measure>`` of ``median``, ``spread`` and ``trust``.
+
+    ``<key>_lines`` is the number of lines behind the better known measure.
+    """
     # Rounding lets equal values be combined before the shuffle.
     rounded = fan_out(
         {"measure": name, "value": F.rint(value * _LOG_STEPS) / _LOG_STEPS}
@@ -66,7 +68,8 @@ def _learn(lines: DataFrame, key: str, values: dict[str, Column]) -> LookupTable
         (F.col("value_count") / (F.col("value_count") + PRIOR_LINES)).alias("trust"),
     )
     habits = [F.max(F.when(F.col("measure") == m, habit)).alias(f"{key}_{m}") for m in values]
-    return LookupTable(quartiles(ranked, keys).groupBy(key).agg(*habits), [key])
+    line_count = F.max("value_count").alias(f"{key}_lines")
+    return LookupTable(quartiles(ranked, keys).groupBy(key).agg(*habits, line_count), [key])
 
 
 def _expected_log(measure: str) -> Column:
@@ -92,7 +95,7 @@ class AnomalyModel:
     @classmethod
     def fit(cls, raw: DataFrame) -> "AnomalyModel":
         """Learn the products' habits in one pass, and the customers' distances in a second."""
-        lines = _with_keys(raw)
+        lines = raw.select("*", *named(_keys()))
         # Every line also counts under the null product, which so stands for all of them.
         own_and_all = F.array_distinct(F.array("_product", F.lit(None)))
         pooled = lines.withColumn("_product", F.explode(own_and_all))
@@ -109,7 +112,13 @@ class AnomalyModel:
             for m, habit in self.overall.items()
             if habit
         }
-        lines = self.customers.attach_to(self.products.attach_to(_with_keys(raw)))
+        keys = _keys()
+        lines = attach_both(
+            raw,
+            (self.customers, self.products),
+            on=(keys["_customer"], keys["_product"]),
+            uses=("_customer_lines", "_product_lines"),
+        )
         return lines.withColumns(fallbacks)
 
     def score(self, raw: DataFrame) -> DataFrame:

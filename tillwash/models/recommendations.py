@@ -17,7 +17,7 @@ from tillwash.operators.cleanse import clean_retail
 from tillwash.operators.filters import where_computed
 from tillwash.operators.lookup import LookupTable, lookup
 from tillwash.operators.quantiles import rank_values
-from tillwash.session import checkpoint
+from tillwash.session import checkpoint, checkpoint_and_measure, tasks_for
 
 COMPANIONS_PER_PRODUCT = 3
 
@@ -28,6 +28,7 @@ POPULAR_PER_COMPANION = 4
 _LEAST_SHARED_BUYERS = 2
 
 _PURCHASE = ["customerid", "stockcode"]
+_PURCHASES_PER_TASK = 100_000
 
 
 def first_purchases(raw: DataFrame) -> DataFrame:
@@ -67,7 +68,8 @@ def _companions(purchases: DataFrame, buyers: LookupTable) -> DataFrame:
 
     Any two products that a customer first bought at the same time count as bought together.
     """
-    pairs = frequent_pairs(purchases, ["customerid", "timestamp"], _LEAST_SHARED_BUYERS)
+    visit = ["customerid", "timestamp"]
+    pairs = frequent_pairs(purchases, visit, _LEAST_SHARED_BUYERS, COMPANIONS_PER_PRODUCT)
     ends = F.col("stockcode"), F.col("other")
     both_ways = fan_out({"stockcode": a, "other": b} for a, b in (ends, ends[::-1]))
     shared = pairs.select(both_ways, F.col("basket_count").alias("count"))
@@ -85,24 +87,30 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     Rows have ``customerid``, ``position`` from 1, ``stockcode`` and a falling ``score``: the
     reciprocal of the place that the product's source gives it.
     """
-    purchases = checkpoint(purchases)
+    purchases, measured = checkpoint_and_measure(purchases, count=F.count("*"))
     buyers = LookupTable(
         purchases.groupBy("stockcode").agg(F.count("*").alias("buyers")), ["stockcode"]
     )
     popular = checkpoint(_popular_offers(purchases, buyers, count))
+    companions = lookup(purchases.select(*_PURCHASE), _companions(purchases, buyers), ["stockcode"])
+    taken = purchases.select(*_PURCHASE).union(popular.select(*_PURCHASE))
+    # What is taken has no cosine. A customer has a few rows per product of the catalogue at most.
     suggested = (
-        lookup(purchases, _companions(purchases, buyers), ["stockcode"])
-        .select("customerid", F.inline("companions"))
-        .groupBy("customerid", F.col("other").alias("stockcode"))
-        .agg(F.round(F.sum("cosine"), 9).alias("affinity"))
+        companions.select("customerid", F.inline("companions"))
+        .withColumnRenamed("other", "stockcode")
+        .unionByName(taken, allowMissingColumns=True)
+        .repartition(
+            tasks_for(purchases.sparkSession, measured["count"], _PURCHASES_PER_TASK), "customerid"
+        )
+        .groupBy(*_PURCHASE)
+        .agg(
+            F.round(F.sum("cosine"), 9).alias("affinity"),
+            F.bool_or(F.isnull("cosine")).alias("is_taken"),
+        )
+        .where(~F.col("is_taken"))
     )
-    taken = purchases.select(*_PURCHASE).union(popular.select(*_PURCHASE))
     personal = _first(
-        suggested.join(taken, _PURCHASE, "left_anti"),
-        "customerid",
-        count // POPULAR_PER_COMPANION,
-        F.desc("affinity"),
-        "stockcode",
+        suggested, "customerid", count // POPULAR_PER_COMPANION, F.desc("affinity"), "stockcode"
     )
     place = F.col("position")
     offers = popular.select(*_PURCHASE, (1 / place).alias("score")).union(

@@ -11,15 +11,24 @@ so no array grows with the table, even if one invoice does.
 
 import math
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwash.functions.repairs import is_known
+from tillwash.functions.rows import named
 from tillwash.operators.filters import where_computed
 from tillwash.operators.lookup import LookupTable
-from tillwash.session import checkpoint, checkpoint_step, shuffle_partitions
+from tillwash.operators.pair_counts import PAIRS_SCHEMA, strong_pairs
+from tillwash.operators.quantiles import rank_values
+from tillwash.session import (
+    checkpoint,
+    checkpoint_and_measure,
+    checkpoint_step,
+    shuffle_partitions,
+    tasks_for,
+)
 
 _BASKET = ("invoiceno", "timestamp")
 _SHORT_TAIL = 200
@@ -27,6 +36,8 @@ _SHORT_TAIL = 200
 # The most baskets of one set that a task counts.
 LANE_BASKETS = 500_000
 
+PAIRS_PER_TASK = 20_000_000
+
 
 def _frequent(rows: DataFrame, min_count: int) -> DataFrame:
     counts = rows.groupBy(*rows.columns).agg(F.count("*").alias("basket_count"))
@@ -99,26 +110,84 @@ def _larger_sets(baskets: DataFrame, items: LookupTable, min_count: int) -> list
             return found
 
 
-def frequent_pairs(contents: DataFrame, basket: list[str], min_count: int) -> DataFrame:
-    """Every ``stockcode`` and ``other`` with a ``basket_count`` of at least ``min_count``, once.
-
-    ``contents`` has one row per basket and stock code; the columns ``basket`` identify a basket.
-    """
+def _numbered_items(contents: DataFrame, min_count: int) -> LookupTable:
+    """The frequent stock codes with their ``item_baskets``, numbered from rare to popular."""
+    order = F.struct("basket_count", "stockcode").alias("value")
     frequent = _frequent(contents.select("stockcode"), min_count)
-    items = LookupTable(frequent.withColumnRenamed("basket_count", "item_baskets"), ["stockcode"])
-    rare_first = F.sort_array(F.collect_list(F.struct("item_baskets", "stockcode")))
-    baskets = checkpoint(
+    numbered = rank_values(frequent.select(order, F.lit(1).alias("row_count")), keys=[]).select(
+        "value.stockcode",
+        F.col("value.basket_count").alias("item_baskets"),
+        F.col("first_rank").cast("int").alias("item"),
+    )
+    return LookupTable(numbered, ["stockcode"])
+
+
+def _gathered_tails(contents: DataFrame, basket: list[str], items: LookupTable) -> DataFrame:
+    """Rows of ``item``, ``tail`` and ``weight``, with each lane of an item together in a task."""
+    spark, size = contents.sparkSession, F.size("tail")
+    lanes = F.ceil(F.col("item_baskets") / LANE_BASKETS)
+    # The items with several lanes are the last of a basket, so their lanes count from its end.
+    baskets, measured = checkpoint_and_measure(
         items.attach_to(contents)
-        .where(F.isnotnull("item_baskets"))
+        .where(F.isnotnull("item"))
         .groupBy(*basket)
-        .agg(rare_first["stockcode"].alias("tail"))
-        .groupBy("tail")
+        .agg(
+            F.sort_array(F.collect_list("item")).alias("tail"),
+            F.sort_array(F.collect_list(F.when(lanes > 1, lanes)), asc=False).alias("lanes"),
+        )
+        .groupBy("tail", "lanes")
         .agg(F.count("*").alias("weight"))
-        .repartition(shuffle_partitions(contents.sparkSession))
+        .repartition(shuffle_partitions(spark)),
+        pairs=F.sum(size.cast("long") * (size - 1) / 2),
+    )
+    lane = F.pmod(F.xxhash64("tail"), F.get("lanes", size))
+    return (
+        _take_one_item(baskets, "item")
+        .select("item", "tail", "weight", lane.alias("lane"))
+        .repartition(tasks_for(spark, measured["pairs"] or 0, PAIRS_PER_TASK), "item", "lane")
+        .sortWithinPartitions("item")
+        .drop("lane")
+    )
+
+
+def frequent_pairs(
+    contents: DataFrame, basket: list[str], min_count: int, strongest: int
+) -> DataFrame:
+    """Pairs of ``stockcode`` and ``other`` with a ``basket_count`` of at least ``min_count``, once.
+
+    ``contents`` has one row per basket and stock code; the columns ``basket`` identify a basket.
+    All pairs are counted. Returned are those whose cosine is among the ``strongest`` highest of
+    either product, ties included, so that tasks can drop the others before they are shuffled.
+    """
+    items = _numbered_items(contents, min_count)
+    # Among n rows of contents, there are at most sqrt(2n) different numbers of baskets.
+    levels = sorted(map(tuple, items.rows.groupBy("item_baskets").agg(F.min("item")).collect()))
+    count_in_task = partial(
+        strong_pairs,
+        levels=levels,
+        lane_baskets=LANE_BASKETS,
+        min_count=min_count,
+        strongest=strongest,
+    )
+    by_cosine = Window.partitionBy("item").orderBy((F.col("basket_count") / F.col("norm")).desc())
+    ends = {"item": F.least("item", "other"), "other": F.greatest("item", "other")}
+    pairs = (
+        _gathered_tails(contents, basket, items)
+        .mapInArrow(count_in_task, PAIRS_SCHEMA)
+        .repartition("item")
+        .groupBy("item", "other")
+        .agg(F.sum("basket_count").alias("basket_count"), F.max("norm").alias("norm"))
+        .where(F.col("basket_count") >= min_count)
+        .withColumn("rank", F.rank().over(by_cosine))
+        .where(F.col("rank") <= strongest)
+        .select(*named(ends), "basket_count")
+        .distinct()
+    )
+    codes = LookupTable(items.rows.select("item", F.col("stockcode").alias("code")), ["item"])
+    with_own = codes.attach_to(pairs).withColumnRenamed("code", "stockcode")
+    return codes.attach_to(with_own, on=["other"]).select(
+        "stockcode", F.col("code").alias("other"), "basket_count"
     )
-    tails = _take_one_item(baskets, "stockcode")
-    pairs = _frequent_extensions(tails, ["stockcode"], items, min_count)
-    return pairs.withColumnRenamed("item", "other")
 
 
 def frequent_sets(lines: DataFrame, min_baskets: int = 30, min_support: float = 0.002) -> DataFrame:

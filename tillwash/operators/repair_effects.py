@@ -18,6 +18,7 @@ from tillwash.operators.cleanse import (
     cleaned_value,
     with_cleaned,
 )
+from tillwash.operators.copies import COPIES, SHARE, count_copies
 from tillwash.operators.filters import where_computed
 from tillwash.operators.periods import totals_per_period
 from tillwash.operators.profile import summarize, value_counts, value_slots
@@ -182,9 +183,11 @@ def repeats_after_cleansing(raw: DataFrame) -> DataFrame:
     ``raw_variants`` is 1 for plain repeats and more where the repairs made different lines equal,
     as they do with a sale and its cancellation.
     """
-    variants = clean_retail(value_counts(raw, *RAW_COLUMNS), keep=["row_count"])
+    variants = count_copies(raw.select(*RAW_COLUMNS), [cleaned_value(name) for name in RULES])
     return (
-        variants.groupBy(*CLEAN_COLUMNS)
-        .agg(F.sum("row_count").alias("copies"), F.count("*").alias("raw_variants"))
+        clean_retail(variants, keep=[SHARE, COPIES])
+        .groupBy(SHARE, *CLEAN_COLUMNS)
+        .agg(F.sum(COPIES).alias("copies"), F.count("*").alias("raw_variants"))
         .where(F.col("copies") > 1)
+        .drop(SHARE)
     )

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwash.functions.numbers import line_amount, precise_total, total
-from tillwash.functions.rows import named, row_hash
+from tillwash.functions.rows import column, named, row_hash
 from tillwash.functions.times import utc_day
+from tillwash.operators.copies import COPIES, SHARE, count_copies
 from tillwash.operators.profile import cells, with_column_names
 from tillwash.schema import UNKNOWN_ID
 
@@ -48,8 +49,15 @@ def _count_copies(earlier: DataFrame, current: DataFrame) -> DataFrame:
 def row_differences(earlier: DataFrame, current: DataFrame) -> DataFrame:
     """Distinct rows whose number of copies differs. A correction is a removal and an addition."""
     before, now = F.col("earlier_copies"), F.col("current_copies")
+    columns = [column(name) for name in earlier.columns]
     return (
-        _count_copies(earlier, current)
+        count_copies(_stack(earlier, current), columns)
+        .groupBy(SHARE, *columns)
+        .agg(
+            total(_of_earlier(F.col(COPIES))).alias("earlier_copies"),
+            total(_of_current(F.col(COPIES))).alias("current_copies"),
+        )
+        .drop(SHARE)
         .where(before != now)
         .withColumn("change", F.when(now > before, "added").otherwise("removed"))
     )

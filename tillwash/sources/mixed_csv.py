@@ -47,9 +47,13 @@ def read_mixed_extract(spark: SparkSession, path: str) -> DataFrame:
     places = F.array(*[(F.array_position("names", name) - 1).cast("int") for name in wanted])
     layouts = headers.select("file_path", places.alias("places"))
     records = lookup(record_lines(lines), layouts, ["file_path"])
-    fields, positions = F.col("fields"), [F.col("places")[at] for at in range(len(wanted))]
-    carried = zip(extras, positions[len(RAW_COLUMNS) :])
-    return records.withColumn("fields", split_fields(F.col("line_text"))).select(
-        *raw_columns(fields, positions[: len(RAW_COLUMNS)]),
-        *[field_at(fields, position).alias(name) for name, position in carried],
+    fields = F.col("fields")
+    # Ordering the fields in a step of its own keeps the code for parsing them small.
+    in_order = F.array(*[F.get(fields, F.get("places", at)) for at in range(len(wanted))])
+    ordered = records.select(split_fields(F.col("line_text")).alias("fields"), "places").select(
+        in_order.alias("fields")
+    )
+    return ordered.select(
+        *raw_columns(fields, range(len(RAW_COLUMNS))),
+        *[field_at(fields, at).alias(name) for at, name in enumerate(extras, len(RAW_COLUMNS))],
     )

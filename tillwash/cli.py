@@ -50,6 +50,7 @@ _ARGUMENTS = {
     "data_dir": {"help": "folder with the Parquet tables"},
     "--parquet": {"action": "store_true", "help": "the extract is Parquet, not CSV"},
     "--by-name": {"action": "store_true", "help": "bind CSV fields by header, not by position"},
+    "--plain-csv": {"action": "store_true", "help": "do not compress the export"},
     "--single-file": {"action": "store_true", "help": "write one file; for small outputs only"},
     "--warehouse": {"help": "folder in which tables are stored (default: Spark's warehouse)"},
     "--extract": {"help": "the last full raw extract"},
@@ -135,7 +136,9 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Cleanse a CSV extract, export it and replace a table from the export."""
     table = _table(spark, args, args.table)
-    refresh.refresh_from_csv(spark, args.extract, args.output, table.name, table.location)
+    refresh.refresh_from_csv(
+        spark, args.extract, args.output, table.name, table.location, compress=not args.plain_csv
+    )
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -245,7 +248,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     "cleanse-mixed": (_cleanse_mixed, ["extract", "output"]),
     "checked-cleanse": (_checked_cleanse, ["extract", "output", "--parquet", *_RESULT]),
     "load": (_load, ["table", "exports", "--warehouse"]),
-    "refresh": (_refresh, ["extract", "output", "table", "--warehouse"]),
+    "refresh": (_refresh, ["extract", "output", "table", "--warehouse", "--plain-csv"]),
     "export": (_export, ["extract", "output", "--run-id", "--parquet"]),
     "publish": (_publish, ["output", "table", "--run-id", "--warehouse"]),
     "refresh-months": (_refresh_months, ["extract", "table", "--parquet", "--warehouse", *_RESULT]),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwash.session import observed, work_folder
 from tillwash.sources import storage
-from tillwash.sources.csv_files import read_export
+from tillwash.sources.csv_files import PLAIN_FILES, SEAL_FILE, read_export
 from tillwash.sources.warehouse import WarehouseTable
 
 log = logging.getLogger(__name__)
@@ -18,13 +18,20 @@ class ExportRefused(Exception):
     """An export was not loaded, and the table is as it was."""
 
 
-def _readable_folders(spark: SparkSession, folder: str) -> list[str]:
+def _file_pattern(spark: SparkSession, folder: str) -> str:
+    """The files that make up an export: ``*.csv``, unless its seal names others."""
+    path = f"{folder}/{SEAL_FILE}"
+    seal = storage.read_json(spark, path) if storage.exists(spark, path) else {}
+    return seal.get("files", PLAIN_FILES)
+
+
+def _readable_folders(spark: SparkSession, folder: str, files: str) -> list[str]:
     """The folder, and one with copies of any files whose names make Spark skip them."""
     if storage.exists(spark, f"{folder}/_temporary"):
         raise ExportRefused(f"{folder} is incomplete")
-    if not storage.has_file(spark, folder, "*.csv"):
+    if not storage.has_file(spark, folder, files):
         raise ExportRefused(f"{folder} has no CSV file")
-    skipped = storage.entries(spark, folder, "[_.]*.csv")
+    skipped = storage.entries(spark, folder, f"[_.]{files}")
     hidden = [path for path in skipped if storage.is_file(spark, path)]
     if not hidden:
         return [folder]
@@ -37,14 +44,15 @@ def _readable_folders(spark: SparkSession, folder: str) -> list[str]:
 def load_export(
     folder: str, table: WarehouseTable, expected_rows: int | None = None, non_finite: bool = False
 ) -> int:
-    """Replace the table's content with the folder's ``*.csv`` files and return the row count.
+    """Replace the table's content with the folder's CSV files and return the row count.
 
     The files are read once: records are checked while they are staged, and the load is published
     only if all are sound and, where ``expected_rows`` is given, none is missing. ``non_finite``
     lets NaN and infinite prices pass.
     """
-    folders = _readable_folders(table.spark, folder)
-    records = read_export(table.spark, folders, table.schema, non_finite)
+    files = _file_pattern(table.spark, folder)
+    folders = _readable_folders(table.spark, folder, files)
+    records = read_export(table.spark, folders, table.schema, non_finite, files)
     problem = F.concat("fault", F.lit(" in "), "file_name")
     tallied, tally = observed(
         records, rows=F.count("*"), bad=F.count("fault"), example=F.min(problem)

@@ -14,15 +14,18 @@ from tillwash.jobs.load import ExportRefused, load_export
 from tillwash.operators.cleanse import clean_retail
 from tillwash.session import observed
 from tillwash.sources import storage
-from tillwash.sources.csv_files import SEAL_FILE, read_extract, write_csv
+from tillwash.sources.csv_files import GZIP_FILES, PLAIN_FILES, SEAL_FILE, read_extract, write_csv
 from tillwash.sources.warehouse import WarehouseTable
 
 
-def write_sealed_export(raw: DataFrame, export_path: str, run_id: str) -> None:
+def write_sealed_export(
+    raw: DataFrame, export_path: str, run_id: str, compress: bool = False
+) -> None:
     """Replace the export folder, and all that a stopped run left in it, with the cleaned lines."""
     counted, tally = observed(raw, rows=F.count("*"))
-    write_csv(clean_retail(counted), export_path, overwrite=True)
-    seal = {"run_id": run_id, "rows": tally.get["rows"]}
+    write_csv(clean_retail(counted), export_path, overwrite=True, compress=compress)
+    files = GZIP_FILES if compress else PLAIN_FILES
+    seal = {"run_id": run_id, "rows": tally.get["rows"], "files": files}
     storage.create_json(raw.sparkSession, f"{export_path}/{SEAL_FILE}", seal)
 
 
@@ -41,14 +44,17 @@ def load_sealed_export(export_path: str, table: WarehouseTable, run_id: str) ->
     return table_rows
 
 
-def refresh_table(raw: DataFrame, export_path: str, table: WarehouseTable) -> int:
+def refresh_table(
+    raw: DataFrame, export_path: str, table: WarehouseTable, compress: bool = True
+) -> int:
     """Export the cleaned lines, replace the table from the export and return its row count.
 
     Wherever this stops, the table keeps its old content, and calling it again is the whole repair.
+    Plain CSV takes many times the room of the table, so by default the export is gzip files.
     """
     storage.require_apart(table.spark, table.location, export_path)
     run_id = uuid.uuid4().hex
-    write_sealed_export(raw, export_path, run_id)
+    write_sealed_export(raw, export_path, run_id, compress)
     return load_sealed_export(export_path, table, run_id)
 
 
@@ -58,9 +64,10 @@ def refresh_from_csv(
     export_path: str,
     table_name: str,
     table_location: str | None = None,
+    compress: bool = True,
 ) -> WarehouseTable:
     """Refresh a table from a CSV extract whose columns are found by their header names."""
     storage.require_apart(spark, input_path, export_path)
     table = WarehouseTable(spark, table_name, table_location)
-    refresh_table(read_extract(spark, input_path, by_name=True), export_path, table)
+    refresh_table(read_extract(spark, input_path, by_name=True), export_path, table, compress)
     return table
